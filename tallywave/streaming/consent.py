@@ -1,0 +1,159 @@
+"""Consent that changes while jobs run."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallywave.defaults import HOUR
+from tallywave.functions.clock import slot
+from tallywave.functions.pseudonyms import number_bucket
+from tallywave.operators.consent import (
+    as_first_changes,
+    consent_changes,
+    load_consents,
+    ranked_change,
+    winning_changes,
+)
+from tallywave.plans.intervals import join_period_in_force
+from tallywave.plans.running import max_so_far, min_after, with_running
+from tallywave.schema import RECORD_FIELDS
+from tallywave.sources.partitioned import MergeTable
+from tallywave.sources.replay import Replay
+from tallywave.sources.tables import load_table
+from tallywave.sources.workspace import Workspace
+from tallywave.sql_fragments import ANSWERS, CHANGES
+from tallywave.streaming.hold_back import ordered_job
+from tallywave.streaming.job import StreamJob, play
+from tallywave.streaming.sinks import BatchLog, Sink, publish
+
+_ANSWER = ["number", "granted", "update_id", "changed_at"]
+_PASSED_SCHEMA = "number string, signature string, usage double, event_ts timestamp, arrival_ts timestamp"
+_SEEDING_STEP = -1
+
+
+class ConsentTable(MergeTable):
+    """The deciding answer per hashed number, in a number of buckets that is fixed for the table's life.
+
+    A batch of changes rewrites only the buckets that it touches, so choose more for more subscribers.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 8):
+        schema = "number string, granted boolean, update_id bigint, changed_at timestamp, bucket int"
+        super().__init__(spark, root, schema, ["bucket"])
+        self._bucket = number_bucket("number", buckets)
+
+    def answers(self) -> DataFrame:
+        """The current answers, which can serve as a consent snapshot."""
+        return self.read().select(_ANSWER)
+
+    def seed(self, snapshot: DataFrame) -> None:
+        """Write the consent file's answers, unless the table has been started before."""
+        if self.recover() is None:
+            self.rewrite(as_first_changes(snapshot).withColumn("bucket", self._bucket), [], _SEEDING_STEP)
+
+    def merge(self, changes: DataFrame, step: int) -> None:
+        """Upsert the changes that outrank what is stored. Late and repeated changes do no harm."""
+        buckets = self.partitions_of(changes.withColumn("bucket", self._bucket))
+        if buckets and not self.has_applied(step):
+            winners = winning_changes(self.read(buckets).select(_ANSWER).union(changes.select(_ANSWER)))
+            self.rewrite(winners.withColumn("bucket", self._bucket), buckets, step)
+
+
+def consent_merge_job(updates: DataFrame, snapshot: DataFrame, table: ConsentTable, checkpoint: str) -> StreamJob:
+    """Start the table from ``snapshot`` and keep it current with a stream of consent updates."""
+    table.seed(snapshot)
+    return StreamJob("consent merge", [publish(consent_changes(updates), table.merge, checkpoint)])
+
+
+def _granted_periods(known: DataFrame, changes: DataFrame) -> DataFrame:
+    """The periods of arrival time in which a number's deciding answer, as far as received, was yes."""
+    receipts = (
+        known.unionByName(changes, allowMissingColumns=True)
+        .groupBy("number", F.col("received_at").alias("valid_from"))
+        .agg(F.max(ranked_change()).alias("change"))
+    )
+    periods = with_running(
+        receipts,
+        keys=["number"],
+        order=["valid_from"],
+        bucket=slot("valid_from", HOUR),
+        deciding=max_so_far("change"),
+        valid_to=min_after("valid_from"),
+    )
+    return periods.where("deciding.granted").select("number", "valid_from", "valid_to")
+
+
+def live_consent_job(
+    records: DataFrame,
+    updates: DataFrame,
+    snapshot: DataFrame,
+    table: ConsentTable,
+    output: Sink,
+    checkpoint: str,
+    grace: int = 0,
+) -> StreamJob:
+    """Pass on the records whose subscriber's answer, by the updates received until they arrived, is yes.
+
+    The two streams are merged by ``arrival_ts`` and ``received_at``; ``grace`` is how many seconds one may
+    lag behind the other. The answers are kept in ``table``, which starts from ``snapshot``.
+    """
+    table.seed(snapshot)
+    changes = consent_changes(updates)
+    merged = (
+        records.where("number IS NOT NULL")
+        .unionByName(changes, allowMissingColumns=True)
+        .withColumn("known_at", F.coalesce("arrival_ts", "received_at"))
+    )
+
+    def judge(rows: DataFrame, step: int) -> None:
+        # The answers are stored last, so if they are, this step's records have been passed on as well.
+        if table.has_applied(step):
+            return
+        arrived = rows.where("received_at IS NULL").select(records.columns)
+        received = rows.where("received_at IS NOT NULL").select(changes.columns)
+        known = table.answers().join(arrived.select("number").distinct(), "number", "left_semi")
+        output(join_period_in_force(arrived, _granted_periods(known, received), "number", "arrival_ts"), step)
+        table.merge(received, step)
+
+    return ordered_job("live consent filter", merged, "known_at", judge, checkpoint, grace)
+
+
+def merge_consent_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the feed of consent changes into the uploaded snapshot, batch by batch, and return the table."""
+    work = Workspace(spark, "consent-merge")
+    replay = Replay(work, (load_table(spark, data_dir, "consent_updates"), "received_at"))
+    table = ConsentTable(spark, work.path("consents"))
+    snapshot = load_consents(spark, data_dir)
+    play(replay, consent_merge_job(replay.stream, snapshot, table, work.path("checkpoint")))
+    return table.answers()
+
+
+def stream_live_consent_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay records and consent changes through :func:`live_consent_job`; return the records that pass."""
+    work = Workspace(spark, "live-consent")
+    records = load_table(spark, data_dir, "usage_records").select(*RECORD_FIELDS, "arrival_ts")
+    updates = load_table(spark, data_dir, "consent_updates")
+    replay = Replay(work, (records, "arrival_ts"), (updates, "received_at"))
+    table = ConsentTable(spark, work.path("consents"))
+    passed = BatchLog(spark, work.path("passed"), _PASSED_SCHEMA)
+    snapshot = load_consents(spark, data_dir)
+    play(replay, live_consent_job(*replay.streams, snapshot, table, passed, work.path("checkpoint")))
+    return passed.read()
+
+
+MERGE_CONSENT_UPDATES_SQL = f"""
+WITH {ANSWERS}, {CHANGES}
+SELECT number, granted, update_id, changed_at FROM changes
+QUALIFY row_number() OVER (PARTITION BY number ORDER BY changed_at DESC, update_id DESC) = 1
+UNION ALL
+SELECT number, granted, NULL, NULL FROM answers ANTI JOIN changes USING (number)
+"""
+
+STREAM_LIVE_CONSENT_FILTER_SQL = f"""
+WITH {ANSWERS}, {CHANGES}
+SELECT number, signature, usage, event_ts, arrival_ts
+FROM usage_records r LEFT JOIN answers USING (number)
+WHERE coalesce(
+    (SELECT arg_max(c.granted, (changed_at, update_id)) FROM changes c
+     WHERE c.number = r.number AND c.received_at <= r.arrival_ts),
+    answers.granted)
+"""
