@@ -10,13 +10,10 @@ from tallywave.defaults import FILES_PER_BATCH
 from tallywave.schema import ARRIVAL_DAY, RECORD_FIELDS
 from tallywave.sources.exact_csv import READ_OPTIONS, WRITE_OPTIONS
 from tallywave.sources.files import Files
-from tallywave.sources.lake import FOLDERS, FROM_FOLDERS, TO_FOLDERS
+from tallywave.sources.lake import FOLDERS, FROM_FOLDERS, TO_FOLDERS, follow_files
 from tallywave.sources.partitioned import clustered
 
-_FILE_SCHEMA = (
-    "number string, signature string, usage double, timestamp timestamp, arrival_ts timestamp, "
-    "year int, month int, day int"
-)
+_FILE_SCHEMA = "number string, signature string, usage double, timestamp timestamp, arrival_ts timestamp"
 _TO_FILE = {"event_ts": "timestamp", **TO_FOLDERS}
 _FROM_FILE = {"timestamp": "event_ts", **FROM_FOLDERS}
 
@@ -29,13 +26,12 @@ def append_archive(records: DataFrame, root: str) -> None:
 
 def scan_archive(spark: SparkSession, root: str) -> DataFrame:
     """All records of the archive under its declared schema."""
-    return spark.read.schema(_FILE_SCHEMA).options(**READ_OPTIONS).csv(root).withColumnsRenamed(_FROM_FILE)
+    reader = spark.read.schema(f"{_FILE_SCHEMA}, year int, month int, day int").options(**READ_OPTIONS)
+    return reader.csv(root).withColumnsRenamed(_FROM_FILE)
 
 
 def stream_archive(spark: SparkSession, root: str, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
     """Follow the archive as files appear, ``files_per_batch`` at a time, or all new ones if that is None."""
     Files(spark).make_folder(root)
-    reader = spark.readStream.schema(_FILE_SCHEMA).options(**READ_OPTIONS)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.csv(root).withColumnsRenamed(_FROM_FILE)
+    reader = spark.readStream.format("csv").schema(_FILE_SCHEMA).options(**READ_OPTIONS)
+    return follow_files(reader, root, files_per_batch).withColumnsRenamed(_FROM_FILE)

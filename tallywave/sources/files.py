@@ -24,6 +24,14 @@ class Files:
         store, location = self.locate(path)
         store.mkdirs(location)
 
+    def any_file(self, folder: str) -> str | None:
+        """The path of one file in ``folder``, or None if the folder is missing or empty."""
+        store, location = self.locate(folder)
+        if not store.exists(location):
+            return None
+        entries = store.listStatusIterator(location)
+        return entries.next().getPath().toString() if entries.hasNext() else None
+
     def count_files(self, folder: str) -> int:
         """The number of files in ``folder`` and below it."""
         store, location = self.locate(folder)

@@ -10,7 +10,7 @@ from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from tallywave.defaults import FILES_PER_BATCH, TIME_ZONE
 from tallywave.functions.wire import HEADER, format_time, format_usage
@@ -26,8 +26,6 @@ FROM_FOLDERS = dict(zip(FOLDERS, ARRIVAL_DAY))
 # The declared columns of a lake record. Readers add the flag ``malformed``.
 LAKE_COLUMNS = [*RECORD_FIELDS, *ARRIVAL_DAY]
 
-_LINE_SCHEMA = "line_text string, year int, month int, day int"
-
 # Fields go out exactly as they are. The writer insists on a quote character, so it gets one that no valid
 # message contains.
 _UNQUOTED_CSV = {
@@ -47,8 +45,19 @@ def lake_folder(root: str, *date_parts: int) -> str:
 
 def folder_parts(path: str) -> list[Column]:
     """The ``year``, ``month`` and ``day`` named by the file paths in the column ``path``."""
-    pattern = r"year=([0-9]+)/month=([0-9]+)/day=([0-9]+)/[^/]*\z"
-    return [F.regexp_extract(path, pattern, i).cast("int").alias(name) for i, name in enumerate(FOLDERS, 1)]
+    folders = [F.substring_index(F.substring_index(path, "/", depth), "/", 1) for depth in (-4, -3, -2)]
+    return [F.substring_index(folder, "=", -1).cast("int").alias(name) for name, folder in zip(FOLDERS, folders)]
+
+
+def follow_files(reader: DataStreamReader, root: str, files_per_batch: int | None) -> DataFrame:
+    """Stream the files under ``root`` with their folder's date, all new ones if ``files_per_batch`` is None.
+
+    The date is cut from each path, because a stream that starts on an empty lake discovers no partitions.
+    """
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    files = reader.option("recursiveFileLookup", True).load(root)
+    return files.select("*", *folder_parts("_metadata.file_path"))
 
 
 def current_month(tz: str = TIME_ZONE) -> tuple[int, int]:
@@ -126,10 +135,8 @@ def stream_lake_csv(
 ) -> DataFrame:
     """Follow the lake as files appear, ``files_per_batch`` at a time, or all new ones if that is None."""
     Files(spark).make_folder(root)
-    reader = spark.readStream.schema(_LINE_SCHEMA)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return decode_lines(reader.text(root), tz).select(*LAKE_COLUMNS, "malformed")
+    lines = follow_files(spark.readStream.format("text").schema("line_text string"), root, files_per_batch)
+    return decode_lines(lines, tz).select(*LAKE_COLUMNS, "malformed")
 
 
 def _file_columns(records: DataFrame, tz: str) -> DataFrame:

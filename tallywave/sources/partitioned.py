@@ -3,7 +3,7 @@
 import json
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -85,14 +85,12 @@ class PartitionedTable:
 
         The partitions in ``including`` are replaced even if no row belongs to them.
         """
-        written = Observation()
-        partitions = F.collect_set(F.struct(*self.partition_by)).alias("partitions")
-        self._write(clustered(rows, self.partition_by).observe(written, partitions), "dynamic")
-        unfilled = {self.folder(partition) for partition in including}
-        if unfilled:
-            unfilled -= {self.folder(partition) for partition in written.get["partitions"]}
-        for folder in filter(self._files.exists, unfilled):
-            self.empty().drop(*self.partition_by).write.format(self.format).mode("overwrite").save(folder)
+        old_files = {folder: self._files.any_file(folder) for folder in map(self.folder, including)}
+        self._write(clustered(rows, self.partition_by), "dynamic")
+        # Spark replaces only the partitions that it has rows for; the others still have their old files.
+        for folder, old_file in old_files.items():
+            if old_file and self._files.exists(old_file):
+                self.empty().drop(*self.partition_by).write.format(self.format).mode("overwrite").save(folder)
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         (

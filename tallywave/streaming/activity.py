@@ -17,10 +17,10 @@ from tallywave.operators.records import usable
 from tallywave.sources.partitioned import MergeTable
 from tallywave.sources.replay import Replay
 from tallywave.sources.tables import load_table, stream_table
-from tallywave.sources.workspace import Workspace
+from tallywave.sources.workspace import Workspace, cached
 from tallywave.sql_fragments import CONSENTING_RECORDS
 from tallywave.streaming.job import StreamJob, play
-from tallywave.streaming.sinks import cached, publish
+from tallywave.streaming.sinks import publish
 
 SESSION_GAP = 5 * MINUTE
 SILENCE = 3 * DAY

@@ -17,11 +17,11 @@ from tallywave.schema import RECORD_FIELDS
 from tallywave.sources.partitioned import MergeTable, Partition
 from tallywave.sources.replay import Replay
 from tallywave.sources.tables import load_table, stream_table
-from tallywave.sources.workspace import Workspace
+from tallywave.sources.workspace import Workspace, cached
 from tallywave.sql_fragments import CONSENTING_RECORDS, window_start_sql
 from tallywave.streaming.hold_back import ordered_job
 from tallywave.streaming.job import StreamJob, play
-from tallywave.streaming.sinks import BatchLog, Sink, cached, publish
+from tallywave.streaming.sinks import BatchLog, Sink, publish
 
 TRIGGER_SCHEMA = "number string, trigger_no int, window_start timestamp, signature string, total_usage double"
 

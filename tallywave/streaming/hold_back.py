@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tallywave.defaults import MICROS_PER_SECOND
 from tallywave.sources.files import Files
+from tallywave.sources.workspace import cached
 from tallywave.streaming.job import StreamJob
-from tallywave.streaming.sinks import Sink, cached, publish
+from tallywave.streaming.sinks import Sink, publish
 
 
 class _HoldBack:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from tallywave.functions.clock import utc_date
 from tallywave.sources.tables import TABLE_SCHEMAS, stream_table
-from tallywave.sources.workspace import Workspace
+from tallywave.sources.workspace import Workspace, cached
 from tallywave.streaming.job import StreamJob
-from tallywave.streaming.sinks import BatchLog, cached, publish
+from tallywave.streaming.sinks import BatchLog, publish
 
 log = logging.getLogger(__name__)
 

@@ -3,27 +3,18 @@
 An error in a sink fails the batch, and Spark runs that batch again under the same number after a restart.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywave.sources.partitioned import Partition, PartitionedTable
+from tallywave.sources.workspace import cached
 from tallywave.streaming.job import Branch
 
 Sink = Callable[[DataFrame, int], None]
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a micro-batch's rows for as long as several actions need them."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 class BatchLog:
     """An append-only table with a folder per micro-batch. A repeated batch replaces itself: exactly once."""
 

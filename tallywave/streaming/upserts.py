@@ -13,11 +13,11 @@ from tallywave.schema import RECORD_FIELDS
 from tallywave.sources.partitioned import MergeTable
 from tallywave.sources.replay import Replay
 from tallywave.sources.tables import load_table
-from tallywave.sources.workspace import Workspace, materialize
+from tallywave.sources.workspace import Workspace, cached, materialize
 from tallywave.sql_fragments import CONSENTING_RECORDS, window_start_sql
 from tallywave.streaming.job import StreamJob, play
 from tallywave.streaming.monitor import HALF_MINUTE, MonitorSettings
-from tallywave.streaming.sinks import Sink, cached, publish, through
+from tallywave.streaming.sinks import Sink, publish, through
 
 MAX_COUNTED_DELAY = 7 * DAY
 

@@ -25,7 +25,7 @@ def account_for_drops(kept: DataFrame, figures: DataFrame, settings: MonitorSett
     (newest,) = kept.agg(F.max(F.unix_seconds("event_ts"))).first()
     window = ["number", "signature", "window_start", "window_end"]
     complete = (
-        usage_per_window(kept, settings.window, settings.slide, all_records=F.lit(1))
+        usage_per_window(kept, settings.window, settings.slide, also_sum={"all_records": F.lit(1)})
         .withColumnRenamed("total_usage", "all_usage")
         .where(F.unix_seconds("window_end") + settings.late_after <= newest)
     )
