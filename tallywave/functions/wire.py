@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallywave.defaults import TIME_ZONE
+from tallywave.defaults import DAY, HOUR, MINUTE, TIME_ZONE
 from tallywave.functions.clock import local_text
 
 FIELD_NAMES = ["number", "signature", "usage", "timestamp"]
@@ -11,9 +11,7 @@ HEADER = ",".join(FIELD_NAMES)
 
 DECIMAL_PATTERN = r"\A-?[0-9]+(\.[0-9]+)?\z"
 # dd/MM/yyyy-HH:mm:ss, zero-padded and without leap seconds.
-_TIME_PATTERN = r"\A[0-9]{2}/[0-9]{2}/[0-9]{4}-[0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
-# Where year, month, day, hour, minute and second stand in that text, as (position, length).
-_TIME_PARTS = [(7, 4), (4, 2), (1, 2), (12, 2), (15, 2), (18, 2)]
+_TIME_PATTERN = r"\A[0-9]{2}/[0-9]{2}/[0-9]{4}-(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 # One decimal place at least, and room for all the places of the smallest double.
 _PLAIN_DECIMAL = "0.0" + "#" * 339
 
@@ -28,8 +26,11 @@ def parse_time(text: Column, tz: str = TIME_ZONE) -> Column:
 
     A time that a clock change skips moves an hour later; one that occurs twice is the earlier instant.
     """
-    parts = [F.substring(text, position, length).try_cast("int") for position, length in _TIME_PARTS]
-    return F.when(text.rlike(_TIME_PATTERN), F.try_make_timestamp(*parts, F.lit(tz)))
+    # Whole-number arithmetic, because Spark's timestamp parsers look the zone up again for every row.
+    day = F.concat_ws("-", text.substr(7, 4), text.substr(4, 2), text.substr(1, 2)).try_cast("date")
+    hour, minute, second = (text.substr(position, 2).try_cast("int") for position in (12, 15, 18))
+    wall_clock = F.unix_date(day).cast("bigint") * DAY + hour * HOUR + minute * MINUTE + second
+    return F.when(text.rlike(_TIME_PATTERN), F.to_utc_timestamp(F.timestamp_seconds(wall_clock), tz))
 
 
 def format_usage(amount: Column) -> Column:

@@ -35,7 +35,7 @@ def erase_subscribers(lake: MergeTable, numbers: DataFrame) -> DataFrame:
     )
     affected = lake.partitions_of(account.where("records_erased > 0"))
     if affected:
-        lake.rewrite(lookup_join(lake.read(affected), numbers, ["number"], "left_anti"), affected)
+        lake.rewrite(lookup_join(lake.read(affected), numbers, ["number"], "left_anti"), affected, regroup=False)
         if not lookup_join(lake.read(affected), numbers, ["number"], "left_semi").isEmpty():
             raise VerificationError("rows of erased subscribers are still in the lake")
     lake.clear_staging()

@@ -1,14 +1,12 @@
 """Hourly usage on a log scale, split into an overall mean and subscriber, category and hour effects.
 
 The effects minimize the squared residuals plus the squared effects. Given the category and hour effects, each
-subscriber's own has a closed form that Spark computes where the subscriber's rows are. That leaves one unknown
-per category and hour, which conjugate gradients settle in a few passes.
+subscriber's own has a closed form. Substituting it leaves a linear system with one unknown per category and hour,
+which conjugate gradients solve in a few passes. The system and its vectors are all DataFrames.
 """
 
 from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,8 +17,8 @@ from tallywave.schema import PROFILE_ENTRY
 from tallywave.sources.tables import load_table
 from tallywave.sources.workspace import cached, materialize
 
-_MEMBERS = "stack(2, 'signature', signature, 'hour', string(event_hour)) AS (factor, member)"
-_RESULT_SCHEMA = "factor string, member string, observations bigint, effect double"
+_MEMBER = ["factor", "member"]
+_BOTH_MEMBERS = "stack(2, 'signature', signature, 'hour', string(event_hour)) AS (factor, member)"
 
 
 def _observations(records: DataFrame, tz: str) -> DataFrame:
@@ -34,32 +32,55 @@ def _observations(records: DataFrame, tz: str) -> DataFrame:
     )
 
 
-def _with_residuals(cells: DataFrame, mean: float, effects: dict[tuple[str, str], float]) -> DataFrame:
-    """Add the subscriber's ``own_effect`` that suits the shared ``effects`` best, and the ``residual`` left."""
-    signatures = {member: effect for (factor, member), effect in effects.items() if factor == "signature"}
-    table = pa.table([pa.array(signatures, pa.string()), pa.array(signatures.values(), pa.float64())], ["signature", "effect"])
-    hours = ", ".join(f"{effects.get(('hour', str(hour)), 0.0)}D" for hour in range(24))
-    subscriber = Window.partitionBy("number")
+def _system_terms(cells: DataFrame, mean: float) -> DataFrame:
+    """The system's matrix, as the identity plus a ``scale`` times the outer product of each term's ``load``.
+
+    A category and an hour form a term that couples the two. A subscriber forms a term that takes back what their
+    own effect absorbs, and also carries the ``excess`` of their observations over the mean.
+    """
+    subscriber = Window.partitionBy("term", "is_subscriber")
+    by_subscriber = cells.selectExpr(
+        "number AS term", "true AS is_subscriber", _BOTH_MEMBERS, "observations", "total"
+    )
+    by_slot = cells.selectExpr("concat(event_hour, ':', signature)", "false", _BOTH_MEMBERS, "observations", "total")
+    # Every observation of a term is listed twice: under its category and under its hour.
+    absorbed = -1 / (F.sum("observations").over(subscriber) / 2 + 1)
     return (
-        lookup_join(cells, cells.sparkSession.createDataFrame(table), ["signature"])
-        .withColumn("excess", F.expr(f"total - observations * ({mean}D + effect + array({hours})[event_hour])"))
-        .withColumn("own_effect", F.sum("excess").over(subscriber) / (F.sum("observations").over(subscriber) + 1))
-        .withColumn("residual", F.expr("excess - observations * own_effect"))
+        by_subscriber.union(by_slot)
+        .groupBy("term", "is_subscriber", *_MEMBER)
+        .agg(F.sum("observations").alias("observations"), F.sum("total").alias("total"))
+        .withColumn("excess", F.col("total") - F.col("observations") * mean)
+        .withColumn("load", F.expr("if(is_subscriber, observations, 1)"))
+        .withColumn("scale", F.when(F.col("is_subscriber"), absorbed).otherwise(F.col("observations")))
+        .withColumn("term_excess", F.sum("excess").over(subscriber) / 2)
     )
 
 
-def _solve(slack_at: Callable[[np.ndarray], np.ndarray], weights: np.ndarray, tolerance: float) -> np.ndarray:
-    """Conjugate gradients, scaled by ``weights``, until an affine slack is within ``tolerance * weights``."""
-    solution = np.zeros_like(weights)
-    slack = at_zero = slack_at(solution)
-    direction = slack / weights
-    while np.any(np.abs(slack) > tolerance * weights):
-        response = at_zero - slack_at(direction)
-        size = slack @ (slack / weights)
-        step = size / (direction @ response)
-        solution, slack = solution + step * direction, slack - step * response
-        direction = slack / weights + (slack @ (slack / weights)) / size * direction
-    return solution
+def _conjugate_gradients(unknowns: DataFrame, responses: Callable[[DataFrame], DataFrame], tolerance: float):
+    """Add the ``effect`` at which every unknown's ``slack`` is within ``tolerance`` times its ``weight``.
+
+    ``responses`` multiplies the matrix, less its identity, with a table of each member's ``direction``.
+    """
+    state = unknowns.selectExpr("*", "0D AS effect", "slack / weight AS direction")
+    while not state.where(F.abs("slack") > F.col("weight") * tolerance).isEmpty():
+        parts = state.withColumn("response", F.col("direction")).unionByName(
+            responses(state.select(*_MEMBER, "direction")), allowMissingColumns=True
+        )
+        sums = [F.sum(name).alias(name) for name in parts.columns if name not in _MEMBER]
+        probed = materialize(parts.groupBy(_MEMBER).agg(*sums))
+        size, curvature, response_size = probed.selectExpr(
+            "sum(slack * slack / weight)", "sum(direction * response)", "sum(response * response / weight)"
+        ).first()
+        step = size / curvature
+        # Successive slacks are orthogonal, which gives the ratio of their sizes without a second pass.
+        carried = step * response_size / curvature - 1
+        state = (
+            probed.withColumn("effect", F.col("effect") + F.col("direction") * step)
+            .withColumn("slack", F.col("slack") - F.col("response") * step)
+            .withColumn("direction", F.col("slack") / F.col("weight") + F.col("direction") * carried)
+            .drop("response")
+        )
+    return state
 
 
 def additive_effects(records: DataFrame, tolerance: float = 5e-4, tz: str = TIME_ZONE) -> DataFrame:
@@ -68,28 +89,31 @@ def additive_effects(records: DataFrame, tolerance: float = 5e-4, tz: str = TIME
     At the optimum a member's residuals add up to its effect. The result is within ``tolerance`` times
     (observations + 1) of that for every member.
     """
-    with cached(_observations(records, tz).repartition("number").sortWithinPartitions("number")) as cells:
-        totals = cells.selectExpr(_MEMBERS, "*").groupBy("factor", "member").sum("observations", "total").collect()
-        members = [(factor, member) for factor, member, _, _ in totals]
-        counts = [count for _, _, count, _ in totals]
-        # Every observation is counted once under its category and once under its hour.
-        observations = sum(counts) // 2
-        mean = sum(total for *_, total in totals) / max(sum(counts), 1)
-
-        def slack_at(effects: np.ndarray) -> np.ndarray:
-            residuals = _with_residuals(cells, mean, dict(zip(members, effects))).selectExpr(_MEMBERS, "residual")
-            sums = {(row[0], row[1]): row[2] for row in residuals.groupBy("factor", "member").sum().collect()}
-            return np.array([sums[member] for member in members]) - effects
-
-        effects = _solve(slack_at, np.array(counts) + 1.0, tolerance).tolist()
+    cells = materialize(_observations(records, tz))
+    overall = cells.selectExpr(
+        "'overall' AS factor",
+        "'overall' AS member",
+        "zeroifnull(sum(observations)) AS observations",
+        "zeroifnull(sum(total) / sum(observations)) AS effect",
+    )
+    with cached(_system_terms(cells, overall.first().effect)) as terms:
+
+        def responses(directions: DataFrame) -> DataFrame:
+            along = F.sum(F.expr("load * direction")).over(Window.partitionBy("term", "is_subscriber"))
+            response = F.expr("scale * load") * along
+            return lookup_join(terms, directions, _MEMBER).select(*_MEMBER, response.alias("response"))
+
+        own_terms = terms.where("is_subscriber")
+        unknowns = own_terms.groupBy(_MEMBER).agg(
+            F.expr("sum(observations) + 1 AS weight"), F.expr("sum(excess + scale * load * term_excess) AS slack")
+        )
+        shared = _conjugate_gradients(materialize(unknowns), responses, tolerance)
         subscribers = materialize(
-            _with_residuals(cells, mean, dict(zip(members, effects)))
-            .groupBy(F.lit("number").alias("factor"), "number")
-            .agg(F.sum("observations"), F.max("own_effect"))
+            lookup_join(own_terms, shared.select(*_MEMBER, "effect"), _MEMBER)
+            .groupBy(F.lit("number"), "term")
+            .agg(F.expr("sum(observations) div 2"), F.expr("sum(scale * (load * effect - excess / 2))"))
         )
-    shared = [(*member, count, effect) for member, count, effect in zip(members, counts, effects)]
-    shared.append(("overall", "overall", observations, mean))
-    return records.sparkSession.createDataFrame(shared, _RESULT_SCHEMA).union(subscribers)
+    return overall.union(shared.selectExpr(*_MEMBER, "weight - 1", "effect")).union(subscribers)
 
 
 def smoothed_usage_effects(spark: SparkSession, data_dir: str) -> DataFrame:

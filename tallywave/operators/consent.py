@@ -28,9 +28,8 @@ def current_consents(consents: DataFrame) -> DataFrame:
 
     Only exactly ``yes`` grants. Repeated numbers are settled first, so a later refusal always wins.
     """
-    answer = F.struct(F.expr("nullif(consent, '') AS consent"), "granted")
-    last = _answers(consents).groupBy("number").agg(F.max_by(answer, "line_no").alias("answer"))
-    return last.select("number", "answer.*")
+    last = [F.expr("max_by(nullif(consent, ''), line_no) AS consent"), F.max_by("granted", "line_no").alias("granted")]
+    return _answers(consents).groupBy("number").agg(*last)
 
 
 def consent_changes(updates: DataFrame) -> DataFrame:
@@ -86,12 +85,12 @@ def consent_periods(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
 
     The first period has no ``valid_from`` and the last no ``valid_to``; they alternate in ``granted``.
     """
-    earlier = max_before(F.struct("valid_from", "granted"))
+    earlier = max_before("struct(valid_from, granted)")
     answers = _along_timeline(_answer_timeline(snapshot, changes), earlier=earlier)
     turns = answers.where("earlier IS NULL OR earlier.granted <> granted")
     periods = _along_timeline(
         materialize(turns.select("number", "granted", "valid_from")),
-        period_no=sum_so_far(F.lit(1)),
+        period_no=sum_so_far("1"),
         valid_to=min_after("valid_from"),
     )
     return periods.select("number", F.col("period_no").cast("int"), "granted", "valid_from", "valid_to")

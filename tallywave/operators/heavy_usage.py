@@ -1,7 +1,7 @@
 """Heavy usage over a moving quarter of an hour, found in history without the blind spots of fixed windows.
 
-Both operators scan a subscriber's category one day at a time, with a copy of the day's margin as context,
-so a line that sends a third of all records is still spread over many tasks.
+Both operators scan a subscriber's category in short stretches of time, with a copy of what precedes or follows
+as context, so a line that sends a third of all records is still spread over many tasks.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -23,24 +23,29 @@ def trailing_alerts(
 
     Usage exactly ``length`` seconds old no longer counts. ``is_crossing`` marks the instants whose own
     records take the sum over the threshold.
+
+    Time is cut into blocks of that length, so that every window is the tail of one block and the head of the
+    next. Both are running sums. A sliding frame would add up each window anew, which is quadratic for a busy
+    line, and a difference of running sums would let rounding decide at the threshold.
     """
-    second = F.unix_seconds("event_ts")
     instants = (
         usable(records)
         .groupBy(*_SERIES, "event_ts")
         .agg(F.sum("usage").alias("usage"), F.count("*").alias("records"))
-        .withColumn("day", F.explode(F.sequence(F.floor(second / DAY), F.floor((second + length) / DAY))))
-        .withColumn("micros", F.unix_micros("event_ts"))
-    )
-    before = (
-        Window.partitionBy(*_SERIES, "day").orderBy("micros").rangeBetween(1 - length * MICROS_PER_SECOND, -1)
+        .withColumn("is_copy", F.explode(F.lit([False, True])))
+        .withColumn("block", slot("event_ts", length) + F.col("is_copy").cast("int"))
+        .withColumn("offset", F.pmod(F.unix_micros("event_ts"), length * MICROS_PER_SECOND))
     )
-    earlier = {
-        f"earlier_{name}": F.coalesce(F.sum(name).over(before), F.lit(0)) for name in ("usage", "records")
-    }
+    block = Window.partitionBy("block", *_SERIES).rangeBetween(Window.unboundedPreceding, -1)
+
+    def earlier(name: str) -> Column:
+        tail = F.sum(F.when(F.col("is_copy"), F.col(name))).over(block.orderBy(F.desc("offset")))
+        head = F.sum(F.when(~F.col("is_copy"), F.col(name))).over(block.orderBy("offset"))
+        return F.zeroifnull(tail) + F.zeroifnull(head)
+
     return (
-        instants.withColumns(earlier)
-        .where(F.col("day") == slot("event_ts", DAY))
+        instants.withColumns({"earlier_usage": earlier("usage"), "earlier_records": earlier("records")})
+        .where("NOT is_copy")
         .select(
             *_SERIES,
             "event_ts",

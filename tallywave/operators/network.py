@@ -60,13 +60,14 @@ def busiest_windows(
         raise ValueError("the window length must be a multiple of the slide")
     further_panes = length // slide - 1
     used = consumption(records).withColumn("pane", slot("event_ts", slide))
+    # Adding the panes in time order, rather than as they come, makes windows with the same panes tie exactly.
+    in_order = " + ".join(f"sum(if(pane = first_pane + {step}, usage, 0))" for step in range(further_panes + 1))
     windows = (
         used.groupBy("signature", "pane")
         .agg(F.sum("usage").alias("usage"))
         .withColumn("first_pane", F.explode(F.sequence(F.col("pane") - further_panes, "pane")))
         .groupBy("signature", "first_pane")
-        # Adding in a fixed order makes windows with the same panes tie exactly.
-        .agg(F.expr("aggregate(sort_array(collect_list(usage)), 0D, (sum, pane) -> sum + pane) AS total_usage"))
+        .agg(F.expr(in_order).alias("total_usage"))
         .withColumn("window_start", slot_start(F.col("first_pane"), slide))
         .withColumn("busy_date", local_date("window_start", tz))
     )

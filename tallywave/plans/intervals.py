@@ -29,36 +29,39 @@ def join_period_in_force(facts: DataFrame, periods: DataFrame, key: str, instant
         (stretches - 1).alias("_last"),
     )
     timelines = materialize(timelines.where("_last > 0"))
-    last_stretch = F.coalesce("_last", F.lit(0))
+    if timelines.isEmpty():
+        matched = lookup_join(facts, periods, [key])
+    else:
+        # Times before a key's first change and after its last get stretches of their own.
+        before_all, after_all = F.lit(-1), F.coalesce(F.col("_last") + 1, F.lit(-1))
 
-    def stretch_of(time: str, if_open: Column) -> Column:
-        index = F.floor((F.unix_micros(time) - F.col("_origin")) / F.col("_width"))
-        return F.greatest(F.lit(0), F.least(F.coalesce(index, if_open), last_stretch))
+        def stretch_of(time: str, if_open: Column) -> Column:
+            index = F.floor((F.unix_micros(time) - F.col("_origin")) / F.col("_width"))
+            return F.greatest(before_all, F.least(F.coalesce(index, if_open), after_all))
 
-    def with_stretch(rows: DataFrame, stretch: Column) -> DataFrame:
-        return lookup_join(rows, timelines, [key], "left").select(*rows.columns, stretch.alias("_stretch"))
+        def with_stretch(rows: DataFrame, stretch: Column) -> DataFrame:
+            return lookup_join(rows, timelines, [key], "left").select(*rows.columns, stretch.alias("_stretch"))
+
+        covered = F.explode(F.sequence(stretch_of("valid_from", before_all), stretch_of("valid_to", after_all)))
+        placed = with_stretch(facts, stretch_of(instant, before_all))
+        matched = lookup_join(placed, with_stretch(periods, covered), [key, "_stretch"])
 
-    covered = F.sequence(stretch_of("valid_from", F.lit(0)), stretch_of("valid_to", last_stretch))
-    matched = lookup_join(
-        with_stretch(facts, stretch_of(instant, F.lit(0))),
-        with_stretch(periods, F.explode(covered)),
-        [key, "_stretch"],
-    )
     begun = F.col("valid_from").isNull() | (F.col("valid_from") <= F.col(instant))
     not_ended = F.col("valid_to").isNull() | (F.col(instant) < F.col("valid_to"))
     return matched.where(begun & not_ended).drop("_stretch", "valid_from", "valid_to")
 
 
-def usage_after(starts: DataFrame, instants: DataFrame, keys: Sequence[str], seconds: int) -> DataFrame:
-    """Total a key's usage in the ``seconds`` from each distinct ``start_ts``, the end excluded.
+def usage_after(starts: DataFrame, records: DataFrame, keys: Sequence[str], seconds: int) -> DataFrame:
+    """Total a key's ``records`` in the ``seconds`` from each distinct ``start_ts``, the end excluded.
 
-    ``instants`` has ``records`` and ``total_usage`` per key and ``event_ts``. The result has their sums and
-    ``first_event_ts`` per key and ``start_ts``, and no row where there is no usage.
+    The result has ``records``, ``total_usage`` and ``first_event_ts`` per key and ``start_ts``, and no row
+    where there is no usage.
 
     An interval is the tail of one day followed by the heads of the next ones, so it is answered by running
     totals within days. The work is linear in both inputs, however many intervals overlap.
     """
     bucket = min(seconds, DAY)
+    bucket_keys = [*keys, "_bucket"]
     start = F.unix_micros("start_ts")
     end = start + seconds * MICROS_PER_SECOND
     is_tail = F.col("_bucket") == slot("start_ts", bucket)
@@ -69,17 +72,16 @@ def usage_after(starts: DataFrame, instants: DataFrame, keys: Sequence[str], sec
         .withColumn("_bucket", F.explode(buckets))
         .withColumn("_at", F.when(is_tail, start).otherwise(end))
     )
-    points = instants.select(
-        *keys,
-        "records",
-        "total_usage",
-        F.col("event_ts").alias("first_event_ts"),
-        slot("event_ts", bucket).alias("_bucket"),
-        F.unix_micros("event_ts").alias("_at"),
+    wanted = starts.select(*keys, F.explode(buckets).alias("_bucket")).distinct()
+    points = (
+        lookup_join(records.withColumn("_bucket", slot("event_ts", bucket)), wanted, bucket_keys, "left_semi")
+        .groupBy(*bucket_keys, F.col("event_ts").alias("first_event_ts"))
+        .agg(F.count("*").alias("records"), F.sum("usage").alias("total_usage"))
+        .withColumn("_at", F.unix_micros("first_event_ts"))
     )
 
     # Probes have no records and so sort before usage of the same instant: it is in tails and not in heads.
-    day = Window.partitionBy(*keys, "_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    day = Window.partitionBy(bucket_keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     head, tail = day.orderBy("_at", "records"), day.orderBy(F.desc("_at"), F.desc("records"))
     measures = {"records": F.sum, "total_usage": F.sum, "first_event_ts": F.min}
     pieces = {

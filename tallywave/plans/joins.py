@@ -3,11 +3,10 @@
 The limits below are read from the session, so they can be set with ``--conf``.
 """
 
+import math
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
@@ -16,20 +15,16 @@ from tallywave.sources.workspace import materialize
 BROADCAST_BYTES = "spark.tallywave.join.broadcastBytes"
 ROWS_PER_TASK = "spark.tallywave.join.rowsPerTask"
 STREAM_SALTS = "spark.tallywave.join.streamSalts"
-_DEFAULTS = {BROADCAST_BYTES: 128 * 2**20, ROWS_PER_TASK: 5_000_000, STREAM_SALTS: 8}
+_DEFAULT_BROADCAST_BYTES = 128 * 2**20
+_DEFAULT_ROWS_PER_TASK = 5_000_000
 
 # Only the heaviest keys are split. Each of the others holds less than 1/_HOT_KEYS of the rows.
 _HOT_KEYS = 10_000
 _BYTES_PER_VALUE = 16
 
 
-def _limit(rows: DataFrame, name: str) -> int:
-    return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
-
-
-def same_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    """A join condition under which nulls are equal, as they are in a grouping."""
-    return reduce(and_, [left[key].eqNullSafe(right[key]) for key in keys])
+def _setting(rows: DataFrame, name: str, default: int) -> int:
+    return int(rows.sparkSession.conf.get(name, str(default)))
 
 
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -47,7 +42,7 @@ def fits_broadcast(table: DataFrame) -> bool:
     widths = [f"{_BYTES_PER_VALUE * len(table.columns)}L"]
     widths += [f"coalesce(octet_length(`{name}`), 0)" for name in texts]
     (size,) = table.selectExpr(f"coalesce(sum({' + '.join(widths)}), 0)").first()
-    return size <= _limit(table, BROADCAST_BYTES)
+    return size <= _setting(table, BROADCAST_BYTES, _DEFAULT_BROADCAST_BYTES)
 
 
 def lookup_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -61,8 +56,10 @@ def lookup_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: st
         return join_groups(facts, F.broadcast(table), keys, how)
 
     if facts.isStreaming:
-        # A stream's hot keys are not known in advance, so every key is split.
-        salts = F.lit(_limit(facts, STREAM_SALTS))
+        # A stream's hot keys are not known in advance, so every key is split. The square root of the number of
+        # tasks balances a hot key's share against the copies of the table.
+        tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salts = F.lit(_setting(facts, STREAM_SALTS, math.ceil(math.sqrt(tasks))))
         facts, table = facts.withColumn("_salts", salts), table.withColumn("_salts", salts)
     else:
         hot = F.broadcast(_hot_keys(facts, keys))
@@ -76,6 +73,6 @@ def lookup_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: st
 
 def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys with more rows than one task should take, and the number of tasks that each needs."""
-    tasks = F.ceil(F.count("*") / _limit(facts, ROWS_PER_TASK)).cast("int")
+    tasks = F.ceil(F.count("*") / _setting(facts, ROWS_PER_TASK, _DEFAULT_ROWS_PER_TASK)).cast("int")
     sizes = facts.groupBy(*keys).agg(tasks.alias("_salts"))
     return materialize(sizes.where("_salts > 1").orderBy(F.desc("_salts")).limit(_HOT_KEYS))

@@ -1,58 +1,51 @@
 """Running sums and neighbouring values along a key's timeline, without sorting the key in one task.
 
-The timeline is cut into buckets. Each bucket is scanned on its own, a second scan runs over one summary row
-per bucket, and the two are combined.
+The timeline is cut into buckets. A first scan runs over one summary row per bucket and yields what each bucket
+inherits. That is put in front of the bucket as one more row, and every bucket is then scanned on its own.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywave.plans.joins import join_groups
-
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate over the rows before (or after) each row, and how to combine two of its results."""
+    """An aggregate over the rows before (or after) each row. It must also be able to merge its own results."""
 
-    value: Column | str
-    aggregate: Callable[[Column | str], Column]
-    combine: Callable[[Column, Column], Column]
+    value: str
+    aggregate: Callable[[str], Column]
     includes_row: bool
     looks_ahead: bool = False
 
-
-def _add(left: Column, right: Column) -> Column:
-    return F.coalesce(left, F.lit(0)) + F.coalesce(right, F.lit(0))
+    def scan(self, name: str, keys: Sequence[str], order: Sequence[str]) -> Column:
+        # Looking ahead is a scan in reverse, because Spark re-adds a frame that shrinks for every row.
+        ordering = map(F.desc if self.looks_ahead else F.asc, order)
+        timeline = Window.partitionBy(*keys).orderBy("_is_own", *ordering)
+        last_row = Window.currentRow if self.includes_row else -1
+        return self.aggregate(name).over(timeline.rowsBetween(Window.unboundedPreceding, last_row))
 
 
-def sum_so_far(value: Column | str) -> Running:
-    """The sum up to and including the row; nulls add nothing."""
-    return Running(value, F.sum, _add, includes_row=True)
+def sum_so_far(value: str) -> Running:
+    """The sum of a SQL expression up to and including the row."""
+    return Running(value, F.sum, includes_row=True)
 
 
-def max_so_far(value: Column | str) -> Running:
+def max_so_far(value: str) -> Running:
     """The largest value up to and including the row."""
-    return Running(value, F.max, F.greatest, includes_row=True)
+    return Running(value, F.max, includes_row=True)
 
 
-def max_before(value: Column | str) -> Running:
+def max_before(value: str) -> Running:
     """The largest value before the row. For a value that rises along the order, this is ``lag``."""
-    return Running(value, F.max, F.greatest, includes_row=False)
+    return Running(value, F.max, includes_row=False)
 
 
-def min_after(value: Column | str) -> Running:
+def min_after(value: str) -> Running:
     """The smallest value after the row. For a value that rises along the order, this is ``lead``."""
-    return Running(value, F.min, F.least, includes_row=False, looks_ahead=True)
-
-
-def _frame(keys: Sequence[str], order: Sequence[str], looks_ahead: bool, includes_row: bool) -> WindowSpec:
-    # Looking ahead is a scan in reverse, because Spark re-adds a frame that shrinks for every row.
-    ordering = [F.desc(name) for name in order] if looks_ahead else list(order)
-    last_row = Window.currentRow if includes_row else -1
-    return Window.partitionBy(*keys).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, last_row)
+    return Running(value, F.min, includes_row=False, looks_ahead=True)
 
 
 def with_running(
@@ -64,17 +57,14 @@ def with_running(
     most one bucket's rows of a key, or one row for each of the key's buckets.
     """
     bucket_keys = [*keys, "_bucket"]
-    bucketed = rows.withColumn("_bucket", bucket)
-    totals, inside, outside, combined = [], {}, {}, {}
+    values, totals, across_buckets, within_bucket = {}, [], {}, {}
     for name, running in columns.items():
-        carried = f"_carried_{name}"
-        own_bucket = _frame(bucket_keys, order, running.looks_ahead, running.includes_row)
-        other_buckets = _frame(keys, ["_bucket"], running.looks_ahead, includes_row=False)
-        totals.append(running.aggregate(running.value).alias(carried))
-        inside[name] = running.aggregate(running.value).over(own_bucket)
-        outside[carried] = running.aggregate(carried).over(other_buckets)
-        combined[name] = running.combine(F.col(carried), F.col(name))
-
-    carry = bucketed.groupBy(bucket_keys).agg(*totals).withColumns(outside)
-    joined = join_groups(bucketed.withColumns(inside), carry, bucket_keys)
-    return joined.withColumns(combined).drop("_bucket", *outside)
+        values[name] = F.expr(running.value)
+        totals.append(running.aggregate(name).alias(name))
+        across_buckets[name] = replace(running, includes_row=False).scan(name, keys, ["_bucket"])
+        within_bucket[name] = running.scan(name, bucket_keys, order)
+
+    own = rows.withColumns({"_bucket": bucket, "_is_own": F.lit(True), **values})
+    inherited = own.groupBy(bucket_keys).agg(F.lit(False).alias("_is_own"), *totals).withColumns(across_buckets)
+    scanned = own.unionByName(inherited, allowMissingColumns=True).withColumns(within_bucket)
+    return scanned.where("_is_own").drop("_bucket", "_is_own")

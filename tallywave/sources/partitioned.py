@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallywave.plans.joins import same_keys
+from tallywave.plans.joins import join_groups
 from tallywave.sources.files import Files
 
 ROWS_PER_FILE = 5_000_000
@@ -85,8 +85,11 @@ class PartitionedTable:
 
         The partitions in ``including`` are replaced even if no row belongs to them.
         """
+        self._replace(clustered(rows, self.partition_by), including)
+
+    def _replace(self, rows: DataFrame, including: Iterable[Partition]) -> None:
         old_files = {folder: self._files.any_file(folder) for folder in map(self.folder, including)}
-        self._write(clustered(rows, self.partition_by), "dynamic")
+        self._write(rows, "dynamic")
         # Spark replaces only the partitions that it has rows for; the others still have their old files.
         for folder, old_file in old_files.items():
             if old_file and self._files.exists(old_file):
@@ -128,10 +131,16 @@ class MergeTable(PartitionedTable):
         """Whether a stream already changed the table in this step. Call it before reading the table."""
         return self.recover() == step and step is not None
 
-    def rewrite(self, rows: DataFrame, partitions: Iterable[Partition], step: int | None = None) -> None:
-        """Make ``rows``, which may be computed from the table itself, the content of ``partitions``."""
+    def rewrite(
+        self, rows: DataFrame, partitions: Iterable[Partition], step: int | None = None, regroup: bool = True
+    ) -> None:
+        """Make ``rows``, which may be computed from the table itself, the content of ``partitions``.
+
+        Turn ``regroup`` off to save a shuffle where the rows still lie as they were read from the table.
+        """
         partitions = list(partitions)
-        rows.select(self.schema.names).write.mode("overwrite").parquet(self._staging)
+        rows = rows.select(self.schema.names)
+        (clustered(rows, self.partition_by) if regroup else rows).write.mode("overwrite").parquet(self._staging)
         change = json.dumps({"step": step, "partitions": partitions}, default=str)
         self._files.write_marker(f"{self._staging}/_change", change)
         self._publish(partitions)
@@ -146,8 +155,7 @@ class MergeTable(PartitionedTable):
         partitions = self.partitions_of(changes)
         if self.has_applied(step) or not partitions:
             return
-        stored = self.read(partitions)
-        unchanged = stored.join(changes, same_keys(stored, changes, keys), "left_anti")
+        unchanged = join_groups(self.read(partitions), changes.select(*keys), keys, "left_anti")
         kept = changes if keep is None else changes.where(keep)
         self.rewrite(unchanged.unionByName(kept.select(self.schema.names)), partitions, step)
 
@@ -157,5 +165,5 @@ class MergeTable(PartitionedTable):
 
     def _publish(self, partitions: Iterable[Partition]) -> None:
         staged = self.spark.read.schema(self.schema).parquet(f"{self._staging}/part-*")
-        self.replace_partitions(staged, including=partitions)
+        self._replace(staged, including=partitions)
         self._files.write_marker(f"{self._staging}/_published")

@@ -29,11 +29,19 @@ def _slice_bounds(feeds: Sequence[Feed], at_least: int) -> list[int]:
     return sorted(set(bounds or []))
 
 
+def _slice_number(bounds: Sequence[int], first: int = 0) -> str:
+    """SQL that finds the slice of ``_time`` by binary search, since a long history has thousands of bounds."""
+    if not bounds:
+        return str(first)
+    middle = len(bounds) // 2
+    later, earlier = _slice_number(bounds[middle + 1 :], first + middle + 1), _slice_number(bounds[:middle], first)
+    return f"if(_time > {bounds[middle]}, {later}, {earlier})"
+
+
 def _stage(feed: Feed, bounds: Sequence[int], folder: str) -> list[str]:
     """Write a feed in one pass, without a shuffle, and return the folders of its slices."""
     rows, time = feed
-    passed = F.filter(F.lit(bounds).cast("array<bigint>"), lambda bound: bound < F.col("_time"))
-    sliced = rows.withColumn("_time", F.unix_micros(time)).withColumn("slice", F.size(passed))
+    sliced = rows.withColumn("_time", F.unix_micros(time)).withColumn("slice", F.expr(_slice_number(bounds)))
     sliced.drop("_time").write.partitionBy("slice").parquet(folder)
     return [f"{folder}/slice={index}" for index in range(len(bounds) + 1)]
 

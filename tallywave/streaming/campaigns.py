@@ -106,18 +106,16 @@ def followup_table(spark: SparkSession, root: str) -> MergeTable:
 
 
 def usage_log(spark: SparkSession, root: str) -> BatchLog:
-    """The usage seen so far per subscriber, category and instant, by UTC ``day``, for offers yet to come."""
-    schema = "number string, signature string, event_ts timestamp, records bigint, total_usage double, day date"
-    return BatchLog(spark, root, schema, ["day"])
+    """The records seen so far, by UTC ``day``, for offers that are yet to come."""
+    return BatchLog(spark, root, "number string, signature string, usage double, event_ts timestamp, day date", ["day"])
 
 
-def _add_usage(offers: DataFrame, instants: DataFrame, days: int) -> DataFrame:
-    """Add to each offer's figures the ``instants`` within ``days`` after it."""
+def _add_usage(offers: DataFrame, records: DataFrame, days: int) -> DataFrame:
+    """Add to each offer's figures the ``records`` within ``days`` after it."""
     starts = offers.withColumnRenamed("offered_at", "start_ts")
-    found = usage_after(starts, instants, _SERIES, days * DAY).select(
-        *_SERIES, F.col("start_ts").alias("offered_at"), F.struct("records", "total_usage", "first_event_ts")
+    found = usage_after(starts, records, _SERIES, days * DAY).selectExpr(
+        *_SERIES, "start_ts AS offered_at", "struct(records, total_usage, first_event_ts) AS found"
     )
-    found = found.toDF(*_SERIES, "offered_at", "found")
     figures = {
         "records": F.expr("records + coalesce(found.records, 0)"),
         "total_usage": F.expr("total_usage + coalesce(found.total_usage, 0)"),
@@ -153,23 +151,19 @@ def offer_followup_job(
     def match(batch: DataFrame, batch_id: int) -> None:
         if table.has_applied(batch_id):
             return
-        with cached(batch):
-            new_offers = batch.where("offered_at IS NOT NULL").selectExpr(
-                *_OFFER, "0L AS records", "0D AS total_usage", "timestamp(NULL) AS first_event_ts", "day"
-            )
-            new_usage = (
-                batch.where("offered_at IS NULL")
-                .groupBy(*_SERIES, "event_ts", "day")
-                .agg(F.count("*").alias("records"), F.sum("usage").alias("total_usage"))
-            )
-            offer_days, usage_days = table.partitions_of(new_offers), table.partitions_of(new_usage)
-            seen_usage(new_usage, batch_id)
-
+        new_usage = batch.where("offered_at IS NULL")
+        new_offers = batch.where("offered_at IS NOT NULL").selectExpr(
+            *_OFFER, "0L AS records", "0D AS total_usage", "timestamp(NULL) AS first_event_ts", "day"
+        )
+        offer_days, usage_days = table.partitions_of(new_offers), table.partitions_of(new_usage)
+        seen_usage(new_usage, batch_id)
+
+        if offer_days and batch_id > 0:
             earlier_usage = seen_usage.read_before(batch_id, _shifted(offer_days, range(days + 1)))
-            touched = offer_days | _shifted(usage_days, range(-days, 1))
-            open_offers = table.read(touched).unionByName(_add_usage(new_offers, earlier_usage, days))
-            with cached(open_offers):
-                table.rewrite(_add_usage(open_offers, new_usage, days), touched, batch_id)
+            new_offers = _add_usage(new_offers, earlier_usage, days)
+        touched = offer_days | _shifted(usage_days, range(-days, 1))
+        with cached(table.read(touched).unionByName(new_offers)) as open_offers:
+            table.rewrite(_add_usage(open_offers, new_usage, days), touched, batch_id)
 
     return StreamJob("offer follow-up", [publish(stream, match, checkpoint)])
 

@@ -6,28 +6,28 @@ spread over many tasks.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallywave.defaults import HOUR, TIME_ZONE
+from tallywave.defaults import MINUTE, TIME_ZONE
 from tallywave.functions.clock import local_date, slot
 from tallywave.operators.consent import consent_filter, load_consents
 from tallywave.operators.deviations import HIGH_RATIO, MIN_BASELINE_DAYS
-from tallywave.operators.profiles import PROFILE_KEY, profile_totals, with_averages
+from tallywave.operators.profiles import profile_totals, with_averages
 from tallywave.operators.records import add_hour, consumption
 from tallywave.operators.subscribers import load_allowances
 from tallywave.plans.joins import lookup_join
-from tallywave.plans.running import sum_so_far, with_running
 from tallywave.schema import ARRIVAL_DAY, ARRIVAL_MONTH, PROFILE_ENTRY, PROFILE_SCHEMA
-from tallywave.sources.partitioned import MergeTable, PartitionedTable
+from tallywave.sources.partitioned import MergeTable, Partition, PartitionedTable
 from tallywave.sources.replay import Replay
 from tallywave.sources.tables import load_table
-from tallywave.sources.workspace import Workspace, materialize
+from tallywave.sources.workspace import Workspace, cached, materialize
 from tallywave.sql_fragments import CONSENTING_RECORDS, profile_sql
 from tallywave.streaming.hold_back import ordered_job
 from tallywave.streaming.job import StreamJob, play
-from tallywave.streaming.sinks import BatchLog, Sink, cached
+from tallywave.streaming.sinks import BatchLog, Sink, through
 
 ALLOWANCE_LEVELS = (50, 80, 100)
 
@@ -60,44 +60,62 @@ def write_baselines(records: DataFrame, tables: PartitionedTable, tz: str = TIME
     tables.replace_partitions(with_averages(profile_totals(consumption(records), tz)))
 
 
-def _advance(totals: MergeTable, rows: DataFrame, limit: str, notify: Sink, step: int) -> None:
-    """Add ``rows`` to the stored totals, after showing ``notify`` how each total got there.
+@dataclass(frozen=True)
+class _LimitWatch:
+    """Adds rows to stored ``totals``, and tells ``topic`` the instant at which a total passes a limit.
 
-    It sees a row per key and ``arrival_ts`` with the key's ``limit``, its ``opening_usage`` before this step,
-    and its ``usage_so_far``. The totals are stored last, so a repeated step sends the same notices again.
+    ``limits_for`` gives the limits that apply to some partitions of the totals, keyed by some of their keys.
+    ``is_over`` compares a total with those columns and with ``level``, which takes each of ``levels``.
     """
-    if totals.has_applied(step):
-        return
-    keys = [name for name in totals.schema.names if name != "usage"]
-    instants = rows.groupBy(*keys, "arrival_ts").agg(F.sum("usage").alias("usage"), F.max(limit).alias(limit))
-    with cached(instants):
-        partitions = totals.partitions_of(instants)
-        if not partitions:
+
+    totals: MergeTable
+    limits_for: Callable[[set[Partition]], DataFrame]
+    levels: Sequence[float]
+    is_over: Callable[[Column], Column]
+    topic: Sink
+
+    @property
+    def keys(self) -> list[str]:
+        return [name for name in self.totals.schema.names if name != "usage"]
+
+    def __call__(self, rows: DataFrame, step: int) -> None:
+        # The totals are stored last, so a step that is repeated sends the same notices again.
+        if self.totals.has_applied(step) or not (partitions := self.totals.partitions_of(rows)):
             return
-        # A stored total has no arrival time and so opens its key's timeline.
-        stored = totals.read(partitions).withColumn("stored_usage", F.col("usage"))
-        timeline = with_running(
-            stored.unionByName(instants, allowMissingColumns=True),
-            keys,
-            order=["arrival_ts"],
-            bucket=slot("arrival_ts", HOUR),
-            opening_usage=sum_so_far("stored_usage"),
-            usage_so_far=sum_so_far("usage"),
+        rows = rows.withColumn("minute", slot("arrival_ts", MINUTE))
+        with cached(self._totals_by_minute(rows, partitions)) as minutes:
+            passes = self.is_over(F.col("closing")) & ~self.is_over(F.col("opening"))
+            crossings = minutes.withColumn("level", F.explode(F.lit(list(self.levels)))).where(passes)
+            self.topic(self._instants_of(crossings, rows), step)
+            self.totals.rewrite(minutes.groupBy(self.keys).agg(F.max("closing").alias("usage")), partitions, step)
+
+    def _totals_by_minute(self, rows: DataFrame, partitions: set[Partition]) -> DataFrame:
+        """Each key's ``opening`` and ``closing`` total per minute of arrival; a stored total comes first."""
+        limits = self.limits_for(partitions)
+        limited = lookup_join(rows, limits, [name for name in limits.columns if name in self.keys])
+        added = limited.groupBy(limited.drop("arrival_ts", "usage").columns).agg(F.sum("usage").alias("usage"))
+        earlier = Window.partitionBy(self.keys).orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+        return (
+            added.unionByName(self.totals.read(partitions), allowMissingColumns=True)
+            .withColumn("opening", F.coalesce(F.sum("usage").over(earlier), F.lit(0.0)))
+            .withColumn("closing", F.expr("opening + usage"))
+            .drop("usage")
+        )
+
+    def _instants_of(self, crossings: DataFrame, rows: DataFrame) -> DataFrame:
+        """Walk through only the minutes in which a limit is passed, to find ``crossed_at`` and ``usage_so_far``."""
+        minute = Window.partitionBy(*self.keys, "level").orderBy("arrival_ts")
+        return (
+            lookup_join(rows, crossings, [*self.keys, "minute"])
+            .groupBy(*crossings.columns, "arrival_ts")
+            .agg(F.sum("usage").alias("usage"))
+            .withColumn("total", F.col("opening") + F.sum("usage").over(minute))
+            # Added in another order, the minute can fall short by a rounding error. Its last instant then counts.
+            .withColumn("is_last", F.lead("arrival_ts").over(minute).isNull())
+            .where(self.is_over(F.col("total")) | F.col("is_last"))
+            .groupBy(crossings.columns)
+            .agg(F.min("arrival_ts").alias("crossed_at"), F.min("total").alias("usage_so_far"))
         )
-        with cached(timeline):
-            notify(timeline, step)
-            totals.rewrite(timeline.groupBy(keys).agg(F.max("usage_so_far").alias("usage")), partitions, step)
-
-
-def _first_crossings(
-    timeline: DataFrame, keys: Sequence[str], is_over: Callable[[Column], Column], time_name: str
-) -> DataFrame:
-    """The first instant at which each total ``is_over`` its limit, unless it already was before this step."""
-    return (
-        timeline.where(is_over(F.col("usage_so_far")) & ~is_over(F.col("opening_usage")))
-        .groupBy(*keys)
-        .agg(F.min("arrival_ts").alias(time_name), F.min("usage_so_far").alias("usage_so_far"))
-    )
 
 
 def allowance_job(
@@ -114,30 +132,21 @@ def allowance_job(
 
     A late record adds to the month in which it was used. ``allowances`` has hashed numbers.
     """
-    limited = consent_filter(allowances.where("allowance > 0"), snapshot).select("number", "allowance")
+    limits = materialize(allowances.where("allowance > 0").select("number", "allowance"))
     used_on = local_date("event_ts", tz)
-    stream = lookup_join(consumption(records), materialize(limited), ["number"]).select(
-        "number",
-        F.year(used_on).alias("event_year"),
-        F.month(used_on).alias("event_month"),
-        "allowance",
-        "arrival_ts",
-        "usage",
+    stream = consent_filter(consumption(records), snapshot).select(
+        "number", F.year(used_on).alias("event_year"), F.month(used_on).alias("event_month"), "arrival_ts", "usage"
     )
 
-    def notify(timeline: DataFrame, step: int) -> None:
-        notices = _first_crossings(
-            timeline.withColumn("level_percent", F.explode(F.lit(list(levels)))),
-            ["number", "event_year", "event_month", "level_percent", "allowance"],
-            lambda usage: usage * 100 >= F.expr("double(allowance) * level_percent"),
-            "crossed_at",
-        )
-        topic(notices, step)
+    def is_over(total: Column) -> Column:
+        return total * 100 >= F.expr("double(allowance) * level")
 
-    def process(rows: DataFrame, step: int) -> None:
-        _advance(totals, rows, "allowance", notify, step)
+    def as_notices(crossings: DataFrame) -> DataFrame:
+        month = ["number", "event_year", "event_month"]
+        return crossings.selectExpr(*month, "level AS level_percent", "allowance", "crossed_at", "usage_so_far")
 
-    return ordered_job("allowance crossings", stream, "arrival_ts", process, checkpoint)
+    watch = _LimitWatch(totals, lambda _months: limits, levels, is_over, through(as_notices, topic))
+    return ordered_job("allowance crossings", stream, "arrival_ts", watch, checkpoint)
 
 
 def deviation_job(
@@ -156,18 +165,12 @@ def deviation_job(
     Each batch reads the baselines that it needs, so a new month's table is picked up without a restart.
     """
     hour_of_day = [*ARRIVAL_DAY, *PROFILE_ENTRY]
-    kept = add_hour(consent_filter(consumption(records), snapshot), tz)
-
-    def notify(timeline: DataFrame, step: int) -> None:
-        keys = [*hour_of_day, "average_usage"]
-        limit = F.col("average_usage") * ratio
-        topic(_first_crossings(timeline, keys, lambda usage: usage > limit, "alerted_at"), step)
-
-    def process(rows: DataFrame, step: int) -> None:
-        months = baselines.partitions_of(rows)
-        before = [(year, month - 1) if month > 1 else (year - 1, 12) for year, month in months]
-        usual = (
-            baselines.read(before)
+    stream = add_hour(consent_filter(consumption(records), snapshot), tz).select(*hour_of_day, "arrival_ts", "usage")
+
+    def usual_usage(days: set[Partition]) -> DataFrame:
+        months_before = {(year, month - 1) if month > 1 else (year - 1, 12) for year, month, _ in days}
+        return (
+            baselines.read(months_before)
             .where(F.col("active_days") >= min_days)
             .selectExpr(
                 "arrival_year + int(arrival_month = 12) AS arrival_year",
@@ -176,10 +179,15 @@ def deviation_job(
                 "average_usage",
             )
         )
-        _advance(totals, lookup_join(rows, usual, PROFILE_KEY), "average_usage", notify, step)
 
-    stream = kept.select(*hour_of_day, "arrival_ts", "usage")
-    return ordered_job("profile deviations", stream, "arrival_ts", process, checkpoint)
+    def is_over(total: Column) -> Column:
+        return total > F.expr("average_usage * level")
+
+    def as_alerts(crossings: DataFrame) -> DataFrame:
+        return crossings.selectExpr(*hour_of_day, "average_usage", "crossed_at AS alerted_at", "usage_so_far")
+
+    watch = _LimitWatch(totals, usual_usage, [ratio], is_over, through(as_alerts, topic))
+    return ordered_job("profile deviations", stream, "arrival_ts", watch, checkpoint)
 
 
 def stream_allowance_crossings(spark: SparkSession, data_dir: str) -> DataFrame:

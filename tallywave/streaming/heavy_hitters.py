@@ -38,12 +38,13 @@ def heavy_subscriber_job(
     """Merge each batch's record counts into a summary of at most ``counters`` subscribers per day."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        months = table.partitions_of(batch)
-        if not months or table.has_applied(batch_id):
+        if table.has_applied(batch_id):
             return
-        new = batch.selectExpr(*ARRIVAL_DAY, "explode(array(number, NULL)) AS number", "1L AS records")
-        counts = table.read(months).union(new).groupBy(*ARRIVAL_DAY, "number").agg(F.sum("records").alias("records"))
-        with cached(counts):
+        with cached(batch.groupBy(*ARRIVAL_DAY, "number").count()) as new:
+            months = table.partitions_of(new)
+            with_day_totals = new.selectExpr(*ARRIVAL_DAY, "explode(array(number, NULL))", "count")
+            counts = table.read(months).union(with_day_totals).groupBy(*ARRIVAL_DAY, "number")
+            counts = counts.agg(F.sum("records").alias("records"))
             summaries = _shrink(counts.where("number IS NOT NULL"), counters)
             table.rewrite(summaries.union(counts.where("number IS NULL")), months, batch_id)
 

@@ -19,7 +19,7 @@ from tallywave.schema import RECORD_FIELDS
 from tallywave.sources.partitioned import MergeTable
 from tallywave.sources.replay import Replay
 from tallywave.sources.tables import load_table
-from tallywave.sources.workspace import Workspace
+from tallywave.sources.workspace import Workspace, materialize
 from tallywave.sql_fragments import ANSWERS, CHANGES
 from tallywave.streaming.hold_back import ordered_job
 from tallywave.streaming.job import StreamJob, play
@@ -109,8 +109,8 @@ def live_consent_job(
         if table.has_applied(step):
             return
         arrived = rows.where("received_at IS NULL").select(records.columns)
-        received = rows.where("received_at IS NOT NULL").select(changes.columns)
-        known = table.answers().join(arrived.select("number").distinct(), "number", "left_semi")
+        received = materialize(rows.where("received_at IS NOT NULL").select(changes.columns))
+        known = materialize(table.answers().join(arrived.select("number").distinct(), "number", "left_semi"))
         output(join_period_in_force(arrived, _granted_periods(known, received), "number", "arrival_ts"), step)
         table.merge(received, step)
 

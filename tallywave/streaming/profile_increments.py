@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallywave.defaults import MINUTE, TIME_ZONE
 from tallywave.operators.profiles import merge_totals, profile_totals, with_averages
-from tallywave.operators.records import usable
 from tallywave.schema import ARRIVAL_MONTH
 from tallywave.sources.partitioned import MergeTable
 from tallywave.sources.replay import Replay
 from tallywave.sources.tables import load_table
-from tallywave.sources.workspace import Workspace
+from tallywave.sources.workspace import Workspace, cached
 from tallywave.sql_fragments import RECORDS, profile_sql
 from tallywave.streaming.job import StreamJob, play
 from tallywave.streaming.sinks import publish
@@ -31,13 +30,14 @@ def profile_merge_job(
     """Merge each batch into the months that it has records for. The result equals a full refresh."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        months = table.partitions_of(batch)
-        if months and not table.has_applied(batch_id):
-            increments = profile_totals(batch, tz)
-            totals = merge_totals(table.read(months).select(increments.columns).union(increments))
-            table.rewrite(with_averages(totals), months, batch_id)
-
-    return StreamJob("profile merge", [publish(usable(records), merge, checkpoint, interval=interval)])
+        if table.has_applied(batch_id):
+            return
+        with cached(profile_totals(batch, tz)) as increments:
+            if months := table.partitions_of(increments):
+                totals = merge_totals(table.read(months).select(increments.columns).union(increments))
+                table.rewrite(with_averages(totals), months, batch_id)
+
+    return StreamJob("profile merge", [publish(records, merge, checkpoint, interval=interval)])
 
 
 def merge_profile_increments(spark: SparkSession, data_dir: str) -> DataFrame:
