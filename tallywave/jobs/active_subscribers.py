@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallywave.functions.clock import arrival_date
 from tallywave.schema import ARRIVAL_DAY, ARRIVAL_MONTH
-from tallywave.sources.partitioned import MergeTable
+from tallywave.sources.merge_tables import MergeTable
 from tallywave.sources.tables import load_table
 from tallywave.sources.workspace import Workspace, materialize
 
@@ -23,10 +23,13 @@ def sketch_table(spark: SparkSession, root: str) -> MergeTable:
 
 def store_daily_sketches(records: DataFrame, table: MergeTable) -> None:
     """Sketch whole arrival days of ``records``, replacing earlier sketches of the same days."""
-    key = [*ARRIVAL_DAY, "signature"]
     # Hashing first lets an empty number count, which the sketch would skip as text.
     sketch = F.hll_sketch_agg(F.xxhash64("number"), _LOG_REGISTERS).alias("sketch")
-    table.upsert(materialize(records.where("number IS NOT NULL").groupBy(key).agg(sketch)), key)
+    new = materialize(records.where("number IS NOT NULL").groupBy(*ARRIVAL_DAY, "signature").agg(sketch))
+    months = table.partitions_of(new)
+    table.recover()
+    other_days = table.read(months).join(new.select(ARRIVAL_DAY).distinct(), ARRIVAL_DAY, "left_anti")
+    table.rewrite(other_days.unionByName(new), months)
 
 
 def active_subscribers(sketches: DataFrame, spans: Sequence[int] = (1, 7, 30)) -> DataFrame:

@@ -17,7 +17,7 @@ from tallywave.sources.lake import (
     restore_lake,
     scan_lake_lines,
 )
-from tallywave.sources.partitioned import PartitionedTable
+from tallywave.sources.partitioned import PartitionedTable, clustered
 from tallywave.sources.tables import load_table
 from tallywave.sources.workspace import Workspace, materialize
 from tallywave.sql_fragments import PARSED_LAKE_LINES
@@ -41,6 +41,7 @@ class CompactedLake:
         Files(spark).make_folder(self._ledger)
 
     def done_days(self) -> DataFrame:
+        """The ledger: each compacted ``arrival_date`` with the ``files`` and ``bytes`` that it had then."""
         return self.spark.read.schema(_LEDGER_SCHEMA).parquet(self._ledger)
 
     def compact(self, lake: str, days_per_pass: int = 31, tz: str = TIME_ZONE) -> list[date]:
@@ -82,8 +83,8 @@ class CompactedLake:
         lines = lines.where(F.col("arrival_date").isin(days))
         partitions = [(day,) for day in days]
         decoded = decode_lines(lines, tz)
-        self.records.replace_partitions(decoded.where("NOT malformed"), including=partitions)
-        self.quarantine.replace_partitions(decoded.where("malformed"), including=partitions)
+        for table, condition in ((self.records, "NOT malformed"), (self.quarantine, "malformed")):
+            table.replace_partitions(clustered(decoded.where(condition), table.partition_by), including=partitions)
 
         balance = record_lines(lines).selectExpr("arrival_date", "1 AS lines")
         for table in (self.records, self.quarantine):

@@ -8,7 +8,7 @@ from tallywave.functions.usage import finite_usage
 from tallywave.operators.consent import consent_changes, winning_changes
 from tallywave.plans.joins import lookup_join
 from tallywave.schema import ARRIVAL_DAY
-from tallywave.sources.partitioned import MergeTable
+from tallywave.sources.merge_tables import MergeTable
 from tallywave.sources.record_lake import working_copy
 from tallywave.sources.tables import load_table
 from tallywave.sources.workspace import Workspace, materialize

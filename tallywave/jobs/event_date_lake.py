@@ -8,7 +8,7 @@ from tallywave.functions.clock import arrival_date
 from tallywave.functions.usage import finite_usage, sum_or_zero
 from tallywave.operators.records import add_event_date
 from tallywave.schema import ARRIVAL_MONTH, RECORD_SCHEMA
-from tallywave.sources.partitioned import PartitionedTable
+from tallywave.sources.partitioned import PartitionedTable, clustered
 from tallywave.sources.tables import load_table
 from tallywave.sources.workspace import Workspace
 from tallywave.sql_fragments import RECORDS
@@ -28,7 +28,7 @@ def load_arrival_month(
     already has, and loading the month again doubles nothing.
     """
     arrived = records.where((F.col("arrival_year") == year) & (F.col("arrival_month") == month))
-    lake.replace_partitions(add_event_date(arrived, tz))
+    lake.replace_partitions(clustered(add_event_date(arrived, tz), ["event_date"]))
 
 
 def completeness_by_lag(dated: DataFrame) -> DataFrame:

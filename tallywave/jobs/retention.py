@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tallywave.functions.clock import arrival_date
 from tallywave.functions.usage import finite_usage, sum_or_zero
 from tallywave.schema import ARRIVAL_DAY
-from tallywave.sources.partitioned import MergeTable, Partition, PartitionedTable
+from tallywave.sources.merge_tables import MergeTable
+from tallywave.sources.partitioned import Partition, PartitionedTable
 from tallywave.sources.record_lake import working_copy
 from tallywave.sources.tables import load_table
 from tallywave.sources.workspace import Workspace

@@ -1,97 +1,40 @@
-"""Fleets: lines that report at the same moments, as machines do.
+"""Fleets: lines that report at the same moments, as machines do. A moment is a category and an instant."""
 
-A moment is a category and an instant. Finding the subscribers with similar sets of moments is an exact
-set-similarity join, made affordable by the prefix and position filters of Xiao et al., "Efficient Similarity
-Joins for Near Duplicate Detection" (2008).
-"""
-
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywave.plans.components import connected_components
 from tallywave.plans.joins import lookup_join
+from tallywave.plans.similar_sets import OverlapRule, similar_sets
 from tallywave.sources.tables import load_table
 from tallywave.sources.workspace import materialize
 
-_MOMENT = ["signature", "event_ts"]
-_TIERS_PER_DOUBLING = 32
-_SUBSCRIBERS_PER_BLOCK = 500
-
-
-@dataclass(frozen=True)
-class LinkRule:
-    """Two subscribers are linked if they share ``moments``, and ``percent`` of the moments that either has."""
+# Two subscribers are linked if they share five moments, and 40% of the moments that either has.
+LINK_RULE = OverlapRule(at_least=5, percent=40)
 
-    moments: int = 5
-    percent: int = 40
-
-    def holds(self, overlap: str, size_a: str, size_b: str) -> Column:
-        union = f"{size_a} + {size_b} - {overlap}"
-        return F.expr(f"{overlap} >= {self.moments} AND 100 * {overlap} >= {self.percent} * ({union})")
+_MOMENT = ["signature", "event_ts"]
 
 
-def _twins(moments: DataFrame, shared: DataFrame, rule: LinkRule) -> DataFrame:
+def _twins(moments: DataFrame, shared: DataFrame, rule: OverlapRule) -> DataFrame:
     """The subscribers that could have a link, each with the ``leader`` and count of its ``twins``.
 
     Twins have equally many moments and share the same ones, so they have the same links and only their
     leader needs comparing. A fleet in perfect step thus costs no pairs at all, however large it is.
     """
-    kind = ["size", "shared", "digest"]
-    digest = F.struct(*[F.bit_xor(F.xxhash64(F.lit(half), *_MOMENT)).alias(half) for half in ("high", "low")])
-    subscribers = (
+    halves = ["digest_high", "digest_low"]
+    kind = ["size", "shared", *halves]
+    digest = [F.bit_xor(F.xxhash64(F.lit(half), *_MOMENT)).alias(half) for half in halves]
+    subscribers = materialize(
         shared.groupBy("number")
-        .agg(F.count("*").alias("shared"), digest.alias("digest"))
+        .agg(F.count("*").alias("shared"), *digest)
         .join(moments.groupBy("number").agg(F.count("*").alias("size")), "number")
         .where(rule.holds("shared", "size", "shared"))
     )
     leaders = subscribers.groupBy(kind).agg(F.min("number").alias("leader"), F.count("*").alias("twins"))
-    return subscribers.join(leaders, kind).drop("digest")
-
-
-def _candidates(sets: DataFrame, rule: LinkRule) -> DataFrame:
-    """A superset of the linked pairs ``a`` and ``b``, where ``a`` has no more moments than ``b``.
-
-    Moments are ordered in tiers from rare to crowded. From the rarest moment that a linked pair shares, both
-    have at least the whole overlap still ahead. So a subscriber's most crowded moments never propose a pair.
-    """
-    tier = F.floor(F.log2("crowd")) * _TIERS_PER_DOUBLING + F.pmod(F.xxhash64(*_MOMENT), _TIERS_PER_DOUBLING)
-    tiered = sets.withColumns({"tier": tier, "blocks": F.ceil(F.col("crowd") / _SUBSCRIBERS_PER_BLOCK)})
-    ahead = F.sum(F.count("*")).over(Window.partitionBy("number").orderBy(F.desc("tier")))
-    tiers = tiered.groupBy("number", "size", "tier").agg(ahead.alias("ahead"))
-    prefixes = materialize(tiered.join(tiers.where(rule.holds("ahead", "size", "ahead")), tiers.columns[:3]))
-
-    def side(name: str, rows: DataFrame, block: str) -> DataFrame:
-        columns = [f"number AS {name}", f"size AS size_{name}", f"ahead AS ahead_{name}"]
-        return rows.selectExpr(*_MOMENT, *columns, f"{block} AS block")
-
-    # A moment that is crowded even so is joined in blocks, which spreads it over tasks.
-    smaller = side("a", prefixes.where(rule.holds("ahead", "size", "size")), "pmod(xxhash64(number), blocks)")
-    larger = side("b", prefixes, "explode(sequence(0L, blocks - 1))")
-    return (
-        smaller.join(larger, [*_MOMENT, "block"])
-        .where("size_a < size_b OR size_a = size_b AND a < b")
-        .where(rule.holds("least(ahead_a, ahead_b)", "size_a", "size_b"))
-        .select("a", "b", "size_a", "size_b")
-        .distinct()
-    )
-
-
-def _links(sets: DataFrame, rule: LinkRule) -> DataFrame:
-    """The candidates whose exact overlap satisfies the rule."""
-    return (
-        _candidates(sets, rule)
-        .join(sets.selectExpr("number AS a", *_MOMENT), "a")
-        .join(sets.selectExpr("number AS b", *_MOMENT), ["b", *_MOMENT], "left_semi")
-        .groupBy("a", "b", "size_a", "size_b")
-        .agg(F.count("*").alias("overlap"))
-        .where(rule.holds("overlap", "size_a", "size_b"))
-        .select("a", "b")
-    )
+    return lookup_join(subscribers, leaders, kind).drop(*halves)
 
 
-def lockstep_groups(records: DataFrame, rule: LinkRule = LinkRule()) -> DataFrame:
+def lockstep_groups(records: DataFrame, rule: OverlapRule = LINK_RULE) -> DataFrame:
     """Every subscriber with a link: their number of ``links``, and the group that chains of links make.
 
     ``group_id`` is the group's first number.
@@ -101,7 +44,8 @@ def lockstep_groups(records: DataFrame, rule: LinkRule = LinkRule()) -> DataFram
     shared = materialize(lookup_join(moments, materialize(crowds), _MOMENT))
     subscribers = materialize(_twins(moments, shared, rule))
     leaders = subscribers.where("number = leader")
-    links = materialize(_links(lookup_join(shared, leaders.select("number", "size"), ["number"]), rule))
+    compared = lookup_join(shared, leaders.select("number", "size"), ["number"]).withColumnRenamed("number", "id")
+    links = materialize(similar_sets(compared, _MOMENT, rule))
 
     outside_links = (
         links.selectExpr("stack(2, a, b, b, a) AS (leader, number)")

@@ -1,5 +1,7 @@
 """Who agreed to have their data processed, when, and which records that covers."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -53,15 +55,32 @@ def winning_changes(changes: DataFrame) -> DataFrame:
     return winners.select("number", "change.granted", "change.update_id", "change.changed_at")
 
 
-def consent_filter(records: DataFrame, snapshot: DataFrame) -> DataFrame:
+def consent_filter(records: DataFrame, snapshot: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """Keep the records, batch or stream, of the subscribers that ``snapshot`` marks as ``granted``.
 
-    Refused, unlisted and null numbers are dropped. A stream keeps the answers that it was started with.
+    Refused, unlisted and null numbers are dropped. A stream keeps the answers that it was started with;
+    for its ``history``, see :class:`ConsentGate`.
     """
     granted = snapshot.where("granted").select("number")
     if records.isStreaming:
         granted = materialize(granted)
-    return lookup_join(records.where("number IS NOT NULL"), granted, ["number"], "left_semi")
+    return lookup_join(records.where("number IS NOT NULL"), granted, ["number"], "left_semi", history)
+
+
+@dataclass(frozen=True)
+class ConsentGate:
+    """The consent check at the entrance of a streaming job.
+
+    A ``snapshot`` that is too large to broadcast is joined by shuffle. ``history``, a batch of earlier records,
+    then shows which subscribers are busy enough to be spread over several tasks. It never changes who passes.
+    """
+
+    snapshot: DataFrame
+    history: DataFrame | None = None
+
+    def admit(self, records: DataFrame) -> DataFrame:
+        """The records of consenting subscribers."""
+        return consent_filter(records, self.snapshot, self.history)
 
 
 def _answer_timeline(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
@@ -136,6 +155,11 @@ def load_consents(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_consents(load_table(spark, data_dir, "consents"))
 
 
+def load_gate(spark: SparkSession, data_dir: str) -> ConsentGate:
+    """The consent gate for streams over a data folder's records."""
+    return ConsentGate(load_consents(spark, data_dir), load_table(spark, data_dir, "usage_records"))
+
+
 def consenting_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that the monitor may see: all those of subscribers whose last answer is yes."""
     return consent_filter(load_table(spark, data_dir, "usage_records"), load_consents(spark, data_dir))

@@ -24,8 +24,6 @@ from tallywave.operators.consent import consenting_records
 from tallywave.operators.records import mask_number
 from tallywave.sql_fragments import CONSENTING_RECORDS, window_start_sql
 
-ROUTES = ["on_time", "late", "undated"]
-
 # A record is copied into every window that covers it. Past this many, summing panes first is cheaper.
 _MAX_DIRECT_OVERLAP = 4
 
@@ -42,7 +40,7 @@ def filter_late(delayed: DataFrame, late_after: int = LATE_AFTER) -> DataFrame:
 
 
 def add_route(delayed: DataFrame, late_after: int = LATE_AFTER) -> DataFrame:
-    """Give every record one of the ``ROUTES``. Records from the future are on time."""
+    """Give every record a ``route``: late, undated or on_time. Records from the future are on time."""
     delay = F.col("delay_seconds")
     route = F.when(delay.isNull(), "undated").when(delay > late_after, "late").otherwise("on_time")
     return delayed.withColumn("route", route)

@@ -1,32 +1,19 @@
-"""Joins of skewed facts with a table that may or may not be small enough to broadcast.
+"""Joins of skewed facts with a table that may or may not be small enough to broadcast."""
 
-The limits below are read from the session, so they can be set with ``--conf``.
-"""
-
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
+from tallywave.sizing import broadcast_bytes, rows_per_task, stream_salts
 from tallywave.sources.workspace import materialize
 
-BROADCAST_BYTES = "spark.tallywave.join.broadcastBytes"
-ROWS_PER_TASK = "spark.tallywave.join.rowsPerTask"
-STREAM_SALTS = "spark.tallywave.join.streamSalts"
-_DEFAULT_BROADCAST_BYTES = 128 * 2**20
-_DEFAULT_ROWS_PER_TASK = 5_000_000
-
-# Only the heaviest keys are split. Each of the others holds less than 1/_HOT_KEYS of the rows.
+# Only the heaviest keys are split. Each of the others holds less than 1/_HOT_KEYS of the rows, and is joined whole.
 _HOT_KEYS = 10_000
 _BYTES_PER_VALUE = 16
 
 
-def _setting(rows: DataFrame, name: str, default: int) -> int:
-    return int(rows.sparkSession.conf.get(name, str(default)))
-
-
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on grouping keys, nulls matching nulls, and keep one copy of the keys."""
     renamed = {key: f"_right_{key}" for key in keys}
@@ -42,27 +29,30 @@ def fits_broadcast(table: DataFrame) -> bool:
     widths = [f"{_BYTES_PER_VALUE * len(table.columns)}L"]
     widths += [f"coalesce(octet_length(`{name}`), 0)" for name in texts]
     (size,) = table.selectExpr(f"coalesce(sum({' + '.join(widths)}), 0)").first()
-    return size <= _setting(table, BROADCAST_BYTES, _DEFAULT_BROADCAST_BYTES)
+    return size <= broadcast_bytes(table.sparkSession)
 
 
-def lookup_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", history: DataFrame | None = None
+) -> DataFrame:
     """Join batch or streaming ``facts`` with a static ``table`` that has few rows per key.
 
     The table is broadcast if its measured size allows. Otherwise the join shuffles, and the facts of a hot
     key are spread over several tasks that each get a copy of the key's table rows. Nulls match nulls.
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+
+    A stream cannot be counted in advance, so its hot keys are taken from ``history``, a batch of earlier
+    facts. Without one, every key is spread over a few tasks.
     """
     if fits_broadcast(table):
         return join_groups(facts, F.broadcast(table), keys, how)
 
-    if facts.isStreaming:
-        # A stream's hot keys are not known in advance, so every key is split. The square root of the number of
-        # tasks balances a hot key's share against the copies of the table.
-        tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        salts = F.lit(_setting(facts, STREAM_SALTS, math.ceil(math.sqrt(tasks))))
+    counted = history if facts.isStreaming else facts
+    if counted is None:
+        salts = F.lit(stream_salts(facts.sparkSession))
         facts, table = facts.withColumn("_salts", salts), table.withColumn("_salts", salts)
     else:
-        hot = F.broadcast(_hot_keys(facts, keys))
+        hot = F.broadcast(_hot_keys(counted, keys))
         facts, table = (join_groups(side, hot, keys, "left").fillna({"_salts": 1}) for side in (facts, table))
 
     # Unlike a random salt this one is the same when a task is retried; unlike a hash it splits equal rows.
@@ -73,6 +63,6 @@ def lookup_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: st
 
 def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys with more rows than one task should take, and the number of tasks that each needs."""
-    tasks = F.ceil(F.count("*") / _setting(facts, ROWS_PER_TASK, _DEFAULT_ROWS_PER_TASK)).cast("int")
+    tasks = F.ceil(F.count("*") / rows_per_task(facts.sparkSession)).cast("int")
     sizes = facts.groupBy(*keys).agg(tasks.alias("_salts"))
     return materialize(sizes.where("_salts > 1").orderBy(F.desc("_salts")).limit(_HOT_KEYS))

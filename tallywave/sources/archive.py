@@ -11,7 +11,6 @@ from tallywave.schema import ARRIVAL_DAY, RECORD_FIELDS
 from tallywave.sources.exact_csv import READ_OPTIONS, WRITE_OPTIONS
 from tallywave.sources.files import Files
 from tallywave.sources.lake import FOLDERS, FROM_FOLDERS, TO_FOLDERS, follow_files
-from tallywave.sources.partitioned import clustered
 
 _FILE_SCHEMA = "number string, signature string, usage double, timestamp timestamp, arrival_ts timestamp"
 _TO_FILE = {"event_ts": "timestamp", **TO_FOLDERS}
@@ -19,9 +18,12 @@ _FROM_FILE = {"timestamp": "event_ts", **FROM_FOLDERS}
 
 
 def append_archive(records: DataFrame, root: str) -> None:
-    """Add pseudonymized records to the folders of their arrival dates."""
+    """Add pseudonymized records to the folders of their arrival dates.
+
+    There is no shuffle: a feed comes roughly in order of arrival, so each task writes to few folders.
+    """
     rows = records.select(*RECORD_FIELDS, "arrival_ts", *ARRIVAL_DAY).withColumnsRenamed(_TO_FILE)
-    clustered(rows, FOLDERS).write.mode("append").options(**WRITE_OPTIONS).partitionBy(FOLDERS).csv(root)
+    rows.write.mode("append").options(**WRITE_OPTIONS).partitionBy(FOLDERS).csv(root)
 
 
 def scan_archive(spark: SparkSession, root: str) -> DataFrame:

@@ -17,7 +17,7 @@ from tallywave.functions.wire import HEADER, format_time, format_usage
 from tallywave.operators.records import decode_records
 from tallywave.schema import ARRIVAL_DAY, RECORD_FIELDS
 from tallywave.sources.files import Files
-from tallywave.sources.partitioned import ROWS_PER_FILE, clustered
+from tallywave.sources.partitioned import ROWS_PER_FILE
 
 FOLDERS = ["year", "month", "day"]
 TO_FOLDERS = dict(zip(ARRIVAL_DAY, FOLDERS))
@@ -151,8 +151,7 @@ def _file_columns(records: DataFrame, tz: str) -> DataFrame:
 
 def write_lake(records: DataFrame, root: str, tz: str = TIME_ZONE) -> None:
     """Append a batch of valid, pseudonymized records to a lake that no stream writes to."""
-    rows = clustered(_file_columns(records, tz), FOLDERS)
-    rows.write.mode("append").options(**_UNQUOTED_CSV).partitionBy(FOLDERS).csv(root)
+    _file_columns(records, tz).write.mode("append").options(**_UNQUOTED_CSV).partitionBy(FOLDERS).csv(root)
 
 
 def lake_writer(records: DataFrame, root: str, checkpoint: str, tz: str = TIME_ZONE) -> DataStreamWriter:

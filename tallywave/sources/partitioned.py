@@ -1,13 +1,11 @@
 """Result tables kept as partitioned files, and changed one partition at a time."""
 
-import json
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallywave.plans.joins import join_groups
 from tallywave.sources.files import Files
 
 ROWS_PER_FILE = 5_000_000
@@ -31,7 +29,8 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
 class PartitionedTable:
     """A folder of files with a declared schema, partitioned by calendar periods or a fixed set of buckets.
 
-    Lists of partitions are therefore short, however many rows the table has.
+    Lists of partitions are therefore short, however many rows the table has. Rows are written as they lie,
+    without a shuffle; pass them through :func:`clustered` if every task has rows for many partitions.
     """
 
     def __init__(
@@ -45,6 +44,7 @@ class PartitionedTable:
         self._files = Files(spark)
 
     def folder(self, partition: Partition) -> str:
+        """The path of one partition."""
         values = [_NULL_FOLDER if value is None else value for value in partition]
         return "/".join([self.root, *(f"{name}={value}" for name, value in zip(self.partition_by, values))])
 
@@ -64,6 +64,7 @@ class PartitionedTable:
         return F.expr(" OR ".join(tests) or "false")
 
     def empty(self) -> DataFrame:
+        """No rows, under the table's schema."""
         nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in self.schema]
         return self.spark.range(1).selectExpr(*nulls).limit(0)
 
@@ -78,16 +79,13 @@ class PartitionedTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self._write(clustered(rows, self.partition_by), "static")
+        self._write(rows, "static")
 
     def replace_partitions(self, rows: DataFrame, including: Iterable[Partition] = ()) -> None:
         """Replace the partitions that ``rows`` belong to and leave the others alone.
 
         The partitions in ``including`` are replaced even if no row belongs to them.
         """
-        self._replace(clustered(rows, self.partition_by), including)
-
-    def _replace(self, rows: DataFrame, including: Iterable[Partition]) -> None:
         old_files = {folder: self._files.any_file(folder) for folder in map(self.folder, including)}
         self._write(rows, "dynamic")
         # Spark replaces only the partitions that it has rows for; the others still have their old files.
@@ -104,66 +102,3 @@ class PartitionedTable:
             .partitionBy(self.partition_by)
             .save(self.root)
         )
-
-
-class MergeTable(PartitionedTable):
-    """A table whose new rows are computed from its old ones, by one writer at a time.
-
-    Overwriting partitions is not atomic, and a stop in the middle would lose the old rows that a retry
-    needs. So a change is first staged in full beside the table, and then copied in until that succeeds.
-    """
-
-    @property
-    def _staging(self) -> str:
-        return f"{self.root}/_staged"
-
-    def recover(self) -> int | None:
-        """Finish a change that a stop interrupted, and return the step of the table's latest change."""
-        marker = self._files.read_marker(f"{self._staging}/_change")
-        if marker is None:
-            return None
-        change = json.loads(marker)
-        if not self._files.exists(f"{self._staging}/_published"):
-            self._publish(change["partitions"])
-        return change["step"]
-
-    def has_applied(self, step: int | None) -> bool:
-        """Whether a stream already changed the table in this step. Call it before reading the table."""
-        return self.recover() == step and step is not None
-
-    def rewrite(
-        self, rows: DataFrame, partitions: Iterable[Partition], step: int | None = None, regroup: bool = True
-    ) -> None:
-        """Make ``rows``, which may be computed from the table itself, the content of ``partitions``.
-
-        Turn ``regroup`` off to save a shuffle where the rows still lie as they were read from the table.
-        """
-        partitions = list(partitions)
-        rows = rows.select(self.schema.names)
-        (clustered(rows, self.partition_by) if regroup else rows).write.mode("overwrite").parquet(self._staging)
-        change = json.dumps({"step": step, "partitions": partitions}, default=str)
-        self._files.write_marker(f"{self._staging}/_change", change)
-        self._publish(partitions)
-
-    def upsert(
-        self, changes: DataFrame, keys: Sequence[str], step: int | None = None, keep: Column | None = None
-    ) -> None:
-        """Replace or add rows by ``keys``. A change that fails ``keep`` removes its row instead.
-
-        ``changes`` has one row per key, and a key always belongs to the same partition.
-        """
-        partitions = self.partitions_of(changes)
-        if self.has_applied(step) or not partitions:
-            return
-        unchanged = join_groups(self.read(partitions), changes.select(*keys), keys, "left_anti")
-        kept = changes if keep is None else changes.where(keep)
-        self.rewrite(unchanged.unionByName(kept.select(self.schema.names)), partitions, step)
-
-    def clear_staging(self) -> None:
-        """Stage an empty change, so that no second copy of the last rewritten rows stays behind."""
-        self.empty().write.mode("overwrite").parquet(self._staging)
-
-    def _publish(self, partitions: Iterable[Partition]) -> None:
-        staged = self.spark.read.schema(self.schema).parquet(f"{self._staging}/part-*")
-        self._replace(staged, including=partitions)
-        self._files.write_marker(f"{self._staging}/_published")

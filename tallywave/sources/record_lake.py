@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywave.schema import ARRIVAL_DAY, RECORD_SCHEMA
-from tallywave.sources.partitioned import MergeTable
+from tallywave.sources.merge_tables import MergeTable
 from tallywave.sources.workspace import Workspace
 
 

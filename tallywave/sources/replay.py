@@ -7,12 +7,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallywave.sizing import rows_per_slice
 from tallywave.sources.files import Files
 from tallywave.sources.workspace import Workspace
 
-ROWS_PER_SLICE = "spark.tallywave.replay.rowsPerSlice"
-_DEFAULT_ROWS_PER_SLICE = 1_000_000_000
-
 # A table and the time that orders it. Rows without that time come first.
 Feed = tuple[DataFrame, Column | str]
 
@@ -20,8 +18,7 @@ Feed = tuple[DataFrame, Column | str]
 def _slice_bounds(feeds: Sequence[Feed], at_least: int) -> list[int]:
     """Times, in microseconds, that cut the feeds into slices of similar and bounded size."""
     times = reduce(DataFrame.union, [rows.select(F.unix_micros(time).alias("time")) for rows, time in feeds])
-    rows_per_slice = int(times.sparkSession.conf.get(ROWS_PER_SLICE, str(_DEFAULT_ROWS_PER_SLICE)))
-    slices = max(at_least, math.ceil(times.count() / rows_per_slice))
+    slices = max(at_least, math.ceil(times.count() / rows_per_slice(times.sparkSession)))
     if slices == 1:
         return []
     shares = [index / slices for index in range(1, slices)]

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywave.schema import RECORD_SCHEMA
+from tallywave.sizing import bytes_per_batch
 from tallywave.sources.files import Files
 
 TABLE_SCHEMAS = {
@@ -20,8 +21,6 @@ TABLE_SCHEMAS = {
     "signature_rules": "signature string, family_name string, threshold bigint",
 }
 
-BYTES_PER_BATCH = 64 * 2**30
-
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table under its declared schema."""
@@ -32,6 +31,6 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Stream a table's files where they lie, in no particular order and in batches of bounded size."""
     if not Files(spark).exists(f"{data_dir}/{name}.parquet"):
         raise FileNotFoundError(f"{data_dir} has no table {name}")
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxBytesPerTrigger", BYTES_PER_BATCH)
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch(spark))
     # A stream takes a plain path to be a folder; as a glob, it matches a single file as well.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from tallywave.defaults import DAY, MICROS_PER_SECOND, MINUTE
 from tallywave.functions.clock import slot, utc_date
-from tallywave.functions.pseudonyms import number_bucket
-from tallywave.operators.consent import consent_filter, load_consents
+from tallywave.operators.consent import ConsentGate, load_gate
 from tallywave.operators.records import usable
-from tallywave.sources.partitioned import MergeTable
+from tallywave.sources.merge_tables import MergeTable, SubscriberTable, UpsertTable
 from tallywave.sources.replay import Replay
 from tallywave.sources.tables import load_table, stream_table
 from tallywave.sources.workspace import Workspace, cached
@@ -60,7 +59,7 @@ def join_spans(spans: DataFrame, gap: int) -> DataFrame:
 
 
 def session_job(
-    records: DataFrame, snapshot: DataFrame, table: MergeTable, checkpoint: str, gap: int = SESSION_GAP
+    records: DataFrame, gate: ConsentGate, table: MergeTable, checkpoint: str, gap: int = SESSION_GAP
 ) -> StreamJob:
     """Keep a table of consenting subscribers' sessions, which end after more than ``gap`` idle seconds.
 
@@ -88,28 +87,25 @@ def session_job(
                 known = table.read(nearby).drop("day")
                 table.rewrite(join_spans(known.unionByName(spans.drop("slot")), gap), nearby, batch_id)
 
-    return StreamJob("sessions", [publish(consent_filter(usable(records), snapshot), merge, checkpoint)])
+    return StreamJob("sessions", [publish(gate.admit(usable(records)), merge, checkpoint)])
 
 
-class Sightings(MergeTable):
-    """When each subscriber was last seen, in a number of buckets that is fixed for the table's life."""
+def sighting_table(spark: SparkSession, root: str, buckets: int = 8) -> SubscriberTable:
+    """When each subscriber was last seen."""
+    return SubscriberTable(spark, root, "number string, last_seen_at timestamp", buckets)
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 8):
-        super().__init__(spark, root, "number string, last_seen_at timestamp, bucket int", ["bucket"])
-        self.bucket = number_bucket("number", buckets)
 
-
-def silence_table(spark: SparkSession, root: str) -> MergeTable:
+def silence_table(spark: SparkSession, root: str) -> UpsertTable:
     """Silences by the UTC ``month`` in which they began; ``resumed_at`` is null while one lasts."""
     schema = "number string, last_seen_at timestamp, resumed_at timestamp, month date"
-    return MergeTable(spark, root, schema, ["month"])
+    return UpsertTable(spark, root, schema, ["number", "last_seen_at"], ["month"])
 
 
 def silence_job(
     records: DataFrame,
-    snapshot: DataFrame,
-    sightings: Sightings,
-    silences: MergeTable,
+    gate: ConsentGate,
+    sightings: SubscriberTable,
+    silences: UpsertTable,
     checkpoint: str,
     silence: int = SILENCE,
 ) -> StreamJob:
@@ -142,11 +138,11 @@ def silence_job(
             ended = F.unix_micros("resumed_at") > deadline
             began = F.isnull("resumed_at") & (deadline < clock) & ~(deadline < old_clock).eqNullSafe(True)
             changed = spans.where(ended | began).withColumn("month", F.trunc(utc_date("last_seen_at"), "month"))
-            silences.upsert(changed, ["number", "last_seen_at"], batch_id)
-            latest = spans.where("resumed_at IS NULL").withColumn("bucket", sightings.bucket)
-            sightings.rewrite(latest, [], batch_id)
+            silences.upsert(changed, batch_id)
+            latest = sightings.with_bucket(spans.where("resumed_at IS NULL"))
+            sightings.rewrite(latest, sightings.all_buckets, batch_id)
 
-    stream = consent_filter(records, snapshot).select("number", "arrival_ts")
+    stream = gate.admit(records).select("number", "arrival_ts")
     return StreamJob("silent subscribers", [publish(stream, watch, checkpoint)])
 
 
@@ -155,7 +151,7 @@ def stream_usage_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, "sessions")
     table = session_table(spark, work.path("sessions"))
     records = stream_table(spark, data_dir, "usage_records")
-    session_job(records, load_consents(spark, data_dir), table, work.path("checkpoint")).catch_up()
+    session_job(records, load_gate(spark, data_dir), table, work.path("checkpoint")).catch_up()
     return table.read().withColumn("signatures", F.size("signature_set")).drop("signature_set", "day")
 
 
@@ -164,9 +160,9 @@ def stream_silent_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, "silences")
     records = load_table(spark, data_dir, "usage_records").select("number", "arrival_ts")
     replay = Replay(work, (records, "arrival_ts"))
-    sightings, silences = Sightings(spark, work.path("sightings")), silence_table(spark, work.path("silences"))
-    snapshot = load_consents(spark, data_dir)
-    play(replay, silence_job(replay.stream, snapshot, sightings, silences, work.path("checkpoint")))
+    sightings, silences = sighting_table(spark, work.path("sightings")), silence_table(spark, work.path("silences"))
+    gate = load_gate(spark, data_dir)
+    play(replay, silence_job(replay.stream, gate, sightings, silences, work.path("checkpoint")))
     return silences.read().drop("month")
 
 

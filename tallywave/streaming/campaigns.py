@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from tallywave.defaults import ALERT_THRESHOLD, ALERT_WINDOW, DAY, LATE_AFTER
 from tallywave.functions.clock import utc_date, window_start
-from tallywave.functions.pseudonyms import number_bucket
-from tallywave.operators.consent import consent_filter, load_consents
+from tallywave.operators.consent import ConsentGate, load_gate
 from tallywave.operators.records import usable
 from tallywave.operators.windows import over_threshold
 from tallywave.plans.intervals import usage_after
 from tallywave.plans.joins import join_groups
 from tallywave.schema import RECORD_FIELDS
-from tallywave.sources.partitioned import MergeTable, Partition
+from tallywave.sources.merge_tables import MergeTable, SubscriberTable
+from tallywave.sources.partitioned import Partition
 from tallywave.sources.replay import Replay
 from tallywave.sources.tables import load_table, stream_table
 from tallywave.sources.workspace import Workspace, cached
@@ -29,16 +29,13 @@ _SERIES = ["number", "signature"]
 _OFFER = ["offer_id", *_SERIES, "offered_at"]
 
 
-class LastTriggers(MergeTable):
-    """Each subscriber's number of triggers and the end of their pause, in seconds since the epoch."""
+def pause_table(spark: SparkSession, root: str, buckets: int = 8) -> SubscriberTable:
+    """Each subscriber's number of ``triggers`` and the end of their pause, in seconds since the epoch."""
+    return SubscriberTable(spark, root, "number string, triggers int, paused_until bigint", buckets)
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 8):
-        super().__init__(spark, root, "number string, triggers int, paused_until bigint, bucket int", ["bucket"])
-        self.bucket = number_bucket("number", buckets)
 
-
-def _spaced_triggers(alerts: DataFrame, last: DataFrame, pause: int) -> DataFrame:
-    """The alerts that trigger, given each subscriber's ``last`` trigger.
+def _spaced_triggers(alerts: DataFrame, pauses: DataFrame, pause: int) -> DataFrame:
+    """The alerts that trigger, given the ``pauses`` that earlier triggers began.
 
     Whether an alert triggers depends on the ones before it, so they are walked in order. A subscriber has
     at most one candidate per window, which bounds that list by the stretch of time in the batch.
@@ -55,16 +52,24 @@ def _spaced_triggers(alerts: DataFrame, last: DataFrame, pause: int) -> DataFram
         .agg(F.min_by(F.struct("window_start", "signature", "total_usage"), precedence).alias("alert"))
         .groupBy("number")
         .agg(F.sort_array(F.collect_list("alert")).alias("alerts"))
-        .join(last, "number", "left")
+        .join(pauses, "number", "left")
         .select("number", "triggers", F.posexplode(F.aggregate("alerts", F.slice("alerts", 1, 0), keep_if_due)))
         .selectExpr("number", "coalesce(triggers, 0) + pos + 1 AS trigger_no", "col.*")
     )
 
 
+def _extend_pauses(pauses: SubscriberTable, triggers: DataFrame, pause: int, step: int) -> None:
+    paused_until = F.unix_seconds("window_start") + pause
+    begun = pauses.with_bucket(triggers).select("number", "trigger_no", paused_until, "bucket")
+    if buckets := pauses.partitions_of(begun):
+        latest = [F.max(name).alias(name) for name in ("triggers", "paused_until")]
+        pauses.rewrite(pauses.read(buckets).union(begun).groupBy("number", "bucket").agg(*latest), buckets, step)
+
+
 def campaign_trigger_job(
     records: DataFrame,
-    snapshot: DataFrame,
-    last_triggers: LastTriggers,
+    gate: ConsentGate,
+    pauses: SubscriberTable,
     campaign: Sink,
     checkpoint: str,
     window: int = ALERT_WINDOW,
@@ -77,21 +82,17 @@ def campaign_trigger_job(
     The stream is in event order, give or take ``grace`` seconds. Of a window's alerts the largest counts, and
     alerts that a pause suppresses do not extend it.
     """
-    kept = consent_filter(usable(records), snapshot)
+    kept = gate.admit(usable(records))
     stream = kept.select(*_SERIES, "usage", window_start("event_ts", window).alias("window_start"))
 
     def trigger(rows: DataFrame, step: int) -> None:
         # The pauses are stored last, so if they are, this step's triggers have been written as well.
-        if last_triggers.has_applied(step):
+        if pauses.has_applied(step):
             return
         sums = rows.groupBy(*_SERIES, "window_start").agg(F.sum("usage").alias("total_usage"))
-        with cached(_spaced_triggers(over_threshold(sums, threshold), last_triggers.read(), pause)) as triggers:
+        with cached(_spaced_triggers(over_threshold(sums, threshold), pauses.read(), pause)) as triggers:
             campaign(triggers, step)
-            pauses = triggers.groupBy("number", last_triggers.bucket.alias("bucket")).agg(
-                F.max("trigger_no").alias("triggers"),
-                (F.unix_seconds(F.max("window_start")) + pause).alias("paused_until"),
-            )
-            last_triggers.upsert(pauses, ["number"], step)
+            _extend_pauses(pauses, triggers, pause, step)
 
     return ordered_job("campaign triggers", stream, "window_start", trigger, checkpoint, window + grace)
 
@@ -131,7 +132,7 @@ def _shifted(partitions: set[Partition], offsets: range) -> set[Partition]:
 def offer_followup_job(
     offers: DataFrame,
     records: DataFrame,
-    snapshot: DataFrame,
+    gate: ConsentGate,
     table: MergeTable,
     seen_usage: BatchLog,
     checkpoint: str,
@@ -146,7 +147,7 @@ def offer_followup_job(
     both = offers.select(_OFFER).unionByName(
         usable(records).where("signature IS NOT NULL").select(RECORD_FIELDS), allowMissingColumns=True
     )
-    stream = consent_filter(both, snapshot).withColumn("day", utc_date(F.coalesce("offered_at", "event_ts")))
+    stream = gate.admit(both).withColumn("day", utc_date(F.coalesce("offered_at", "event_ts")))
 
     def match(batch: DataFrame, batch_id: int) -> None:
         if table.has_applied(batch_id):
@@ -172,10 +173,10 @@ def stream_campaign_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the records in event order through :func:`campaign_trigger_job`; return the campaign table."""
     work = Workspace(spark, "campaign-triggers")
     replay = Replay(work, (load_table(spark, data_dir, "usage_records").select(RECORD_FIELDS), "event_ts"))
-    last_triggers = LastTriggers(spark, work.path("last-triggers"))
+    pauses = pause_table(spark, work.path("pauses"))
     campaign = BatchLog(spark, work.path("campaign"), TRIGGER_SCHEMA)
-    snapshot = load_consents(spark, data_dir)
-    play(replay, campaign_trigger_job(replay.stream, snapshot, last_triggers, campaign, work.path("checkpoint")))
+    gate = load_gate(spark, data_dir)
+    play(replay, campaign_trigger_job(replay.stream, gate, pauses, campaign, work.path("checkpoint")))
     return campaign.read()
 
 
@@ -184,8 +185,8 @@ def stream_offer_followup_usage(spark: SparkSession, data_dir: str) -> DataFrame
     work = Workspace(spark, "offer-followup")
     offers, records = (stream_table(spark, data_dir, name) for name in ("campaign_offers", "usage_records"))
     table, seen_usage = followup_table(spark, work.path("followups")), usage_log(spark, work.path("usage"))
-    snapshot = load_consents(spark, data_dir)
-    offer_followup_job(offers, records, snapshot, table, seen_usage, work.path("checkpoint")).catch_up()
+    gate = load_gate(spark, data_dir)
+    offer_followup_job(offers, records, gate, table, seen_usage, work.path("checkpoint")).catch_up()
     return table.read().drop("day")
 
 

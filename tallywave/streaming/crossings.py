@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 
 from tallywave.defaults import MINUTE, TIME_ZONE
 from tallywave.functions.clock import local_date, slot
-from tallywave.operators.consent import consent_filter, load_consents
+from tallywave.operators.consent import ConsentGate, load_gate
 from tallywave.operators.deviations import HIGH_RATIO, MIN_BASELINE_DAYS
 from tallywave.operators.profiles import profile_totals, with_averages
 from tallywave.operators.records import add_hour, consumption
 from tallywave.operators.subscribers import load_allowances
 from tallywave.plans.joins import lookup_join
 from tallywave.schema import ARRIVAL_DAY, ARRIVAL_MONTH, PROFILE_ENTRY, PROFILE_SCHEMA
-from tallywave.sources.partitioned import MergeTable, Partition, PartitionedTable
+from tallywave.sources.merge_tables import MergeTable
+from tallywave.sources.partitioned import Partition, PartitionedTable
 from tallywave.sources.replay import Replay
 from tallywave.sources.tables import load_table
 from tallywave.sources.workspace import Workspace, cached, materialize
@@ -120,7 +121,7 @@ class _LimitWatch:
 
 def allowance_job(
     records: DataFrame,
-    snapshot: DataFrame,
+    gate: ConsentGate,
     allowances: DataFrame,
     totals: MergeTable,
     topic: Sink,
@@ -134,7 +135,7 @@ def allowance_job(
     """
     limits = materialize(allowances.where("allowance > 0").select("number", "allowance"))
     used_on = local_date("event_ts", tz)
-    stream = consent_filter(consumption(records), snapshot).select(
+    stream = gate.admit(consumption(records)).select(
         "number", F.year(used_on).alias("event_year"), F.month(used_on).alias("event_month"), "arrival_ts", "usage"
     )
 
@@ -151,7 +152,7 @@ def allowance_job(
 
 def deviation_job(
     records: DataFrame,
-    snapshot: DataFrame,
+    gate: ConsentGate,
     baselines: PartitionedTable,
     totals: MergeTable,
     topic: Sink,
@@ -165,7 +166,7 @@ def deviation_job(
     Each batch reads the baselines that it needs, so a new month's table is picked up without a restart.
     """
     hour_of_day = [*ARRIVAL_DAY, *PROFILE_ENTRY]
-    stream = add_hour(consent_filter(consumption(records), snapshot), tz).select(*hour_of_day, "arrival_ts", "usage")
+    stream = add_hour(gate.admit(consumption(records)), tz).select(*hour_of_day, "arrival_ts", "usage")
 
     def usual_usage(days: set[Partition]) -> DataFrame:
         months_before = {(year, month - 1) if month > 1 else (year - 1, 12) for year, month, _ in days}
@@ -197,21 +198,21 @@ def stream_allowance_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay(work, (records, "arrival_ts"))
     totals = monthly_totals(spark, work.path("totals"))
     notices = BatchLog(spark, work.path("notices"), NOTICE_SCHEMA)
-    snapshot, allowances = load_consents(spark, data_dir), load_allowances(spark, data_dir)
-    play(replay, allowance_job(replay.stream, snapshot, allowances, totals, notices, work.path("checkpoint")))
+    gate, allowances = load_gate(spark, data_dir), load_allowances(spark, data_dir)
+    play(replay, allowance_job(replay.stream, gate, allowances, totals, notices, work.path("checkpoint")))
     return notices.read()
 
 
 def stream_profile_deviation_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the month profiles, replay the records through :func:`deviation_job` and return its alerts."""
     work = Workspace(spark, "live-deviations")
-    records, snapshot = load_table(spark, data_dir, "usage_records"), load_consents(spark, data_dir)
+    records, gate = load_table(spark, data_dir, "usage_records"), load_gate(spark, data_dir)
     baselines = baseline_tables(spark, work.path("baselines"))
-    write_baselines(consent_filter(records, snapshot), baselines)
+    write_baselines(gate.admit(records), baselines)
     replay = Replay(work, (records, "arrival_ts"))
     totals = hourly_totals(spark, work.path("totals"))
     alerts = BatchLog(spark, work.path("alerts"), DEVIATION_SCHEMA)
-    play(replay, deviation_job(replay.stream, snapshot, baselines, totals, alerts, work.path("checkpoint")))
+    play(replay, deviation_job(replay.stream, gate, baselines, totals, alerts, work.path("checkpoint")))
     return alerts.read()
 
 

@@ -7,9 +7,9 @@ from tallywave.defaults import FILES_PER_BATCH, TIME_ZONE
 from tallywave.errors import VerificationError
 from tallywave.functions.wire import parse_time
 from tallywave.jobs.month_tables import month_tables, refresh_month
-from tallywave.operators.consent import load_consents
+from tallywave.operators.consent import ConsentGate, load_consents
 from tallywave.operators.profiles import signature_hour_totals
-from tallywave.operators.records import decode_records
+from tallywave.operators.records import decode_records, pseudonymize
 from tallywave.operators.windows import over_threshold
 from tallywave.sources.lake import record_lines, scan_lake_lines, stream_lake_csv
 from tallywave.sources.replay import Replay
@@ -46,7 +46,7 @@ def run_historical_path(
 
 def live_path(
     messages: DataFrame,
-    snapshot: DataFrame,
+    gate: ConsentGate,
     lake: str,
     alert_topic: Sink,
     figures: Sink,
@@ -60,7 +60,7 @@ def live_path(
     """
     ingest = ingest_job(messages, lake, f"{checkpoint}/ingest", tz=settings.tz)
     records = stream_lake_csv(messages.sparkSession, lake, files_per_batch, settings.tz).where("NOT malformed")
-    return ingest, window_monitor(records, snapshot, alert_topic, figures, f"{checkpoint}/monitor", settings)
+    return ingest, window_monitor(records, gate, alert_topic, figures, f"{checkpoint}/monitor", settings)
 
 
 def messages_to_monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,11 +76,12 @@ def messages_to_live_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work = Workspace(spark, "live-path")
     sent_at = parse_time(F.substring_index(F.try_validate_utf8(F.col("payload").cast("string")), ",", -1))
-    replay = Replay(work, (load_table(spark, data_dir, "usage_messages"), sent_at), at_least=2)
+    messages = load_table(spark, data_dir, "usage_messages")
+    replay = Replay(work, (messages, sent_at), at_least=2)
     topic, figures = file_topic(spark, work.path("alerts")), BatchLog(spark, work.path("figures"), FIGURES_SCHEMA)
-    snapshot = load_consents(spark, data_dir)
+    gate = ConsentGate(load_consents(spark, data_dir), history=pseudonymize(decode_records(messages)))
     jobs = live_path(
-        replay.stream, snapshot, work.path("lake"), topic, figures, work.path("checkpoint"), files_per_batch=None
+        replay.stream, gate, work.path("lake"), topic, figures, work.path("checkpoint"), files_per_batch=None
     )
     play(replay, *jobs)
     return over_threshold(figures.read()).drop("records")

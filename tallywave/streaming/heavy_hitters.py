@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallywave.plans.ranking import top_rows
 from tallywave.schema import ARRIVAL_DAY, ARRIVAL_MONTH
-from tallywave.sources.partitioned import MergeTable
+from tallywave.sources.merge_tables import MergeTable
 from tallywave.sources.tables import stream_table
 from tallywave.sources.workspace import Workspace, cached
 from tallywave.streaming.job import StreamJob

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tallywave.defaults import HOUR
 from tallywave.functions.clock import slot
-from tallywave.functions.pseudonyms import number_bucket
 from tallywave.operators.consent import (
     as_first_changes,
     consent_changes,
@@ -16,7 +15,7 @@ from tallywave.operators.consent import (
 from tallywave.plans.intervals import join_period_in_force
 from tallywave.plans.running import max_so_far, min_after, with_running
 from tallywave.schema import RECORD_FIELDS
-from tallywave.sources.partitioned import MergeTable
+from tallywave.sources.merge_tables import SubscriberTable
 from tallywave.sources.replay import Replay
 from tallywave.sources.tables import load_table
 from tallywave.sources.workspace import Workspace, materialize
@@ -30,16 +29,11 @@ _PASSED_SCHEMA = "number string, signature string, usage double, event_ts timest
 _SEEDING_STEP = -1
 
 
-class ConsentTable(MergeTable):
-    """The deciding answer per hashed number, in a number of buckets that is fixed for the table's life.
-
-    A batch of changes rewrites only the buckets that it touches, so choose more for more subscribers.
-    """
+class ConsentTable(SubscriberTable):
+    """The deciding answer per hashed number."""
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = 8):
-        schema = "number string, granted boolean, update_id bigint, changed_at timestamp, bucket int"
-        super().__init__(spark, root, schema, ["bucket"])
-        self._bucket = number_bucket("number", buckets)
+        super().__init__(spark, root, "number string, granted boolean, update_id bigint, changed_at timestamp", buckets)
 
     def answers(self) -> DataFrame:
         """The current answers, which can serve as a consent snapshot."""
@@ -48,14 +42,14 @@ class ConsentTable(MergeTable):
     def seed(self, snapshot: DataFrame) -> None:
         """Write the consent file's answers, unless the table has been started before."""
         if self.recover() is None:
-            self.rewrite(as_first_changes(snapshot).withColumn("bucket", self._bucket), [], _SEEDING_STEP)
+            self.rewrite(self.with_bucket(as_first_changes(snapshot)), self.all_buckets, _SEEDING_STEP)
 
     def merge(self, changes: DataFrame, step: int) -> None:
         """Upsert the changes that outrank what is stored. Late and repeated changes do no harm."""
-        buckets = self.partitions_of(changes.withColumn("bucket", self._bucket))
+        buckets = self.partitions_of(self.with_bucket(changes))
         if buckets and not self.has_applied(step):
             winners = winning_changes(self.read(buckets).select(_ANSWER).union(changes.select(_ANSWER)))
-            self.rewrite(winners.withColumn("bucket", self._bucket), buckets, step)
+            self.rewrite(self.with_bucket(winners), buckets, step)
 
 
 def consent_merge_job(updates: DataFrame, snapshot: DataFrame, table: ConsentTable, checkpoint: str) -> StreamJob:
@@ -110,7 +104,7 @@ def live_consent_job(
             return
         arrived = rows.where("received_at IS NULL").select(records.columns)
         received = materialize(rows.where("received_at IS NOT NULL").select(changes.columns))
-        known = materialize(table.answers().join(arrived.select("number").distinct(), "number", "left_semi"))
+        known = table.answers().join(arrived.select("number").distinct(), "number", "left_semi")
         output(join_period_in_force(arrived, _granted_periods(known, received), "number", "arrival_ts"), step)
         table.merge(received, step)
 

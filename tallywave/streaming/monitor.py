@@ -8,9 +8,9 @@
 Each reads its consent snapshot once, at the start.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,10 +24,9 @@ from tallywave.defaults import (
     MINUTE,
     TIME_ZONE,
 )
-from tallywave.operators.consent import consent_filter, load_consents
+from tallywave.operators.consent import ConsentGate, load_gate
 from tallywave.operators.records import usable
 from tallywave.operators.windows import (
-    ROUTES,
     add_delay,
     add_route,
     encode_alert_message,
@@ -83,7 +82,7 @@ LAST_15_MINUTES = MonitorSettings(window=LONG_ALERT_WINDOW, slide=5 * MINUTE)
 
 def usage_monitor(
     records: DataFrame,
-    snapshot: DataFrame,
+    gate: ConsentGate,
     alert_topic: Sink,
     late_topic: Sink,
     checkpoint: str,
@@ -97,7 +96,7 @@ def usage_monitor(
     of the whole window if ``per_instant`` is off. All late counts so far go out once per count window, and
     their state is never freed; see :mod:`tallywave.streaming.upserts` for a form that runs for months.
     """
-    kept = consent_filter(records.where("event_ts IS NOT NULL"), snapshot)
+    kept = gate.admit(records.where("event_ts IS NOT NULL"))
     summed = usage_per_instant if per_instant else usage_per_window
     sums = summed(event_time_watermark(kept, settings.late_after), settings.window, settings.slide)
     late = filter_late(add_delay(kept, settings.observed_at), settings.late_after)
@@ -121,7 +120,7 @@ def usage_monitor(
 
 def on_time_monitor(
     records: DataFrame,
-    snapshot: DataFrame,
+    gate: ConsentGate,
     alert_topic: Sink,
     late_topic: Sink,
     checkpoint: str,
@@ -132,7 +131,7 @@ def on_time_monitor(
     Both results come from one query. They therefore share one reading of the clock per batch, and no record
     can be late for one of them and on time for the other.
     """
-    kept = consent_filter(usable(records), snapshot)
+    kept = gate.admit(usable(records))
     routed = add_route(add_delay(kept, settings.observed_at), settings.late_after)
     on_time = event_time_watermark(routed.where("route = 'on_time'"), settings.late_after)
     alerts = over_threshold(usage_per_window(on_time, settings.window, settings.slide), settings.threshold)
@@ -149,7 +148,7 @@ def on_time_monitor(
 
 def window_monitor(
     records: DataFrame,
-    snapshot: DataFrame,
+    gate: ConsentGate,
     alert_topic: Sink,
     figures: Sink,
     checkpoint: str,
@@ -160,7 +159,7 @@ def window_monitor(
     Records of a window that has closed are dropped. Spark sees them already summed per window, so the job's
     ``sums_dropped_by_watermark`` is a lower bound on their number.
     """
-    kept = event_time_watermark(consent_filter(usable(records), snapshot), settings.late_after)
+    kept = event_time_watermark(gate.admit(usable(records)), settings.late_after)
     closed = usage_per_window(kept, settings.window, settings.slide, also_sum={"records": F.lit(1)})
 
     def as_messages(sums: DataFrame) -> DataFrame:
@@ -170,20 +169,17 @@ def window_monitor(
     return StreamJob("window monitor", [publish(closed, sink, checkpoint)])
 
 
-def routing_job(
-    records: DataFrame,
-    snapshot: DataFrame,
-    outputs: Mapping[str, Sink],
-    checkpoint: str,
-    settings: MonitorSettings = HALF_MINUTE,
-) -> StreamJob:
-    """Send every consenting record, whole and with its delay, to the output for its one of the ``ROUTES``."""
-    routed = add_route(add_delay(consent_filter(records, snapshot), settings.observed_at), settings.late_after)
+def route_outputs(spark: SparkSession, root: str) -> BatchLog:
+    """An output per route, in the folders ``route=on_time``, ``route=late`` and ``route=undated``."""
+    return BatchLog(spark, root, ROUTED_SCHEMA, ["route"])
 
-    def only(route: str) -> Sink:
-        return through(lambda rows: rows.where(F.col("route") == route), outputs[route])
 
-    return StreamJob("routing", [publish(routed, fan_out(*map(only, ROUTES)), checkpoint)])
+def routing_job(
+    records: DataFrame, gate: ConsentGate, outputs: Sink, checkpoint: str, settings: MonitorSettings = HALF_MINUTE
+) -> StreamJob:
+    """Send every consenting record, whole and with its delay, to the one of the ``outputs`` for its route."""
+    routed = add_route(add_delay(gate.admit(records), settings.observed_at), settings.late_after)
+    return StreamJob("routing", [publish(routed, outputs, checkpoint)])
 
 
 def _replay_through_lake(work: Workspace, records: DataFrame) -> tuple[DataFrame, Iterator]:
@@ -202,8 +198,8 @@ def monitor_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     records, deliveries = _replay_through_lake(work, load_table(spark, data_dir, "usage_records"))
     alerts, late = file_topic(spark, work.path("alerts")), file_topic(spark, work.path("late"))
     settings = replace(HALF_MINUTE, observed_at="arrival_ts")
-    snapshot = load_consents(spark, data_dir)
-    play(deliveries, usage_monitor(records, snapshot, alerts, late, work.path("checkpoint"), settings))
+    gate = load_gate(spark, data_dir)
+    play(deliveries, usage_monitor(records, gate, alerts, late, work.path("checkpoint"), settings))
     alert_messages = alerts.read().selectExpr("'alert' AS topic", "value AS message")
     return alert_messages.union(late.read_latest().selectExpr("'late'", "value"))
 
@@ -215,8 +211,8 @@ def monitor_usage_last_15_minutes(spark: SparkSession, data_dir: str) -> DataFra
     alerts = BatchLog(spark, work.path("alerts"), ALERT_SCHEMA)
     late = BatchLog(spark, work.path("late"), LATE_RECORD_SCHEMA)
     settings = replace(LAST_15_MINUTES, observed_at="arrival_ts")
-    snapshot = load_consents(spark, data_dir)
-    play(deliveries, on_time_monitor(records, snapshot, alerts, late, work.path("checkpoint"), settings))
+    gate = load_gate(spark, data_dir)
+    play(deliveries, on_time_monitor(records, gate, alerts, late, work.path("checkpoint"), settings))
     return (
         alerts.read()
         .withColumn("topic", F.lit("alert"))
@@ -228,11 +224,11 @@ def monitor_usage_last_15_minutes(spark: SparkSession, data_dir: str) -> DataFra
 def route_late_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the consenting stream into on-time, late and undated records, and return all three outputs."""
     work = Workspace(spark, "routing")
-    outputs = {route: BatchLog(spark, work.path(route), ROUTED_SCHEMA) for route in ROUTES}
+    outputs = route_outputs(spark, work.path("routes"))
     records = stream_table(spark, data_dir, "usage_records")
     settings = replace(HALF_MINUTE, observed_at="arrival_ts")
-    routing_job(records, load_consents(spark, data_dir), outputs, work.path("checkpoint"), settings).catch_up()
-    return reduce(DataFrame.union, [output.read() for output in outputs.values()])
+    routing_job(records, load_gate(spark, data_dir), outputs, work.path("checkpoint"), settings).catch_up()
+    return outputs.read()
 
 
 def _bounds_sql(seconds: int) -> str:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallywave.defaults import MINUTE, TIME_ZONE
 from tallywave.operators.profiles import merge_totals, profile_totals, with_averages
 from tallywave.schema import ARRIVAL_MONTH
-from tallywave.sources.partitioned import MergeTable
+from tallywave.sources.merge_tables import MergeTable
 from tallywave.sources.replay import Replay
 from tallywave.sources.tables import load_table
 from tallywave.sources.workspace import Workspace, cached

@@ -58,16 +58,20 @@ def file_topic(spark: SparkSession, root: str, format: str = "json") -> BatchLog
 
 
 def broker_topic(options: Mapping[str, str], format: str = "kafka") -> Sink:
-    """A broker's topic, through a Spark connector on the classpath. Typed rows are sent as JSON.
+    """A broker's topic of messages, ``value``, through a Spark connector on the classpath.
 
     Delivery is at least once: the messages of a batch that fails half-way are sent again.
     """
 
-    def publish(rows: DataFrame, _batch_id: int) -> None:
-        messages = rows if rows.columns == ["value"] else rows.select(F.to_json(F.struct("*")).alias("value"))
-        messages.write.format(format).options(**options).mode("append").save()
+    def send(messages: DataFrame, _batch_id: int) -> None:
+        messages.select("value").write.format(format).options(**options).mode("append").save()
 
-    return publish
+    return send
+
+
+def as_json(rows: DataFrame) -> DataFrame:
+    """Typed rows as messages for a topic."""
+    return rows.select(F.to_json(F.struct("*")).alias("value"))
 
 
 def console_sink(title: str, max_rows: int = 20) -> Sink:

@@ -1,57 +1,49 @@
 """Windowed aggregates whose changed rows are upserted into a table, so that late records correct it."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywave.defaults import ALERT_THRESHOLD, DAY, LONG_ALERT_WINDOW
 from tallywave.functions.clock import utc_date
-from tallywave.operators.consent import consent_filter, load_consents
+from tallywave.operators.consent import ConsentGate, load_gate
 from tallywave.operators.records import usable
 from tallywave.operators.windows import add_delay, event_time_watermark, filter_late, late_counts, usage_per_window
 from tallywave.plans.joins import lookup_join
 from tallywave.schema import RECORD_FIELDS
-from tallywave.sources.partitioned import MergeTable
+from tallywave.sources.merge_tables import UpsertTable
 from tallywave.sources.replay import Replay
 from tallywave.sources.tables import load_table
-from tallywave.sources.workspace import Workspace, cached, materialize
+from tallywave.sources.workspace import Workspace, materialize
 from tallywave.sql_fragments import CONSENTING_RECORDS, window_start_sql
 from tallywave.streaming.job import StreamJob, play
 from tallywave.streaming.monitor import HALF_MINUTE, MonitorSettings
-from tallywave.streaming.sinks import Sink, publish, through
+from tallywave.streaming.sinks import publish
 
 MAX_COUNTED_DELAY = 7 * DAY
 
 
-def late_count_table(spark: SparkSession, root: str) -> MergeTable:
+def late_count_table(spark: SparkSession, root: str) -> UpsertTable:
     """Late counts per subscriber and window, by the window's UTC ``day``."""
-    schema = (
-        "number string, window_start timestamp, window_end timestamp, late_count bigint, max_delay bigint, "
-        "day date"
-    )
-    return MergeTable(spark, root, schema, ["day"])
+    schema = "number string, window_start timestamp, window_end timestamp, late_count bigint, max_delay bigint"
+    return UpsertTable(spark, root, f"{schema}, day date", ["number", "window_start"], ["day"])
 
 
-def alert_table(spark: SparkSession, root: str) -> MergeTable:
+def alert_table(spark: SparkSession, root: str) -> UpsertTable:
     """Standing alerts per subscriber, category and window, by the window's UTC ``day``."""
-    schema = (
-        "number string, signature string, window_start timestamp, threshold bigint, total_usage double, "
-        "day date"
-    )
-    return MergeTable(spark, root, schema, ["day"])
-
+    schema = "number string, signature string, window_start timestamp, threshold bigint, total_usage double"
+    return UpsertTable(spark, root, f"{schema}, day date", ["number", "signature", "window_start"], ["day"])
 
-def _upsert_into(table: MergeTable, keys: list[str], keep: Column | None = None) -> Sink:
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        with cached(changed.withColumn("day", utc_date("window_start"))) as changes:
-            table.upsert(changes, [*keys, "window_start"], batch_id, keep)
 
-    return upsert
+def _with_day(windows: DataFrame) -> DataFrame:
+    return windows.withColumn("day", utc_date("window_start"))
 
 
 def late_count_job(
     records: DataFrame,
-    snapshot: DataFrame,
-    table: MergeTable,
+    gate: ConsentGate,
+    table: UpsertTable,
     checkpoint: str,
     settings: MonitorSettings = HALF_MINUTE,
     max_delay: int = MAX_COUNTED_DELAY,
@@ -62,21 +54,21 @@ def late_count_job(
     windows that lie further back. The watermark follows late records alone, and those are always in the
     past, so a clock that runs ahead cannot close a window early.
     """
-    delayed = add_delay(consent_filter(records, snapshot), settings.observed_at)
+    delayed = add_delay(gate.admit(records), settings.observed_at)
     too_old = F.col("delay_seconds") > max_delay
     late = filter_late(delayed, settings.late_after)
     counted = late.observe("lateness", F.count(F.when(too_old, 1)).alias("too_old")).where(~too_old)
     window = settings.late_count_window
     counts = late_counts(event_time_watermark(counted, max_delay + window), window)
-    branch = publish(counts, _upsert_into(table, ["number"]), checkpoint, mode="update", interval=window)
+    branch = publish(_with_day(counts), table.upsert, checkpoint, mode="update", interval=window)
     return StreamJob("late counts", [branch])
 
 
 def signature_threshold_job(
     records: DataFrame,
-    snapshot: DataFrame,
+    gate: ConsentGate,
     rules: DataFrame,
-    table: MergeTable,
+    table: UpsertTable,
     checkpoint: str,
     window: int = LONG_ALERT_WINDOW,
     default_threshold: int = ALERT_THRESHOLD,
@@ -88,16 +80,19 @@ def signature_threshold_job(
     correction takes the sum back down. By default records count however late they are, so every window
     stays in the state store; a ``correction_horizon`` in seconds frees older windows and ignores their records.
     """
-    kept = consent_filter(usable(records), snapshot)
+    kept = gate.admit(usable(records))
     if correction_horizon is not None:
         kept = event_time_watermark(kept, correction_horizon)
     thresholds = materialize(rules.select("signature", "threshold"))
-
-    def with_threshold(sums: DataFrame) -> DataFrame:
-        return lookup_join(sums, thresholds, ["signature"], "left").fillna({"threshold": default_threshold})
-
-    upsert = _upsert_into(table, ["number", "signature"], keep=F.expr("total_usage > threshold"))
-    branch = publish(usage_per_window(kept, window), through(with_threshold, upsert), checkpoint, mode="update")
+    sums = usage_per_window(kept, window, also_sum={"positive_usage": F.expr("greatest(usage, 0D)")})
+    # A window whose positive amounts alone stay within the threshold never had an alert to update or remove.
+    candidates = (
+        lookup_join(_with_day(sums), thresholds, ["signature"], "left")
+        .fillna({"threshold": default_threshold})
+        .where("positive_usage > threshold")
+    )
+    upsert = partial(table.upsert, remove_where=F.expr("total_usage <= threshold"))
+    branch = publish(candidates, upsert, checkpoint, mode="update")
     return StreamJob("category thresholds", [branch])
 
 
@@ -108,8 +103,8 @@ def stream_late_count_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay(work, (records, "arrival_ts"))
     table = late_count_table(spark, work.path("counts"))
     settings = MonitorSettings(observed_at="arrival_ts")
-    snapshot = load_consents(spark, data_dir)
-    play(replay, late_count_job(replay.stream, snapshot, table, work.path("checkpoint"), settings))
+    gate = load_gate(spark, data_dir)
+    play(replay, late_count_job(replay.stream, gate, table, work.path("checkpoint"), settings))
     return table.read().drop("day")
 
 
@@ -119,8 +114,8 @@ def stream_signature_threshold_alerts(spark: SparkSession, data_dir: str) -> Dat
     records = load_table(spark, data_dir, "usage_records").select(*RECORD_FIELDS, "arrival_ts")
     replay = Replay(work, (records, "arrival_ts"))
     table = alert_table(spark, work.path("alerts"))
-    snapshot, rules = load_consents(spark, data_dir), load_table(spark, data_dir, "signature_rules")
-    play(replay, signature_threshold_job(replay.stream, snapshot, rules, table, work.path("checkpoint")))
+    gate, rules = load_gate(spark, data_dir), load_table(spark, data_dir, "signature_rules")
+    play(replay, signature_threshold_job(replay.stream, gate, rules, table, work.path("checkpoint")))
     return table.read().drop("day")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywave.operators.consent import consent_filter, load_consents
+from tallywave.operators.consent import load_gate
 from tallywave.operators.records import usable
 from tallywave.operators.windows import usage_per_window
 from tallywave.plans.joins import join_groups
@@ -51,9 +51,9 @@ def live_watermark_drops(spark: SparkSession, data_dir: str, batches: int = 4) -
     """
     work = Workspace(spark, "watermark-drops")
     records = usable(load_table(spark, data_dir, "usage_records")).select(*RECORD_FIELDS, "arrival_ts")
-    snapshot = load_consents(spark, data_dir)
+    gate = load_gate(spark, data_dir)
     replay = Replay(work, (records, "arrival_ts"), at_least=batches)
     topic, figures = file_topic(spark, work.path("alerts")), BatchLog(spark, work.path("figures"), FIGURES_SCHEMA)
-    play(replay, window_monitor(replay.stream, snapshot, topic, figures, work.path("checkpoint")))
-    windows = account_for_drops(consent_filter(records, snapshot), figures.read())
+    play(replay, window_monitor(replay.stream, gate, topic, figures, work.path("checkpoint")))
+    windows = account_for_drops(gate.admit(records), figures.read())
     return windows.where("is_alert OR dropped_records > 0")

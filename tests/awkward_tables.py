@@ -56,13 +56,18 @@ DAMAGED_LINES = [
 ]
 
 
+def write_table(path: Path, name: str, rows: list[tuple]) -> None:
+    """Write rows of the input table ``name`` to one Parquet file."""
+    fields = map(str.split, TABLE_SCHEMAS[name].split(","))
+    schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in fields])
+    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
+
+
 def write_tables(folder: Path, **tables: list[tuple]) -> str:
     """Write a data folder with the given rows; the tables that are not named are empty."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name, ddl in TABLE_SCHEMAS.items():
-        schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in map(str.split, ddl.split(","))])
-        rows = [dict(zip(schema.names, row)) for row in tables.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
+    for name in TABLE_SCHEMAS:
+        write_table(folder / f"{name}.parquet", name, tables.get(name, []))
     return str(folder)
 
 

@@ -4,6 +4,7 @@ import pytest
 
 from tallywave.session import build_session
 from tests.awkward_tables import write_awkward_tables, write_tables
+from tests.support import configured
 
 
 @pytest.fixture(scope="session")
@@ -21,6 +22,13 @@ def spark():
     return session
 
 
+@pytest.fixture
+def few_tasks(spark):
+    """Stateful streams write files for every shuffle task in every batch, which tiny inputs need not wait for."""
+    with configured(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
@@ -39,3 +47,9 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def data_dir(request) -> str:
+    """Typical tables, and then small ones full of odd rows."""
+    return request.getfixturevalue(f"{request.param}_dir")

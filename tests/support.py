@@ -1,23 +1,36 @@
 """Helpers that several test modules share."""
 
 import hashlib
-import importlib
+import inspect
+import io
+import itertools
 import math
-import pkgutil
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timezone
+from pathlib import Path
 from zoneinfo import ZoneInfo
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-import tallywave
+from tallywave.catalog import Query, all_queries
+from tallywave.sizing import BROADCAST_BYTES, ROWS_PER_SLICE, ROWS_PER_TASK
 from tallywave.sources.tables import TABLE_SCHEMAS
+from tallywave.sql_fragments import CONSENTING_RECORDS
 
 ROME = ZoneInfo("Europe/Rome")
 
+# Limits so low that small tables take the paths of large ones: no broadcasts, salted joins, more batches.
+AS_IF_LARGE = {
+    BROADCAST_BYTES: "0",
+    ROWS_PER_TASK: "200",
+    ROWS_PER_SLICE: "800",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def md5(text: str) -> str:
     return hashlib.md5(text.encode()).hexdigest()
@@ -44,16 +57,45 @@ def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
-def queries_with_sql() -> dict[str, tuple[Callable, str]]:
+def queries_with_sql() -> dict[str, tuple[Query, str]]:
     """Every query of the library that has a ``<NAME>_SQL`` constant beside it."""
-    found = {}
-    for info in pkgutil.walk_packages(tallywave.__path__, "tallywave."):
-        members = vars(importlib.import_module(info.name))
-        for name, sql in members.items():
-            if name.endswith("_SQL"):
-                query = members[name.removesuffix("_SQL").lower()]
-                found[query.__name__] = query, sql
-    return found
+    return {
+        name: (query, sql)
+        for name, query in all_queries().items()
+        if (sql := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
+    }
+
+
+class Interrupted(Exception):
+    """Stands in for a crash at a chosen point of a job."""
+
+
+def failing_once(function: Callable, at_call: int = 1) -> Callable:
+    """Do what ``function`` does, but crash right after its ``at_call``-th call."""
+    calls = itertools.count(1)
+
+    def call(*args, **kwargs):
+        result = function(*args, **kwargs)
+        if next(calls) == at_call:
+            raise Interrupted
+        return result
+
+    return call
+
+
+def data_files(folder: Path) -> set[Path]:
+    """The files below a folder that Spark would read as data."""
+    return {
+        path
+        for path in folder.rglob("*")
+        if path.is_file() and not any(part.startswith(("_", ".")) for part in path.relative_to(folder).parts)
+    }
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
@@ -64,6 +106,15 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def select_records(data_dir: str, select: str) -> pd.DataFrame:
+    """DuckDB's answer to a SELECT that may use the views ``records``, ``usable``, ``positive`` and ``kept``."""
+    return run_sql(data_dir, f"WITH {CONSENTING_RECORDS} {select}").to_pandas()
+
+
+def as_pandas(result: DataFrame) -> pd.DataFrame:
+    return result.toArrow().to_pandas()
+
+
 def _sort_key(row: tuple) -> tuple:
     """Sorts on exact values first, so that rounding in a float cannot change the order of rows."""
     exact = [(value is None, repr(value)) for value in row if not isinstance(value, float)]

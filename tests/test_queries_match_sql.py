@@ -4,19 +4,10 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tallywave.plans.joins import BROADCAST_BYTES, ROWS_PER_TASK
-from tallywave.sources.replay import ROWS_PER_SLICE
-from tests.support import assert_matches_sql, configured, queries_with_sql
+from tests.support import AS_IF_LARGE, assert_matches_sql, configured, queries_with_sql
 
 QUERIES = queries_with_sql()
 
-# Limits so low that small tables take the paths of large ones: no broadcasts, salted joins, more batches.
-AS_IF_LARGE = {
-    BROADCAST_BYTES: "0",
-    ROWS_PER_TASK: "200",
-    ROWS_PER_SLICE: "800",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-}
 SCENARIOS = {
     "sample": ("sample_dir", {}),
     "awkward": ("awkward_dir", AS_IF_LARGE),
