@@ -95,7 +95,7 @@ def signature_hour_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_hourly_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return usage per subscriber, category, arrival day and hour."""
+    """The summary table of usage per subscriber, category, arrival day and hour, for analysts to build on."""
     target = Workspace(spark, "daily-hourly-usage").path("summary")
     return write_daily_summary(load_table(spark, data_dir, "usage_records"), target).read()
 

@@ -61,7 +61,10 @@ def refresh_changed_months(
 def scheduled_profile_refresh(
     spark: SparkSession, data_dir: str, run_times: tuple[datetime, ...] = MONTH_END_RUNS
 ) -> DataFrame:
-    """Replay runs at ``run_times`` and a last one that sees everything; return the tables that each wrote."""
+    """The month tables that successive scheduled runs write, each replacing only the months that grew.
+
+    Replays runs at ``run_times`` and a last one that sees everything.
+    """
     work = Workspace(spark, "scheduled-refresh")
     records = load_table(spark, data_dir, "usage_records")
     tables = month_tables(spark, work.path("profiles"))

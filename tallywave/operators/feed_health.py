@@ -1,4 +1,4 @@
-"""The health of the usage feed: damaged days, repeated records, outages and lateness."""
+"""The health of the usage feed: damaged days, repeated records, outages, lateness and wrong clocks."""
 
 from collections.abc import Sequence
 
@@ -147,6 +147,29 @@ def delay_quantiles(
     )
 
 
+def clock_faults(records: DataFrame, max_lead: int = LATE_AFTER, max_delay: int = 7 * DAY) -> DataFrame:
+    """The subscribers with records dated over ``max_lead`` seconds after their arrival, or ``max_delay`` before it.
+
+    A single record from a fast clock moves the monitor's watermark, and so closes everyone's windows early.
+    """
+    delay = delay_seconds()
+    is_ahead, is_reset = delay < -max_lead, delay > max_delay
+    fault_at = F.when(is_ahead | is_reset, F.col("arrival_ts"))
+    return (
+        records.dropna(subset=["number", "event_ts"])
+        .groupBy("number")
+        .agg(
+            F.count("*").alias("records"),
+            F.count_if(is_ahead).alias("ahead_records"),
+            F.count_if(is_reset).alias("reset_records"),
+            F.max(F.when(is_ahead, -delay)).alias("max_lead_seconds"),
+            F.min(fault_at).alias("first_fault_at"),
+            F.max(fault_at).alias("last_fault_at"),
+        )
+        .where("ahead_records + reset_records > 0")
+    )
+
+
 def daily_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The faults of each arrival day, and whether the day is sound enough to build profiles on."""
     rules = load_table(spark, data_dir, "signature_rules")
@@ -173,6 +196,11 @@ def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return delay_quantiles(load_table(spark, data_dir, "usage_records"))
 
 
+def faulty_clock_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines whose clocks run ahead or were reset, and so make the monitor lose records."""
+    return clock_faults(load_table(spark, data_dir, "usage_records"))
+
+
 DAILY_FEED_QUALITY_SQL = """
 WITH flagged AS (
     SELECT *, NOT coalesce(regexp_full_match(number, '[0-9a-f]{32}'), false) AS no_number,
@@ -218,3 +246,12 @@ SELECT {window_start_sql(3600, 'arrival_ts')} AS hour_start, count(*) AS records
        list(delay ORDER BY delay)[(95 * count(*) + 99) // 100] AS p95_delay, max(delay) AS max_delay
 FROM records WHERE event_ts IS NOT NULL GROUP BY ALL
 """
+
+FAULTY_CLOCK_SUBSCRIBERS_SQL = f"""
+WITH {RECORDS},
+counted AS (SELECT *, count(event_ts) OVER (PARTITION BY number) AS dated FROM records WHERE number IS NOT NULL)
+SELECT number, dated AS records, count(*) FILTER (delay < 0) AS ahead_records,
+       count(*) FILTER (delay > 0) AS reset_records, max(-delay) FILTER (delay < 0) AS max_lead_seconds,
+       min(arrival_ts) AS first_fault_at, max(arrival_ts) AS last_fault_at
+FROM counted WHERE delay NOT BETWEEN -100 AND 604800 GROUP BY ALL
+"""

@@ -1,10 +1,11 @@
 """The archive lake: headed CSV in the same dated folders as the live lake, but made for replays.
 
-It keeps each record's arrival time, and stores instants rather than wall-clock text, so that the two
-02:30s of the autumn clock change stay apart.
+It keeps each record's arrival time, and stores microseconds since the epoch rather than wall-clock text, so that
+the two 02:30s of the autumn clock change stay apart.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallywave.defaults import FILES_PER_BATCH
 from tallywave.schema import ARRIVAL_DAY, RECORD_FIELDS
@@ -12,9 +13,14 @@ from tallywave.sources.exact_csv import READ_OPTIONS, WRITE_OPTIONS
 from tallywave.sources.files import Files
 from tallywave.sources.lake import FOLDERS, FROM_FOLDERS, TO_FOLDERS, follow_files
 
-_FILE_SCHEMA = "number string, signature string, usage double, timestamp timestamp, arrival_ts timestamp"
-_TO_FILE = {"event_ts": "timestamp", **TO_FOLDERS}
-_FROM_FILE = {"timestamp": "event_ts", **FROM_FOLDERS}
+_FILE_SCHEMA = "number string, signature string, usage double, event_micros bigint, arrival_micros bigint"
+_TO_MICROS = {"event_ts": "event_micros", "arrival_ts": "arrival_micros"}
+_FROM_MICROS = {micros: instant for instant, micros in _TO_MICROS.items()}
+
+
+def _as_records(files: DataFrame) -> DataFrame:
+    instants = {name: F.timestamp_micros(name) for name in _FROM_MICROS}
+    return files.withColumns(instants).withColumnsRenamed(_FROM_MICROS | FROM_FOLDERS)
 
 
 def append_archive(records: DataFrame, root: str) -> None:
@@ -22,18 +28,22 @@ def append_archive(records: DataFrame, root: str) -> None:
 
     There is no shuffle: a feed comes roughly in order of arrival, so each task writes to few folders.
     """
-    rows = records.select(*RECORD_FIELDS, "arrival_ts", *ARRIVAL_DAY).withColumnsRenamed(_TO_FILE)
+    rows = (
+        records.select(*RECORD_FIELDS, "arrival_ts", *ARRIVAL_DAY)
+        .withColumns({name: F.unix_micros(name) for name in _TO_MICROS})
+        .withColumnsRenamed(_TO_MICROS | TO_FOLDERS)
+    )
     rows.write.mode("append").options(**WRITE_OPTIONS).partitionBy(FOLDERS).csv(root)
 
 
 def scan_archive(spark: SparkSession, root: str) -> DataFrame:
     """All records of the archive under its declared schema."""
     reader = spark.read.schema(f"{_FILE_SCHEMA}, year int, month int, day int").options(**READ_OPTIONS)
-    return reader.csv(root).withColumnsRenamed(_FROM_FILE)
+    return _as_records(reader.csv(root))
 
 
 def stream_archive(spark: SparkSession, root: str, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
     """Follow the archive as files appear, ``files_per_batch`` at a time, or all new ones if that is None."""
     Files(spark).make_folder(root)
     reader = spark.readStream.format("csv").schema(_FILE_SCHEMA).options(**READ_OPTIONS)
-    return follow_files(reader, root, files_per_batch).withColumnsRenamed(_FROM_FILE)
+    return _as_records(follow_files(reader, root, files_per_batch))

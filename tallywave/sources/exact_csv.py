@@ -1,4 +1,4 @@
-"""Options for headed CSV that reads back exactly: any text, null apart from empty, and instants in UTC."""
+"""Options for headed CSV that reads back exactly: any text, any double, and null apart from empty."""
 
 from tallywave.sources.partitioned import ROWS_PER_FILE
 
@@ -6,16 +6,11 @@ _DIALECT = {
     "header": True,
     "escape": '"',
     "lineSep": "\n",
-    "timeZone": "UTC",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 
-WRITE_OPTIONS = {
-    **_DIALECT,
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "maxRecordsPerFile": ROWS_PER_FILE,
-}
+WRITE_OPTIONS = {**_DIALECT, "maxRecordsPerFile": ROWS_PER_FILE}
 
 # Null is written as nothing and empty text as "". The reader keeps them apart only if its own spelling of
 # null is something else, so that is set to Unicode noncharacters.

@@ -43,26 +43,32 @@ def _stage(feed: Feed, bounds: Sequence[int], folder: str) -> list[str]:
     return [f"{folder}/slice={index}" for index in range(len(bounds) + 1)]
 
 
-def time_slices(work: Workspace, rows: DataFrame, time: Column | str) -> list[DataFrame]:
-    """Cut a table into consecutive stretches of ``time``, as few as the limit on their size allows."""
+def time_slices(work: Workspace, rows: DataFrame, time: Column | str) -> Iterator[DataFrame]:
+    """Cut a table into consecutive stretches of ``time``, as few as the limit on their size allows.
+
+    The slices can be read until the iteration ends.
+    """
     bounds = _slice_bounds([(rows, time)], at_least=1)
     if not bounds:
-        return [rows]
-    folders = filter(Files(work.spark).exists, _stage((rows, time), bounds, work.path("slices")))
-    return [work.spark.read.schema(rows.schema).parquet(folder) for folder in folders]
+        yield rows
+        return
+    for folder in filter(Files(work.spark).exists, _stage((rows, time), bounds, work.path("slices"))):
+        yield work.spark.read.schema(rows.schema).parquet(folder)
+    work.remove(work.path("slices"))
 
 
 class Replay:
     """Streams that deliver stored feeds slice by slice, all of them up to the same time.
 
-    Iterating over the replay releases the next slice to ``streams``.
+    Iterating over the replay releases the next slice to ``streams``. Its copy of the feeds is removed at the end.
     """
 
     def __init__(self, work: Workspace, *feeds: Feed, at_least: int = 3):
+        self._work = work
         self._files = Files(work.spark)
         bounds = _slice_bounds(feeds, at_least)
-        self._slices = [_stage(feed, bounds, work.path(f"feed-{i}/waiting")) for i, feed in enumerate(feeds)]
-        self._inboxes = [work.path(f"feed-{i}/delivered") for i in range(len(feeds))]
+        self._slices = [_stage(feed, bounds, work.path(f"replay/{i}/waiting")) for i, feed in enumerate(feeds)]
+        self._inboxes = [work.path(f"replay/{i}/delivered") for i in range(len(feeds))]
         self.streams = []
         for (rows, _), inbox in zip(feeds, self._inboxes):
             self._files.make_folder(inbox)
@@ -81,3 +87,4 @@ class Replay:
                 if self._files.exists(folder):
                     self._files.rename(folder, f"{inbox}/{index}")
             yield index
+        self._work.remove(self._work.path("replay"))

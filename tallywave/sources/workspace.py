@@ -18,7 +18,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured is None and context.master.partition("[")[0] != "local":
+        if configured is None and not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tallywave-"))
     return context.getCheckpointDir()
@@ -48,6 +48,7 @@ class Workspace:
         Files(spark).make_folder(self._root)
 
     def path(self, name: str) -> str:
+        """The place of ``name`` inside the workspace."""
         return f"{self._root}/{name}"
 
     def remove(self, folder: str) -> None:

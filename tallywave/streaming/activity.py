@@ -147,7 +147,10 @@ def silence_job(
 
 
 def stream_usage_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the records through :func:`session_job`; return each session's span, volume and categories."""
+    """Each consenting subscriber's sessions of continuous use, with their span, volume and categories.
+
+    Streams the records through :func:`session_job`.
+    """
     work = Workspace(spark, "sessions")
     table = session_table(spark, work.path("sessions"))
     records = stream_table(spark, data_dir, "usage_records")
@@ -156,7 +159,10 @@ def stream_usage_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_silent_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the records through :func:`silence_job` and return the silences of over three days."""
+    """Silences of over three days in a consenting subscriber's traffic, and when each ended.
+
+    Replays the records in arrival order through :func:`silence_job`.
+    """
     work = Workspace(spark, "silences")
     records = load_table(spark, data_dir, "usage_records").select("number", "arrival_ts")
     replay = Replay(work, (records, "arrival_ts"))

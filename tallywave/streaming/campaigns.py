@@ -156,7 +156,9 @@ def offer_followup_job(
         new_offers = batch.where("offered_at IS NOT NULL").selectExpr(
             *_OFFER, "0L AS records", "0D AS total_usage", "timestamp(NULL) AS first_event_ts", "day"
         )
-        offer_days, usage_days = table.partitions_of(new_offers), table.partitions_of(new_usage)
+        dates = batch.select("day", F.isnull("offered_at")).distinct().collect()
+        offer_days = {(day,) for day, is_usage in dates if not is_usage}
+        usage_days = {(day,) for day, is_usage in dates if is_usage}
         seen_usage(new_usage, batch_id)
 
         if offer_days and batch_id > 0:
@@ -170,7 +172,10 @@ def offer_followup_job(
 
 
 def stream_campaign_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the records in event order through :func:`campaign_trigger_job`; return the campaign table."""
+    """Usage alerts turned into campaign triggers, at most one per subscriber in 24 hours.
+
+    Replays the records in event order through :func:`campaign_trigger_job`.
+    """
     work = Workspace(spark, "campaign-triggers")
     replay = Replay(work, (load_table(spark, data_dir, "usage_records").select(RECORD_FIELDS), "event_ts"))
     pauses = pause_table(spark, work.path("pauses"))
@@ -181,7 +186,10 @@ def stream_campaign_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_offer_followup_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream offers and records through :func:`offer_followup_job` and return each offer's result."""
+    """How much of the offered category was used in the three days after each campaign offer.
+
+    Streams offers and records through :func:`offer_followup_job`.
+    """
     work = Workspace(spark, "offer-followup")
     offers, records = (stream_table(spark, data_dir, name) for name in ("campaign_offers", "usage_records"))
     table, seen_usage = followup_table(spark, work.path("followups")), usage_log(spark, work.path("usage"))

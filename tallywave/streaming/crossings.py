@@ -106,16 +106,18 @@ class _LimitWatch:
     def _instants_of(self, crossings: DataFrame, rows: DataFrame) -> DataFrame:
         """Walk through only the minutes in which a limit is passed, to find ``crossed_at`` and ``usage_so_far``."""
         minute = Window.partitionBy(*self.keys, "level").orderBy("arrival_ts")
+
+        def at_crossing(name: str) -> Column:
+            # Added in another order, the minute can fall short by a rounding error. Its last instant then counts.
+            return F.coalesce(F.min(F.when(self.is_over(F.col("total")), F.col(name))), F.max(name))
+
         return (
             lookup_join(rows, crossings, [*self.keys, "minute"])
             .groupBy(*crossings.columns, "arrival_ts")
             .agg(F.sum("usage").alias("usage"))
             .withColumn("total", F.col("opening") + F.sum("usage").over(minute))
-            # Added in another order, the minute can fall short by a rounding error. Its last instant then counts.
-            .withColumn("is_last", F.lead("arrival_ts").over(minute).isNull())
-            .where(self.is_over(F.col("total")) | F.col("is_last"))
             .groupBy(crossings.columns)
-            .agg(F.min("arrival_ts").alias("crossed_at"), F.min("total").alias("usage_so_far"))
+            .agg(at_crossing("arrival_ts").alias("crossed_at"), at_crossing("total").alias("usage_so_far"))
         )
 
 
@@ -192,7 +194,10 @@ def deviation_job(
 
 
 def stream_allowance_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the records through :func:`allowance_job` and return its notices at 50, 80 and 100 percent."""
+    """Notices sent the moment a subscriber reaches 50, 80 and 100 percent of their monthly allowance.
+
+    Replays the records in arrival order through :func:`allowance_job`.
+    """
     work = Workspace(spark, "allowances")
     records = load_table(spark, data_dir, "usage_records").select("number", "usage", "event_ts", "arrival_ts")
     replay = Replay(work, (records, "arrival_ts"))
@@ -204,7 +209,10 @@ def stream_allowance_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_profile_deviation_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the month profiles, replay the records through :func:`deviation_job` and return its alerts."""
+    """Alerts raised as soon as a subscriber's hour passes four times its average of the month before.
+
+    Stores the month profiles and replays the records in arrival order through :func:`deviation_job`.
+    """
     work = Workspace(spark, "live-deviations")
     records, gate = load_table(spark, data_dir, "usage_records"), load_gate(spark, data_dir)
     baselines = baseline_tables(spark, work.path("baselines"))

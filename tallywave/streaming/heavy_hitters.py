@@ -62,7 +62,7 @@ def heavy_subscribers(summaries: DataFrame, percent: float = 2, counters: int =
 
 
 def approx_heavy_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the records into daily summaries and return the subscribers with about 2% of a day or more."""
+    """The subscribers with about 2% of a day's records or more, from a streamed summary of fixed size."""
     work = Workspace(spark, "heavy-subscribers")
     table = summary_table(spark, work.path("summaries"))
     records = stream_table(spark, data_dir, "usage_records")

@@ -16,39 +16,53 @@ class _HoldBack:
     before. Batch ``n`` is passed on as step ``2n``, and a flush after it as step ``2n + 1``.
     """
 
-    def __init__(self, stream: DataFrame, time: str, process: Sink, folder: str, grace: int):
+    def __init__(self, stream: DataFrame, time: str, process: Sink, folder: str, grace: int, context: int):
         self._reader = stream.sparkSession.read.schema(stream.schema)
         self._files = Files(stream.sparkSession)
         self._micros = F.unix_micros(time)
         self._process = process
         self._slots = [f"{folder}/even", f"{folder}/odd"]
         self._grace_micros = grace * MICROS_PER_SECOND
+        self._context_micros = context * MICROS_PER_SECOND
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         slot, previous = self._slots[batch_id % 2], self._slots[(batch_id - 1) % 2]
-        if batch_id > 0 and not self._files.exists(f"{previous}/_flushed"):
-            batch = batch.unionByName(self._reader.parquet(previous))
-        (newest,) = batch.agg(F.max(self._micros)).first()
-        is_open = self._micros >= (newest or 0) - self._grace_micros
-        self._process(batch.where(~is_open), 2 * batch_id)
-        batch.where(is_open).write.mode("overwrite").parquet(slot)
+        rows = batch.unionByName(self._held(previous)) if batch_id > 0 else batch
+        (newest,) = rows.agg(F.max(self._micros)).first()
+        open_from = (newest or 0) - self._grace_micros
+        self._pass_on(rows.where((self._micros < open_from) | F.col("is_context")), 2 * batch_id)
+
+        held = rows.where(self._micros >= open_from - self._context_micros)
+        held = held.withColumn("is_context", (self._micros < open_from) | F.col("is_context"))
+        held.write.mode("overwrite").parquet(slot)
         self._files.write_marker(f"{slot}/_batch", str(batch_id))
 
     def flush(self) -> None:
+        """Pass on the rows that the last batch held back, unless that has been done."""
         batch_id = max(int(self._files.read_marker(f"{slot}/_batch") or -1) for slot in self._slots)
         slot = self._slots[batch_id % 2]
         if batch_id >= 0 and not self._files.exists(f"{slot}/_flushed"):
-            self._process(self._reader.parquet(slot), 2 * batch_id + 1)
+            self._pass_on(self._held(slot), 2 * batch_id + 1)
             self._files.write_marker(f"{slot}/_flushed")
 
+    def _held(self, slot: str) -> DataFrame:
+        held = self._reader.parquet(slot)
+        return held.withColumn("is_context", F.lit(True)) if self._files.exists(f"{slot}/_flushed") else held
+
+    def _pass_on(self, rows: DataFrame, step: int) -> None:
+        self._process(rows if self._context_micros else rows.where("NOT is_context").drop("is_context"), step)
+
 
 def ordered_job(
-    name: str, stream: DataFrame, time: str, process: Sink, checkpoint: str, grace: int = 0
+    name: str, stream: DataFrame, time: str, process: Sink, checkpoint: str, grace: int = 0, context: int = 0
 ) -> StreamJob:
     """A job that calls ``process`` with consecutive stretches of ``time``, never splitting equal times.
 
     Rows wait until the stream has moved more than ``grace`` seconds past them, so the source may be out of
     order by that much. A row that is later still is not dropped, but goes with the next stretch.
+
+    With ``context``, each stretch comes with that many seconds of the rows before it, flagged as ``is_context``.
     """
-    hold_back = _HoldBack(stream, time, process, f"{checkpoint}/held", grace)
+    stream = stream.withColumn("is_context", F.lit(False))
+    hold_back = _HoldBack(stream, time, process, f"{checkpoint}/held", grace, context)
     return StreamJob(name, [publish(stream, hold_back, f"{checkpoint}/query")], hold_back.flush)

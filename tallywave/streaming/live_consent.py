@@ -122,7 +122,10 @@ def merge_consent_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_live_consent_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay records and consent changes through :func:`live_consent_job`; return the records that pass."""
+    """The records that pass when a change of consent takes effect as soon as it is received.
+
+    Replays records and consent changes side by side through :func:`live_consent_job`.
+    """
     work = Workspace(spark, "live-consent")
     records = load_table(spark, data_dir, "usage_records").select(*RECORD_FIELDS, "arrival_ts")
     updates = load_table(spark, data_dir, "consent_updates")

@@ -193,7 +193,10 @@ def _replay_through_lake(work: Workspace, records: DataFrame) -> tuple[DataFrame
 
 
 def monitor_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the lake through :func:`usage_monitor`; return all alerts and the final late counts as sent."""
+    """The monitor's masked messages: alerts on bursts of usage, and late-record counts per minute.
+
+    Replays the lake through :func:`usage_monitor` and returns all alerts and the final late counts as sent.
+    """
     work = Workspace(spark, "usage-monitor")
     records, deliveries = _replay_through_lake(work, load_table(spark, data_dir, "usage_records"))
     alerts, late = file_topic(spark, work.path("alerts")), file_topic(spark, work.path("late"))
@@ -205,7 +208,10 @@ def monitor_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monitor_usage_last_15_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the lake through :func:`on_time_monitor`; return its 15-minute alerts and its late records."""
+    """Alerts on 15-minute sums of on-time records, and the late records that were left out of them.
+
+    Replays the lake through :func:`on_time_monitor` and returns both topics.
+    """
     work = Workspace(spark, "on-time-monitor")
     records, deliveries = _replay_through_lake(work, load_table(spark, data_dir, "usage_records"))
     alerts = BatchLog(spark, work.path("alerts"), ALERT_SCHEMA)

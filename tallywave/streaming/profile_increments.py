@@ -41,7 +41,10 @@ def profile_merge_job(
 
 
 def merge_profile_increments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the records through :func:`profile_merge_job` and return the stored profile."""
+    """The monthly profile, kept current by merging in each batch instead of recomputing the month.
+
+    Replays the records through :func:`profile_merge_job` and returns the stored profile.
+    """
     work = Workspace(spark, "profile-merge")
     replay = Replay(work, (load_table(spark, data_dir, "usage_records"), "arrival_ts"))
     table = running_profile(spark, work.path("profile"))

@@ -43,7 +43,10 @@ def redelivery_filter_job(messages: DataFrame, feed: BatchLog, checkpoint: str)
 
 
 def drop_redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the messages into a cleaned feed; return each one's id, arrival, payload digest and size."""
+    """The message feed without the broker's redeliveries, which would count usage twice.
+
+    Returns each remaining message's id and arrival, and the digest and size of its payload.
+    """
     work = Workspace(spark, "redeliveries")
     feed = cleaned_feed(spark, work.path("feed"))
     messages = stream_table(spark, data_dir, "usage_messages")

@@ -97,7 +97,10 @@ def signature_threshold_job(
 
 
 def stream_late_count_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the records through :func:`late_count_job` and return the stored counts."""
+    """Late-record counts per subscriber and minute, from a stream that frees old state and can run for months.
+
+    Replays the records in arrival order through :func:`late_count_job`.
+    """
     work = Workspace(spark, "late-counts")
     records = load_table(spark, data_dir, "usage_records").select("number", "event_ts", "arrival_ts")
     replay = Replay(work, (records, "arrival_ts"))
@@ -109,7 +112,10 @@ def stream_late_count_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_signature_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the records through :func:`signature_threshold_job` and return the alerts that stand."""
+    """Standing 15-minute alerts under each category's own threshold, corrected by late records.
+
+    Replays the records in arrival order through :func:`signature_threshold_job`.
+    """
     work = Workspace(spark, "category-thresholds")
     records = load_table(spark, data_dir, "usage_records").select(*RECORD_FIELDS, "arrival_ts")
     replay = Replay(work, (records, "arrival_ts"))
