@@ -9,9 +9,10 @@ from tallywave.functions.clock import arrival_date, delay_seconds
 from tallywave.operators.consent import consenting_records
 from tallywave.operators.records import add_arrival_partitions, decode_records, pseudonymize, usable
 from tallywave.operators.windows import usage_per_window
+from tallywave.schema import ARRIVAL_DAY
 from tallywave.sources.archive import append_archive, scan_archive
 from tallywave.sources.files import Files
-from tallywave.sources.partitioned import replace_table
+from tallywave.sources.partitioned import clustered_if_scattered, replace_table
 from tallywave.sources.tables import load_table
 from tallywave.sources.workspace import Workspace, materialize
 from tallywave.sql_fragments import CONSENTING_RECORDS, DELAY, PARSED_MESSAGES, window_start_sql
@@ -26,7 +27,7 @@ def backfill_messages(
     archive now holds for that day. Raises ``VerificationError`` unless it grew by exactly the valid ones.
     """
     spark = messages.sparkSession
-    decoded = add_arrival_partitions(decode_records(messages, tz=tz), tz=tz)
+    decoded = decode_records(clustered_if_scattered(add_arrival_partitions(messages, tz=tz), ARRIVAL_DAY), tz=tz)
     held_before = scan_archive(spark, archive).count() if Files(spark).exists(archive) else 0
     append_archive(pseudonymize(decoded.where("reject_reason IS NULL")), archive)
 

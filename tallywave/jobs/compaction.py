@@ -100,6 +100,7 @@ def compact_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     restore_lake(load_table(spark, data_dir, "lake_lines"), work.path("lake"))
     compacted = CompactedLake(spark, work.path("compacted"))
     compacted.compact(work.path("lake"))
+    work.remove(work.path("lake"))
     return compacted.summary()
 
 

@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywave.defaults import TIME_ZONE
-from tallywave.operators.consent import consent_filter, load_consents
+from tallywave.operators.consent import load_consents
 from tallywave.operators.profiles import daily_hourly_sums, hourly_usage_profile, signature_hour_totals
 from tallywave.schema import ARRIVAL_MONTH, PROFILE_SCHEMA
 from tallywave.sources.lake import current_month, lake_months, restore_lake, scan_month
@@ -38,10 +38,11 @@ def write_month_tables(
     A month without usable records ends up empty. The profile covers every subscriber, unless a consent
     ``snapshot`` limits it to those who agreed.
     """
+    profile = hourly_usage_profile(records, tz)
     if snapshot is not None:
-        records = consent_filter(records, snapshot)
-    tables = month_tables(records.sparkSession, target, format)
-    tables.replace_partitions(hourly_usage_profile(records, tz), including=months)
+        # The profile is far smaller than the records and has no hot subscriber, so it is the cheaper side to join.
+        profile = profile.join(snapshot.where("granted"), "number", "left_semi")
+    month_tables(records.sparkSession, target, format).replace_partitions(profile, including=months)
 
 
 def refresh_month(
@@ -76,6 +77,7 @@ def refresh_monthly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     restore_lake(load_table(spark, data_dir, "lake_lines"), lake)
     for month in lake_months(spark, lake):
         refresh_month(spark, lake, target, month)
+    work.remove(lake)
     return month_tables(spark, target).read()
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallywave.errors import VerificationError
 from tallywave.functions.pseudonyms import keyed_pseudonym
 from tallywave.schema import ARRIVAL_DAY
-from tallywave.sources.record_lake import record_lake
+from tallywave.sources.record_lake import write_record_lake
 from tallywave.sources.tables import load_table
 from tallywave.sources.workspace import Workspace
 
@@ -20,9 +20,7 @@ def rekey_lake(records: DataFrame, target: str, secret: bytes) -> DataFrame:
     Equal numbers stay equal, so every per-subscriber figure is preserved. Raises ``VerificationError`` if a
     day's row count has changed.
     """
-    lake = record_lake(records.sparkSession, target)
-    lake.overwrite(records.withColumn("number", keyed_pseudonym(F.col("number"), secret)))
-    rekeyed = lake.read()
+    rekeyed = write_record_lake(records.withColumn("number", keyed_pseudonym(F.col("number"), secret)), target).read()
     balance = records.selectExpr(*ARRIVAL_DAY, "1 AS rows").union(rekeyed.selectExpr(*ARRIVAL_DAY, "-1"))
     if faults := balance.groupBy(ARRIVAL_DAY).agg(F.sum("rows").alias("lost")).where("lost <> 0").collect():
         raise VerificationError(f"rekeyed days do not match their source: {faults}")

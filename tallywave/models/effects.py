@@ -1,13 +1,11 @@
 """Hourly usage on a log scale, split into an overall mean and subscriber, category and hour effects.
 
-The effects minimize the squared residuals plus the squared effects. Given the category and hour effects, each
-subscriber's own has a closed form. Substituting it leaves a linear system with one unknown per category and hour,
+The effects minimize the squared residuals plus the squared effects. Given the shared effects of categories and
+hours, each subscriber's own has a closed form. Substituting it leaves a linear system in the shared effects alone,
 which conjugate gradients solve in a few passes. The system and its vectors are all DataFrames.
 """
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallywave.defaults import TIME_ZONE
@@ -18,56 +16,58 @@ from tallywave.sources.tables import load_table
 from tallywave.sources.workspace import cached, materialize
 
 _MEMBER = ["factor", "member"]
-_BOTH_MEMBERS = "stack(2, 'signature', signature, 'hour', string(event_hour)) AS (factor, member)"
 
 
-def _observations(records: DataFrame, tz: str) -> DataFrame:
-    """The count and ``total`` of ln(1 + an hour's usage) per subscriber, category and hour of the day."""
+def _cells(records: DataFrame, tz: str) -> DataFrame:
+    """The count and ``total`` of ln(1 + an hour's usage) per subscriber, category and hour of the day.
+
+    They are laid out by subscriber, so that no pass over them needs to shuffle them again.
+    """
     return (
         add_hour(add_event_date(consumption(records).where("signature IS NOT NULL"), tz), tz)
         .groupBy(*PROFILE_ENTRY, "event_date")
         .agg(F.log1p(F.sum("usage")).alias("observed"))
+        .repartition("number")
         .groupBy(PROFILE_ENTRY)
         .agg(F.count("*").alias("observations"), F.sum("observed").alias("total"))
+        .sortWithinPartitions("number")
     )
 
 
-def _system_terms(cells: DataFrame, mean: float) -> DataFrame:
-    """The system's matrix, as the identity plus a ``scale`` times the outer product of each term's ``load``.
-
-    A category and an hour form a term that couples the two. A subscriber forms a term that takes back what their
-    own effect absorbs, and also carries the ``excess`` of their observations over the mean.
-    """
-    subscriber = Window.partitionBy("term", "is_subscriber")
-    by_subscriber = cells.selectExpr(
-        "number AS term", "true AS is_subscriber", _BOTH_MEMBERS, "observations", "total"
-    )
-    by_slot = cells.selectExpr("concat(event_hour, ':', signature)", "false", _BOTH_MEMBERS, "observations", "total")
-    # Every observation of a term is listed twice: under its category and under its hour.
-    absorbed = -1 / (F.sum("observations").over(subscriber) / 2 + 1)
+def _with_shared(cells: DataFrame, members: DataFrame, column: str) -> DataFrame:
+    """Add ``shared``: the ``column`` of the cell's category plus that of its hour, once per observation."""
+    signatures = members.where("factor = 'signature'").selectExpr("member AS signature", f"{column} AS of_signature")
+    hours_of_day = members.where("factor = 'hour'").selectExpr("member AS hour", f"{column} AS of_hour")
     return (
-        by_subscriber.union(by_slot)
-        .groupBy("term", "is_subscriber", *_MEMBER)
-        .agg(F.sum("observations").alias("observations"), F.sum("total").alias("total"))
-        .withColumn("excess", F.col("total") - F.col("observations") * mean)
-        .withColumn("load", F.expr("if(is_subscriber, observations, 1)"))
-        .withColumn("scale", F.when(F.col("is_subscriber"), absorbed).otherwise(F.col("observations")))
-        .withColumn("term_excess", F.sum("excess").over(subscriber) / 2)
+        lookup_join(cells, signatures, ["signature"])
+        .join(F.broadcast(hours_of_day), F.expr("hour = string(event_hour)"))
+        .withColumn("shared", F.expr("observations * (of_signature + of_hour)"))
     )
 
 
-def _conjugate_gradients(unknowns: DataFrame, responses: Callable[[DataFrame], DataFrame], tolerance: float):
-    """Add the ``effect`` at which every unknown's ``slack`` is within ``tolerance`` times its ``weight``.
+def _residuals(cells: DataFrame, amount: Column) -> DataFrame:
+    """What is left of each cell's ``amount`` after the subscriber's own effect, under its category and its hour."""
+    subscriber = Window.partitionBy("number")
+    own_effect = F.sum(amount).over(subscriber) / (F.sum("observations").over(subscriber) + 1)
+    return cells.withColumn("residual", amount - F.col("observations") * own_effect).selectExpr(
+        "stack(2, 'signature', signature, 'hour', string(event_hour)) AS (factor, member)", "observations", "residual"
+    )
 
-    ``responses`` multiplies the matrix, less its identity, with a table of each member's ``direction``.
-    """
-    state = unknowns.selectExpr("*", "0D AS effect", "slack / weight AS direction")
+
+def _shared_effects(cells: DataFrame, excess: Column, tolerance: float) -> DataFrame:
+    """Conjugate gradients, preconditioned by ``weight``. A member's ``slack`` is its residuals less its effect."""
+    start = _residuals(cells, excess).groupBy(_MEMBER).agg(
+        F.expr("sum(observations) + 1 AS weight"), F.sum("residual").alias("slack")
+    )
+    state = materialize(start).selectExpr("*", "0D AS effect", "slack / weight AS direction")
     while not state.where(F.abs("slack") > F.col("weight") * tolerance).isEmpty():
-        parts = state.withColumn("response", F.col("direction")).unionByName(
-            responses(state.select(*_MEMBER, "direction")), allowMissingColumns=True
+        # The response is how much each slack falls when the effects move by one whole direction.
+        moved = _residuals(_with_shared(cells, state, "direction"), F.col("shared"))
+        probed = materialize(
+            state.join(moved.groupBy(_MEMBER).agg(F.sum("residual").alias("residual")), _MEMBER).selectExpr(
+                *state.columns, "direction + residual AS response"
+            )
         )
-        sums = [F.sum(name).alias(name) for name in parts.columns if name not in _MEMBER]
-        probed = materialize(parts.groupBy(_MEMBER).agg(*sums))
         size, curvature, response_size = probed.selectExpr(
             "sum(slack * slack / weight)", "sum(direction * response)", "sum(response * response / weight)"
         ).first()
@@ -80,7 +80,7 @@ def _conjugate_gradients(unknowns: DataFrame, responses: Callable[[DataFrame], D
             .withColumn("direction", F.col("slack") / F.col("weight") + F.col("direction") * carried)
             .drop("response")
         )
-    return state
+    return state.selectExpr(*_MEMBER, "weight - 1 AS observations", "effect")
 
 
 def additive_effects(records: DataFrame, tolerance: float = 5e-4, tz: str = TIME_ZONE) -> DataFrame:
@@ -89,31 +89,23 @@ def additive_effects(records: DataFrame, tolerance: float = 5e-4, tz: str = TIME
     At the optimum a member's residuals add up to its effect. The result is within ``tolerance`` times
     (observations + 1) of that for every member.
     """
-    cells = materialize(_observations(records, tz))
-    overall = cells.selectExpr(
-        "'overall' AS factor",
-        "'overall' AS member",
-        "zeroifnull(sum(observations)) AS observations",
-        "zeroifnull(sum(total) / sum(observations)) AS effect",
-    )
-    with cached(_system_terms(cells, overall.first().effect)) as terms:
-
-        def responses(directions: DataFrame) -> DataFrame:
-            along = F.sum(F.expr("load * direction")).over(Window.partitionBy("term", "is_subscriber"))
-            response = F.expr("scale * load") * along
-            return lookup_join(terms, directions, _MEMBER).select(*_MEMBER, response.alias("response"))
-
-        own_terms = terms.where("is_subscriber")
-        unknowns = own_terms.groupBy(_MEMBER).agg(
-            F.expr("sum(observations) + 1 AS weight"), F.expr("sum(excess + scale * load * term_excess) AS slack")
+    with cached(_cells(records, tz)) as cells:
+        overall = materialize(
+            cells.selectExpr(
+                "'overall' AS factor",
+                "'overall' AS member",
+                "zeroifnull(sum(observations)) AS observations",
+                "zeroifnull(sum(total) / sum(observations)) AS effect",
+            )
         )
-        shared = _conjugate_gradients(materialize(unknowns), responses, tolerance)
+        excess = F.col("total") - F.col("observations") * overall.first().effect
+        shared = _shared_effects(cells, excess, tolerance)
         subscribers = materialize(
-            lookup_join(own_terms, shared.select(*_MEMBER, "effect"), _MEMBER)
-            .groupBy(F.lit("number"), "term")
-            .agg(F.expr("sum(observations) div 2"), F.expr("sum(scale * (load * effect - excess / 2))"))
+            _with_shared(cells, shared, "effect")
+            .groupBy(F.lit("number"), "number")
+            .agg(F.sum("observations"), F.sum(excess - F.col("shared")) / (F.sum("observations") + 1))
         )
-    return overall.union(shared.selectExpr(*_MEMBER, "weight - 1", "effect")).union(subscribers)
+    return overall.union(shared).union(subscribers)
 
 
 def smoothed_usage_effects(spark: SparkSession, data_dir: str) -> DataFrame:

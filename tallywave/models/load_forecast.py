@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallywave.defaults import TIME_ZONE
@@ -16,26 +16,45 @@ _HOUR_PRIOR_DAYS = 10
 _WEEKEND_PRIOR_DAYS = 100
 
 _SATURDAY = 5
-_HOURS = range(24)
+_HOURS = list(range(24))
+_SLOT = ["is_weekend", "event_hour"]
 
 
-def _network_pattern(cells: DataFrame, days: dict[bool, int]) -> dict[tuple[bool, int], tuple[float, float]]:
-    """Per kind of day and hour: the hour's level against the mean, and that kind of day's against the hour."""
-    totals = {(weekend, hour): 0.0 for weekend in days for hour in _HOURS}
-    for weekend, hour, total in cells.groupBy("is_weekend", "event_hour").sum("total").collect():
-        totals[weekend, hour] = total
+def _log_load_totals(records: DataFrame, tz: str) -> DataFrame:
+    """The ``total`` of ln(1 + hourly load) for each category, kind of day and hour, and the network's total."""
+    totals = materialize(
+        add_hour(add_event_date(consumption(records).where("signature IS NOT NULL"), tz), tz)
+        .groupBy("signature", "event_date", "event_hour")
+        .agg(F.log1p(F.sum("usage")).alias("log_load"))
+        .withColumn("is_weekend", F.weekday("event_date") >= _SATURDAY)
+        .groupBy("signature", *_SLOT)
+        .agg(F.sum("log_load").alias("total"))
+    )
+    # At most 48 rows: two kinds of day by 24 hours.
+    network = F.broadcast(totals.groupBy(_SLOT).agg(F.sum("total").alias("network_total")))
+    return (
+        totals.select("signature")
+        .distinct()
+        .withColumn("is_weekend", F.explode(F.lit([False, True])))
+        .withColumn("event_hour", F.explode(F.lit(_HOURS)))
+        .join(totals, ["signature", *_SLOT], "left")
+        .join(network, _SLOT, "left")
+        .fillna(0.0, ["total", "network_total"])
+    )
+
 
-    def ratio(part: float, whole: float) -> float:
-        return part / whole if whole else 1.0
+def _typical_log_load(training_days: list[date]) -> Column:
+    """A slot's mean log load, drawn towards what the category's level and the network's rhythm suggest."""
+    category, hour = Window.partitionBy("signature"), Window.partitionBy("signature", "event_hour")
+    all_days, weekend_days = len(training_days), sum(day.weekday() >= _SATURDAY for day in training_days)
+    days = F.when(F.col("is_weekend"), weekend_days).otherwise(all_days - weekend_days)
 
-    pattern = {}
-    for (weekend, hour), total in totals.items():
-        in_hour = totals[False, hour] + totals[True, hour]
-        pattern[weekend, hour] = (
-            ratio(in_hour * len(_HOURS), sum(totals.values())),
-            ratio(total * sum(days.values()), in_hour * days[weekend]),
-        )
-    return pattern
+    network_in_hour = F.sum("network_total").over(hour)
+    suggested = F.sum("total").over(category) / all_days * network_in_hour / F.sum("network_total").over(category)
+    hourly = (F.sum("total").over(hour) + _HOUR_PRIOR_DAYS * suggested) / (all_days + _HOUR_PRIOR_DAYS)
+
+    day_factor = F.coalesce(F.try_divide(F.col("network_total") * all_days, network_in_hour * days), F.lit(1.0))
+    return (F.col("total") + _WEEKEND_PRIOR_DAYS * hourly * day_factor) / (days + _WEEKEND_PRIOR_DAYS)
 
 
 def hourly_load_forecast(
@@ -47,38 +66,12 @@ def hourly_load_forecast(
     idle hours included. Thin categories borrow their daily and weekly rhythm from the whole network.
     """
     training_days = [train_from + timedelta(days=n) for n in range((forecast_from - train_from).days)]
-    weekend_days = sum(day.weekday() >= _SATURDAY for day in training_days)
-    days = {True: weekend_days, False: len(training_days) - weekend_days}
     event = F.col("event_ts")
     in_training = (event >= local_midnight(train_from, tz)) & (event < local_midnight(forecast_from, tz))
-    cell = ["signature", "is_weekend", "event_hour"]
-    cells = materialize(
-        add_hour(add_event_date(consumption(records).where(in_training & F.isnotnull("signature")), tz), tz)
-        .groupBy("signature", "event_date", "event_hour")
-        .agg(F.log1p(F.sum("usage")).alias("log_load"))
-        .withColumn("is_weekend", F.weekday("event_date") >= _SATURDAY)
-        .groupBy(cell)
-        .agg(F.sum("log_load").alias("total"))
-    )
-    pattern = ", ".join(
-        f"{weekend}, {hour}, {days[weekend]}, {hour_factor}D, {day_factor}D"
-        for (weekend, hour), (hour_factor, day_factor) in _network_pattern(cells, days).items()
-    )
-    slots = f"stack({2 * len(_HOURS)}, {pattern}) AS (is_weekend, event_hour, days, hour_factor, day_factor)"
-
-    level = F.sum("total").over(Window.partitionBy("signature")) / (len(_HOURS) * len(training_days))
-    in_hour = F.sum("total").over(Window.partitionBy("signature", "event_hour"))
-    hourly = (in_hour + _HOUR_PRIOR_DAYS * level * F.col("hour_factor")) / (len(training_days) + _HOUR_PRIOR_DAYS)
-    expected = _WEEKEND_PRIOR_DAYS * hourly * F.col("day_factor")
-    typical = (F.col("total") + expected) / (F.col("days") + _WEEKEND_PRIOR_DAYS)
     dates = F.sequence(F.lit(forecast_from), F.lit(forecast_from + timedelta(days=horizon - 1)))
     return (
-        cells.select("signature")
-        .distinct()
-        .selectExpr("signature", slots)
-        .join(cells, cell, "left")
-        .fillna({"total": 0.0})
-        .withColumn("forecast_usage", F.expm1(typical))
+        _log_load_totals(records.where(in_training), tz)
+        .withColumn("forecast_usage", F.expm1(_typical_log_load(training_days)))
         .withColumn("forecast_date", F.explode(dates))
         .where(F.col("is_weekend") == (F.weekday("forecast_date") >= _SATURDAY))
         .select("signature", "forecast_date", "event_hour", "forecast_usage")

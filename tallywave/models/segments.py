@@ -25,7 +25,8 @@ def day_shape_segments(records: DataFrame, segments: int = 5, seed: int = 1, tz:
     if subscribers.isEmpty():
         return subscribers.selectExpr("number", "0 AS segment", "0D AS distance")
     vectors = subscribers.withColumn("features", array_to_vector("shares"))
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment").fit(vectors)
+    # The default block solver fails when there are fewer distinct subscribers than segments.
+    model = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, solver="row", predictionCol="segment").fit(vectors)
     assigned = model.transform(vectors)
 
     # The model's centres are one step behind its assignments, so the members' means are taken afresh.

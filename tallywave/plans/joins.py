@@ -11,6 +11,8 @@ from tallywave.sources.workspace import materialize
 
 # Only the heaviest keys are split. Each of the others holds less than 1/_HOT_KEYS of the rows, and is joined whole.
 _HOT_KEYS = 10_000
+# A key with a task's worth of rows is counted this often, on average, when keys are sized.
+_HITS_PER_TASK = 100
 _BYTES_PER_VALUE = 16
 
 
@@ -62,7 +64,11 @@ def lookup_join(
 
 
 def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys with more rows than one task should take, and the number of tasks that each needs."""
-    tasks = F.ceil(F.count("*") / rows_per_task(facts.sparkSession)).cast("int")
-    sizes = facts.groupBy(*keys).agg(tasks.alias("_salts"))
+    """The keys with more rows than one task should take, and the number of tasks that each needs.
+
+    These are estimates, which saves shuffling every key. They decide where rows are joined, never which.
+    """
+    rate = min(1.0, _HITS_PER_TASK / rows_per_task(facts.sparkSession))
+    tasks = F.ceil(F.count("*") / (rate * rows_per_task(facts.sparkSession))).cast("int")
+    sizes = facts.select(*keys).sample(rate, seed=0).groupBy(*keys).agg(tasks.alias("_salts"))
     return materialize(sizes.where("_salts > 1").orderBy(F.desc("_salts")).limit(_HOT_KEYS))

@@ -24,10 +24,7 @@ def _as_records(files: DataFrame) -> DataFrame:
 
 
 def append_archive(records: DataFrame, root: str) -> None:
-    """Add pseudonymized records to the folders of their arrival dates.
-
-    There is no shuffle: a feed comes roughly in order of arrival, so each task writes to few folders.
-    """
+    """Add pseudonymized records to the folders of their arrival dates, as they lie and without a shuffle."""
     rows = (
         records.select(*RECORD_FIELDS, "arrival_ts", *ARRIVAL_DAY)
         .withColumns({name: F.unix_micros(name) for name in _TO_MICROS})

@@ -8,10 +8,7 @@ from pyspark.sql import functions as F
 
 from tallywave.functions.pseudonyms import number_bucket
 from tallywave.plans.joins import join_groups
-from tallywave.sources.partitioned import Partition, PartitionedTable, clustered
-
-# Every task writes a file to each partition that it has rows for. With more partitions, a shuffle pays off.
-_FEW_PARTITIONS = 3
+from tallywave.sources.partitioned import FILES_PER_TASK, Partition, PartitionedTable, clustered
 
 
 class MergeTable(PartitionedTable):
@@ -48,7 +45,7 @@ class MergeTable(PartitionedTable):
         """
         partitions = list(partitions)
         rows = rows.select(self.schema.names)
-        if regroup and len(partitions) > _FEW_PARTITIONS:
+        if regroup and len(partitions) > FILES_PER_TASK:
             rows = clustered(rows, self.partition_by)
         rows.write.mode("overwrite").parquet(self._staging)
         change = json.dumps({"step": step, "partitions": partitions}, default=str)

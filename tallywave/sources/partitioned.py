@@ -9,6 +9,10 @@ from pyspark.sql.types import StructType
 from tallywave.sources.files import Files
 
 ROWS_PER_FILE = 5_000_000
+
+# A task writes a file to each partition that it has rows for. With more than this many, a shuffle pays off.
+FILES_PER_TASK = 4
+
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 # The values of a table's partition columns: whole numbers, dates or None.
@@ -20,6 +24,16 @@ def clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *columns)
 
 
+def clustered_if_scattered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Like :func:`clustered`, but first reads ``columns`` to see whether the rows lie together well enough already.
+
+    A feed is usually stored in order of arrival, and can then be filed by date without a shuffle.
+    """
+    pieces = rows.select(F.spark_partition_id().alias("task"), F.xxhash64(*columns).alias("partition")).distinct()
+    files, tasks, partitions = pieces.agg(F.count("*"), *map(F.approx_count_distinct, pieces.columns)).first()
+    return clustered(rows, columns) if files > FILES_PER_TASK * (tasks + partitions) else rows
+
+
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace an unpartitioned Parquet table and return it as read back."""
     rows.write.mode("overwrite").option("maxRecordsPerFile", ROWS_PER_FILE).parquet(path)

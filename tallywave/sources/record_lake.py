@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallywave.schema import ARRIVAL_DAY, RECORD_SCHEMA
 from tallywave.sources.merge_tables import MergeTable
+from tallywave.sources.partitioned import clustered_if_scattered
 from tallywave.sources.workspace import Workspace
 
 
@@ -12,8 +13,13 @@ def record_lake(spark: SparkSession, root: str) -> MergeTable:
     return MergeTable(spark, root, RECORD_SCHEMA, ARRIVAL_DAY)
 
 
+def write_record_lake(records: DataFrame, root: str) -> MergeTable:
+    """Make ``records`` the whole content of the record lake under ``root``."""
+    lake = record_lake(records.sparkSession, root)
+    lake.overwrite(clustered_if_scattered(records, ARRIVAL_DAY))
+    return lake
+
+
 def working_copy(work: Workspace, records: DataFrame) -> MergeTable:
     """A record lake of this run's own, on which jobs that delete can be tried without touching the source."""
-    lake = record_lake(work.spark, work.path("lake"))
-    lake.overwrite(records)
-    return lake
+    return write_record_lake(records, work.path("lake"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallywave.sizing import rows_per_slice
 from tallywave.sources.files import Files
+from tallywave.sources.partitioned import FILES_PER_TASK, clustered_if_scattered
 from tallywave.sources.workspace import Workspace
 
 # A table and the time that orders it. Rows without that time come first.
@@ -36,9 +37,11 @@ def _slice_number(bounds: Sequence[int], first: int = 0) -> str:
 
 
 def _stage(feed: Feed, bounds: Sequence[int], folder: str) -> list[str]:
-    """Write a feed in one pass, without a shuffle, and return the folders of its slices."""
+    """Write a feed in one pass and return the folders of its slices."""
     rows, time = feed
     sliced = rows.withColumn("_time", F.unix_micros(time)).withColumn("slice", F.expr(_slice_number(bounds)))
+    if len(bounds) >= FILES_PER_TASK:
+        sliced = clustered_if_scattered(sliced, ["slice"])
     sliced.drop("_time").write.partitionBy("slice").parquet(folder)
     return [f"{folder}/slice={index}" for index in range(len(bounds) + 1)]
 

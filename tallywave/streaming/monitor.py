@@ -38,8 +38,9 @@ from tallywave.operators.windows import (
     usage_per_instant,
     usage_per_window,
 )
-from tallywave.schema import RECORD_FIELDS
+from tallywave.schema import ARRIVAL_DAY, RECORD_FIELDS
 from tallywave.sources.archive import append_archive, stream_archive
+from tallywave.sources.partitioned import clustered_if_scattered
 from tallywave.sources.replay import time_slices
 from tallywave.sources.tables import load_table, stream_table
 from tallywave.sources.workspace import Workspace
@@ -188,8 +189,14 @@ def _replay_through_lake(work: Workspace, records: DataFrame) -> tuple[DataFrame
     They come in order of event time and each is read as one batch, so a watermark drops nothing as old.
     """
     lake = work.path("lake")
-    deliveries = (append_archive(part, lake) for part in time_slices(work, records, "event_ts"))
-    return stream_archive(work.spark, lake, files_per_batch=None), deliveries
+
+    def deliveries() -> Iterator[None]:
+        for part in time_slices(work, records, "event_ts"):
+            append_archive(clustered_if_scattered(part, ARRIVAL_DAY), lake)
+            yield
+        work.remove(lake)
+
+    return stream_archive(work.spark, lake, files_per_batch=None), deliveries()
 
 
 def monitor_usage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -168,6 +168,12 @@ def test_segments_are_tight_clusters_around_their_means(spark, data_dir):
     assert (result.distance**2).sum() <= 0.85 * ((shares - shares.mean()) ** 2).values.sum()
 
 
+def test_fewer_distinct_subscribers_than_segments(spark, tmp_path):
+    records = [record(number, "web", 1.0, START + timedelta(hours=number == "c")) for number in "abc"]
+    a, b, c = sorted(segment_subscribers(spark, write_tables(tmp_path, usage_records=records)).collect())
+    assert a.segment == b.segment != c.segment and a.distance == b.distance == c.distance == 0
+
+
 def test_every_active_day_gets_a_finite_score(spark, awkward_dir):
     days = "SELECT number, event_date, count(*), sum(usage) FROM positive GROUP BY ALL"
     scores = unusual_day_scores(spark, awkward_dir)

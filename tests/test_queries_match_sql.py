@@ -4,6 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from tallywave.catalog import all_queries
 from tests.support import AS_IF_LARGE, assert_matches_sql, configured, queries_with_sql
 
 QUERIES = queries_with_sql()
@@ -21,7 +22,7 @@ def comparisons(request, spark):
     folder_fixture, settings = SCENARIOS[request.param]
     data_dir = request.getfixturevalue(folder_fixture)
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    names = [case["name"] for case in cases if case["comparisons"] == request.param]
+    names = [case["name"] for case in cases if case.get("comparisons") == request.param]
 
     def compare(name: str) -> None:
         query, sql = QUERIES[name]
@@ -37,3 +38,9 @@ def comparisons(request, spark):
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_matches_its_sql(comparisons, name):
     comparisons[name].result()
+
+
+@pytest.mark.parametrize("name", sorted(all_queries().keys() - QUERIES.keys()))
+def test_query_without_sql_copes_with_empty_tables(spark, empty_dir, name):
+    overall_rows = name == "smoothed_usage_effects"
+    assert all_queries()[name](spark, empty_dir).count() == overall_rows
