@@ -1,6 +1,6 @@
 """Who agreed to have their data processed, when, and which records that covers."""
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from tallywave.defaults import HOUR
 from tallywave.functions.clock import slot
 from tallywave.operators.records import pseudonymize, usable
 from tallywave.plans.intervals import join_period_in_force
-from tallywave.plans.joins import lookup_join
+from tallywave.plans.joins import broadcast_if_small, lookup_join
 from tallywave.plans.running import max_before, min_after, sum_so_far, with_running
 from tallywave.schema import ARRIVAL_MONTH, RECORD_FIELDS
 from tallywave.sources.tables import load_table
@@ -55,32 +55,42 @@ def winning_changes(changes: DataFrame) -> DataFrame:
     return winners.select("number", "change.granted", "change.update_id", "change.changed_at")
 
 
-def consent_filter(records: DataFrame, snapshot: DataFrame, history: DataFrame | None = None) -> DataFrame:
-    """Keep the records, batch or stream, of the subscribers that ``snapshot`` marks as ``granted``.
+def consent_filter(records: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Keep the records of the subscribers that ``snapshot`` marks as ``granted``.
 
-    Refused, unlisted and null numbers are dropped. A stream keeps the answers that it was started with;
-    for its ``history``, see :class:`ConsentGate`.
+    Refused, unlisted and null numbers are dropped. A stream goes through a :class:`ConsentGate`.
     """
-    granted = snapshot.where("granted").select("number")
     if records.isStreaming:
-        granted = materialize(granted)
-    return lookup_join(records.where("number IS NOT NULL"), granted, ["number"], "left_semi", history)
+        return ConsentGate(snapshot).admit(records)
+    granted = snapshot.where("granted").select("number")
+    return lookup_join(records.where("number IS NOT NULL"), granted, ["number"], "left_semi")
 
 
-@dataclass(frozen=True)
 class ConsentGate:
-    """The consent check at the entrance of a streaming job.
+    """The consent check of a streaming job. It reads the ``snapshot`` once and keeps to those answers.
 
-    A ``snapshot`` that is too large to broadcast is joined by shuffle. ``history``, a batch of earlier records,
-    then shows which subscribers are busy enough to be spread over several tasks. It never changes who passes.
+    A snapshot that is too large to broadcast is joined by shuffle. ``history``, a batch of earlier records, then
+    shows which subscribers are busy enough to be spread over several tasks. It never changes who passes.
     """
 
-    snapshot: DataFrame
-    history: DataFrame | None = None
+    def __init__(self, snapshot: DataFrame, history: DataFrame | None = None):
+        self._granted = materialize(snapshot.where("granted").select("number"))
+        self._history = history
 
     def admit(self, records: DataFrame) -> DataFrame:
         """The records of consenting subscribers."""
-        return consent_filter(records, self.snapshot, self.history)
+        return lookup_join(records.where("number IS NOT NULL"), self._granted, ["number"], "left_semi", self._history)
+
+    def admit_summaries(self, summaries: DataFrame) -> DataFrame:
+        """The same check for tables without hot subscribers, such as sums. It spares the records a shuffle.
+
+        Where the answers are small enough to broadcast, Spark moves the check ahead of the sums.
+        """
+        return summaries.join(self._sized_answers, "number", "left_semi")
+
+    @cached_property
+    def _sized_answers(self) -> DataFrame:
+        return broadcast_if_small(self._granted)
 
 
 def _answer_timeline(snapshot: DataFrame, changes: DataFrame) -> DataFrame:

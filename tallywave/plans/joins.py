@@ -1,12 +1,13 @@
 """Joins of skewed facts with a table that may or may not be small enough to broadcast."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from tallywave.sizing import broadcast_bytes, rows_per_task, stream_salts
+from tallywave.sizing import broadcast_bytes, rows_per_task, shuffle_tasks, stream_salts
 from tallywave.sources.workspace import materialize
 
 # Only the heaviest keys are split. Each of the others holds less than 1/_HOT_KEYS of the rows, and is joined whole.
@@ -23,15 +24,20 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table of plain columns and say whether it is within the broadcast limit."""
+def _measured_bytes(table: DataFrame) -> float:
+    """The size of a table of plain columns, from a pass over it. Nested columns count as too large."""
     if not all(isinstance(field.dataType, AtomicType) for field in table.schema):
-        return False
+        return math.inf
     texts = [field.name for field in table.schema if isinstance(field.dataType, (StringType, BinaryType))]
     widths = [f"{_BYTES_PER_VALUE * len(table.columns)}L"]
     widths += [f"coalesce(octet_length(`{name}`), 0)" for name in texts]
     (size,) = table.selectExpr(f"coalesce(sum({' + '.join(widths)}), 0)").first()
-    return size <= broadcast_bytes(table.sparkSession)
+    return size
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Measure a table, and mark it for broadcast if it is within the limit."""
+    return F.broadcast(table) if _measured_bytes(table) <= broadcast_bytes(table.sparkSession) else table
 
 
 def lookup_join(
@@ -46,13 +52,14 @@ def lookup_join(
     A stream cannot be counted in advance, so its hot keys are taken from ``history``, a batch of earlier
     facts. Without one, every key is spread over a few tasks.
     """
-    if fits_broadcast(table):
+    spark, size = table.sparkSession, _measured_bytes(table)
+    if size <= broadcast_bytes(spark):
         return join_groups(facts, F.broadcast(table), keys, how)
 
     counted = history if facts.isStreaming else facts
     if counted is None:
-        salts = F.lit(stream_salts(facts.sparkSession))
-        facts, table = facts.withColumn("_salts", salts), table.withColumn("_salts", salts)
+        size *= stream_salts(spark)
+        facts, table = (side.withColumn("_salts", F.lit(stream_salts(spark))) for side in (facts, table))
     else:
         hot = F.broadcast(_hot_keys(counted, keys))
         facts, table = (join_groups(side, hot, keys, "left").fillna({"_salts": 1}) for side in (facts, table))
@@ -60,6 +67,9 @@ def lookup_join(
     # Unlike a random salt this one is the same when a task is retried; unlike a hash it splits equal rows.
     facts = facts.withColumn("_salt", F.spark_partition_id() % F.col("_salts"))
     table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+    if size / shuffle_tasks(spark) <= broadcast_bytes(spark):
+        # A task's share of the table fits in memory, so the facts need not be sorted.
+        table = table.hint("shuffle_hash")
     return join_groups(facts.drop("_salts"), table.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 

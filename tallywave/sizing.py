@@ -17,12 +17,13 @@ def _setting(spark: SparkSession, name: str, default: int) -> int:
     return int(spark.conf.get(name, str(default)))
 
 
-def _shuffle_tasks(spark: SparkSession) -> int:
+def shuffle_tasks(spark: SparkSession) -> int:
+    """Over how many tasks a shuffle is spread."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
-    """The largest measured size at which a table is broadcast."""
+    """The most that a task holds of a table in memory, whether by broadcast or as its share of a hash join."""
     return _setting(spark, BROADCAST_BYTES, 64 * _MEBIBYTE)
 
 
@@ -38,9 +39,9 @@ def stream_salts(spark: SparkSession) -> int:
 
 def rows_per_slice(spark: SparkSession) -> int:
     """The most rows that a replay delivers at once; by default a full load for every shuffle task."""
-    return _setting(spark, ROWS_PER_SLICE, _shuffle_tasks(spark) * rows_per_task(spark))
+    return _setting(spark, ROWS_PER_SLICE, shuffle_tasks(spark) * rows_per_task(spark))
 
 
 def bytes_per_batch(spark: SparkSession) -> int:
     """The most bytes of stored files that a stream takes per micro-batch."""
-    return _shuffle_tasks(spark) * 128 * _MEBIBYTE
+    return shuffle_tasks(spark) * 128 * _MEBIBYTE

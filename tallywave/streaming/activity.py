@@ -78,7 +78,7 @@ def session_job(
             F.sum("usage").alias("total_usage"),
             F.collect_set("signature").alias("signature_set"),
         )
-        with cached(spans):
+        with cached(gate.admit_summaries(spans)) as spans:
             first_day = utc_date(F.col("session_start") - timedelta(seconds=DAY + gap))
             last_day = utc_date(F.col("session_end") + timedelta(seconds=gap))
             days = table.partitions_of(spans.select(F.explode(F.sequence(first_day, last_day)).alias("day")))
@@ -87,7 +87,7 @@ def session_job(
                 known = table.read(nearby).drop("day")
                 table.rewrite(join_spans(known.unionByName(spans.drop("slot")), gap), nearby, batch_id)
 
-    return StreamJob("sessions", [publish(gate.admit(usable(records)), merge, checkpoint)])
+    return StreamJob("sessions", [publish(usable(records), merge, checkpoint)])
 
 
 def sighting_table(spark: SparkSession, root: str, buckets: int = 8) -> SubscriberTable:
@@ -123,7 +123,7 @@ def silence_job(
             return
         known = sightings.read().selectExpr("number", "last_seen_at AS arrival_ts", "true AS is_known")
         # No silence fits inside a slot of its own length, so each slot's first and last arrival are enough.
-        spans = (
+        slots = (
             known.unionByName(batch, allowMissingColumns=True)
             .groupBy("number", slot("arrival_ts", silence).alias("slot"))
             .agg(
@@ -131,9 +131,9 @@ def silence_job(
                 F.max("arrival_ts").alias("last_seen_at"),
                 F.max(F.when(F.col("is_known"), F.unix_micros("arrival_ts"))).alias("known_micros"),
             )
-            .withColumn("resumed_at", F.lead("first_seen_at").over(Window.partitionBy("number").orderBy("slot")))
         )
-        with cached(spans):
+        resumed_at = F.lead("first_seen_at").over(Window.partitionBy("number").orderBy("slot"))
+        with cached(gate.admit_summaries(slots).withColumn("resumed_at", resumed_at)) as spans:
             old_clock, clock = spans.agg(F.max("known_micros"), F.max(last_seen)).first()
             ended = F.unix_micros("resumed_at") > deadline
             began = F.isnull("resumed_at") & (deadline < clock) & ~(deadline < old_clock).eqNullSafe(True)
@@ -142,8 +142,7 @@ def silence_job(
             latest = sightings.with_bucket(spans.where("resumed_at IS NULL"))
             sightings.rewrite(latest, sightings.all_buckets, batch_id)
 
-    stream = gate.admit(records).select("number", "arrival_ts")
-    return StreamJob("silent subscribers", [publish(stream, watch, checkpoint)])
+    return StreamJob("silent subscribers", [publish(records.select("number", "arrival_ts"), watch, checkpoint)])
 
 
 def stream_usage_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,14 +82,13 @@ def campaign_trigger_job(
     The stream is in event order, give or take ``grace`` seconds. Of a window's alerts the largest counts, and
     alerts that a pause suppresses do not extend it.
     """
-    kept = gate.admit(usable(records))
-    stream = kept.select(*_SERIES, "usage", window_start("event_ts", window).alias("window_start"))
+    stream = usable(records).select(*_SERIES, "usage", window_start("event_ts", window).alias("window_start"))
 
     def trigger(rows: DataFrame, step: int) -> None:
         # The pauses are stored last, so if they are, this step's triggers have been written as well.
         if pauses.has_applied(step):
             return
-        sums = rows.groupBy(*_SERIES, "window_start").agg(F.sum("usage").alias("total_usage"))
+        sums = gate.admit_summaries(rows.groupBy(*_SERIES, "window_start").agg(F.sum("usage").alias("total_usage")))
         with cached(_spaced_triggers(over_threshold(sums, threshold), pauses.read(), pause)) as triggers:
             campaign(triggers, step)
             _extend_pauses(pauses, triggers, pause, step)

@@ -2,7 +2,7 @@
 
 Both jobs take a stream in arrival order. Their totals are kept in a table and advanced with DataFrame
 operations rather than per key in a state function, so a subscriber with a third of the traffic is still
-spread over many tasks.
+spread over many tasks. Only consenting subscribers are given a limit, and rows without one are never added up.
 """
 
 from collections.abc import Callable, Sequence
@@ -56,9 +56,9 @@ def baseline_tables(spark: SparkSession, root: str) -> PartitionedTable:
     return PartitionedTable(spark, root, f"{PROFILE_SCHEMA}, active_days int", ARRIVAL_MONTH)
 
 
-def write_baselines(records: DataFrame, tables: PartitionedTable, tz: str = TIME_ZONE) -> None:
-    """Replace the baselines of the arrival months in ``records`` with the profile of their consumption."""
-    tables.replace_partitions(with_averages(profile_totals(consumption(records), tz)))
+def write_baselines(records: DataFrame, gate: ConsentGate, tables: PartitionedTable, tz: str = TIME_ZONE) -> None:
+    """Replace the baselines of the arrival months in ``records`` with the consenting subscribers' profiles."""
+    tables.replace_partitions(with_averages(gate.admit_summaries(profile_totals(consumption(records), tz))))
 
 
 @dataclass(frozen=True)
@@ -135,9 +135,9 @@ def allowance_job(
 
     A late record adds to the month in which it was used. ``allowances`` has hashed numbers.
     """
-    limits = materialize(allowances.where("allowance > 0").select("number", "allowance"))
+    limits = materialize(gate.admit_summaries(allowances.where("allowance > 0").select("number", "allowance")))
     used_on = local_date("event_ts", tz)
-    stream = gate.admit(consumption(records)).select(
+    stream = consumption(records).select(
         "number", F.year(used_on).alias("event_year"), F.month(used_on).alias("event_month"), "arrival_ts", "usage"
     )
 
@@ -168,12 +168,12 @@ def deviation_job(
     Each batch reads the baselines that it needs, so a new month's table is picked up without a restart.
     """
     hour_of_day = [*ARRIVAL_DAY, *PROFILE_ENTRY]
-    stream = add_hour(gate.admit(consumption(records)), tz).select(*hour_of_day, "arrival_ts", "usage")
+    stream = add_hour(consumption(records), tz).select(*hour_of_day, "arrival_ts", "usage")
 
     def usual_usage(days: set[Partition]) -> DataFrame:
         months_before = {(year, month - 1) if month > 1 else (year - 1, 12) for year, month, _ in days}
         return (
-            baselines.read(months_before)
+            gate.admit_summaries(baselines.read(months_before))
             .where(F.col("active_days") >= min_days)
             .selectExpr(
                 "arrival_year + int(arrival_month = 12) AS arrival_year",
@@ -216,7 +216,7 @@ def stream_profile_deviation_alerts(spark: SparkSession, data_dir: str) -> DataF
     work = Workspace(spark, "live-deviations")
     records, gate = load_table(spark, data_dir, "usage_records"), load_gate(spark, data_dir)
     baselines = baseline_tables(spark, work.path("baselines"))
-    write_baselines(gate.admit(records), baselines)
+    write_baselines(records, gate, baselines)
     replay = Replay(work, (records, "arrival_ts"))
     totals = hourly_totals(spark, work.path("totals"))
     alerts = BatchLog(spark, work.path("alerts"), DEVIATION_SCHEMA)

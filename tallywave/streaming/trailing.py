@@ -35,10 +35,10 @@ def trailing_alert_job(
 
     def alert(rows: DataFrame, step: int) -> None:
         (judged_until,) = rows.where("is_context").agg(F.max(F.unix_micros("event_ts"))).first()
-        crossings = trailing_alerts(rows, length, threshold).where("is_crossing").drop("is_crossing")
+        crossings = trailing_alerts(gate.admit(rows), length, threshold).where("is_crossing").drop("is_crossing")
         topic(crossings if judged_until is None else crossings.where(F.unix_micros("event_ts") > judged_until), step)
 
-    stream = gate.admit(usable(records)).select(RECORD_FIELDS)
+    stream = usable(records).select(RECORD_FIELDS)
     return ordered_job("trailing alerts", stream, "event_ts", alert, checkpoint, grace, context=length)
 
 

@@ -19,6 +19,7 @@ from tallywave.plans.joins import join_groups, lookup_join
 from tallywave.plans.ranking import with_position
 from tallywave.plans.running import max_before, min_after, sum_so_far, with_running
 from tallywave.plans.similar_sets import OverlapRule, similar_sets
+from tallywave.sizing import BROADCAST_BYTES
 from tests.support import AS_IF_LARGE, assert_rows, configured, physical_plan, rows_of
 
 UNCOALESCED = {**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false"}
@@ -54,8 +55,10 @@ def test_a_salted_join_spreads_the_hot_key(spark):
     assert max(tasks.values()) < tasks.total() / 8
 
 
-def test_consents_are_broadcast_only_within_the_limit(spark, sample_dir):
+def test_consents_are_held_in_memory_only_within_the_limit(spark, sample_dir):
     assert "BroadcastHashJoin LeftSemi" in physical_plan(consenting_records(spark, sample_dir))
+    with configured(spark, {**AS_IF_LARGE, BROADCAST_BYTES: "4000"}):
+        assert "ShuffledHashJoin LeftSemi" in physical_plan(consenting_records(spark, sample_dir))
     with configured(spark, AS_IF_LARGE):
         assert "SortMergeJoin LeftSemi" in physical_plan(consenting_records(spark, sample_dir))
 

@@ -65,8 +65,13 @@ def feed(spark, tmp_path):
 
 
 @pytest.fixture
-def gate(spark):
-    return ConsentGate(spark.sql(f"VALUES ('{ONE}', true), ('{TWO}', true) AS answers(number, granted)"))
+def snapshot(spark):
+    return spark.sql(f"VALUES ('{ONE}', true), ('{TWO}', true) AS answers(number, granted)")
+
+
+@pytest.fixture
+def gate(snapshot):
+    return ConsentGate(snapshot)
 
 
 @pytest.fixture
@@ -210,10 +215,10 @@ def test_a_pause_runs_from_the_trigger_across_batches(spark, feed, gate, tmp_pat
     assert triggers == [(ONE, 1, at(0), "web", 9000.0), (ONE, 2, at(DAY), "web", 8001.0)]
 
 
-def test_a_withdrawal_takes_effect_while_the_stream_runs(spark, feed, gate, tmp_path, checkpoint):
+def test_a_withdrawal_takes_effect_while_the_stream_runs(spark, feed, snapshot, tmp_path, checkpoint):
     updates, passed = Feed(spark, tmp_path, "consent_updates"), Received()
     table = live_consent.ConsentTable(spark, f"{tmp_path}/consents")
-    job = live_consent.live_consent_job(feed.stream, updates.stream, gate.snapshot, table, passed, checkpoint)
+    job = live_consent.live_consent_job(feed.stream, updates.stream, snapshot, table, passed, checkpoint)
     withdrawal, older_yes = (1, "1", "no", at(5), at(10)), (2, "1", "yes", at(4), at(15))
 
     def deliveries() -> Iterator[None]:
