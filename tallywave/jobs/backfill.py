@@ -25,6 +25,7 @@ def backfill_messages(
 
     Returns, per ``arrival_date`` of this load, its ``messages`` and how many were ``rejected``, and what the
     archive now holds for that day. Raises ``VerificationError`` unless it grew by exactly the valid ones.
+    Records have no id, so messages that are loaded twice are in the archive twice.
     """
     spark = messages.sparkSession
     decoded = decode_records(clustered_if_scattered(add_arrival_partitions(messages, tz=tz), ARRIVAL_DAY), tz=tz)

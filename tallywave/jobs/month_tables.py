@@ -92,7 +92,7 @@ def consented_monthly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def signature_hour_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the month tables, and add up their subscribers' averages per category and hour of the day."""
     tables = month_tables(spark, Workspace(spark, "signature-hour-report").path("profiles"))
-    tables.overwrite(hourly_usage_profile(load_table(spark, data_dir, "usage_records")))
+    tables.create(hourly_usage_profile(load_table(spark, data_dir, "usage_records")))
     return signature_hour_totals(tables.read()).drop("subscribers")
 
 

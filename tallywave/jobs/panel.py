@@ -30,12 +30,12 @@ def choose_panel(records: DataFrame, allowances: DataFrame, one_in: int = 10) ->
 
 
 def write_panel(records: DataFrame, allowances: DataFrame, target: str, one_in: int = 10) -> DataFrame:
-    """Replace the table at ``target`` with all usable records of the panel, and return it."""
+    """Write all usable records of the panel, with their weights, to a new table and return it."""
     used = usable(records)
     panel = materialize(choose_panel(used, allowances, one_in))
     schema = f"{RECORD_SCHEMA}, plan_name string, weight double"
     table = PartitionedTable(records.sparkSession, target, schema, ARRIVAL_MONTH)
-    table.overwrite(lookup_join(used, panel, ["number"]))
+    table.create(lookup_join(used, panel, ["number"]))
     return table.read()
 
 

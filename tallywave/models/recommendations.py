@@ -53,8 +53,9 @@ def recommend(records: DataFrame, picks: int = 3, tz: str = TIME_ZONE) -> DataFr
         .unionByName(used, allowMissingColumns=True)
         .repartition("number")
         .groupBy("number", "signature")
-        .agg(F.expr("coalesce(max(score), 0D) AS score"), F.min("position").alias("position"), F.max("days").alias("days"))
+        .agg(*[F.max(name).alias(name) for name in ("score", "position", "days")])
         .where("days IS NULL")
+        .fillna({"score": 0.0})
     )
     order = [F.desc("score"), F.asc_nulls_last("position"), "signature"]
     return top_rows(candidates, ["number"], order, picks, "pick_rank").select(

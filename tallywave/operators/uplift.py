@@ -55,7 +55,8 @@ WITH {CONSENTING_RECORDS},
 offers AS (SELECT * FROM campaign_offers SEMI JOIN agreed USING (number) WHERE signature NOTNULL AND accepted NOTNULL),
 changes AS (
     SELECT o.signature, accepted AS taken,
-           ln(1 + sum(if(event_ts >= offered_at, usage, 0))) - ln(1 + sum(if(event_ts < offered_at, usage, 0))) AS change
+           ln(1 + sum(if(event_ts >= offered_at, usage, 0)))
+               - ln(1 + sum(if(event_ts < offered_at, usage, 0))) AS change
     FROM offers o LEFT JOIN positive p
       ON p.number = o.number AND p.signature = o.signature
      AND event_ts >= offered_at - INTERVAL 72 HOUR AND event_ts < offered_at + INTERVAL 72 HOUR

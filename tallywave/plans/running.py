@@ -21,6 +21,7 @@ class Running:
     looks_ahead: bool = False
 
     def scan(self, name: str, keys: Sequence[str], order: Sequence[str]) -> Column:
+        """The aggregate of the column ``name`` as a window expression; an inherited row always comes first."""
         # Looking ahead is a scan in reverse, because Spark re-adds a frame that shrinks for every row.
         ordering = map(F.desc if self.looks_ahead else F.asc, order)
         timeline = Window.partitionBy(*keys).orderBy("_is_own", *ordering)

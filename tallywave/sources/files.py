@@ -17,10 +17,12 @@ class Files:
         return location.getFileSystem(self._conf), location
 
     def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at ``path``."""
         store, location = self.locate(path)
         return store.exists(location)
 
     def make_folder(self, path: str) -> None:
+        """Create a folder and its parents, unless it exists."""
         store, location = self.locate(path)
         store.mkdirs(location)
 
@@ -32,10 +34,10 @@ class Files:
         entries = store.listStatusIterator(location)
         return entries.next().getPath().toString() if entries.hasNext() else None
 
-    def count_files(self, folder: str) -> int:
-        """The number of files in ``folder`` and below it."""
-        store, location = self.locate(folder)
-        return store.getContentSummary(location).getFileCount()
+    def count_matches(self, pattern: str) -> int:
+        """The number of paths that match a glob pattern."""
+        store, location = self.locate(pattern)
+        return len(store.globStatus(location))
 
     def rename(self, source: str, target: str) -> None:
         """Give a file or folder a name that is not taken yet."""

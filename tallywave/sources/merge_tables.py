@@ -23,18 +23,22 @@ class MergeTable(PartitionedTable):
         return f"{self.root}/_staged"
 
     def recover(self) -> int | None:
-        """Finish a change that a stop interrupted, and return the step of the table's latest change."""
+        """Finish a change that a stop interrupted, and return the step of the latest change if it is known."""
         marker = self._files.read_marker(f"{self._staging}/_change")
         if marker is None:
             return None
         change = json.loads(marker)
-        if not self._files.exists(f"{self._staging}/_published"):
+        # Staged files go missing only after they were published, while the next change is taking their place.
+        if not self._files.exists(f"{self._staging}/_published") and self._staged_files() == change["files"]:
             self._publish(change["partitions"])
         return change["step"]
 
     def has_applied(self, step: int) -> bool:
         """Whether a stream already changed the table in this step. Call it before reading the table."""
-        return self.recover() == step
+        latest = self.recover()
+        if latest is not None and latest > step:
+            raise RuntimeError(f"{self.root} is at step {latest}, ahead of its stream's checkpoint at step {step}")
+        return latest == step
 
     def rewrite(
         self, rows: DataFrame, partitions: Iterable[Partition], step: int | None = None, regroup: bool = True
@@ -48,7 +52,7 @@ class MergeTable(PartitionedTable):
         if regroup and len(partitions) > FILES_PER_TASK:
             rows = clustered(rows, self.partition_by)
         rows.write.mode("overwrite").parquet(self._staging)
-        change = json.dumps({"step": step, "partitions": partitions}, default=str)
+        change = json.dumps({"step": step, "partitions": partitions, "files": self._staged_files()}, default=str)
         self._files.write_marker(f"{self._staging}/_change", change)
         self._publish(partitions)
 
@@ -56,6 +60,9 @@ class MergeTable(PartitionedTable):
         """Stage an empty change, so that no second copy of the last rewritten rows stays behind."""
         self.empty().write.mode("overwrite").parquet(self._staging)
 
+    def _staged_files(self) -> int:
+        return self._files.count_matches(f"{self._staging}/part-*")
+
     def _publish(self, partitions: Iterable[Partition]) -> None:
         staged = self.spark.read.schema(self.schema).parquet(f"{self._staging}/part-*")
         self.replace_partitions(staged, including=partitions)

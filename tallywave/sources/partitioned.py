@@ -91,9 +91,11 @@ class PartitionedTable:
         reader = self.spark.read.format(self.format).schema(self.schema).option("basePath", self.root)
         return reader.load(folders).select(self.schema.names)
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
-        self._write(rows, "static")
+    def create(self, rows: DataFrame) -> None:
+        """Write a new table. One that has rows already is refused."""
+        if not self.read().isEmpty():
+            raise FileExistsError(f"there is a table at {self.root} already")
+        self.replace_partitions(rows)
 
     def replace_partitions(self, rows: DataFrame, including: Iterable[Partition] = ()) -> None:
         """Replace the partitions that ``rows`` belong to and leave the others alone.
@@ -101,18 +103,15 @@ class PartitionedTable:
         The partitions in ``including`` are replaced even if no row belongs to them.
         """
         old_files = {folder: self._files.any_file(folder) for folder in map(self.folder, including)}
-        self._write(rows, "dynamic")
-        # Spark replaces only the partitions that it has rows for; the others still have their old files.
-        for folder, old_file in old_files.items():
-            if old_file and self._files.exists(old_file):
-                self.empty().drop(*self.partition_by).write.format(self.format).mode("overwrite").save(folder)
-
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         (
             rows.select(self.schema.names)
             .write.format(self.format)
             .mode("overwrite")
-            .options(partitionOverwriteMode=overwrite_mode, maxRecordsPerFile=ROWS_PER_FILE)
+            .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=ROWS_PER_FILE)
             .partitionBy(self.partition_by)
             .save(self.root)
         )
+        # Spark replaces only the partitions that it has rows for; the others still have their old files.
+        for folder, old_file in old_files.items():
+            if old_file and self._files.exists(old_file):
+                self.empty().drop(*self.partition_by).write.format(self.format).mode("overwrite").save(folder)

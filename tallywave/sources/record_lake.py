@@ -14,9 +14,9 @@ def record_lake(spark: SparkSession, root: str) -> MergeTable:
 
 
 def write_record_lake(records: DataFrame, root: str) -> MergeTable:
-    """Make ``records`` the whole content of the record lake under ``root``."""
+    """Write ``records`` to a new record lake under ``root``."""
     lake = record_lake(records.sparkSession, root)
-    lake.overwrite(clustered_if_scattered(records, ARRIVAL_DAY))
+    lake.create(clustered_if_scattered(records, ARRIVAL_DAY))
     return lake
 
 

@@ -63,10 +63,11 @@ def time_slices(work: Workspace, rows: DataFrame, time: Column | str) -> Iterato
 class Replay:
     """Streams that deliver stored feeds slice by slice, all of them up to the same time.
 
-    Iterating over the replay releases the next slice to ``streams``. Its copy of the feeds is removed at the end.
+    There are ``at_least`` so many slices, and more if their size calls for it. Iterating over the replay releases
+    the next one to ``streams``. Its copy of the feeds is removed at the end.
     """
 
-    def __init__(self, work: Workspace, *feeds: Feed, at_least: int = 3):
+    def __init__(self, work: Workspace, *feeds: Feed, at_least: int = 2):
         self._work = work
         self._files = Files(work.spark)
         bounds = _slice_bounds(feeds, at_least)

@@ -77,6 +77,7 @@ class _LimitWatch:
 
     @property
     def keys(self) -> list[str]:
+        """The columns that identify a total."""
         return [name for name in self.totals.schema.names if name != "usage"]
 
     def __call__(self, rows: DataFrame, step: int) -> None:

@@ -77,7 +77,7 @@ def messages_to_live_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, "live-path")
     sent_at = parse_time(F.substring_index(F.try_validate_utf8(F.col("payload").cast("string")), ",", -1))
     messages = load_table(spark, data_dir, "usage_messages")
-    replay = Replay(work, (messages, sent_at), at_least=2)
+    replay = Replay(work, (messages, sent_at))
     topic, figures = file_topic(spark, work.path("alerts")), BatchLog(spark, work.path("figures"), FIGURES_SCHEMA)
     gate = ConsentGate(load_consents(spark, data_dir), history=pseudonymize(decode_records(messages)))
     jobs = live_path(

@@ -105,7 +105,8 @@ def stream_lake_files(spark: SparkSession, data_dir: str, batches: int = 3) -> D
     work = Workspace(spark, "typed-records")
     lake, target = work.path("lake"), work.path("records")
     restore_lake(load_table(spark, data_dir, "lake_lines"), lake)
-    files_per_batch = max(FILES_PER_BATCH, math.ceil(Files(spark).count_files(lake) / batches))
+    backlog = Files(spark).count_matches(f"{lake}/year=*/month=*/day=*/*")
+    files_per_batch = max(FILES_PER_BATCH, math.ceil(backlog / batches))
     typed_records_job(spark, lake, target, work.path("checkpoint"), files_per_batch).catch_up()
     work.remove(lake)
     return read_typed_records(spark, target)

@@ -26,7 +26,6 @@ from tallywave.streaming.sinks import BatchLog, Sink, publish
 
 _ANSWER = ["number", "granted", "update_id", "changed_at"]
 _PASSED_SCHEMA = "number string, signature string, usage double, event_ts timestamp, arrival_ts timestamp"
-_SEEDING_STEP = -1
 
 
 class ConsentTable(SubscriberTable):
@@ -40,9 +39,10 @@ class ConsentTable(SubscriberTable):
         return self.read().select(_ANSWER)
 
     def seed(self, snapshot: DataFrame) -> None:
-        """Write the consent file's answers, unless the table has been started before."""
-        if self.recover() is None:
-            self.rewrite(self.with_bucket(as_first_changes(snapshot)), self.all_buckets, _SEEDING_STEP)
+        """Write the consent file's answers, unless the table has answers already."""
+        self.recover()
+        if self.read().isEmpty():
+            self.rewrite(self.with_bucket(as_first_changes(snapshot)), self.all_buckets)
 
     def merge(self, changes: DataFrame, step: int) -> None:
         """Upsert the changes that outrank what is stored. Late and repeated changes do no harm."""
@@ -98,7 +98,7 @@ def live_consent_job(
         .withColumn("known_at", F.coalesce("arrival_ts", "received_at"))
     )
 
-    def judge(rows: DataFrame, step: int) -> None:
+    def apply_consent(rows: DataFrame, step: int) -> None:
         # The answers are stored last, so if they are, this step's records have been passed on as well.
         if table.has_applied(step):
             return
@@ -108,13 +108,13 @@ def live_consent_job(
         output(join_period_in_force(arrived, _granted_periods(known, received), "number", "arrival_ts"), step)
         table.merge(received, step)
 
-    return ordered_job("live consent filter", merged, "known_at", judge, checkpoint, grace)
+    return ordered_job("live consent filter", merged, "known_at", apply_consent, checkpoint, grace)
 
 
-def merge_consent_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_consent_updates(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Merge the feed of consent changes into the uploaded snapshot, batch by batch, and return the table."""
     work = Workspace(spark, "consent-merge")
-    replay = Replay(work, (load_table(spark, data_dir, "consent_updates"), "received_at"))
+    replay = Replay(work, (load_table(spark, data_dir, "consent_updates"), "received_at"), at_least=batches)
     table = ConsentTable(spark, work.path("consents"))
     snapshot = load_consents(spark, data_dir)
     play(replay, consent_merge_job(replay.stream, snapshot, table, work.path("checkpoint")))

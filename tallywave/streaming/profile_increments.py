@@ -40,13 +40,13 @@ def profile_merge_job(
     return StreamJob("profile merge", [publish(records, merge, checkpoint, interval=interval)])
 
 
-def merge_profile_increments(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_profile_increments(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """The monthly profile, kept current by merging in each batch instead of recomputing the month.
 
     Replays the records through :func:`profile_merge_job` and returns the stored profile.
     """
     work = Workspace(spark, "profile-merge")
-    replay = Replay(work, (load_table(spark, data_dir, "usage_records"), "arrival_ts"))
+    replay = Replay(work, (load_table(spark, data_dir, "usage_records"), "arrival_ts"), at_least=batches)
     table = running_profile(spark, work.path("profile"))
     play(replay, profile_merge_job(replay.stream, table, work.path("checkpoint")))
     return table.read().drop("day_mask")

@@ -4,7 +4,6 @@ import logging
 from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallywave.functions.clock import utc_date
 from tallywave.sources.tables import TABLE_SCHEMAS, stream_table

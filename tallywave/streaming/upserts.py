@@ -96,14 +96,14 @@ def signature_threshold_job(
     return StreamJob("category thresholds", [branch])
 
 
-def stream_late_count_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_late_count_upserts(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Late-record counts per subscriber and minute, from a stream that frees old state and can run for months.
 
     Replays the records in arrival order through :func:`late_count_job`.
     """
     work = Workspace(spark, "late-counts")
     records = load_table(spark, data_dir, "usage_records").select("number", "event_ts", "arrival_ts")
-    replay = Replay(work, (records, "arrival_ts"))
+    replay = Replay(work, (records, "arrival_ts"), at_least=batches)
     table = late_count_table(spark, work.path("counts"))
     settings = MonitorSettings(observed_at="arrival_ts")
     gate = load_gate(spark, data_dir)
@@ -111,14 +111,14 @@ def stream_late_count_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().drop("day")
 
 
-def stream_signature_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_signature_threshold_alerts(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Standing 15-minute alerts under each category's own threshold, corrected by late records.
 
     Replays the records in arrival order through :func:`signature_threshold_job`.
     """
     work = Workspace(spark, "category-thresholds")
     records = load_table(spark, data_dir, "usage_records").select(*RECORD_FIELDS, "arrival_ts")
-    replay = Replay(work, (records, "arrival_ts"))
+    replay = Replay(work, (records, "arrival_ts"), at_least=batches)
     table = alert_table(spark, work.path("alerts"))
     gate, rules = load_gate(spark, data_dir), load_table(spark, data_dir, "signature_rules")
     play(replay, signature_threshold_job(replay.stream, gate, rules, table, work.path("checkpoint")))

@@ -132,7 +132,7 @@ def test_late_records_join_an_old_event_date_once(spark, records, tmp_path):
 
 def test_erasure_rewrites_only_affected_days_and_leaves_no_copy(spark, records, tmp_path, monkeypatch):
     lake, numbers = record_lake(spark, str(tmp_path)), spark.sql("SELECT 'a' AS number")
-    lake.overwrite(records)
+    lake.create(records)
     before, unaffected = data_files(tmp_path), data_files(Path(lake.folder((2025, 11, 30))))
     monkeypatch.setattr(lake, "replace_partitions", failing_once(lake.replace_partitions))
     with pytest.raises(Interrupted):
@@ -147,7 +147,7 @@ def test_erasure_rewrites_only_affected_days_and_leaves_no_copy(spark, records,
 
 def test_expiry_that_stops_while_removing_loses_and_doubles_nothing(spark, records, tmp_path):
     lake, totals = record_lake(spark, f"{tmp_path}/lake"), expired_totals(spark, f"{tmp_path}/totals")
-    lake.overwrite(records)
+    lake.create(records)
     recent = data_files(Path(lake.folder((2025, 11, 30))))
     with pytest.raises(Interrupted):
         expire_days(lake, totals, failing_once(rmtree), keep_days=29)

@@ -149,7 +149,7 @@ def test_compact_reads_a_lake_that_a_stream_wrote(spark, site, tmp_path):
 
 def test_erase_rekey_and_expire(spark, site, tmp_path, capsys):
     lake, keyed = record_lake(spark, f"{tmp_path}/lake"), record_lake(spark, f"{tmp_path}/keyed")
-    lake.overwrite(load_table(spark, f"{site}/data", "usage_records"))
+    lake.create(load_table(spark, f"{site}/data", "usage_records"))
     (tmp_path / "key").write_text("made-up key")
     run("erase", records=lake.root, updates=site / "data/consent_updates.parquet", output=tmp_path / "account")
     run("rekey", records=lake.root, target=keyed.root, secret_file=tmp_path / "key")
@@ -160,6 +160,13 @@ def test_erase_rekey_and_expire(spark, site, tmp_path, capsys):
     assert len(numbers) == 10 and len(set(numbers)) == 3 and {len(number) for number in numbers} == {64}
 
 
+def test_rekey_refuses_to_replace_a_lake(spark, site, tmp_path):
+    lake = record_lake(spark, f"{tmp_path}/lake")
+    lake.create(load_table(spark, f"{site}/data", "usage_records"))
+    with pytest.raises(FileExistsError):
+        run("rekey", records=lake.root, target=lake.root, secret_file=site / "consents.csv")
+
+
 def test_a_mistyped_input_fails_instead_of_reading_as_empty(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         run("export", profiles=tmp_path / "missing", target=tmp_path / "export")

@@ -83,7 +83,7 @@ def test_heavy_subscribers_are_all_reported_and_light_ones_never(spark, data_dir
 def test_a_summary_with_few_counters_keeps_its_size_and_error_across_restarts(spark, awkward_dir):
     counters = 3
     work = Workspace(spark, "test")
-    replay = Replay(work, (load_table(spark, awkward_dir, "usage_records"), "event_ts"))
+    replay = Replay(work, (load_table(spark, awkward_dir, "usage_records"), "event_ts"), at_least=3)
     table = summary_table(spark, work.path("summaries"))
     play(replay, heavy_subscriber_job(replay.stream, table, work.path("checkpoint"), counters))
 

@@ -13,6 +13,7 @@ from tallywave.sources.lake import LAKE_COLUMNS, scan_lake_csv, scan_lake_inferr
 from tallywave.sources.merge_tables import MergeTable, UpsertTable
 from tallywave.sources.tables import load_table
 from tallywave.sources.workspace import Workspace, shared_folder
+from tallywave.streaming.live_consent import ConsentTable
 from tests.awkward_tables import record
 from tests.support import Interrupted, assert_rows, configured, data_files, failing_once, md5, rome, rows_of
 
@@ -48,7 +49,7 @@ def test_a_rewrite_that_stops_after_losing_the_old_files_is_completed(spark, tmp
         raise Interrupted
 
     table, changed = open_table(), [(0,), (1,)]
-    table.overwrite(spark.range(9).selectExpr("id", "id % 3 AS part"))
+    table.create(spark.range(9).selectExpr("id", "id % 3 AS part"))
     monkeypatch.setattr(table, "replace_partitions", lose_files_and_stop)
     with pytest.raises(Interrupted):
         table.rewrite(table.read(changed).where("id IN (0, 3)"), changed, step=7)
@@ -57,6 +58,36 @@ def test_a_rewrite_that_stops_after_losing_the_old_files_is_completed(spark, tmp
     assert_rows(open_table().read().select("id"), [(0,), (3,), (2,), (5,), (8,)])
 
 
+def test_a_half_cleared_staging_folder_is_never_published(spark, tmp_path):
+    table = MergeTable(spark, str(tmp_path), "id bigint, part bigint", ["part"])
+    table.rewrite(spark.range(0, 4, numPartitions=2).selectExpr("id", "0L AS part"), [(0,)], step=0)
+    # An object store empties a folder file by file, so the next change can stop with only some of them gone.
+    (tmp_path / "_staged/_published").unlink()
+    next(tmp_path.glob("_staged/part-*")).unlink()
+    assert not table.has_applied(1)
+    assert table.read().count() == 4
+
+
+def test_a_table_refuses_a_stream_that_has_lost_its_checkpoint(spark, tmp_path):
+    table = MergeTable(spark, str(tmp_path), "id bigint, part bigint", ["part"])
+    table.rewrite(table.empty(), [], step=5)
+    with pytest.raises(RuntimeError, match="ahead"):
+        table.has_applied(0)
+
+
+def test_a_failed_merge_does_not_reset_the_consent_table_to_the_file(spark, tmp_path):
+    snapshot = spark.sql("SELECT 'a' AS number, true AS granted")
+    withdrawal = spark.sql("SELECT 'a' AS number, false AS granted, 1L AS update_id, now() AS changed_at")
+    table = ConsentTable(spark, str(tmp_path))
+    table.seed(snapshot)
+    table.merge(withdrawal, step=0)
+    # This is what a merge leaves behind if it stops while staging its rows.
+    table.clear_staging()
+
+    table.seed(snapshot)
+    assert_rows(table.answers().select("number", "granted"), [("a", False)])
+
+
 def test_upserts_stay_current_through_folds_removals_and_repeated_steps(spark, tmp_path, monkeypatch):
     schema = "key string, value int, part int"
     table = UpsertTable(spark, str(tmp_path), schema, ["key"], ["part"], fold_every=2)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallywave.sizing import ROWS_PER_SLICE
 from tallywave.streaming.job import StreamJob
 from tests.support import Interrupted, assert_matches_sql, queries_with_sql
 
@@ -54,6 +55,7 @@ def comparisons(spark, awkward_dir):
 
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "2")
+    session.conf.set(ROWS_PER_SLICE, "1100")
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(max_workers=6) as pool:
         patch.setattr(DataStreamWriter, "foreachBatch", foreach_batch_with_crashes)
         patch.setattr(StreamJob, "catch_up", catch_up_with_restarts)

@@ -167,7 +167,8 @@ def test_counted_and_dropped_records_add_up_to_each_window(spark, awkward_dir):
 def test_sliding_windows_from_panes_close_like_plain_ones(spark, feed, checkpoint):
     closed = Received()
     sums = usage_per_window(event_time_watermark(feed.stream), length=300, slide=30)
-    play(feed.deliver([used(1, 0)], [used(2, 31), used(4, 900)]), StreamJob("sums", [publish(sums, closed, checkpoint)]))
+    job = StreamJob("sums", [publish(sums, closed, checkpoint)])
+    play(feed.deliver([used(1, 0)], [used(2, 31), used(4, 900)]), job)
     assert [total for *_, total in sorted(closed)] == [1.0] + [3.0] * 9 + [2.0]
 
 
