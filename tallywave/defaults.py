@@ -20,3 +20,6 @@ LATE_COUNT_WINDOW = 60
 # How often ingest flushes to the lake, and how many lake files a follower takes per micro-batch.
 FLUSH_INTERVAL = 120
 FILES_PER_BATCH = 2
+
+# How often a live stream runs if each of its batches rewrites whole partitions of a table.
+MERGE_INTERVAL = 30 * MINUTE

@@ -1,29 +1,30 @@
-"""Fleets: lines that report at the same moments, as machines do. A moment is a category and an instant."""
+"""Fleets: lines that report at the same moments, as machines do.
+
+A moment is a category and an instant. It is carried as a 64-bit hash, which keeps the shuffles narrow.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywave.plans.components import connected_components
 from tallywave.plans.joins import lookup_join
-from tallywave.plans.similar_sets import OverlapRule, similar_sets
+from tallywave.plans.overlap_keys import OverlapRule
+from tallywave.plans.similar_sets import similarity_groups
 from tallywave.sources.tables import load_table
 from tallywave.sources.workspace import materialize
 
 # Two subscribers are linked if they share five moments, and 40% of the moments that either has.
 LINK_RULE = OverlapRule(at_least=5, percent=40)
 
-_MOMENT = ["signature", "event_ts"]
-
 
 def _twins(moments: DataFrame, shared: DataFrame, rule: OverlapRule) -> DataFrame:
     """The subscribers that could have a link, each with the ``leader`` and count of its ``twins``.
 
     Twins have equally many moments and share the same ones, so they have the same links and only their
-    leader needs comparing. A fleet in perfect step thus costs no pairs at all, however large it is.
+    leader needs comparing. A fleet in perfect step thus costs no comparison at all, however large it is.
     """
     halves = ["digest_high", "digest_low"]
     kind = ["size", "shared", *halves]
-    digest = [F.bit_xor(F.xxhash64(F.lit(half), *_MOMENT)).alias(half) for half in halves]
+    digest = [F.bit_xor(F.xxhash64(F.lit(half), "moment")).alias(half) for half in halves]
     subscribers = materialize(
         shared.groupBy("number")
         .agg(F.count("*").alias("shared"), *digest)
@@ -39,37 +40,30 @@ def lockstep_groups(records: DataFrame, rule: OverlapRule = LINK_RULE) -> DataFr
 
     ``group_id`` is the group's first number.
     """
-    moments = materialize(records.select("number", *_MOMENT).dropna().distinct())
-    crowds = moments.groupBy(_MOMENT).agg(F.count("*").alias("crowd")).where("crowd > 1")
-    shared = materialize(lookup_join(moments, materialize(crowds), _MOMENT))
+    dated = records.dropna(subset=["number", "signature", "event_ts"])
+    moments = materialize(dated.select("number", F.xxhash64("signature", "event_ts").alias("moment")).distinct())
+    crowds = moments.groupBy("moment").agg(F.count("*").alias("crowd")).where("crowd > 1")
+    shared = materialize(lookup_join(moments, materialize(crowds), ["moment"]))
     subscribers = materialize(_twins(moments, shared, rule))
-    leaders = subscribers.where("number = leader")
-    compared = lookup_join(shared, leaders.select("number", "size"), ["number"]).withColumnRenamed("number", "id")
-    links = materialize(similar_sets(compared, _MOMENT, rule))
 
-    outside_links = (
-        links.selectExpr("stack(2, a, b, b, a) AS (leader, number)")
-        .join(leaders.select("number", "twins"), "number")
-        .groupBy("leader")
-        .agg(F.sum("twins").alias("outside_links"))
+    leaders = subscribers.where("number = leader")
+    members = lookup_join(shared, leaders.select("number", "size", "twins"), ["number"]).selectExpr(
+        "number AS id", "moment AS element", "size", "twins AS copies", "crowd"
     )
     twin_links = F.when(rule.holds("shared", "size", "size"), F.col("twins") - 1).otherwise(0)
     linked = materialize(
-        leaders.join(outside_links, "leader", "left")
-        .join(connected_components(links).toDF("leader", "component"), "leader", "left")
+        leaders.join(similarity_groups(materialize(members), rule), F.expr("leader = id"), "left")
         .select(
             "leader",
             "twins",
             F.coalesce("component", "leader").alias("group_id"),
-            (twin_links + F.coalesce("outside_links", F.lit(0))).alias("links"),
+            (twin_links + F.zeroifnull("links")).alias("links"),
         )
         .where("links > 0")
     )
-    groups = linked.groupBy("group_id").agg(F.sum("twins").alias("group_size"))
-    return (
-        subscribers.select("number", "leader")
-        .join(linked.join(groups, "group_id"), "leader")
-        .select("number", "group_id", "group_size", "links")
+    groups = lookup_join(linked, linked.groupBy("group_id").agg(F.sum("twins").alias("group_size")), ["group_id"])
+    return lookup_join(subscribers.select("number", "leader"), groups, ["leader"]).select(
+        "number", "group_id", "group_size", "links"
     )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallywave.functions.sparse import dot_products, folded
 from tallywave.plans.ranking import top_rows
+from tallywave.plans.tiles import compare_in_blocks
 from tallywave.sources.workspace import materialize
 
 # These two bound the broadcast centroids at 32 MiB.
@@ -71,19 +72,10 @@ def _search(queries: DataFrame, members: DataFrame, centroids: np.ndarray, probe
     visits = probing.select(*_VECTOR, F.posexplode("cells").alias("probe", "cell"))
     sides = visits.selectExpr("cell", "true AS visits").union(members.selectExpr("cell", "false"))
     blocks = sides.groupBy("cell").agg(
-        F.expr(f"ceil(count_if(visits) / {_VECTORS_PER_BLOCK}) AS query_blocks"),
-        F.expr(f"ceil(count_if(NOT visits) / {_VECTORS_PER_BLOCK}) AS member_blocks"),
+        F.expr(f"ceil(count_if(visits) / {_VECTORS_PER_BLOCK}) AS left_blocks"),
+        F.expr(f"ceil(count_if(NOT visits) / {_VECTORS_PER_BLOCK}) AS right_blocks"),
     )
-    blocks = F.broadcast(blocks.where("query_blocks > 0 AND member_blocks > 0"))
-
-    def tiles(rows: DataFrame, own: str, other: str):
-        placed = rows.join(blocks, "cell").selectExpr(
-            *rows.columns,
-            f"pmod(xxhash64(id), {own}_blocks) AS {own}_block",
-            f"explode(sequence(0L, {other}_blocks - 1)) AS {other}_block",
-        )
-        # Both sides stem from one table, so their columns need new identities to be told apart.
-        return placed.toDF(*placed.columns).groupBy("cell", "query_block", "member_block")
+    blocks = F.broadcast(blocks.where("left_blocks > 0 AND right_blocks > 0"))
 
     def best_matches(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         similarity = dot_products(left, right)
@@ -94,12 +86,9 @@ def _search(queries: DataFrame, members: DataFrame, centroids: np.ndarray, probe
         found = left[["id", "probe"]].iloc[rows]
         return found.assign(neighbour=right["id"].to_numpy()[columns], similarity=similarity[rows, columns])
 
-    matches = (
-        tiles(visits, "query", "member")
-        .cogroup(tiles(members, "member", "query"))
-        .applyInPandas(best_matches, "id string, probe int, neighbour string, similarity double")
-        .where("id <> neighbour AND similarity > 0")
-    )
+    schema = "id string, probe int, neighbour string, similarity double"
+    found = compare_in_blocks(visits.join(blocks, "cell"), members.join(blocks, "cell"), "cell", best_matches, schema)
+    matches = found.where("id <> neighbour AND similarity > 0")
     return top_rows(matches, ["id"], [F.desc("similarity"), "probe", "neighbour"], count, "rank")
 
 

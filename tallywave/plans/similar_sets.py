@@ -1,130 +1,106 @@
-"""An exact join of sets by Jaccard similarity, which compares only the sets that share a rare key.
+"""Exact links between sets by Jaccard similarity, however many sets are similar to one another.
 
-Keys are chosen so that two similar sets must have one in common. There are two such schemes:
-
-* One element. With elements ordered from rare to crowded, the first shared one has the whole overlap still ahead
-  of it, so a set's most crowded elements need not be keys (the prefix filter of Chaudhuri et al., 2006).
-* Two elements. If elements are hashed into k classes, two of the first k + 1 shared ones fall into the same
-  class (Wang et al., "Local Similarity Search for Unstructured Text", 2016). Unrelated sets hardly ever share
-  such a key, even when there are so many sets that every single element is crowded.
-
-Every set offers keys of both kinds, and looks for its partners with the kind that meets fewer other sets.
+Only sets that have a key in common are compared (see :mod:`tallywave.plans.overlap_keys`). A key with few holders
+names its few pairs, which a join verifies. Keys with many holders would name far too many, so they only gather
+their sets into clusters. A cluster is compared block by block as matrices, and its pairs never become rows.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallywave.functions.sparse import dot_products, label_components
+from tallywave.plans.components import connected_components
 from tallywave.plans.joins import lookup_join
+from tallywave.plans.overlap_keys import OverlapRule, shared_keys
+from tallywave.plans.tiles import compare_in_blocks
 from tallywave.sources.workspace import materialize
 
-_TIERS_PER_DOUBLING = 32
-_SETS_PER_BLOCK = 500
-
-
-@dataclass(frozen=True)
-class OverlapRule:
-    """Two sets are similar if they share ``at_least`` elements, and ``percent`` of those that either has."""
-
-    at_least: int
-    percent: int
-
-    def __post_init__(self):
-        if self.at_least < 2:
-            raise ValueError("similar sets must share at least two elements")
-
-    def holds(self, overlap: str, size_a: str, size_b: str) -> Column:
-        """The rule as a condition on three SQL expressions."""
-        union = f"{size_a} + {size_b} - {overlap}"
-        return F.expr(f"{overlap} >= {self.at_least} AND 100 * {overlap} >= {self.percent} * ({union})")
-
-    def least_overlap(self, size: str) -> Column:
-        """How many elements a set of this size shares with any similar one."""
-        return F.expr(f"greatest({self.at_least}, ({size} * {self.percent} + 99) div 100)")
-
-
-def _rank_elements(members: DataFrame, element: Sequence[str], rule: OverlapRule) -> DataFrame:
-    """Hash each element to a ``token``, and count the elements of its set that are ``ahead``, itself included.
-
-    Elements are ordered by tiers of similar crowds rather than one by one, so a huge set is never sorted.
-    """
-    tier = F.floor(F.log2("crowd")) * _TIERS_PER_DOUBLING + F.pmod("token", _TIERS_PER_DOUBLING)
-    tiered = members.withColumn("token", F.xxhash64(*element)).select("id", "size", "token", tier.alias("tier"))
-    ahead = F.sum(F.count("*")).over(Window.partitionBy("id").orderBy(F.desc("tier")))
-    tiers = tiered.groupBy("id", "tier").agg(ahead.alias("ahead"))
-    return tiered.join(tiers, ["id", "tier"]).withColumn("least_overlap", rule.least_overlap("size"))
-
-
-def _single_keys(ranked: DataFrame) -> DataFrame:
-    return ranked.where("ahead >= least_overlap").selectExpr("id", "size", "token AS key", "'single' AS searches_by")
-
-
-def _double_keys(ranked: DataFrame) -> DataFrame:
-    """Keys of two elements from one class. A class holds about five elements, whatever the size of the set.
-
-    The number of classes is the largest power of two within half the least overlap of the searching set.
-    That set is the larger of a pair, so a set also offers keys for the class counts of larger partners.
-    """
-
-    def exponent(overlap: str) -> Column:
-        return F.length(F.bin(overlap)) - 2
-
-    is_own = F.col("exponent") == exponent("least_overlap")
-    return (
-        ranked.withColumn("exponent", F.explode(F.sequence(exponent("least_overlap"), exponent("size"))))
-        .withColumns({"classes": F.expr("shiftleft(1L, exponent)"), "searches_by": F.when(is_own, "double")})
-        .where("ahead >= greatest(least_overlap - classes, classes)")
-        .groupBy("id", "size", "searches_by", "classes", F.pmod(F.xxhash64("token"), "classes"))
-        .agg(F.sort_array(F.collect_list("token")).alias("tokens"))
-        .select("*", F.posexplode("tokens").alias("position", "second"))
-        .withColumn("first", F.explode(F.slice("tokens", F.lit(1), "position")))
-        .select("id", "size", F.xxhash64("classes", "first", "second").alias("key"), "searches_by")
-    )
+_FEW_HOLDERS = 32
+_SETS_PER_BLOCK = 1000
+_ELEMENTS_PER_BLOCK = 200_000
 
 
-def _candidates(members: DataFrame, element: Sequence[str], rule: OverlapRule) -> DataFrame:
-    """A superset of the similar pairs ``a`` and ``b``, where ``a`` is no larger than ``b``."""
-    ranked = _rank_elements(members, element, rule)
-    keys = materialize(_single_keys(ranked).union(_double_keys(ranked)))
-    holders = keys.groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1")
-    shared = materialize(lookup_join(keys, materialize(holders), ["key"]))
-
-    def cost(scheme: str) -> Column:
-        return F.sum(F.when(F.col("searches_by") == scheme, F.col("holders") - 1).otherwise(0))
-
-    cheaper = F.when(cost("single") <= cost("double"), "single").otherwise("double")
-    choices = materialize(shared.groupBy("id").agg(cheaper.alias("searches_by")))
-
-    # A key that is crowded even so is joined in blocks, which spreads it over tasks.
-    blocks = f"ceil(holders / {_SETS_PER_BLOCK})"
-    offered = shared.selectExpr("key", "id AS a", "size AS size_a", f"pmod(xxhash64(id), {blocks}) AS block")
-    searching = lookup_join(shared, choices, choices.columns, "left_semi").selectExpr(
-        "key", "id AS b", "size AS size_b", f"explode(sequence(0L, {blocks} - 1)) AS block"
-    )
+def _candidates(keys: DataFrame, searches: DataFrame, rule: OverlapRule) -> DataFrame:
+    """The pairs of sets of compatible size in which ``b`` finds ``a`` by one of its ``searches``."""
     return (
-        offered.join(searching, ["key", "block"])
+        keys.selectExpr("key", "id AS a", "size AS size_a")
+        .join(searches.selectExpr("key", "id AS b", "size AS size_b"), "key")
         .where("size_a < size_b OR size_a = size_b AND a < b")
         .where(rule.holds("size_a", "size_a", "size_b"))
-        .select("a", "b", "size_a", "size_b")
+        .select("a", "b")
         .distinct()
     )
 
 
-def similar_sets(members: DataFrame, element: Sequence[str], rule: OverlapRule) -> DataFrame:
-    """Every pair of sets ``a`` and ``b`` that satisfies the rule, once.
+def _links_of_pairs(members: DataFrame, candidates: DataFrame, rule: OverlapRule) -> DataFrame:
+    def side(name: str) -> DataFrame:
+        return members.selectExpr(f"id AS {name}", f"size AS size_{name}", f"copies AS copies_{name}", "element")
 
-    ``members`` has a row per set ``id`` and element, with the set's ``size`` and the element's ``crowd``, the
-    number of sets that hold it. Elements that only one set holds may be left out, but count for its size.
-    """
-    members = members.where(F.col("size") >= rule.at_least)
-    candidates = materialize(_candidates(members, element, rule))
     return (
-        lookup_join(members.selectExpr("id AS a", *element), candidates, ["a"])
-        .join(members.selectExpr("id AS b", *element), ["b", *element], "left_semi")
-        .groupBy(candidates.columns)
+        lookup_join(side("a"), materialize(candidates), ["a"])
+        .join(side("b"), ["b", "element"])
+        .groupBy("a", "b", "size_a", "size_b", "copies_a", "copies_b")
         .agg(F.count("*").alias("overlap"))
         .where(rule.holds("overlap", "size_a", "size_b"))
-        .select("a", "b")
+        .selectExpr("stack(2, a, b, copies_b, b, a, copies_a) AS (id, connected_to, links)")
     )
+
+
+def _clusters(keys: DataFrame, searches: DataFrame) -> DataFrame:
+    """Put each set that ``searches`` into one ``cluster`` with all the sets that it could find."""
+    hubs = searches.groupBy("key").agg(F.min("id").alias("hub"), F.max("size").alias("largest"))
+    spokes = lookup_join(keys, materialize(hubs), ["key"]).where("size <= largest").select("id", "hub").distinct()
+    return connected_components(spokes).toDF("id", "cluster")
+
+
+def _links_in_clusters(members: DataFrame, clusters: DataFrame, rule: OverlapRule) -> DataFrame:
+    sets = materialize(
+        lookup_join(members, clusters, ["id"])
+        .groupBy("cluster", "id", "size", "copies")
+        .agg(F.collect_list("element").alias("features"))
+    )
+    blocks = F.ceil(F.greatest(F.count("*") / _SETS_PER_BLOCK, F.sum("size") / _ELEMENTS_PER_BLOCK))
+    layout = sets.groupBy("cluster").agg(blocks.alias("left_blocks"), blocks.alias("right_blocks"))
+    sets = lookup_join(sets, layout, ["cluster"]).withColumn("weights", F.array_repeat(F.lit(1), F.size("features")))
+    at_least, percent = rule.at_least, rule.percent
+
+    def compare(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        left_ids, right_ids = left["id"].to_numpy(), right["id"].to_numpy()
+        overlap = dot_products(left, right)
+        union = np.add.outer(left["size"].to_numpy(), right["size"].to_numpy()) - overlap
+        linked = (overlap >= at_least) & (100 * overlap >= percent * union) & np.not_equal.outer(left_ids, right_ids)
+        labels = label_components(linked)
+        # The sets on the right count these links in the tile that has them on the left.
+        links = np.pad(linked @ right["copies"].to_numpy(), (0, len(right)))
+        rows = {"id": np.concatenate([left_ids, right_ids]), "connected_to": left_ids[labels], "links": links}
+        return pd.DataFrame(rows)[labels >= 0]
+
+    return compare_in_blocks(sets, sets, "cluster", compare, "id string, connected_to string, links bigint")
+
+
+def similarity_groups(members: DataFrame, rule: OverlapRule) -> DataFrame:
+    """For each set that is similar to another: its number of ``links``, and the first id of its ``component``.
+
+    ``members`` has a row per text ``id`` and whole-number ``element``. It also states the set's ``size``, how many
+    ``copies`` the set counts for in the links of others, and the element's ``crowd``: how many sets hold it.
+    Elements that only one set holds may be left out, but count for its size.
+    """
+    keys = shared_keys(members, rule)
+    # A set too large for a block is left to the join, which spreads its elements over tasks.
+    is_crowded = (F.col("holders") > _FEW_HOLDERS) & (F.col("size") <= _ELEMENTS_PER_BLOCK)
+    rare, crowded = keys.where(F.col("searches") & ~is_crowded), keys.where(F.col("searches") & is_crowded)
+    candidates = _candidates(keys, rare, rule)
+    if crowded.isEmpty():
+        links = _links_of_pairs(members, candidates, rule)
+    else:
+        clusters = materialize(_clusters(keys, crowded))
+        for side in "ab":
+            candidates = candidates.join(clusters.toDF(side, f"cluster_{side}"), side, "left")
+        apart = candidates.where("(cluster_a = cluster_b) IS NOT TRUE").select("a", "b")
+        links = _links_of_pairs(members, apart, rule).union(_links_in_clusters(members, clusters, rule))
+
+    links = materialize(links)
+    components = connected_components(links.select("id", "connected_to")).toDF("id", "component")
+    return links.groupBy("id").agg(F.sum("links").alias("links")).join(components, "id")

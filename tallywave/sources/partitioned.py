@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -95,7 +95,7 @@ class PartitionedTable:
         """Write a new table. One that has rows already is refused."""
         if not self.read().isEmpty():
             raise FileExistsError(f"there is a table at {self.root} already")
-        self.replace_partitions(rows)
+        self._writer(rows).mode("append").save(self.root)
 
     def replace_partitions(self, rows: DataFrame, including: Iterable[Partition] = ()) -> None:
         """Replace the partitions that ``rows`` belong to and leave the others alone.
@@ -103,15 +103,12 @@ class PartitionedTable:
         The partitions in ``including`` are replaced even if no row belongs to them.
         """
         old_files = {folder: self._files.any_file(folder) for folder in map(self.folder, including)}
-        (
-            rows.select(self.schema.names)
-            .write.format(self.format)
-            .mode("overwrite")
-            .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=ROWS_PER_FILE)
-            .partitionBy(self.partition_by)
-            .save(self.root)
-        )
+        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.root)
         # Spark replaces only the partitions that it has rows for; the others still have their old files.
         for folder, old_file in old_files.items():
             if old_file and self._files.exists(old_file):
                 self.empty().drop(*self.partition_by).write.format(self.format).mode("overwrite").save(folder)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        writer = rows.select(self.schema.names).write.format(self.format)
+        return writer.option("maxRecordsPerFile", ROWS_PER_FILE).partitionBy(self.partition_by)

@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallywave.defaults import DAY, MICROS_PER_SECOND, MINUTE
+from tallywave.defaults import DAY, MERGE_INTERVAL, MICROS_PER_SECOND, MINUTE
 from tallywave.functions.clock import slot, utc_date
 from tallywave.operators.consent import ConsentGate, load_gate
 from tallywave.operators.records import usable
@@ -59,7 +59,12 @@ def join_spans(spans: DataFrame, gap: int) -> DataFrame:
 
 
 def session_job(
-    records: DataFrame, gate: ConsentGate, table: MergeTable, checkpoint: str, gap: int = SESSION_GAP
+    records: DataFrame,
+    gate: ConsentGate,
+    table: MergeTable,
+    checkpoint: str,
+    gap: int = SESSION_GAP,
+    interval: int = MERGE_INTERVAL,
 ) -> StreamJob:
     """Keep a table of consenting subscribers' sessions, which end after more than ``gap`` idle seconds.
 
@@ -87,7 +92,7 @@ def session_job(
                 known = table.read(nearby).drop("day")
                 table.rewrite(join_spans(known.unionByName(spans.drop("slot")), gap), nearby, batch_id)
 
-    return StreamJob("sessions", [publish(usable(records), merge, checkpoint)])
+    return StreamJob("sessions", [publish(usable(records), merge, checkpoint, interval=interval)])
 
 
 def sighting_table(spark: SparkSession, root: str, buckets: int = 8) -> SubscriberTable:
@@ -108,6 +113,7 @@ def silence_job(
     silences: UpsertTable,
     checkpoint: str,
     silence: int = SILENCE,
+    interval: int = MERGE_INTERVAL,
 ) -> StreamJob:
     """Report consenting subscribers from whom nothing has arrived for over ``silence`` seconds.
 
@@ -142,7 +148,8 @@ def silence_job(
             latest = sightings.with_bucket(spans.where("resumed_at IS NULL"))
             sightings.rewrite(latest, sightings.all_buckets, batch_id)
 
-    return StreamJob("silent subscribers", [publish(records.select("number", "arrival_ts"), watch, checkpoint)])
+    arrivals = records.select("number", "arrival_ts")
+    return StreamJob("silent subscribers", [publish(arrivals, watch, checkpoint, interval=interval)])
 
 
 def stream_usage_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

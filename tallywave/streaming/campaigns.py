@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywave.defaults import ALERT_THRESHOLD, ALERT_WINDOW, DAY, LATE_AFTER
+from tallywave.defaults import ALERT_THRESHOLD, ALERT_WINDOW, DAY, LATE_AFTER, MERGE_INTERVAL
 from tallywave.functions.clock import utc_date, window_start
 from tallywave.operators.consent import ConsentGate, load_gate
 from tallywave.operators.records import usable
@@ -136,6 +136,7 @@ def offer_followup_job(
     seen_usage: BatchLog,
     checkpoint: str,
     days: int = 3,
+    interval: int = MERGE_INTERVAL,
 ) -> StreamJob:
     """Measure consenting subscribers' use of the offered category in the ``days`` after each offer.
 
@@ -167,7 +168,7 @@ def offer_followup_job(
         with cached(table.read(touched).unionByName(new_offers)) as open_offers:
             table.rewrite(_add_usage(open_offers, new_usage, days), touched, batch_id)
 
-    return StreamJob("offer follow-up", [publish(stream, match, checkpoint)])
+    return StreamJob("offer follow-up", [publish(stream, match, checkpoint, interval=interval)])
 
 
 def stream_campaign_triggers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywave.defaults import MINUTE, TIME_ZONE
+from tallywave.defaults import MERGE_INTERVAL, TIME_ZONE
 from tallywave.operators.profiles import merge_totals, profile_totals, with_averages
 from tallywave.schema import ARRIVAL_MONTH
 from tallywave.sources.merge_tables import MergeTable
@@ -25,7 +25,7 @@ def running_profile(spark: SparkSession, root: str) -> MergeTable:
 
 
 def profile_merge_job(
-    records: DataFrame, table: MergeTable, checkpoint: str, interval: int = 30 * MINUTE, tz: str = TIME_ZONE
+    records: DataFrame, table: MergeTable, checkpoint: str, interval: int = MERGE_INTERVAL, tz: str = TIME_ZONE
 ) -> StreamJob:
     """Merge each batch into the months that it has records for. The result equals a full refresh."""
 

@@ -4,11 +4,13 @@ All numbers, answers and keys here are made up for the tests.
 """
 
 import json
+import re
 from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
+from tallywave.catalog import all_queries
 from tallywave.cli import main
 from tallywave.jobs.month_tables import month_tables
 from tallywave.jobs.profile_export import read_export
@@ -174,6 +176,11 @@ def test_a_mistyped_input_fails_instead_of_reading_as_empty(spark, tmp_path):
         run("refresh", lake=tmp_path / "missing", profiles=tmp_path / "profiles")
 
 
+def test_the_documented_queries_exist():
+    documented = re.findall(r"^\| \[`(\w+)`", (Path(__file__).parents[1] / "docs/queries.md").read_text(), re.MULTILINE)
+    assert all_queries().keys() ^ documented == {"load_allowances", "load_consents"}
+
+
 def test_queries_are_listed_and_run_by_name(spark, site, tmp_path, capsys):
     run("queries")
     assert "\nmonthly_profile: Each subscriber's average usage" in capsys.readouterr().out

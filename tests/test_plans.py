@@ -12,15 +12,16 @@ from tallywave.operators.consent import consenting_records
 from tallywave.operators.profiles import monthly_profile
 from tallywave.operators.records import decoded_messages
 from tallywave.operators.subscribers import top_subscribers_by_signature
-from tallywave.plans import similar_sets as set_join
+from tallywave.plans import similar_sets
 from tallywave.plans.components import connected_components
 from tallywave.plans.cooccurrence import cooccurrence
 from tallywave.plans.joins import join_groups, lookup_join
+from tallywave.plans.overlap_keys import OverlapRule, shared_keys
 from tallywave.plans.ranking import with_position
 from tallywave.plans.running import max_before, min_after, sum_so_far, with_running
-from tallywave.plans.similar_sets import OverlapRule, similar_sets
+from tallywave.plans.similar_sets import similarity_groups
 from tallywave.sizing import BROADCAST_BYTES
-from tests.support import AS_IF_LARGE, assert_rows, configured, physical_plan, rows_of
+from tests.support import AS_IF_LARGE, as_pandas, assert_rows, configured, physical_plan, rows_of
 
 UNCOALESCED = {**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false"}
 RULE = OverlapRule(at_least=5, percent=40)
@@ -35,10 +36,21 @@ def _skewed_facts(spark):
     return spark.range(0, 9000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, nullif(id % 500, 7)) AS key", "id")
 
 
-def _members(spark, sets: dict[int, set[int]]):
+def _members(spark, sets: dict[str, set[int]]):
     crowds = Counter(element for elements in sets.values() for element in elements)
-    rows = [(name, len(elements), element, crowds[element]) for name, elements in sets.items() for element in elements]
-    return spark.createDataFrame(rows, "id int, size bigint, element int, crowd bigint")
+    rows = [(name, element, len(own), 1, crowds[element]) for name, own in sets.items() for element in own]
+    return spark.createDataFrame(rows, "id string, element bigint, size bigint, copies bigint, crowd bigint").cache()
+
+
+def _similarity_groups(sets: dict[str, set[int]]) -> list[tuple]:
+    """Compare all pairs of sets, and merge groups link by link."""
+    groups, links = {name: {name} for name in sets}, Counter()
+    for a, b in combinations(sets, 2):
+        if len(sets[a] & sets[b]) >= 5 and 5 * len(sets[a] & sets[b]) >= 2 * len(sets[a] | sets[b]):
+            links.update([a, b])
+            merged = groups[a] | groups[b]
+            groups.update(dict.fromkeys(merged, merged))
+    return [(name, count, min(groups[name])) for name, count in links.items()]
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -115,29 +127,35 @@ def test_cooccurrence_of_more_items_than_fit_one_mask(spark):
     )
 
 
-def test_similar_sets_are_all_found_when_every_element_is_crowded(spark, monkeypatch):
-    monkeypatch.setattr(set_join, "_SETS_PER_BLOCK", 3)
+def test_sets_on_the_edge_of_similarity_are_found_when_every_element_is_crowded(spark):
     rng = random.Random(4)
     sets = {}
-    for name in range(0, 400, 2):
+    for pair in range(200):
         # Pairs of all sizes and proportions whose overlap is just enough, or one element short of that.
         union = rng.sample(range(3000), rng.randrange(5, 160))
-        overlap = max(5, -(-2 * len(union) // 5)) - (name % 10 == 0)
+        overlap = max(5, -(-2 * len(union) // 5)) - (pair % 5 == 0)
         split = rng.choice([overlap, rng.randint(overlap, len(union))])
-        sets[name], sets[name + 1] = set(union[:split]), set(union[:overlap] + union[split:])
-    expected = [
-        (a, b)
-        for a, b in combinations(sets, 2)
-        if len(sets[a] & sets[b]) >= 5 and 5 * len(sets[a] & sets[b]) >= 2 * len(sets[a] | sets[b])
-    ]
-    assert len(expected) == 160
-    found = similar_sets(_members(spark, sets), ["element"], RULE)
-    assert_rows(found.select(F.least("a", "b"), F.greatest("a", "b")), expected)
+        sets[f"{pair}a"], sets[f"{pair}b"] = set(union[:split]), set(union[:overlap] + union[split:])
+    expected = _similarity_groups(sets)
+    assert len(expected) == 2 * 160
+    assert_rows(similarity_groups(_members(spark, sets), RULE), expected)
+
+
+def test_large_clusters_of_near_copies_have_exact_links(spark, monkeypatch):
+    monkeypatch.setattr(similar_sets, "_FEW_HOLDERS", 8)
+    monkeypatch.setattr(similar_sets, "_ELEMENTS_PER_BLOCK", 400)
+    rng = random.Random(6)
+    sets = {f"loose {n}": set(rng.sample(range(40), rng.randrange(5, 30))) for n in range(120)}
+    sets |= {f"chain {n}": set(range(30 + 2 * n, 70 + 2 * n)) for n in range(40)}
+    sets |= {f"huge {n}": set(rng.sample(range(1000, 1700), rng.randrange(380, 420))) for n in range(25)}
+    assert_rows(similarity_groups(_members(spark, sets), RULE), _similarity_groups(sets))
 
 
 @pytest.mark.parametrize("common_elements", [0, 20])
 def test_unrelated_sets_are_hardly_ever_compared(spark, common_elements):
     rng = random.Random(5)
-    sets = {name: {*range(-common_elements, 0), *rng.sample(range(10_000), 50)} for name in range(400)}
+    sets = {str(name): {*range(-common_elements, 0), *rng.sample(range(10_000), 50)} for name in range(400)}
     overlapping = sum(not a.isdisjoint(b) for a, b in combinations(sets.values(), 2))
-    assert set_join._candidates(_members(spark, sets), ["element"], RULE).count() < overlapping / 8
+    keys = as_pandas(shared_keys(_members(spark, sets), RULE))
+    meetings = keys.merge(keys[keys.searches], on="key").query("id_x < id_y")
+    assert len(meetings.drop_duplicates(["id_x", "id_y"])) < overlapping / 8

@@ -30,7 +30,7 @@ def comparisons(request, spark):
         assert rows or request.param == "empty", "two empty results prove nothing"
 
     with configured(spark, settings):
-        pool = ThreadPoolExecutor(max_workers=5)
+        pool = ThreadPoolExecutor(max_workers=7)
         yield {name: pool.submit(compare, name) for name in names}
         pool.shutdown(cancel_futures=True)
 
