@@ -9,7 +9,7 @@ from tallywave.defaults import HOUR
 from tallywave.functions.clock import slot
 from tallywave.operators.records import pseudonymize, usable
 from tallywave.plans.intervals import join_period_in_force
-from tallywave.plans.joins import broadcast_if_small, lookup_join
+from tallywave.plans.joins import LookupTable, broadcast_if_small, lookup_join
 from tallywave.plans.running import max_before, min_after, sum_so_far, with_running
 from tallywave.schema import ARRIVAL_MONTH, RECORD_FIELDS
 from tallywave.sources.tables import load_table
@@ -79,7 +79,7 @@ class ConsentGate:
 
     def admit(self, records: DataFrame) -> DataFrame:
         """The records of consenting subscribers."""
-        return lookup_join(records.where("number IS NOT NULL"), self._granted, ["number"], "left_semi", self._history)
+        return self._lookup.join(records.where("number IS NOT NULL"), "left_semi", self._history)
 
     def admit_summaries(self, summaries: DataFrame) -> DataFrame:
         """The same check for tables without hot subscribers, such as sums. It spares the records a shuffle.
@@ -88,6 +88,10 @@ class ConsentGate:
         """
         return summaries.join(self._sized_answers, "number", "left_semi")
 
+    @cached_property
+    def _lookup(self) -> LookupTable:
+        return LookupTable(self._granted, ["number"])
+
     @cached_property
     def _sized_answers(self) -> DataFrame:
         return broadcast_if_small(self._granted)

@@ -4,9 +4,11 @@ The method is from Kiveris et al., "Connected Components in MapReduce and Beyond
 log(n) passes even for a chain of n nodes, and never gathers a node's neighbours in one place.
 """
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallywave.plans.joins import join_largest_apart
 from tallywave.sources.workspace import materialize
 
 
@@ -14,29 +16,39 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Label every ``node`` of a two-column table of links with the smallest node of its ``component``."""
     left, right = links.columns
     edges = links.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
-    edges = edges.where("high <> low")
     while True:
-        edges = materialize(_small_star(_large_star(edges)))
-        if _only_stars(edges):
-            centres = edges.select("low", "low").distinct()
-            return edges.union(centres).toDF("node", "component")
+        edges = materialize(edges.where("high <> low").distinct())
+        nodes = _neighbourhoods(edges.selectExpr("explode(array(high, low)) AS node", "low"))
+        if nodes.where("smallest < node AND members > 1").count() == 0:
+            return nodes.select("node", F.col("smallest").alias("component"))
+        edges = _small_star(_large_star(edges, nodes))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _neighbourhoods(ends: DataFrame) -> DataFrame:
+    return materialize(ends.groupBy("node").agg(F.count("*").alias("members"), F.min("low").alias("smallest")))
+
+
+def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Move each edge's lower end to the smallest neighbour of that end."""
-    smallest = edges.groupBy("high").agg(F.min("low")).toDF("low", "smallest")
-    return edges.join(smallest, "low", "left").select("high", F.coalesce("smallest", "low").alias("low"))
+    return join_largest_apart(edges.toDF("high", "node"), nodes, ["node"]).select("high", "smallest")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node, and all its smaller neighbours, to the smallest of them."""
-    smallest = edges.groupBy("high").agg(F.min("low").alias("smallest"))
-    moved = edges.join(smallest, "high").selectExpr("if(low = smallest, high, low)", "smallest")
-    return moved.toDF("high", "low").distinct()
-
-
-def _only_stars(edges: DataFrame) -> bool:
-    """Whether no node with a smaller neighbour has any second edge."""
-    ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
-    degrees = ends.groupBy("node").agg(F.count("*").alias("degree"), F.bool_or("is_high").alias("is_leaf"))
-    return degrees.where("is_leaf AND degree > 1").isEmpty()
+    ends = edges.toDF("node", "low")
+    placed = join_largest_apart(ends, _neighbourhoods(ends), ["node"])
+    return placed.selectExpr("if(low = smallest, node, low) AS high", "smallest AS low")
+
+
+def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Add links between positions to ``labels``, which name the smallest position that each one reaches.
+
+    A task uses this to return one row per linked node instead of one per link.
+    """
+    labels = labels.copy()
+    while (apart := labels[left] != labels[right]).any():
+        left, right = labels[left[apart]], labels[right[apart]]
+        np.minimum.at(labels, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(jumped := labels[labels], labels):
+            labels = jumped
+    return labels

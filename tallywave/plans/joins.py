@@ -24,6 +24,17 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def join_largest_apart(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner-join ``rows`` with their own aggregate, whose column ``members`` counts the rows of each key.
+
+    A fixed number of the largest groups is broadcast, so their rows stay where they are. Only the other rows
+    are shuffled, and none of their keys can hold a noticeable share. Both inputs are read more than once.
+    """
+    largest = F.broadcast(materialize(groups.orderBy(F.desc("members"), *keys).limit(_HOT_KEYS)))
+    others = rows.join(largest.select(*keys), list(keys), "left_anti")
+    return rows.join(largest, list(keys)).unionByName(others.join(groups, list(keys)))
+
+
 def _measured_bytes(table: DataFrame) -> float:
     """The size of a table of plain columns, from a pass over it. Nested columns count as too large."""
     if not all(isinstance(field.dataType, AtomicType) for field in table.schema):
@@ -40,37 +51,46 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if _measured_bytes(table) <= broadcast_bytes(table.sparkSession) else table
 
 
-def lookup_join(
-    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", history: DataFrame | None = None
-) -> DataFrame:
-    """Join batch or streaming ``facts`` with a static ``table`` that has few rows per key.
+class LookupTable:
+    """A static table with few rows per key, computed and measured once for any number of joins."""
 
-    The table is broadcast if its measured size allows. Otherwise the join shuffles, and the facts of a hot
-    key are spread over several tasks that each get a copy of the key's table rows. Nulls match nulls.
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    def __init__(self, table: DataFrame, keys: Sequence[str]):
+        self._table, self._keys = materialize(table), list(keys)
+        self._bytes = _measured_bytes(self._table)
 
-    A stream cannot be counted in advance, so its hot keys are taken from ``history``, a batch of earlier
-    facts. Without one, every key is spread over a few tasks.
-    """
-    spark, size = table.sparkSession, _measured_bytes(table)
-    if size <= broadcast_bytes(spark):
-        return join_groups(facts, F.broadcast(table), keys, how)
-
-    counted = history if facts.isStreaming else facts
-    if counted is None:
-        size *= stream_salts(spark)
-        facts, table = (side.withColumn("_salts", F.lit(stream_salts(spark))) for side in (facts, table))
-    else:
-        hot = F.broadcast(_hot_keys(counted, keys))
-        facts, table = (join_groups(side, hot, keys, "left").fillna({"_salts": 1}) for side in (facts, table))
-
-    # Unlike a random salt this one is the same when a task is retried; unlike a hash it splits equal rows.
-    facts = facts.withColumn("_salt", F.spark_partition_id() % F.col("_salts"))
-    table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
-    if size / shuffle_tasks(spark) <= broadcast_bytes(spark):
-        # A task's share of the table fits in memory, so the facts need not be sorted.
-        table = table.hint("shuffle_hash")
-    return join_groups(facts.drop("_salts"), table.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+    def join(self, facts: DataFrame, how: str = "inner", history: DataFrame | None = None) -> DataFrame:
+        """Join batch or streaming ``facts``. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+
+        The table is broadcast if its size allows. Otherwise the join shuffles, and the facts of a hot key are
+        spread over several tasks that each get a copy of the key's table rows. Nulls match nulls.
+
+        A stream cannot be counted in advance, so its hot keys are taken from ``history``, a batch of earlier
+        facts. Without one, every key is spread over a few tasks.
+        """
+        spark, table, keys, size = self._table.sparkSession, self._table, self._keys, self._bytes
+        if size <= broadcast_bytes(spark):
+            return join_groups(facts, F.broadcast(table), keys, how)
+
+        counted = history if facts.isStreaming else facts
+        if counted is None:
+            size *= stream_salts(spark)
+            facts, table = (side.withColumn("_salts", F.lit(stream_salts(spark))) for side in (facts, table))
+        else:
+            hot = F.broadcast(_hot_keys(counted, keys))
+            facts, table = (join_groups(side, hot, keys, "left").fillna({"_salts": 1}) for side in (facts, table))
+
+        # Unlike a random salt this one is the same when a task is retried; unlike a hash it splits equal rows.
+        facts = facts.withColumn("_salt", F.spark_partition_id() % F.col("_salts"))
+        table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+        if size / shuffle_tasks(spark) <= broadcast_bytes(spark):
+            # A task's share of the table fits in memory, so the facts need not be sorted.
+            table = table.hint("shuffle_hash")
+        return join_groups(facts.drop("_salts"), table.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+
+
+def lookup_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join skewed ``facts`` with a ``table`` that is used this once, as :meth:`LookupTable.join` does."""
+    return LookupTable(table, keys).join(facts, how)
 
 
 def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -34,6 +34,12 @@ class Files:
         entries = store.listStatusIterator(location)
         return entries.next().getPath().toString() if entries.hasNext() else None
 
+    def names(self, folder: str) -> list[str]:
+        """The sorted names of the entries of a small folder, or none if it is missing."""
+        store, location = self.locate(folder)
+        entries = store.listStatus(location) if store.exists(location) else []
+        return sorted(entry.getPath().getName() for entry in entries)
+
     def count_matches(self, pattern: str) -> int:
         """The number of paths that match a glob pattern."""
         store, location = self.locate(pattern)
@@ -45,15 +51,19 @@ class Files:
         if self.exists(target) or not store.rename(location, self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
 
-    def write_marker(self, path: str, text: str = "") -> None:
-        """Create a small text file that readers see either whole or not at all."""
-        draft = f"{path}.draft" if text else path
-        store, location = self.locate(draft)
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Create a small file."""
+        store, location = self.locate(path)
         stream = store.create(location)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
+
+    def write_marker(self, path: str, text: str = "") -> None:
+        """Create a small text file that readers see either whole or not at all."""
+        draft = f"{path}.draft" if text else path
+        self.write_bytes(draft, text.encode())
         if text:
             self.rename(draft, path)
 

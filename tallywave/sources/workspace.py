@@ -7,27 +7,33 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywave.sources.files import Files
 
+_materialized: WeakSet[DataFrame] = WeakSet()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may fall back to a temporary one."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured is None and not context.master.startswith("local"):
+        if configured is None and context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tallywave-"))
     return context.getCheckpointDir()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, store them in the shared folder and cut their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once, store them in the shared folder and cut their lineage, unless that has been done."""
+    if rows not in _materialized:
+        shared_folder(rows.sparkSession)
+        rows = rows.checkpoint()
+        _materialized.add(rows)
+    return rows
 
 
 @contextmanager
@@ -51,6 +57,11 @@ class Workspace:
         """The place of ``name`` inside the workspace."""
         return f"{self._root}/{name}"
 
+    def store(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` as a Parquet table and read it back. Unlike a checkpoint, it is compressed and prunable."""
+        rows.write.parquet(self.path(name))
+        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+
     def remove(self, folder: str) -> None:
         """Delete a folder that this run made inside the workspace. Any other path is refused."""
         if not folder.startswith(f"{self._root}/") or ".." in folder.split("/"):
