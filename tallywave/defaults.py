@@ -21,5 +21,6 @@ LATE_COUNT_WINDOW = 60
 FLUSH_INTERVAL = 120
 FILES_PER_BATCH = 2
 
-# How often a live stream runs if each of its batches rewrites whole partitions of a table.
+# How often a live stream runs if its batches write only what they change, and if they rewrite whole partitions.
+STEP_INTERVAL = 10
 MERGE_INTERVAL = 30 * MINUTE

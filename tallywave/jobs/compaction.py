@@ -2,70 +2,78 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywave.defaults import TIME_ZONE
 from tallywave.errors import VerificationError
+from tallywave.functions.clock import arrival_date
+from tallywave.plans.joins import broadcast_if_small
+from tallywave.schema import ARRIVAL_DAY, RECORD_SCHEMA
 from tallywave.sources.files import Files
-from tallywave.sources.lake import (
-    FOLDERS,
-    decode_lines,
-    lake_days,
-    lake_folder,
-    record_lines,
-    restore_lake,
-    scan_lake_lines,
-)
-from tallywave.sources.partitioned import PartitionedTable, clustered
+from tallywave.sources.lake import decode_lines, lake_files, lake_folder, restore_lake, scan_lake_lines
+from tallywave.sources.merge_tables import MergeTable
+from tallywave.sources.partitioned import Partition, clustered
 from tallywave.sources.tables import load_table
 from tallywave.sources.workspace import Workspace, materialize
 from tallywave.sql_fragments import PARSED_LAKE_LINES
 
-_RECORD_SCHEMA = "number string, signature string, usage double, event_ts timestamp, arrival_date date"
-_QUARANTINE_SCHEMA = "line_text string, reject_reason string, arrival_date date"
-_LEDGER_SCHEMA = "arrival_date date, files bigint, bytes bigint"
+_DAY_SCHEMA = ", ".join(f"{name} int" for name in ARRIVAL_DAY)
+_QUARANTINE_SCHEMA = f"generation bigint, number string, line_text string, reject_reason string, {_DAY_SCHEMA}"
+_LEDGER_SCHEMA = f"{_DAY_SCHEMA}, file_name string, bytes bigint"
+_FILE = [*ARRIVAL_DAY, "file_name"]
 
 
 class CompactedLake:
-    """Typed ``records`` and a ``quarantine`` of bad lines, both by arrival date, and a ledger of done days.
+    """Typed ``records``, a ``quarantine`` of bad lines, and a ledger of the CSV files that are in them.
 
-    The ledger notes how many files and bytes a day had, so a day that has grown since is compacted again.
+    Both tables are record lakes, so they can be erased from, expired and rekeyed. A file is read once and never
+    again, so what has been erased stays erased, and the CSV may be deleted. A row's ``generation`` is the number of
+    files that its day had in the ledger before; it tells the rows of a pass that was stopped from those that count.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.records = PartitionedTable(spark, f"{root}/records", _RECORD_SCHEMA, ["arrival_date"])
-        self.quarantine = PartitionedTable(spark, f"{root}/quarantine", _QUARANTINE_SCHEMA, ["arrival_date"])
+        self.records = MergeTable(spark, f"{root}/records", f"generation bigint, {RECORD_SCHEMA}", ARRIVAL_DAY)
+        self.quarantine = MergeTable(spark, f"{root}/quarantine", _QUARANTINE_SCHEMA, ARRIVAL_DAY)
         self._ledger = f"{root}/ledger"
         Files(spark).make_folder(self._ledger)
 
-    def done_days(self) -> DataFrame:
-        """The ledger: each compacted ``arrival_date`` with the ``files`` and ``bytes`` that it had then."""
+    def done_files(self) -> DataFrame:
+        """The ledger: the arrival day, ``file_name`` and ``bytes`` of each compacted file."""
         return self.spark.read.schema(_LEDGER_SCHEMA).parquet(self._ledger)
 
     def compact(self, lake: str, days_per_pass: int = 31, tz: str = TIME_ZONE) -> list[date]:
-        """Compact the days of the CSV ``lake`` that are not done yet, and return them. The lake is only read.
+        """Add the files of the CSV ``lake`` that are not done yet, and return their days. The lake is only read.
 
-        A day is replaced as a whole and entered in the ledger once its rows are verified, so a stopped run
+        A day is rewritten as a whole, and its files enter the ledger once its rows are verified, so a stopped run
         resumes at the pass that it was in and doubles nothing.
         """
-        listing = lake_days(self.spark, lake)
-        pending = materialize(listing.join(self.done_days(), listing.columns, "left_anti"))
-        days = sorted(row.arrival_date for row in pending.collect())
+        listed, done = lake_files(self.spark, lake), self.done_files().withColumnRenamed("bytes", "done_bytes")
+        files = materialize(listed.join(done, _FILE, "full"))
+        days = files.groupBy(ARRIVAL_DAY).agg(
+            F.count("done_bytes").alias("done"),
+            F.count("*").alias("known"),
+            F.bool_or(F.expr("bytes <> done_bytes")).alias("changed"),
+        )
+        days = sorted(days.where("done < known OR changed").collect())
+        if changed := [day[:3] for day in days if day.changed]:
+            raise VerificationError(f"files of these days have changed since they were compacted: {changed}")
+
         for start in range(0, len(days), days_per_pass):
-            this_pass = days[start : start + days_per_pass]
-            self._compact_days(lake, this_pass, tz)
-            done = pending.where(F.col("arrival_date").isin(this_pass))
-            done.coalesce(1).write.mode("append").parquet(self._ledger)
-        return days
+            generations = {day[:3]: day.done for day in days[start : start + days_per_pass]}
+            pending = files.where(F.isnull("done_bytes") & self.records.within(generations)).drop("done_bytes")
+            self._add_files(lake, pending, generations, tz)
+            pending.write.mode("append").parquet(self._ledger)
+        return [date(*day[:3]) for day in days]
 
     def summary(self) -> DataFrame:
         """What each done day holds, read from the written files."""
-        bad = self.quarantine.read().groupBy("arrival_date").agg(F.count("*").alias("bad_lines"))
+        day = arrival_date().alias("arrival_date")
+        bad = self.quarantine.read().groupBy(day).agg(F.count("*").alias("bad_lines"))
         good = (
             self.records.read()
-            .groupBy("arrival_date")
+            .groupBy(day)
             .agg(
                 F.count("*").alias("records"),
                 F.count_distinct("number").alias("subscribers"),
@@ -74,24 +82,48 @@ class CompactedLake:
                 F.max("event_ts").alias("last_event_ts"),
             )
         )
-        days = self.done_days().select("arrival_date").distinct()
+        days = self.done_files().select(day).distinct()
         return days.join(bad, "arrival_date", "left").join(good, "arrival_date", "left").fillna(0)
 
-    def _compact_days(self, lake: str, days: list[date], tz: str) -> None:
-        folders = [lake_folder(lake, day.year, day.month, day.day) for day in days]
-        lines = scan_lake_lines(self.spark, lake, folders).withColumn("arrival_date", F.make_date(*FOLDERS))
-        lines = lines.where(F.col("arrival_date").isin(days))
-        partitions = [(day,) for day in days]
-        decoded = decode_lines(lines, tz)
-        for table, condition in ((self.records, "NOT malformed"), (self.quarantine, "malformed")):
-            table.replace_partitions(clustered(decoded.where(condition), table.partition_by), including=partitions)
-
-        balance = record_lines(lines).selectExpr("arrival_date", "1 AS lines")
-        for table in (self.records, self.quarantine):
-            balance = balance.union(table.read(partitions).selectExpr("arrival_date", "-1"))
-        unbalanced = balance.groupBy("arrival_date").agg(F.sum("lines").alias("lost")).where("lost <> 0")
-        if faults := unbalanced.collect():
-            raise VerificationError(f"compacted days do not match their lines: {faults}")
+    def _add_files(self, lake: str, pending: DataFrame, generations: dict[Partition, int], tz: str) -> None:
+        generation = _by_day(generations)
+        lines = scan_lake_lines(self.spark, lake, [lake_folder(lake, *day) for day in generations])
+        lines = lines.selectExpr("*", "_metadata.file_name", "_metadata.file_modification_time AS arrival_ts")
+        decoded = (
+            decode_lines(lines, tz)
+            .where(self.records.within(generations))
+            .join(broadcast_if_small(pending), _FILE, "left_semi")
+            .withColumns({"generation": generation, "line_text": F.when(F.col("malformed"), F.col("line_text"))})
+            .select(*self.records.schema.names, "line_text", "reject_reason")
+        )
+        work = Workspace(self.spark, "compaction")
+        decoded = work.store("decoded", decoded)
+        try:
+            balance = decoded.selectExpr(*ARRIVAL_DAY, "1 AS lines")
+            for table, belongs in ((self.records, F.isnull), (self.quarantine, F.isnotnull)):
+                _extend(table, decoded.where(belongs("reject_reason")).select(table.schema.names), generations)
+                added = table.read(generations).where(F.col("generation") == generation)
+                balance = balance.union(added.selectExpr(*ARRIVAL_DAY, "-1"))
+            if faults := balance.groupBy(ARRIVAL_DAY).agg(F.sum("lines").alias("lost")).where("lost <> 0").collect():
+                raise VerificationError(f"compacted days do not match their lines: {faults}")
+        finally:
+            work.remove(work.path("decoded"))
+
+
+def _by_day(values: dict[Partition, int]) -> Column:
+    pairs = [F.lit(part) for day, value in values.items() for part in (date(*day), value)]
+    return F.create_map(*pairs)[arrival_date()].cast("bigint")
+
+
+def _extend(table: MergeTable, rows: DataFrame, generations: dict[Partition, int]) -> None:
+    """Make each day its earlier generations and ``rows``. Only days that have rows to lose need staging."""
+    table.recover()
+    if any(generations.values()):
+        earlier = table.read(generations).where(F.col("generation") < _by_day(generations))
+        table.rewrite(clustered(earlier.union(rows), ARRIVAL_DAY), generations, regroup=False)
+        table.clear_staging()
+    else:
+        table.replace_partitions(clustered(rows, ARRIVAL_DAY), including=generations)
 
 
 def compact_lake(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,17 +3,20 @@
 Each takes a batch or a stream, so a backfill computes exactly what the live job does.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from tallywave.defaults import (
     ALERT_THRESHOLD,
     ALERT_WINDOW,
+    DAY,
     LATE_AFTER,
     LATE_COUNT_WINDOW,
     LONG_ALERT_WINDOW,
+    MICROS_PER_SECOND,
     MINUTE,
     TIME_ZONE,
 )
@@ -22,10 +25,13 @@ from tallywave.functions.usage import finite_usage
 from tallywave.functions.wire import format_usage, join_fields
 from tallywave.operators.consent import consenting_records
 from tallywave.operators.records import mask_number
+from tallywave.schema import SOURCE_DISORDER
 from tallywave.sql_fragments import CONSENTING_RECORDS, window_start_sql
 
 # A record is copied into every window that covers it. Past this many, summing panes first is cheaper.
 _MAX_DIRECT_OVERLAP = 4
+# This takes every four-digit year past the epoch.
+_WATERMARK_LEAD = 2000 * 365 * DAY
 
 
 def add_delay(records: DataFrame, observed_at: Column | str | None = None) -> DataFrame:
@@ -47,8 +53,33 @@ def add_route(delayed: DataFrame, late_after: int = LATE_AFTER) -> DataFrame:
 
 
 def event_time_watermark(records: DataFrame, seconds: int = LATE_AFTER) -> DataFrame:
-    """Close a stream's windows, and free their state, once the newest event is ``seconds`` past them."""
-    return records.withWatermark("event_ts", f"{seconds} seconds")
+    """Close a stream's windows, and free their state, once the newest event is ``seconds`` past them.
+
+    Disorder that the stream's source says it adds is waited for as well, so it makes no punctual record late.
+    """
+    disorder = records.schema["event_ts"].metadata.get(SOURCE_DISORDER, 0)
+    return records.withWatermark("event_ts", f"{seconds + disorder} seconds")
+
+
+def closing_windows(
+    records: DataFrame, summed: Callable[..., DataFrame], length: int, slide: int | None, seconds: int = LATE_AFTER
+) -> DataFrame:
+    """``summed(records, length, slide)`` under an :func:`event_time_watermark` that starts before every event.
+
+    Spark's watermark starts at the epoch, and would drop the records of a clock that was reset to 1970. So time is
+    moved ahead by a whole number of slides for the sums, and moved back afterwards.
+    """
+    lead = _WATERMARK_LEAD - _WATERMARK_LEAD % (slide or length)
+    return _moved(summed(event_time_watermark(_moved(records, lead), seconds), length, slide), -lead)
+
+
+def _moved(rows: DataFrame, seconds: int) -> DataFrame:
+    def moved(field: StructField) -> Column:
+        instant = F.timestamp_micros(F.unix_micros(field.name) + seconds * MICROS_PER_SECOND)
+        return instant.alias(field.name, metadata={SOURCE_DISORDER: field.metadata.get(SOURCE_DISORDER, 0)})
+
+    times = ("event_ts", "window_start", "window_end")
+    return rows.select([moved(field) if field.name in times else field.name for field in rows.schema])
 
 
 def _window(column: str, length: int, slide: int | None = None) -> Column:

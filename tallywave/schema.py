@@ -15,3 +15,6 @@ PROFILE_SCHEMA = (
     "arrival_year int, arrival_month int, number string, signature string, event_hour int, "
     "average_usage double"
 )
+
+# The metadata of ``event_ts`` by which a stream states how many seconds of disorder its source adds.
+SOURCE_DISORDER = "source_disorder_seconds"

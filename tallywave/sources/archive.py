@@ -4,18 +4,22 @@ It keeps each record's arrival time, and stores microseconds since the epoch rat
 the two 02:30s of the autumn clock change stay apart.
 """
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywave.defaults import FILES_PER_BATCH
+from tallywave.defaults import DAY, FILES_PER_BATCH, HOUR
 from tallywave.schema import ARRIVAL_DAY, RECORD_FIELDS
 from tallywave.sources.exact_csv import READ_OPTIONS, WRITE_OPTIONS
 from tallywave.sources.files import Files
-from tallywave.sources.lake import FOLDERS, FROM_FOLDERS, TO_FOLDERS, follow_files
+from tallywave.sources.lake import FOLDERS, FROM_FOLDERS, TO_FOLDERS, follow_files, lake_folder, with_split_flushes
+from tallywave.sources.partitioned import Partition
 
 _FILE_SCHEMA = "number string, signature string, usage double, event_micros bigint, arrival_micros bigint"
 _TO_MICROS = {"event_ts": "event_micros", "arrival_ts": "arrival_micros"}
 _FROM_MICROS = {micros: instant for instant, micros in _TO_MICROS.items()}
+_LONGEST_DAY = DAY + HOUR
 
 
 def _as_records(files: DataFrame) -> DataFrame:
@@ -23,24 +27,36 @@ def _as_records(files: DataFrame) -> DataFrame:
     return files.withColumns(instants).withColumnsRenamed(_FROM_MICROS | FROM_FOLDERS)
 
 
-def append_archive(records: DataFrame, root: str) -> None:
-    """Add pseudonymized records to the folders of their arrival dates, as they lie and without a shuffle."""
+def append_archive(records: DataFrame, root: str, apart_by: Sequence[str] = ()) -> None:
+    """Add pseudonymized records to the folders of their arrival dates, as they lie and without a shuffle.
+
+    With ``apart_by``, each value of those columns gets an archive of its own below ``root``.
+    """
     rows = (
-        records.select(*RECORD_FIELDS, "arrival_ts", *ARRIVAL_DAY)
+        records.select(*RECORD_FIELDS, "arrival_ts", *apart_by, *ARRIVAL_DAY)
         .withColumns({name: F.unix_micros(name) for name in _TO_MICROS})
         .withColumnsRenamed(_TO_MICROS | TO_FOLDERS)
     )
-    rows.write.mode("append").options(**WRITE_OPTIONS).partitionBy(FOLDERS).csv(root)
+    rows.write.mode("append").options(**WRITE_OPTIONS).partitionBy(*apart_by, *FOLDERS).csv(root)
+
 
+def scan_archive(
+    spark: SparkSession, root: str, days: Iterable[Partition] | None = None, file_names: bool = False
+) -> DataFrame:
+    """The archive's records, or those of some ``days`` without listing any other, and their ``file_name`` if asked."""
+    reader = spark.read.schema(f"{_FILE_SCHEMA}, year int, month int, day int").options(**READ_OPTIONS, basePath=root)
+    paths = [root] if days is None else list(filter(Files(spark).exists, (lake_folder(root, *day) for day in days)))
+    files = reader.csv(paths)
+    return _as_records(files.select("*", "_metadata.file_name") if file_names else files)
 
-def scan_archive(spark: SparkSession, root: str) -> DataFrame:
-    """All records of the archive under its declared schema."""
-    reader = spark.read.schema(f"{_FILE_SCHEMA}, year int, month int, day int").options(**READ_OPTIONS)
-    return _as_records(reader.csv(root))
 
+def stream_archive(
+    spark: SparkSession, root: str, files_per_batch: int | None = FILES_PER_BATCH, flush_seconds: int = _LONGEST_DAY
+) -> DataFrame:
+    """Follow the archive as files appear, ``files_per_batch`` at a time, or all new ones if that is None.
 
-def stream_archive(spark: SparkSession, root: str, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
-    """Follow the archive as files appear, ``files_per_batch`` at a time, or all new ones if that is None."""
+    The files of one load cover the same time, by default a day. Take all new files if a load can be longer.
+    """
     Files(spark).make_folder(root)
     reader = spark.readStream.format("csv").schema(_FILE_SCHEMA).options(**READ_OPTIONS)
-    return _as_records(follow_files(reader, root, files_per_batch))
+    return with_split_flushes(_as_records(follow_files(reader, root, files_per_batch)), files_per_batch, flush_seconds)

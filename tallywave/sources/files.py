@@ -16,6 +16,11 @@ class Files:
         location = self._path(path)
         return location.getFileSystem(self._conf), location
 
+    def qualified(self, path: str) -> str:
+        """The path in full, as listings give it."""
+        store, location = self.locate(path)
+        return store.makeQualified(location).toString()
+
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at ``path``."""
         store, location = self.locate(path)
@@ -40,6 +45,11 @@ class Files:
         entries = store.listStatus(location) if store.exists(location) else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def matches(self, pattern: str) -> list[str]:
+        """The paths that match a glob pattern."""
+        store, location = self.locate(pattern)
+        return [entry.getPath().toString() for entry in store.globStatus(location) or []]
+
     def count_matches(self, pattern: str) -> int:
         """The number of paths that match a glob pattern."""
         store, location = self.locate(pattern)

@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
-from tallywave.defaults import FILES_PER_BATCH, TIME_ZONE
+from tallywave.defaults import FILES_PER_BATCH, FLUSH_INTERVAL, TIME_ZONE
 from tallywave.functions.wire import HEADER, format_time, format_usage
 from tallywave.operators.records import decode_records
-from tallywave.schema import ARRIVAL_DAY, RECORD_FIELDS
+from tallywave.schema import ARRIVAL_DAY, ARRIVAL_MONTH, RECORD_FIELDS, SOURCE_DISORDER
 from tallywave.sources.files import Files
 from tallywave.sources.partitioned import ROWS_PER_FILE
 
@@ -66,17 +66,21 @@ def current_month(tz: str = TIME_ZONE) -> tuple[int, int]:
     return now.year, now.month
 
 
-def lake_days(spark: SparkSession, root: str) -> DataFrame:
-    """The ``files`` and ``bytes`` of each ``arrival_date`` in the lake, from the listing alone."""
-    files = spark.read.format("binaryFile").load(root)
-    return files.groupBy(F.make_date(*folder_parts("path")).alias("arrival_date")).agg(
-        F.count("*").alias("files"), F.sum("length").alias("bytes")
-    )
+def _is_logged(spark: SparkSession, root: str) -> bool:
+    """Whether a stream writes the lake. Its log then goes on naming the files that retention has removed."""
+    return Files(spark).exists(f"{root}/_spark_metadata")
+
+
+def lake_files(spark: SparkSession, root: str) -> DataFrame:
+    """The arrival day, ``file_name`` and ``bytes`` of each file in the lake, from the listing alone."""
+    files = spark.read.format("binaryFile").option("ignoreMissingFiles", _is_logged(spark, root)).load(root)
+    listed = files.select(*folder_parts("path"), "_metadata.file_name", F.col("length").alias("bytes"))
+    return listed.withColumnsRenamed(FROM_FOLDERS)
 
 
 def lake_months(spark: SparkSession, root: str) -> list[tuple[int, int]]:
     """The year and month of every arrival month that the lake has files for, oldest first."""
-    return sorted({(day.year, day.month) for day, _, _ in lake_days(spark, root).collect()})
+    return sorted(map(tuple, lake_files(spark, root).select(ARRIVAL_MONTH).distinct().collect()))
 
 
 def record_lines(lines: DataFrame) -> DataFrame:
@@ -96,14 +100,14 @@ def scan_lake_lines(spark: SparkSession, root: str, folders: Sequence[str] | Non
     A lake that a stream writes is always read from its root, because only the log kept there tells finished
     files from those of a failed batch. Callers filter on the date in either case.
     """
-    files = Files(spark)
-    if folders is None or files.exists(f"{root}/_spark_metadata"):
+    files, is_logged = Files(spark), _is_logged(spark, root)
+    if folders is None or is_logged:
         paths = [root]
     elif files.exists(root):
         paths = [folder for folder in folders if files.exists(folder)]
     else:
         raise FileNotFoundError(f"there is no lake at {root}")
-    lines = spark.read.schema("line_text string").option("basePath", root).text(paths)
+    lines = spark.read.schema("line_text string").options(basePath=root, ignoreMissingFiles=is_logged).text(paths)
     # Where there are no files, there are no folder names to take the date columns from.
     dates = [F.col(name) if name in lines.columns else F.lit(None) for name in FOLDERS]
     return lines.withColumns({name: date.cast("int") for name, date in zip(FOLDERS, dates)})
@@ -130,13 +134,26 @@ def scan_month(spark: SparkSession, root: str, year: int, month: int, tz: str =
     return decode_lines(in_month, tz).select(*LAKE_COLUMNS, "malformed")
 
 
+def with_split_flushes(records: DataFrame, files_per_batch: int | None, flush_seconds: int) -> DataFrame:
+    """Tell watermarks that a limit on files may spread one flush over several batches.
+
+    The files of a flush all cover the same ``flush_seconds``, so the first must not close the windows of the last.
+    """
+    return records.withMetadata("event_ts", {SOURCE_DISORDER: 0 if files_per_batch is None else flush_seconds})
+
+
 def stream_lake_csv(
-    spark: SparkSession, root: str, files_per_batch: int | None = FILES_PER_BATCH, tz: str = TIME_ZONE
+    spark: SparkSession,
+    root: str,
+    files_per_batch: int | None = FILES_PER_BATCH,
+    tz: str = TIME_ZONE,
+    flush_seconds: int = FLUSH_INTERVAL,
 ) -> DataFrame:
     """Follow the lake as files appear, ``files_per_batch`` at a time, or all new ones if that is None."""
     Files(spark).make_folder(root)
     lines = follow_files(spark.readStream.format("text").schema("line_text string"), root, files_per_batch)
-    return decode_lines(lines, tz).select(*LAKE_COLUMNS, "malformed")
+    records = decode_lines(lines, tz).select(*LAKE_COLUMNS, "malformed")
+    return with_split_flushes(records, files_per_batch, flush_seconds)
 
 
 def _file_columns(records: DataFrame, tz: str) -> DataFrame:

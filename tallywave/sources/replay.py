@@ -7,7 +7,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallywave.schema import ARRIVAL_DAY
 from tallywave.sizing import rows_per_slice
+from tallywave.sources.archive import append_archive, stream_archive
 from tallywave.sources.files import Files
 from tallywave.sources.partitioned import FILES_PER_TASK, clustered_if_scattered
 from tallywave.sources.workspace import Workspace
@@ -19,12 +21,15 @@ Feed = tuple[DataFrame, Column | str]
 def _slice_bounds(feeds: Sequence[Feed], at_least: int) -> list[int]:
     """Times, in microseconds, that cut the feeds into slices of similar and bounded size."""
     times = reduce(DataFrame.union, [rows.select(F.unix_micros(time).alias("time")) for rows, time in feeds])
-    slices = max(at_least, math.ceil(times.count() / rows_per_slice(times.sparkSession)))
-    if slices == 1:
-        return []
-    shares = [index / slices for index in range(1, slices)]
-    (bounds,) = times.agg(F.percentile_approx("time", shares, 10 * slices)).first()
-    return sorted(set(bounds or []))
+
+    def cut(slices: int) -> tuple[int, list[int]]:
+        shares = [index / slices for index in range(1, slices)]
+        quantiles = F.percentile_approx("time", shares, 10 * slices) if shares else F.lit(None)
+        rows, bounds = times.agg(F.count("*"), quantiles).first()
+        return math.ceil(rows / rows_per_slice(times.sparkSession)), sorted(set(bounds or []))
+
+    needed, bounds = cut(at_least)
+    return bounds if needed <= at_least else cut(needed)[1]
 
 
 def _slice_number(bounds: Sequence[int], first: int = 0) -> str:
@@ -36,30 +41,6 @@ def _slice_number(bounds: Sequence[int], first: int = 0) -> str:
     return f"if(_time > {bounds[middle]}, {later}, {earlier})"
 
 
-def _stage(feed: Feed, bounds: Sequence[int], folder: str) -> list[str]:
-    """Write a feed in one pass and return the folders of its slices."""
-    rows, time = feed
-    sliced = rows.withColumn("_time", F.unix_micros(time)).withColumn("slice", F.expr(_slice_number(bounds)))
-    if len(bounds) >= FILES_PER_TASK:
-        sliced = clustered_if_scattered(sliced, ["slice"])
-    sliced.drop("_time").write.partitionBy("slice").parquet(folder)
-    return [f"{folder}/slice={index}" for index in range(len(bounds) + 1)]
-
-
-def time_slices(work: Workspace, rows: DataFrame, time: Column | str) -> Iterator[DataFrame]:
-    """Cut a table into consecutive stretches of ``time``, as few as the limit on their size allows.
-
-    The slices can be read until the iteration ends.
-    """
-    bounds = _slice_bounds([(rows, time)], at_least=1)
-    if not bounds:
-        yield rows
-        return
-    for folder in filter(Files(work.spark).exists, _stage((rows, time), bounds, work.path("slices"))):
-        yield work.spark.read.schema(rows.schema).parquet(folder)
-    work.remove(work.path("slices"))
-
-
 class Replay:
     """Streams that deliver stored feeds slice by slice, all of them up to the same time.
 
@@ -71,13 +52,9 @@ class Replay:
         self._work = work
         self._files = Files(work.spark)
         bounds = _slice_bounds(feeds, at_least)
-        self._slices = [_stage(feed, bounds, work.path(f"replay/{i}/waiting")) for i, feed in enumerate(feeds)]
+        self._slices = [self._stage(feed, bounds, work.path(f"replay/{i}/waiting")) for i, feed in enumerate(feeds)]
         self._inboxes = [work.path(f"replay/{i}/delivered") for i in range(len(feeds))]
-        self.streams = []
-        for (rows, _), inbox in zip(feeds, self._inboxes):
-            self._files.make_folder(inbox)
-            reader = work.spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
-            self.streams.append(reader.parquet(inbox))
+        self.streams = [self._follow(inbox, rows) for (rows, _), inbox in zip(feeds, self._inboxes)]
 
     @property
     def stream(self) -> DataFrame:
@@ -92,3 +69,29 @@ class Replay:
                     self._files.rename(folder, f"{inbox}/{index}")
             yield index
         self._work.remove(self._work.path("replay"))
+
+    def _stage(self, feed: Feed, bounds: Sequence[int], folder: str) -> list[str]:
+        """Write a feed in one pass and return the folders of its slices."""
+        rows, time = feed
+        sliced = rows.withColumn("_time", F.unix_micros(time)).withColumn("slice", F.expr(_slice_number(bounds)))
+        self._write(sliced.drop("_time"), len(bounds) + 1, folder)
+        return [f"{folder}/slice={index}" for index in range(len(bounds) + 1)]
+
+    def _write(self, sliced: DataFrame, slices: int, folder: str) -> None:
+        if slices > FILES_PER_TASK:
+            sliced = clustered_if_scattered(sliced, ["slice"])
+        sliced.write.partitionBy("slice").parquet(folder)
+
+    def _follow(self, inbox: str, rows: DataFrame) -> DataFrame:
+        self._files.make_folder(inbox)
+        return self._work.spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(inbox)
+
+
+class LakeReplay(Replay):
+    """A replay of records that arrive as the headed CSV files and dated folders of an archive lake."""
+
+    def _write(self, sliced: DataFrame, slices: int, folder: str) -> None:
+        append_archive(clustered_if_scattered(sliced, ["slice", *ARRIVAL_DAY]), folder, apart_by=["slice"])
+
+    def _follow(self, inbox: str, rows: DataFrame) -> DataFrame:
+        return stream_archive(self._work.spark, inbox, files_per_batch=None)

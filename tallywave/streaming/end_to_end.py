@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywave.defaults import FILES_PER_BATCH, TIME_ZONE
+from tallywave.defaults import TIME_ZONE
 from tallywave.errors import VerificationError
 from tallywave.functions.wire import parse_time
 from tallywave.jobs.month_tables import month_tables, refresh_month
@@ -52,14 +52,13 @@ def live_path(
     figures: Sink,
     checkpoint: str,
     settings: MonitorSettings = HALF_MINUTE,
-    files_per_batch: int | None = FILES_PER_BATCH,
 ) -> tuple[StreamJob, StreamJob]:
-    """A job that ingests ``messages`` into the lake, and a monitor that follows the lake.
+    """A job that ingests ``messages`` into the lake, and a monitor that follows the lake by whole flushes.
 
     They share nothing but the lake, so each can run, fail and restart on its own.
     """
     ingest = ingest_job(messages, lake, f"{checkpoint}/ingest", tz=settings.tz)
-    records = stream_lake_csv(messages.sparkSession, lake, files_per_batch, settings.tz).where("NOT malformed")
+    records = stream_lake_csv(messages.sparkSession, lake, files_per_batch=None, tz=settings.tz).where("NOT malformed")
     return ingest, window_monitor(records, gate, alert_topic, figures, f"{checkpoint}/monitor", settings)
 
 
@@ -80,10 +79,7 @@ def messages_to_live_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay(work, (messages, sent_at))
     topic, figures = file_topic(spark, work.path("alerts")), BatchLog(spark, work.path("figures"), FIGURES_SCHEMA)
     gate = ConsentGate(load_consents(spark, data_dir), history=pseudonymize(decode_records(messages)))
-    jobs = live_path(
-        replay.stream, gate, work.path("lake"), topic, figures, work.path("checkpoint"), files_per_batch=None
-    )
-    play(replay, *jobs)
+    play(replay, *live_path(replay.stream, gate, work.path("lake"), topic, figures, work.path("checkpoint")))
     return over_threshold(figures.read()).drop("records")
 
 

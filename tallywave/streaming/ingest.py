@@ -13,6 +13,7 @@ from tallywave.sources.lake import LAKE_COLUMNS, lake_writer, restore_lake, scan
 from tallywave.sources.tables import load_table, stream_table
 from tallywave.sources.workspace import Workspace
 from tallywave.sql_fragments import PARSED_LAKE_LINES, PARSED_MESSAGES
+from tallywave.streaming.counts import CountLog
 from tallywave.streaming.job import Branch, StreamJob
 
 _TYPED_SCHEMA = (
@@ -43,7 +44,7 @@ def ingest_job(
     Files(messages.sparkSession).make_folder(lake)
     valid = _validated(messages, tz).where("reject_reason IS NULL")
     writer = lake_writer(add_arrival_partitions(pseudonymize(valid), tz=tz), lake, checkpoint, tz)
-    return StreamJob("ingest", [Branch(writer, flush_seconds)])
+    return StreamJob("ingest", [Branch(writer, flush_seconds)], count_log=CountLog(messages.sparkSession, checkpoint))
 
 
 def quarantine_job(
@@ -60,7 +61,8 @@ def quarantine_job(
     rejects = _validated(messages, tz).where("reject_reason IS NOT NULL")
     writer = rejects.select(*messages.columns, "reject_reason").writeStream.format("parquet")
     writer = writer.options(path=quarantine, checkpointLocation=checkpoint)
-    return StreamJob("quarantine", [Branch(writer, flush_seconds)])
+    count_log = CountLog(messages.sparkSession, checkpoint)
+    return StreamJob("quarantine", [Branch(writer, flush_seconds)], count_log=count_log)
 
 
 def typed_records_job(

@@ -1,17 +1,18 @@
 """Running streaming queries together: live, until they have caught up, or over a replay."""
 
 import logging
-import time
 from collections import Counter
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
+
+from tallywave.streaming.counts import CountLog
 
 log = logging.getLogger(__name__)
 
 _POLL_SECONDS = 0.5
-_REPORT_SECONDS = 10
 
 
 @dataclass(frozen=True)
@@ -26,14 +27,19 @@ class Branch:
 class StreamJob:
     """Streaming queries that start together and fail together.
 
-    ``counts`` adds up what the queries have observed in this process, and is logged as it changes.
+    ``count_log`` gets what the queries observe, and what their watermarks drop, right after each batch.
     ``flush`` releases rows that the job holds back for their sequel; call it when a finite input has ended.
     """
 
     name: str
     branches: list[Branch]
     flush: Callable[[], None] = lambda: None
-    counts: Counter = field(default_factory=Counter)
+    count_log: CountLog | None = None
+
+    @property
+    def counts(self) -> Counter:
+        """What the job has counted since its checkpoint was new."""
+        return self.count_log.totals() if self.count_log else Counter()
 
     def run(self, until: Callable[[], bool] = lambda: False) -> None:
         """Run live, for ever or ``until`` told to stop. If a branch fails, stop the others and raise."""
@@ -46,30 +52,32 @@ class StreamJob:
 
     def _supervise(self, writers: list[DataStreamWriter], until: Callable[[], bool]) -> None:
         queries, reported = [], {}
-        next_report = time.monotonic() + _REPORT_SECONDS
         try:
             queries.extend(writer.start() for writer in writers)
             while not all([query.awaitTermination(_POLL_SECONDS) for query in queries]) and not until():
-                if time.monotonic() >= next_report:
-                    self._report(queries, reported)
-                    next_report = time.monotonic() + _REPORT_SECONDS
+                self._report(queries, reported)
         finally:
             for query in queries:
                 query.stop()
             self._report(queries, reported)
 
     def _report(self, queries: list[StreamingQuery], reported: dict) -> None:
-        """Add the metrics of the batches that ``reported`` does not cover yet to ``counts``."""
-        before = self.counts.copy()
-        for progress in (progress for query in queries for progress in query.recentProgress):
-            if progress.numInputRows and progress.batchId > reported.get(progress.id, -1):
-                reported[progress.id] = progress.batchId
-                for metrics in progress.observedMetrics.values():
-                    self.counts.update(metrics.asDict())
-                for state in progress.stateOperators:
-                    self.counts["sums_dropped_by_watermark"] += state.numRowsDroppedByWatermark
-        if self.counts != before:
-            log.info("%s: %s", self.name, dict(self.counts))
+        """Record the batches since the time that ``reported`` has for each branch."""
+        for branch, query in enumerate(queries if self.count_log else []):
+            since, last = reported.get(branch, ""), query.lastProgress
+            for progress in query.recentProgress if last and last.timestamp > since else []:
+                reported[branch] = progress.timestamp
+                if progress.numInputRows and progress.timestamp > since:
+                    self.count_log.record(progress.batchId, self._counts_of(progress), branch)
+
+    def _counts_of(self, progress: StreamingQueryProgress) -> Counter:
+        dropped = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+        if dropped:
+            log.warning("%s, batch %d: dropped %d sums of closed windows", self.name, progress.batchId, dropped)
+        counts = Counter(sums_dropped_by_watermark=dropped)
+        for metrics in progress.observedMetrics.values():
+            counts.update(metrics.asDict())
+        return counts
 
 
 def play(deliveries: Iterable, *jobs: StreamJob) -> None:

@@ -8,7 +8,7 @@
 Each reads its consent snapshot once, at the start.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -29,22 +29,21 @@ from tallywave.operators.records import usable
 from tallywave.operators.windows import (
     add_delay,
     add_route,
+    closing_windows,
     encode_alert_message,
     encode_late_message,
-    event_time_watermark,
     filter_late,
     late_counts,
     over_threshold,
     usage_per_instant,
     usage_per_window,
 )
-from tallywave.schema import ARRIVAL_DAY, RECORD_FIELDS
-from tallywave.sources.archive import append_archive, stream_archive
-from tallywave.sources.partitioned import clustered_if_scattered
-from tallywave.sources.replay import time_slices
+from tallywave.schema import RECORD_FIELDS
+from tallywave.sources.replay import LakeReplay
 from tallywave.sources.tables import load_table, stream_table
 from tallywave.sources.workspace import Workspace
 from tallywave.sql_fragments import CONSENTING_RECORDS, window_start_sql
+from tallywave.streaming.counts import CountLog
 from tallywave.streaming.job import StreamJob, play
 from tallywave.streaming.sinks import BatchLog, Sink, console_sink, fan_out, file_topic, publish, through
 
@@ -66,6 +65,7 @@ class MonitorSettings:
 
     Windows follow one another unless they ``slide``. A record is late, and a window closed, ``late_after``
     seconds on. Delay is measured by the clock, or in a replay by the column that ``observed_at`` names.
+    The console shows every row of a batch unless ``console_rows`` limits it.
     """
 
     window: int = ALERT_WINDOW
@@ -75,6 +75,11 @@ class MonitorSettings:
     late_count_window: int = LATE_COUNT_WINDOW
     observed_at: str | None = None
     tz: str = TIME_ZONE
+    console_rows: int | None = None
+
+    def closed(self, records: DataFrame, summed: Callable[..., DataFrame] = usage_per_window) -> DataFrame:
+        """The sums of a stream's windows, each of which is final when the watermark closes it."""
+        return closing_windows(records, summed, self.window, self.slide, self.late_after)
 
 
 HALF_MINUTE = MonitorSettings()
@@ -98,15 +103,14 @@ def usage_monitor(
     their state is never freed; see :mod:`tallywave.streaming.upserts` for a form that runs for months.
     """
     kept = gate.admit(records.where("event_ts IS NOT NULL"))
-    summed = usage_per_instant if per_instant else usage_per_window
-    sums = summed(event_time_watermark(kept, settings.late_after), settings.window, settings.slide)
+    sums = settings.closed(kept, usage_per_instant if per_instant else usage_per_window)
     late = filter_late(add_delay(kept, settings.observed_at), settings.late_after)
 
     alert_sinks = [through(partial(encode_alert_message, tz=settings.tz), alert_topic)]
     late_sinks = [through(partial(encode_late_message, tz=settings.tz), late_topic)]
     if console:
-        alert_sinks.append(console_sink("alerts"))
-        late_sinks.append(console_sink("late counts"))
+        alert_sinks.append(console_sink("alerts", settings.console_rows))
+        late_sinks.append(console_sink("late counts", settings.console_rows))
 
     alerts = publish(over_threshold(sums, settings.threshold), fan_out(*alert_sinks), f"{checkpoint}/alerts")
     counts = publish(
@@ -116,7 +120,7 @@ def usage_monitor(
         mode="complete",
         interval=settings.late_count_window,
     )
-    return StreamJob("usage monitor", [alerts, counts])
+    return StreamJob("usage monitor", [alerts, counts], count_log=CountLog(records.sparkSession, checkpoint))
 
 
 def on_time_monitor(
@@ -134,8 +138,7 @@ def on_time_monitor(
     """
     kept = gate.admit(usable(records))
     routed = add_route(add_delay(kept, settings.observed_at), settings.late_after)
-    on_time = event_time_watermark(routed.where("route = 'on_time'"), settings.late_after)
-    alerts = over_threshold(usage_per_window(on_time, settings.window, settings.slide), settings.threshold)
+    alerts = over_threshold(settings.closed(routed.where("route = 'on_time'")), settings.threshold)
     alerts = alerts.withColumnRenamed("total_usage", "usage")
     late = routed.where("route = 'late'").select(RECORD_FIELDS)
 
@@ -144,7 +147,8 @@ def on_time_monitor(
         through(lambda rows: rows.where("event_ts IS NOT NULL").select(late.columns), late_topic),
     )
     both = alerts.unionByName(late, allowMissingColumns=True)
-    return StreamJob("on-time monitor", [publish(both, sink, checkpoint)])
+    count_log = CountLog(records.sparkSession, checkpoint)
+    return StreamJob("on-time monitor", [publish(both, sink, checkpoint)], count_log=count_log)
 
 
 def window_monitor(
@@ -160,14 +164,14 @@ def window_monitor(
     Records of a window that has closed are dropped. Spark sees them already summed per window, so the job's
     ``sums_dropped_by_watermark`` is a lower bound on their number.
     """
-    kept = event_time_watermark(gate.admit(usable(records)), settings.late_after)
-    closed = usage_per_window(kept, settings.window, settings.slide, also_sum={"records": F.lit(1)})
+    closed = settings.closed(gate.admit(usable(records)), partial(usage_per_window, also_sum={"records": F.lit(1)}))
 
     def as_messages(sums: DataFrame) -> DataFrame:
         return encode_alert_message(over_threshold(sums, settings.threshold), settings.tz)
 
     sink = fan_out(figures, through(as_messages, alert_topic))
-    return StreamJob("window monitor", [publish(closed, sink, checkpoint)])
+    count_log = CountLog(records.sparkSession, checkpoint)
+    return StreamJob("window monitor", [publish(closed, sink, checkpoint)], count_log=count_log)
 
 
 def route_outputs(spark: SparkSession, root: str) -> BatchLog:
@@ -183,20 +187,9 @@ def routing_job(
     return StreamJob("routing", [publish(routed, outputs, checkpoint)])
 
 
-def _replay_through_lake(work: Workspace, records: DataFrame) -> tuple[DataFrame, Iterator]:
-    """A stream over a new archive lake, and the deliveries that fill it.
-
-    They come in order of event time and each is read as one batch, so a watermark drops nothing as old.
-    """
-    lake = work.path("lake")
-
-    def deliveries() -> Iterator[None]:
-        for part in time_slices(work, records, "event_ts"):
-            append_archive(clustered_if_scattered(part, ARRIVAL_DAY), lake)
-            yield
-        work.remove(lake)
-
-    return stream_archive(work.spark, lake, files_per_batch=None), deliveries()
+def _replay_through_lake(work: Workspace, data_dir: str) -> LakeReplay:
+    """The records in order of event time. Each slice is read as one batch, so a watermark drops nothing as old."""
+    return LakeReplay(work, (load_table(work.spark, data_dir, "usage_records"), "event_ts"), at_least=1)
 
 
 def monitor_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,11 +198,11 @@ def monitor_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     Replays the lake through :func:`usage_monitor` and returns all alerts and the final late counts as sent.
     """
     work = Workspace(spark, "usage-monitor")
-    records, deliveries = _replay_through_lake(work, load_table(spark, data_dir, "usage_records"))
+    replay = _replay_through_lake(work, data_dir)
     alerts, late = file_topic(spark, work.path("alerts")), file_topic(spark, work.path("late"))
     settings = replace(HALF_MINUTE, observed_at="arrival_ts")
     gate = load_gate(spark, data_dir)
-    play(deliveries, usage_monitor(records, gate, alerts, late, work.path("checkpoint"), settings))
+    play(replay, usage_monitor(replay.stream, gate, alerts, late, work.path("checkpoint"), settings))
     alert_messages = alerts.read().selectExpr("'alert' AS topic", "value AS message")
     return alert_messages.union(late.read_latest().selectExpr("'late'", "value"))
 
@@ -220,12 +213,12 @@ def monitor_usage_last_15_minutes(spark: SparkSession, data_dir: str) -> DataFra
     Replays the lake through :func:`on_time_monitor` and returns both topics.
     """
     work = Workspace(spark, "on-time-monitor")
-    records, deliveries = _replay_through_lake(work, load_table(spark, data_dir, "usage_records"))
+    replay = _replay_through_lake(work, data_dir)
     alerts = BatchLog(spark, work.path("alerts"), ALERT_SCHEMA)
     late = BatchLog(spark, work.path("late"), LATE_RECORD_SCHEMA)
     settings = replace(LAST_15_MINUTES, observed_at="arrival_ts")
     gate = load_gate(spark, data_dir)
-    play(deliveries, on_time_monitor(records, gate, alerts, late, work.path("checkpoint"), settings))
+    play(replay, on_time_monitor(replay.stream, gate, alerts, late, work.path("checkpoint"), settings))
     return (
         alerts.read()
         .withColumn("topic", F.lit("alert"))

@@ -1,18 +1,14 @@
 """Removing the broker's redeliveries before ingest, while keeping equal records that were sent twice."""
 
-import logging
-from collections import Counter
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywave.functions.clock import utc_date
 from tallywave.sources.tables import TABLE_SCHEMAS, stream_table
 from tallywave.sources.workspace import Workspace, cached
+from tallywave.streaming.counts import CountLog
 from tallywave.streaming.job import StreamJob
 from tallywave.streaming.sinks import BatchLog, publish
 
-log = logging.getLogger(__name__)
-
 
 def cleaned_feed(spark: SparkSession, root: str) -> BatchLog:
     """The feed that holds each message once, by the UTC date on which the broker took it."""
@@ -26,7 +22,7 @@ def redelivery_filter_job(messages: DataFrame, feed: BatchLog, checkpoint: str)
     that date. Looking it up there replaces a set of all ids ever seen, which would never stop growing.
     The job counts its ``deliveries`` and how many it ``dropped``.
     """
-    counts = Counter()
+    count_log = CountLog(messages.sparkSession, checkpoint)
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
         deliveries = dict(batch.groupBy("taken_on").count().collect())
@@ -34,11 +30,10 @@ def redelivery_filter_job(messages: DataFrame, feed: BatchLog, checkpoint: str)
         with cached(batch.distinct().join(known, "message_id", "left_anti")) as new:
             feed(new, batch_id)
             dropped = sum(deliveries.values()) - new.count()
-        counts.update(deliveries=sum(deliveries.values()), dropped=dropped)
-        log.info("batch %d: dropped %d redeliveries", batch_id, dropped)
+        count_log.record(batch_id, {"deliveries": sum(deliveries.values()), "dropped": dropped})
 
     dated = messages.withColumn("taken_on", utc_date("arrival_ts"))
-    return StreamJob("redelivery filter", [publish(dated, append_new, checkpoint)], counts=counts)
+    return StreamJob("redelivery filter", [publish(dated, append_new, checkpoint)], count_log=count_log)
 
 
 def drop_redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:

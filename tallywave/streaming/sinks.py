@@ -74,12 +74,21 @@ def as_json(rows: DataFrame) -> DataFrame:
     return rows.select(F.to_json(F.struct("*")).alias("value"))
 
 
-def console_sink(title: str, max_rows: int = 20) -> Sink:
-    """Print each batch's size and first rows, without truncating any cell."""
+def print_rows(rows: DataFrame, max_rows: int | None = None) -> None:
+    """Print all rows, or the first ``max_rows``, with every cell in full. They are fetched a partition at a time."""
+    shown = rows if max_rows is None else rows.limit(max_rows + 1)
+    print(*rows.columns, sep=" | ")
+    texts = shown.select([shown[name].cast("string") for name in rows.columns])
+    for printed, row in enumerate(texts.toLocalIterator()):
+        print(*(["... and more rows"] if printed == max_rows else row), sep=" | ")
+
+
+def console_sink(title: str, max_rows: int | None = None) -> Sink:
+    """Print each batch whole, or its first ``max_rows``."""
 
     def show(rows: DataFrame, batch_id: int) -> None:
         print(f"{title}, batch {batch_id}: {rows.count()} rows")
-        rows.show(max_rows, truncate=False)
+        print_rows(rows, max_rows)
 
     return show
 
