@@ -19,7 +19,7 @@ from tallywave.sources.replay import Replay
 from tallywave.sources.tables import load_table, stream_table
 from tallywave.sources.workspace import Workspace, cached
 from tallywave.sql_fragments import CONSENTING_RECORDS, window_start_sql
-from tallywave.streaming.hold_back import ordered_job
+from tallywave.streaming.hold_back import is_not_ahead, ordered_job
 from tallywave.streaming.job import StreamJob, play
 from tallywave.streaming.sinks import BatchLog, Sink, publish
 
@@ -80,9 +80,10 @@ def campaign_trigger_job(
     """Turn consenting subscribers' window alerts into campaign triggers, at most one per ``pause`` seconds.
 
     The stream is in event order, give or take ``grace`` seconds. Of a window's alerts the largest counts, and
-    alerts that a pause suppresses do not extend it.
+    alerts that a pause suppresses do not extend it. A record that is dated after its arrival waits for its time.
     """
-    stream = usable(records).select(*_SERIES, "usage", window_start("event_ts", window).alias("window_start"))
+    start, moves_clock = window_start("event_ts", window), is_not_ahead(records)
+    stream = usable(records).select(*_SERIES, "usage", start.alias("window_start"), moves_clock.alias("moves_clock"))
 
     def trigger(rows: DataFrame, step: int) -> None:
         # The pauses are stored last, so if they are, this step's triggers have been written as well.
@@ -106,7 +107,10 @@ def followup_table(spark: SparkSession, root: str) -> MergeTable:
 
 
 def usage_log(spark: SparkSession, root: str) -> BatchLog:
-    """The records seen so far, by UTC ``day``, for offers that are yet to come."""
+    """The records seen so far, by UTC ``day``, for offers that are yet to come.
+
+    A batch reads only the days after its new offers. Its owner may delete the days before any offer still to come.
+    """
     return BatchLog(spark, root, "number string, signature string, usage double, event_ts timestamp, day date", ["day"])
 
 
@@ -177,7 +181,8 @@ def stream_campaign_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
     Replays the records in event order through :func:`campaign_trigger_job`.
     """
     work = Workspace(spark, "campaign-triggers")
-    replay = Replay(work, (load_table(spark, data_dir, "usage_records").select(RECORD_FIELDS), "event_ts"))
+    records = load_table(spark, data_dir, "usage_records").select(*RECORD_FIELDS, "arrival_ts")
+    replay = Replay(work, (records, "event_ts"))
     pauses = pause_table(spark, work.path("pauses"))
     campaign = BatchLog(spark, work.path("campaign"), TRIGGER_SCHEMA)
     gate = load_gate(spark, data_dir)

@@ -1,13 +1,16 @@
 """Making results of a time-ordered stream independent of where its micro-batches are cut."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywave.defaults import MICROS_PER_SECOND
+from tallywave.defaults import MICROS_PER_SECOND, STEP_INTERVAL
 from tallywave.sources.files import Files
+from tallywave.sources.workspace import cached
 from tallywave.streaming.job import StreamJob
 from tallywave.streaming.sinks import Sink, publish
 
+_BEFORE_ALL = -(2**62)
+
 
 class _HoldBack:
     """Passes a batch on without its newest rows, and adds those to the next batch.
@@ -27,14 +30,14 @@ class _HoldBack:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         slot, previous = self._slots[batch_id % 2], self._slots[(batch_id - 1) % 2]
-        rows = batch.unionByName(self._held(previous)) if batch_id > 0 else batch
-        (newest,) = rows.agg(F.max(self._micros)).first()
-        open_from = (newest or 0) - self._grace_micros
-        self._pass_on(rows.where((self._micros < open_from) | F.col("is_context")), 2 * batch_id)
-
-        held = rows.where(self._micros >= open_from - self._context_micros)
-        held = held.withColumn("is_context", (self._micros < open_from) | F.col("is_context"))
-        held.write.mode("overwrite").parquet(slot)
+        with cached(batch.unionByName(self._held(previous)) if batch_id > 0 else batch) as rows:
+            (newest,) = rows.where("moves_clock").agg(F.max(self._micros)).first()
+            open_from = (_BEFORE_ALL if newest is None else newest) - self._grace_micros
+            is_due = (self._micros < open_from) | F.col("is_context")
+            self._pass_on(rows.where(is_due), 2 * batch_id)
+
+            held = rows.where(self._micros >= open_from - self._context_micros)
+            held.withColumn("is_context", is_due).write.mode("overwrite").parquet(slot)
         self._files.write_marker(f"{slot}/_batch", str(batch_id))
 
     def flush(self) -> None:
@@ -50,19 +53,36 @@ class _HoldBack:
         return held.withColumn("is_context", F.lit(True)) if self._files.exists(f"{slot}/_flushed") else held
 
     def _pass_on(self, rows: DataFrame, step: int) -> None:
+        rows = rows.drop("moves_clock")
         self._process(rows if self._context_micros else rows.where("NOT is_context").drop("is_context"), step)
 
 
+def is_not_ahead(records: DataFrame) -> Column:
+    """Whether an event is no later than its arrival, or than now if the records state none."""
+    return F.col("event_ts") <= (F.col("arrival_ts") if "arrival_ts" in records.columns else F.current_timestamp())
+
+
 def ordered_job(
-    name: str, stream: DataFrame, time: str, process: Sink, checkpoint: str, grace: int = 0, context: int = 0
+    name: str,
+    stream: DataFrame,
+    time: str,
+    process: Sink,
+    checkpoint: str,
+    grace: int = 0,
+    context: int = 0,
+    interval: int = STEP_INTERVAL,
 ) -> StreamJob:
     """A job that calls ``process`` with consecutive stretches of ``time``, never splitting equal times.
 
     Rows wait until the stream has moved more than ``grace`` seconds past them, so the source may be out of
     order by that much. A row that is later still is not dropped, but goes with the next stretch.
 
+    If the stream has a column ``moves_clock``, only the rows that it marks move the stream on. The others, such as
+    those of a clock that runs ahead, wait for their time without hurrying anyone else's.
+
     With ``context``, each stretch comes with that many seconds of the rows before it, flagged as ``is_context``.
     """
-    stream = stream.withColumn("is_context", F.lit(False))
+    moves_clock = F.col("moves_clock") if "moves_clock" in stream.columns else F.lit(True)
+    stream = stream.withColumns({"moves_clock": moves_clock, "is_context": F.lit(False)})
     hold_back = _HoldBack(stream, time, process, f"{checkpoint}/held", grace, context)
-    return StreamJob(name, [publish(stream, hold_back, f"{checkpoint}/query")], hold_back.flush)
+    return StreamJob(name, [publish(stream, hold_back, f"{checkpoint}/query", interval=interval)], hold_back.flush)

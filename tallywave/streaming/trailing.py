@@ -11,7 +11,7 @@ from tallywave.schema import RECORD_FIELDS
 from tallywave.sources.replay import Replay
 from tallywave.sources.tables import load_table
 from tallywave.sources.workspace import Workspace
-from tallywave.streaming.hold_back import ordered_job
+from tallywave.streaming.hold_back import is_not_ahead, ordered_job
 from tallywave.streaming.job import StreamJob, play
 from tallywave.streaming.sinks import BatchLog, Sink
 
@@ -30,7 +30,7 @@ def trailing_alert_job(
     """Alert at each instant whose records take a consenting subscriber's last ``length`` seconds over the threshold.
 
     The stream is in event order, give or take ``grace`` seconds. A record that is later than that still counts
-    for the alerts after it, but may miss its own.
+    for the alerts after it, but may miss its own. One that is dated after its arrival waits until its time has come.
     """
 
     def alert(rows: DataFrame, step: int) -> None:
@@ -38,7 +38,7 @@ def trailing_alert_job(
         crossings = trailing_alerts(gate.admit(rows), length, threshold).where("is_crossing").drop("is_crossing")
         topic(crossings if judged_until is None else crossings.where(F.unix_micros("event_ts") > judged_until), step)
 
-    stream = usable(records).select(RECORD_FIELDS)
+    stream = usable(records).select(*RECORD_FIELDS, is_not_ahead(records).alias("moves_clock"))
     return ordered_job("trailing alerts", stream, "event_ts", alert, checkpoint, grace, context=length)
 
 
@@ -48,7 +48,8 @@ def stream_trailing_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
     Replays the records in event order through :func:`trailing_alert_job`.
     """
     work = Workspace(spark, "trailing-alerts")
-    replay = Replay(work, (load_table(spark, data_dir, "usage_records").select(RECORD_FIELDS), "event_ts"))
+    records = load_table(spark, data_dir, "usage_records").select(*RECORD_FIELDS, "arrival_ts")
+    replay = Replay(work, (records, "event_ts"))
     alerts = BatchLog(spark, work.path("alerts"), CROSSING_SCHEMA)
     play(replay, trailing_alert_job(replay.stream, load_gate(spark, data_dir), alerts, work.path("checkpoint")))
     return alerts.read()
