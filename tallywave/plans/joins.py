@@ -1,5 +1,6 @@
 """Joins of skewed facts with a table that may or may not be small enough to broadcast."""
 
+import copy
 import math
 from collections.abc import Sequence
 
@@ -58,6 +59,12 @@ class LookupTable:
         self._table, self._keys = materialize(table), list(keys)
         self._bytes = _measured_bytes(self._table)
 
+    def by(self, keys: Sequence[str]) -> "LookupTable":
+        """The same table, to be joined on other columns."""
+        other = copy.copy(self)
+        other._keys = list(keys)
+        return other
+
     def join(self, facts: DataFrame, how: str = "inner", history: DataFrame | None = None) -> DataFrame:
         """Join batch or streaming ``facts``. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 

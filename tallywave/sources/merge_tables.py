@@ -1,13 +1,15 @@
 """Parquet tables that jobs change in place, one writer at a time, without losing rows when they are stopped."""
 
 import json
+import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywave.functions.pseudonyms import number_bucket
-from tallywave.plans.joins import join_groups
+from tallywave.plans.joins import LookupTable, join_groups
+from tallywave.sources.files import Files
 from tallywave.sources.partitioned import FILES_PER_TASK, Partition, PartitionedTable, clustered
 
 
@@ -87,9 +89,9 @@ class SubscriberTable(MergeTable):
 class UpsertTable:
     """Rows by key that a stream keeps changing, at a cost that follows the batch rather than the table.
 
-    A batch writes only its changed rows, to one of ``fold_every`` slots. When all slots are full they are
-    folded into the ``settled`` table and then used again. :meth:`read` is current after every batch.
-    A key must always belong to the same partition.
+    A batch writes only its changed rows, to the next of ``fold_every`` slots, which counts once it is marked with the
+    batch's step. When all slots are full they are folded into the ``settled`` table and then used again.
+    :meth:`read` is current after every batch. A key must always belong to the same partition.
     """
 
     def __init__(
@@ -104,31 +106,67 @@ class UpsertTable:
         self.settled = MergeTable(spark, f"{root}/settled", schema, partition_by)
         change_schema = f"{schema}, is_removal boolean, step bigint, slot int"
         self._changes = PartitionedTable(spark, f"{root}/changes", change_schema, ["slot"])
-        self._keys = list(keys)
+        self.keys = list(keys)
+        self._files = Files(spark)
         self._fold_every = fold_every
 
+    def has_applied(self, step: int) -> bool:
+        """Whether a stream already changed the table in this step. It also finishes a fold that was stopped."""
+        latest, slot = max(self._marked_slots(), default=(-1, None))
+        if latest > step:
+            raise RuntimeError(f"{self._changes.root} is at step {latest}, ahead of its stream at step {step}")
+        if slot == self._fold_every - 1 and self.settled.recover() != latest:
+            self._fold(latest)
+        return latest == step
+
     def upsert(self, rows: DataFrame, step: int, remove_where: Column | None = None) -> None:
         """Replace or add ``rows``, one per key, or remove the keys of those that match ``remove_where``.
 
-        Steps count up from 0 like a stream's batches, and repeating the latest one changes nothing.
+        The rows may be computed from the table itself. Steps must rise, and repeating the latest changes nothing.
         """
-        slot = step % self._fold_every
+        if self.has_applied(step):
+            return
+        slot = self._next_slot(self._marked_slots())
         is_removal = F.lit(False) if remove_where is None else remove_where
         changes = rows.select(*self.settled.schema.names, is_removal.alias("is_removal"), F.expr(f"{step}L AS step"))
         changes.write.mode("overwrite").parquet(self._changes.folder((slot,)))
+        self._files.write_marker(f"{self._changes.folder((slot,))}/_step-{step}")
         if slot == self._fold_every - 1:
-            self.settled.recover()
-            touched = self.settled.partitions_of(self._changes.read())
-            self.settled.rewrite(self._apply_changes(self.settled.read(touched)), touched)
+            self._fold(step)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._apply_changes(self.settled.read())
-
-    def _apply_changes(self, settled: DataFrame) -> DataFrame:
-        # The slots always hold the latest steps, so it does no harm if some of them are folded in already.
-        changes = self._changes.read()
-        values = [name for name in [*settled.columns, "is_removal"] if name not in self._keys]
-        latest = changes.groupBy(self._keys).agg(*[F.max_by(name, "step").alias(name) for name in values])
-        unchanged = join_groups(settled, changes.select(self._keys), self._keys, "left_anti")
-        return unchanged.union(latest.where("NOT is_removal").select(settled.columns))
+        return self._apply(self._recent_changes(), self.settled.read())
+
+    def lookup(self, keys: LookupTable, partitions: Iterable[Partition]) -> DataFrame:
+        """The current rows of some keys of ``partitions``. Few keys are broadcast, so the table is not shuffled."""
+        changes, settled = self._recent_changes(), self.settled.read(partitions)
+        return self._latest(keys.join(changes.unionByName(settled, allowMissingColumns=True), "left_semi"))
+
+    def _marked_slots(self) -> list[tuple[int, int]]:
+        """The step and number of each slot whose rows are complete."""
+        markers = self._files.matches(f"{self._changes.root}/slot=*/_step-*")
+        found = (re.search(r"slot=(\d+)/_step-(\d+)$", marker) for marker in markers)
+        return [(int(match[2]), int(match[1])) for match in found]
+
+    def _next_slot(self, marked: list[tuple[int, int]]) -> int:
+        return (max(marked, default=(0, -1))[1] + 1) % self._fold_every
+
+    def _recent_changes(self) -> DataFrame:
+        # The slot that is written next has been folded in. So may others, which does no harm, as they are the latest.
+        marked = self._marked_slots()
+        return self._changes.read([(slot,) for _, slot in marked if slot != self._next_slot(marked)])
+
+    def _fold(self, step: int) -> None:
+        changes = self._changes.read([(slot,) for _, slot in self._marked_slots()])
+        touched = self.settled.partitions_of(changes)
+        self.settled.rewrite(self._apply(changes, self.settled.read(touched)), touched, step)
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        columns = self.settled.schema.names
+        values = [name for name in [*columns, "is_removal"] if name not in self.keys]
+        newest = [F.max_by(name, F.coalesce("step", F.lit(-1))).alias(name) for name in values]
+        return changes.groupBy(self.keys).agg(*newest).where("is_removal IS NOT TRUE").select(columns)
+
+    def _apply(self, changes: DataFrame, settled: DataFrame) -> DataFrame:
+        return join_groups(settled, changes.select(self.keys), self.keys, "left_anti").union(self._latest(changes))

@@ -2,7 +2,8 @@
 
 Both jobs take a stream in arrival order. Their totals are kept in a table and advanced with DataFrame
 operations rather than per key in a state function, so a subscriber with a third of the traffic is still
-spread over many tasks. Only consenting subscribers are given a limit, and rows without one are never added up.
+spread over many tasks. A batch looks up and writes the totals of its own keys only. Only consenting subscribers
+are given a limit, and no total is stored without one.
 """
 
 from collections.abc import Callable, Sequence
@@ -18,13 +19,13 @@ from tallywave.operators.deviations import HIGH_RATIO, MIN_BASELINE_DAYS
 from tallywave.operators.profiles import profile_totals, with_averages
 from tallywave.operators.records import add_hour, consumption
 from tallywave.operators.subscribers import load_allowances
-from tallywave.plans.joins import lookup_join
+from tallywave.plans.joins import LookupTable, lookup_join
 from tallywave.schema import ARRIVAL_DAY, ARRIVAL_MONTH, PROFILE_ENTRY, PROFILE_SCHEMA
-from tallywave.sources.merge_tables import MergeTable
+from tallywave.sources.merge_tables import UpsertTable
 from tallywave.sources.partitioned import Partition, PartitionedTable
 from tallywave.sources.replay import Replay
 from tallywave.sources.tables import load_table
-from tallywave.sources.workspace import Workspace, cached, materialize
+from tallywave.sources.workspace import Workspace, materialize
 from tallywave.sql_fragments import CONSENTING_RECORDS, profile_sql
 from tallywave.streaming.hold_back import ordered_job
 from tallywave.streaming.job import StreamJob, play
@@ -40,15 +41,15 @@ _HOUR_OF_DAY = "arrival_year int, arrival_month int, arrival_day int, number str
 DEVIATION_SCHEMA = f"{_HOUR_OF_DAY}, average_usage double, alerted_at timestamp, usage_so_far double"
 
 
-def monthly_totals(spark: SparkSession, root: str) -> MergeTable:
+def monthly_totals(spark: SparkSession, root: str) -> UpsertTable:
     """Each subscriber's usage so far, by the month of use."""
-    schema = "number string, event_year int, event_month int, usage double"
-    return MergeTable(spark, root, schema, ["event_year", "event_month"])
+    schema, month = "number string, event_year int, event_month int, usage double", ["event_year", "event_month"]
+    return UpsertTable(spark, root, schema, ["number", *month], month)
 
 
-def hourly_totals(spark: SparkSession, root: str) -> MergeTable:
+def hourly_totals(spark: SparkSession, root: str) -> UpsertTable:
     """Each subscriber's usage so far per category and hour, by arrival day."""
-    return MergeTable(spark, root, f"{_HOUR_OF_DAY}, usage double", ARRIVAL_DAY)
+    return UpsertTable(spark, root, f"{_HOUR_OF_DAY}, usage double", [*ARRIVAL_DAY, *PROFILE_ENTRY], ARRIVAL_DAY)
 
 
 def baseline_tables(spark: SparkSession, root: str) -> PartitionedTable:
@@ -66,54 +67,58 @@ class _LimitWatch:
     """Adds rows to stored ``totals``, and tells ``topic`` the instant at which a total passes a limit.
 
     ``limits_for`` gives the limits that apply to some partitions of the totals, keyed by some of their keys.
-    ``is_over`` compares a total with those columns and with ``level``, which takes each of ``levels``.
+    ``is_over`` compares a total with the limit's column and with ``level``, which takes each of ``levels``.
     """
 
-    totals: MergeTable
+    totals: UpsertTable
     limits_for: Callable[[set[Partition]], DataFrame]
     levels: Sequence[float]
     is_over: Callable[[Column], Column]
     topic: Sink
 
-    @property
-    def keys(self) -> list[str]:
-        """The columns that identify a total."""
-        return [name for name in self.totals.schema.names if name != "usage"]
-
     def __call__(self, rows: DataFrame, step: int) -> None:
         # The totals are stored last, so a step that is repeated sends the same notices again.
-        if self.totals.has_applied(step) or not (partitions := self.totals.partitions_of(rows)):
+        if self.totals.has_applied(step):
             return
-        rows = rows.withColumn("minute", slot("arrival_ts", MINUTE))
-        with cached(self._totals_by_minute(rows, partitions)) as minutes:
+        keys, rows = self.totals.keys, rows.withColumn("minute", slot("arrival_ts", MINUTE))
+        touched = materialize(rows.select(keys).distinct())
+        if partitions := self.totals.settled.partitions_of(touched):
+            minutes = materialize(self._totals_by_minute(rows, touched, partitions))
             passes = self.is_over(F.col("closing")) & ~self.is_over(F.col("opening"))
             crossings = minutes.withColumn("level", F.explode(F.lit(list(self.levels)))).where(passes)
             self.topic(self._instants_of(crossings, rows), step)
-            self.totals.rewrite(minutes.groupBy(self.keys).agg(F.max("closing").alias("usage")), partitions, step)
-
-    def _totals_by_minute(self, rows: DataFrame, partitions: set[Partition]) -> DataFrame:
-        """Each key's ``opening`` and ``closing`` total per minute of arrival; a stored total comes first."""
-        limits = self.limits_for(partitions)
-        limited = lookup_join(rows, limits, [name for name in limits.columns if name in self.keys])
-        added = limited.groupBy(limited.drop("arrival_ts", "usage").columns).agg(F.sum("usage").alias("usage"))
-        earlier = Window.partitionBy(self.keys).orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+            self.totals.upsert(minutes.groupBy(keys).agg(F.max("closing").alias("usage")), step)
+
+    def _totals_by_minute(self, rows: DataFrame, touched: DataFrame, partitions: set[Partition]) -> DataFrame:
+        """Each key's limit, and its ``opening`` and ``closing`` total, per minute of arrival.
+
+        The limit and the stored total have no minute, so they sort first, and one scan carries both to all minutes.
+        """
+        keys, limits = self.totals.keys, self.limits_for(partitions)
+        (limit,) = set(limits.columns) - set(keys)
+        wanted = LookupTable(touched, keys)
+        earlier = Window.partitionBy(keys).orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
         return (
-            added.unionByName(self.totals.read(partitions), allowMissingColumns=True)
-            .withColumn("opening", F.coalesce(F.sum("usage").over(earlier), F.lit(0.0)))
+            rows.groupBy(*keys, "minute")
+            .agg(F.sum("usage").alias("usage"))
+            .unionByName(self.totals.lookup(wanted, partitions), allowMissingColumns=True)
+            .unionByName(wanted.by(limits.drop(limit).columns).join(limits), allowMissingColumns=True)
+            .withColumns({limit: F.max(limit).over(earlier), "opening": F.zeroifnull(F.sum("usage").over(earlier))})
+            .where(F.isnotnull("minute") & F.isnotnull(limit))
             .withColumn("closing", F.expr("opening + usage"))
             .drop("usage")
         )
 
     def _instants_of(self, crossings: DataFrame, rows: DataFrame) -> DataFrame:
         """Walk through only the minutes in which a limit is passed, to find ``crossed_at`` and ``usage_so_far``."""
-        minute = Window.partitionBy(*self.keys, "level").orderBy("arrival_ts")
+        minute = Window.partitionBy(*self.totals.keys, "level").orderBy("arrival_ts")
 
         def at_crossing(name: str) -> Column:
             # Added in another order, the minute can fall short by a rounding error. Its last instant then counts.
             return F.coalesce(F.min(F.when(self.is_over(F.col("total")), F.col(name))), F.max(name))
 
         return (
-            lookup_join(rows, crossings, [*self.keys, "minute"])
+            lookup_join(rows, crossings, [*self.totals.keys, "minute"])
             .groupBy(*crossings.columns, "arrival_ts")
             .agg(F.sum("usage").alias("usage"))
             .withColumn("total", F.col("opening") + F.sum("usage").over(minute))
@@ -126,7 +131,7 @@ def allowance_job(
     records: DataFrame,
     gate: ConsentGate,
     allowances: DataFrame,
-    totals: MergeTable,
+    totals: UpsertTable,
     topic: Sink,
     checkpoint: str,
     levels: Sequence[int] = ALLOWANCE_LEVELS,
@@ -157,7 +162,7 @@ def deviation_job(
     records: DataFrame,
     gate: ConsentGate,
     baselines: PartitionedTable,
-    totals: MergeTable,
+    totals: UpsertTable,
     topic: Sink,
     checkpoint: str,
     ratio: float = HIGH_RATIO,

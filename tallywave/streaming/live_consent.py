@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallywave.defaults import HOUR
 from tallywave.functions.clock import slot
+from tallywave.functions.pseudonyms import number_bucket
 from tallywave.operators.consent import (
     as_first_changes,
     consent_changes,
@@ -13,9 +14,10 @@ from tallywave.operators.consent import (
     winning_changes,
 )
 from tallywave.plans.intervals import join_period_in_force
+from tallywave.plans.joins import LookupTable
 from tallywave.plans.running import max_so_far, min_after, with_running
 from tallywave.schema import RECORD_FIELDS
-from tallywave.sources.merge_tables import SubscriberTable
+from tallywave.sources.merge_tables import UpsertTable
 from tallywave.sources.replay import Replay
 from tallywave.sources.tables import load_table
 from tallywave.sources.workspace import Workspace, materialize
@@ -28,28 +30,36 @@ _ANSWER = ["number", "granted", "update_id", "changed_at"]
 _PASSED_SCHEMA = "number string, signature string, usage double, event_ts timestamp, arrival_ts timestamp"
 
 
-class ConsentTable(SubscriberTable):
-    """The deciding answer per hashed number."""
+class ConsentTable(UpsertTable):
+    """The deciding answer per hashed number, in a number of ``buckets`` that is fixed for the table's life."""
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = 8):
-        super().__init__(spark, root, "number string, granted boolean, update_id bigint, changed_at timestamp", buckets)
+        schema = "number string, granted boolean, update_id bigint, changed_at timestamp, bucket int"
+        super().__init__(spark, root, schema, ["number"], ["bucket"])
+        self._buckets = [(bucket,) for bucket in range(buckets)]
 
     def answers(self) -> DataFrame:
         """The current answers, which can serve as a consent snapshot."""
         return self.read().select(_ANSWER)
 
+    def answers_for(self, rows: DataFrame) -> DataFrame:
+        """The current answers of the numbers in ``rows``."""
+        return self.lookup(LookupTable(rows.select("number").distinct(), ["number"]), self._buckets).select(_ANSWER)
+
     def seed(self, snapshot: DataFrame) -> None:
-        """Write the consent file's answers, unless the table has answers already."""
-        self.recover()
-        if self.read().isEmpty():
-            self.rewrite(self.with_bucket(as_first_changes(snapshot)), self.all_buckets)
+        """Write the consent file's answers, unless the table has settled answers already. Changes outrank them."""
+        self.settled.recover()
+        if self.settled.read().isEmpty():
+            self.settled.rewrite(self._with_bucket(as_first_changes(snapshot)), self._buckets)
 
     def merge(self, changes: DataFrame, step: int) -> None:
-        """Upsert the changes that outrank what is stored. Late and repeated changes do no harm."""
-        buckets = self.partitions_of(self.with_bucket(changes))
-        if buckets and not self.has_applied(step):
-            winners = winning_changes(self.read(buckets).select(_ANSWER).union(changes.select(_ANSWER)))
-            self.rewrite(self.with_bucket(winners), buckets, step)
+        """Write the deciding answers of the changed numbers, and no others. Late and repeated changes do no harm."""
+        if not self.has_applied(step):
+            winners = winning_changes(self.answers_for(changes).union(changes.select(_ANSWER)))
+            self.upsert(self._with_bucket(winners), step)
+
+    def _with_bucket(self, answers: DataFrame) -> DataFrame:
+        return answers.withColumn("bucket", number_bucket("number", len(self._buckets)))
 
 
 def consent_merge_job(updates: DataFrame, snapshot: DataFrame, table: ConsentTable, checkpoint: str) -> StreamJob:
@@ -104,8 +114,8 @@ def live_consent_job(
             return
         arrived = rows.where("received_at IS NULL").select(records.columns)
         received = materialize(rows.where("received_at IS NOT NULL").select(changes.columns))
-        known = table.answers().join(arrived.select("number").distinct(), "number", "left_semi")
-        output(join_period_in_force(arrived, _granted_periods(known, received), "number", "arrival_ts"), step)
+        periods = _granted_periods(table.answers_for(arrived), received)
+        output(join_period_in_force(arrived, periods, "number", "arrival_ts"), step)
         table.merge(received, step)
 
     return ordered_job("live consent filter", merged, "known_at", apply_consent, checkpoint, grace)

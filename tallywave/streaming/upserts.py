@@ -1,28 +1,29 @@
 """Windowed aggregates whose changed rows are upserted into a table, so that late records correct it."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywave.defaults import ALERT_THRESHOLD, DAY, LONG_ALERT_WINDOW
+from tallywave.defaults import ALERT_THRESHOLD, DAY, LONG_ALERT_WINDOW, STEP_INTERVAL
 from tallywave.functions.clock import utc_date
 from tallywave.operators.consent import ConsentGate, load_gate
 from tallywave.operators.records import usable
 from tallywave.operators.windows import add_delay, event_time_watermark, filter_late, late_counts, usage_per_window
-from tallywave.plans.joins import lookup_join
+from tallywave.plans.joins import LookupTable
 from tallywave.schema import RECORD_FIELDS
 from tallywave.sources.merge_tables import UpsertTable
 from tallywave.sources.replay import Replay
 from tallywave.sources.tables import load_table
 from tallywave.sources.workspace import Workspace, materialize
 from tallywave.sql_fragments import CONSENTING_RECORDS, window_start_sql
+from tallywave.streaming.counts import CountLog
 from tallywave.streaming.job import StreamJob, play
 from tallywave.streaming.monitor import HALF_MINUTE, MonitorSettings
 from tallywave.streaming.sinks import publish
 
 MAX_COUNTED_DELAY = 7 * DAY
 
+_WINDOW = ["number", "signature", "window_start"]
+
 
 def late_count_table(spark: SparkSession, root: str) -> UpsertTable:
     """Late counts per subscriber and window, by the window's UTC ``day``."""
@@ -33,7 +34,13 @@ def late_count_table(spark: SparkSession, root: str) -> UpsertTable:
 def alert_table(spark: SparkSession, root: str) -> UpsertTable:
     """Standing alerts per subscriber, category and window, by the window's UTC ``day``."""
     schema = "number string, signature string, window_start timestamp, threshold bigint, total_usage double"
-    return UpsertTable(spark, root, f"{schema}, day date", ["number", "signature", "window_start"], ["day"])
+    return UpsertTable(spark, root, f"{schema}, day date", _WINDOW, ["day"])
+
+
+def window_sum_table(spark: SparkSession, root: str, fold_every: int = 60) -> UpsertTable:
+    """The usage so far per subscriber, category and window, by the window's UTC ``day``."""
+    schema = "number string, signature string, window_start timestamp, total_usage double, day date"
+    return UpsertTable(spark, root, schema, _WINDOW, ["day"], fold_every)
 
 
 def _with_day(windows: DataFrame) -> DataFrame:
@@ -61,39 +68,45 @@ def late_count_job(
     window = settings.late_count_window
     counts = late_counts(event_time_watermark(counted, max_delay + window), window)
     branch = publish(_with_day(counts), table.upsert, checkpoint, mode="update", interval=window)
-    return StreamJob("late counts", [branch])
+    return StreamJob("late counts", [branch], count_log=CountLog(records.sparkSession, checkpoint))
 
 
 def signature_threshold_job(
     records: DataFrame,
     gate: ConsentGate,
     rules: DataFrame,
-    table: UpsertTable,
+    sums: UpsertTable,
+    alerts: UpsertTable,
     checkpoint: str,
     window: int = LONG_ALERT_WINDOW,
     default_threshold: int = ALERT_THRESHOLD,
-    correction_horizon: int | None = None,
+    interval: int = STEP_INTERVAL,
 ) -> StreamJob:
     """Keep a table of the windows above their category's ``threshold`` in ``rules``.
 
-    An alert is stored as soon as its sum is too high, updated as records come in, and removed if a
-    correction takes the sum back down. By default records count however late they are, so every window
-    stays in the state store; a ``correction_horizon`` in seconds frees older windows and ignores their records.
+    An alert is stored as soon as its sum is too high, updated as records come in, and removed if a correction takes
+    the sum back down. Records count however late they are, so the ``sums`` are kept in a table and not in the state
+    store. A batch reads the days that it touches, and writes the windows that it changes.
     """
-    kept = gate.admit(usable(records))
-    if correction_horizon is not None:
-        kept = event_time_watermark(kept, correction_horizon)
-    thresholds = materialize(rules.select("signature", "threshold"))
-    sums = usage_per_window(kept, window, also_sum={"positive_usage": F.expr("greatest(usage, 0D)")})
-    # A window whose positive amounts alone stay within the threshold never had an alert to update or remove.
-    candidates = (
-        lookup_join(_with_day(sums), thresholds, ["signature"], "left")
-        .fillna({"threshold": default_threshold})
-        .where("positive_usage > threshold")
-    )
-    upsert = partial(table.upsert, remove_where=F.expr("total_usage <= threshold"))
-    branch = publish(candidates, upsert, checkpoint, mode="update")
-    return StreamJob("category thresholds", [branch])
+    thresholds = LookupTable(rules.select("signature", "threshold"), ["signature"])
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        # The sums are stored last, so if they are, this batch's alerts have been stored as well.
+        if sums.has_applied(batch_id):
+            return
+        added = materialize(gate.admit_summaries(_with_day(usage_per_window(batch, window)).drop("window_end")))
+        stored = sums.lookup(LookupTable(added, _WINDOW), sums.settled.partitions_of(added))
+        updated = materialize(
+            added.unionByName(stored.withColumn("before", F.col("total_usage")), allowMissingColumns=True)
+            .groupBy(*_WINDOW, "day")
+            .agg(F.sum("total_usage").alias("total_usage"), F.max("before").alias("before"))
+        )
+        judged = thresholds.join(updated, "left").fillna({"threshold": default_threshold})
+        changed_alerts = judged.where("greatest(before, total_usage) > threshold")
+        alerts.upsert(changed_alerts, batch_id, remove_where=F.expr("total_usage <= threshold"))
+        sums.upsert(updated, batch_id)
+
+    return StreamJob("category thresholds", [publish(usable(records), merge, checkpoint, interval=interval)])
 
 
 def stream_late_count_upserts(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
@@ -119,10 +132,10 @@ def stream_signature_threshold_alerts(spark: SparkSession, data_dir: str, batche
     work = Workspace(spark, "category-thresholds")
     records = load_table(spark, data_dir, "usage_records").select(*RECORD_FIELDS, "arrival_ts")
     replay = Replay(work, (records, "arrival_ts"), at_least=batches)
-    table = alert_table(spark, work.path("alerts"))
+    sums, alerts = window_sum_table(spark, work.path("sums")), alert_table(spark, work.path("alerts"))
     gate, rules = load_gate(spark, data_dir), load_table(spark, data_dir, "signature_rules")
-    play(replay, signature_threshold_job(replay.stream, gate, rules, table, work.path("checkpoint")))
-    return table.read().drop("day")
+    play(replay, signature_threshold_job(replay.stream, gate, rules, sums, alerts, work.path("checkpoint")))
+    return alerts.read().drop("day")
 
 
 STREAM_LATE_COUNT_UPSERTS_SQL = f"""

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallywave.operators.consent import current_consents
+from tallywave.plans.joins import LookupTable
 from tallywave.schema import RECORD_SCHEMA
 from tallywave.sources.archive import append_archive, scan_archive
 from tallywave.sources.consent_file import read_consent_file
@@ -81,8 +82,8 @@ def test_a_failed_merge_does_not_reset_the_consent_table_to_the_file(spark, tmp_
     table = ConsentTable(spark, str(tmp_path))
     table.seed(snapshot)
     table.merge(withdrawal, step=0)
-    # This is what a merge leaves behind if it stops while staging its rows.
-    table.clear_staging()
+    # This is what a fold leaves behind if it stops while staging its rows.
+    table.settled.clear_staging()
 
     table.seed(snapshot)
     assert_rows(table.answers().select("number", "granted"), [("a", False)])
@@ -105,6 +106,20 @@ def test_upserts_stay_current_through_folds_removals_and_repeated_steps(spark, t
     assert_rows(table.settled.read().drop("part"), list(expected.items()))
 
 
+def test_totals_computed_from_an_upsert_table_survive_gaps_repeats_and_reused_slots(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), "key bigint, total bigint, part int", ["key"], ["part"], fold_every=3)
+    for turn, step in enumerate([0, 2, 2, 4, 6, 6, 7, 10]):
+        added = spark.range(1 if turn else 2).selectExpr("id AS key", "1L AS total", "0 AS part")
+        stored = table.lookup(LookupTable(added, ["key"]), [(0,)])
+        table.upsert(stored.union(added).groupBy("key", "part").agg(F.sum("total").alias("total")), step)
+    assert_rows(table.read().drop("part"), [(0, 6), (1, 1)])
+
+    # Rows whose slot was never marked belong to a step that stopped, and do not count.
+    next(tmp_path.glob("changes/*/_step-10")).unlink()
+    assert not table.has_applied(10)
+    assert_rows(table.read().drop("part"), [(0, 5), (1, 1)])
+
+
 def test_a_workspace_removes_nothing_outside_itself(spark, tmp_path):
     work = Workspace(spark, "test")
     for path in (str(tmp_path), work.path(".."), Workspace(spark, "test").path("other")):
@@ -113,7 +128,8 @@ def test_a_workspace_removes_nothing_outside_itself(spark, tmp_path):
     assert tmp_path.exists()
 
 
-def test_a_cluster_never_falls_back_to_a_local_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_never_falls_back_to_a_local_folder(master):
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
