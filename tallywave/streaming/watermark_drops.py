@@ -1,39 +1,112 @@
-"""What the live monitor's watermark really costs when records come in their order of arrival."""
+"""What the live monitor's watermark really costs when records come in their order of arrival.
+
+Spark moves its watermark between micro-batches, so what it drops depends on how a backlog happens to be cut. The
+monitor here moves its watermark once per flush interval of *arrival* time, wherever batches are cut. It therefore
+gives the results of a live run even while it catches up, and it knows each record that it drops.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywave.operators.consent import load_gate
+from tallywave.defaults import DAY, FLUSH_INTERVAL
+from tallywave.functions.clock import slot, utc_date, window_start
+from tallywave.functions.usage import sum_or_zero
+from tallywave.operators.consent import ConsentGate, load_gate
 from tallywave.operators.records import usable
-from tallywave.operators.windows import usage_per_window
-from tallywave.plans.joins import join_groups
+from tallywave.operators.windows import encode_alert_message, over_threshold, usage_per_window
+from tallywave.plans.joins import join_groups, lookup_join
+from tallywave.plans.running import max_before, with_running
 from tallywave.schema import RECORD_FIELDS
+from tallywave.sources.merge_tables import MergeTable
 from tallywave.sources.replay import Replay
 from tallywave.sources.tables import load_table
-from tallywave.sources.workspace import Workspace
-from tallywave.streaming.job import play
-from tallywave.streaming.monitor import FIGURES_SCHEMA, HALF_MINUTE, MonitorSettings, window_monitor
-from tallywave.streaming.sinks import BatchLog, file_topic
+from tallywave.sources.workspace import Workspace, materialize
+from tallywave.sql_fragments import CONSENTING_RECORDS, window_start_sql
+from tallywave.streaming.hold_back import ordered_job
+from tallywave.streaming.job import StreamJob, play
+from tallywave.streaming.monitor import FIGURES_SCHEMA, HALF_MINUTE, MonitorSettings
+from tallywave.streaming.sinks import BatchLog, Sink, file_topic
+
+_WINDOW = ["number", "signature", "window_start", "window_end"]
+_FIGURES = [*_WINDOW, "total_usage", "records"]
+
+
+def open_window_table(spark: SparkSession, root: str) -> MergeTable:
+    """The windows that are not closed yet, each with the second of its ``newest`` event, by UTC ``day``."""
+    return MergeTable(spark, root, f"{FIGURES_SCHEMA}, newest bigint, day date", ["day"])
+
+
+def paced_monitor(
+    records: DataFrame,
+    gate: ConsentGate,
+    open_windows: MergeTable,
+    alert_topic: Sink,
+    figures: Sink,
+    drops: Sink,
+    checkpoint: str,
+    settings: MonitorSettings = HALF_MINUTE,
+    flush_seconds: int = FLUSH_INTERVAL,
+) -> StreamJob:
+    """Publish masked alerts, and send on the ``figures`` of closed windows and the ``drops`` that came after them.
+
+    The stream is in arrival order. A record is dropped if an event of an earlier flush interval was already
+    ``late_after`` seconds past the end of its window.
+    """
+    length, slide = (f"{seconds} seconds" for seconds in (settings.window, settings.slide or settings.window))
+    totals = [*(F.sum(name).alias(name) for name in ("total_usage", "records")), F.max("newest").alias("newest")]
+    closes_at = F.unix_seconds("window_end") + settings.late_after
+
+    def judge(rows: DataFrame, step: int) -> None:
+        # The open windows are stored last, so if they are, this step's results have been sent as well.
+        if open_windows.has_applied(step):
+            return
+        # The newest event's window is always open, so those windows also carry the clock from step to step.
+        carried = open_windows.read()
+        placed = rows.withColumn("window", F.window("event_ts", length, slide)).selectExpr(
+            "* EXCEPT (window, usage, event_ts)",
+            "window.start AS window_start",
+            "window.end AS window_end",
+            "usage AS total_usage",
+            "1L AS records",
+            "unix_seconds(event_ts) AS newest",
+        )
+        both = placed.unionByName(carried.drop("day"), allowMissingColumns=True)
+        flushes = both.groupBy("flush").agg(F.max("newest").alias("newest"))
+        clocks = with_running(flushes, [], ["flush"], slot("flush", DAY), clock=max_before("newest")).drop("newest")
+        is_dropped = F.coalesce(closes_at <= F.col("clock"), F.lit(False)).alias("is_dropped")
+        sums = materialize(lookup_join(both, clocks, ["flush"]).groupBy(*_WINDOW, is_dropped).agg(*totals))
+
+        (clock,) = sums.agg(F.max("newest")).first()
+        counted = sums.where("NOT is_dropped").withColumn("day", utc_date("window_start"))
+        closed, still_open = counted.where(closes_at <= clock).select(_FIGURES), counted.where(closes_at > clock)
+        alert_topic(encode_alert_message(over_threshold(closed, settings.threshold), settings.tz), step)
+        figures(closed, step)
+        drops(sums.where("is_dropped").select(_FIGURES), step)
+        days = open_windows.partitions_of(carried.select("day").union(still_open.select("day")))
+        open_windows.rewrite(still_open, days, step)
+
+    flush = window_start("arrival_ts", flush_seconds).alias("flush")
+    stream = gate.admit(usable(records)).select(*RECORD_FIELDS, flush)
+    return ordered_job("paced monitor", stream, "flush", judge, checkpoint, interval=flush_seconds)
 
 
 def account_for_drops(kept: DataFrame, figures: DataFrame, settings: MonitorSettings = HALF_MINUTE) -> DataFrame:
-    """Set the ``figures`` of a window monitor against all the records that it was given.
+    """Set the ``figures`` of a monitor on Spark's own watermark against all the records that it was given.
 
     One row per closed window: what the monitor counted (``records``, ``total_usage``, ``is_alert``) and
     exactly what came too late for it (``dropped_records``, ``dropped_usage``).
     """
     (newest,) = kept.agg(F.max(F.unix_seconds("event_ts"))).first()
-    window = ["number", "signature", "window_start", "window_end"]
     complete = (
         usage_per_window(kept, settings.window, settings.slide, also_sum={"all_records": F.lit(1)})
         .withColumnRenamed("total_usage", "all_usage")
         .where(F.unix_seconds("window_end") + settings.late_after <= newest)
     )
     return (
-        join_groups(complete, figures, window, "left")
+        join_groups(complete, figures, _WINDOW, "left")
         .fillna(0, ["records", "total_usage"])
         .select(
-            *window,
+            *_WINDOW,
             "records",
             "total_usage",
             (F.col("total_usage") > settings.threshold).alias("is_alert"),
@@ -43,17 +116,43 @@ def account_for_drops(kept: DataFrame, figures: DataFrame, settings: MonitorSett
     )
 
 
-def live_watermark_drops(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
+def live_watermark_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the 30-second alerts in arrival order with a 100-second watermark, and account for its drops.
 
-    Returns the windows that alerted or lost records. A watermark only moves between batches, so the more
-    ``batches`` the history is cut into, the closer the losses come to those of a live run.
+    Replays the records through :func:`paced_monitor`, and returns the windows that alerted or lost records.
     """
     work = Workspace(spark, "watermark-drops")
     records = usable(load_table(spark, data_dir, "usage_records")).select(*RECORD_FIELDS, "arrival_ts")
-    gate = load_gate(spark, data_dir)
-    replay = Replay(work, (records, "arrival_ts"), at_least=batches)
-    topic, figures = file_topic(spark, work.path("alerts")), BatchLog(spark, work.path("figures"), FIGURES_SCHEMA)
-    play(replay, window_monitor(replay.stream, gate, topic, figures, work.path("checkpoint")))
-    windows = account_for_drops(gate.admit(records), figures.read())
-    return windows.where("is_alert OR dropped_records > 0")
+    replay, gate = Replay(work, (records, "arrival_ts")), load_gate(spark, data_dir)
+    open_windows, topic = open_window_table(spark, work.path("open")), file_topic(spark, work.path("alerts"))
+    figures, drops = (BatchLog(spark, work.path(name), FIGURES_SCHEMA) for name in ("figures", "drops"))
+    play(replay, paced_monitor(replay.stream, gate, open_windows, topic, figures, drops, work.path("checkpoint")))
+
+    dropped = drops.read().withColumnsRenamed({"records": "dropped_records", "total_usage": "dropped_usage"})
+    counted, lost = ["records", "total_usage"], ["dropped_records", "dropped_usage"]
+    return (
+        figures.read()
+        .unionByName(dropped, allowMissingColumns=True)
+        .groupBy(_WINDOW)
+        .agg(*[sum_or_zero(name).alias(name) for name in counted + lost])
+        .select(*_WINDOW, *counted, (F.col("total_usage") > HALF_MINUTE.threshold).alias("is_alert"), *lost)
+        .where("is_alert OR dropped_records > 0")
+    )
+
+
+LIVE_WATERMARK_DROPS_SQL = f"""
+WITH {CONSENTING_RECORDS},
+judged AS (
+    SELECT *, {window_start_sql(30)} AS window_start, window_start + INTERVAL 130 SECOND AS closes_at,
+           coalesce(closes_at <= max(event_ts) OVER earlier, false) AS lost
+    FROM kept
+    WINDOW earlier AS (ORDER BY floor(epoch_us(arrival_ts) / 120e6)
+                       RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+windows AS (
+    SELECT number, signature, window_start, window_start + INTERVAL 30 SECOND AS window_end,
+           count(*) FILTER (NOT lost) AS records, coalesce(sum(usage) FILTER (NOT lost), 0) AS total_usage,
+           total_usage > 8000 AS is_alert,
+           count(*) FILTER (lost) AS dropped_records, coalesce(sum(usage) FILTER (lost), 0) AS dropped_usage
+    FROM judged WHERE closes_at <= (SELECT max(event_ts) FROM kept) GROUP BY number, signature, window_start)
+SELECT * FROM windows WHERE is_alert OR dropped_records > 0
+"""
