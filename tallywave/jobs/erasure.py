@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tallywave.errors import VerificationError
 from tallywave.functions.usage import finite_usage
 from tallywave.operators.consent import consent_changes, winning_changes
-from tallywave.plans.joins import lookup_join
+from tallywave.plans.joins import LookupTable, lookup_join
 from tallywave.schema import ARRIVAL_DAY
+from tallywave.sources.files import Files
 from tallywave.sources.merge_tables import MergeTable
 from tallywave.sources.record_lake import working_copy
 from tallywave.sources.tables import load_table
@@ -24,24 +25,39 @@ def erase_subscribers(lake: MergeTable, numbers: DataFrame) -> DataFrame:
     """Rewrite the days of a record lake that hold rows of the distinct ``numbers``, without those rows.
 
     Returns each day's ``records_before`` and ``records_erased``. The other rows of a day are staged before
-    it is replaced, so a stop loses none of them, and the next run first completes the rewrite.
+    it is replaced, so a stop loses none of them, and the next run first completes the rewrite. The whole lake is
+    then searched again, and a ``VerificationError`` raised if any row of the numbers is left.
     """
     lake.recover()
-    numbers = materialize(numbers.where("number IS NOT NULL").selectExpr("number", "true AS is_erased"))
+    erased = LookupTable(numbers.where("number IS NOT NULL").selectExpr("number", "true AS is_erased"), ["number"])
     account = materialize(
-        lookup_join(lake.read(), numbers, ["number"], "left")
+        erased.join(lake.read(), "left")
         .groupBy(ARRIVAL_DAY)
         .agg(F.count("*").alias("records_before"), F.count("is_erased").alias("records_erased"))
     )
     affected = lake.partitions_of(account.where("records_erased > 0"))
+    if any(None in day for day in affected):
+        raise ValueError(f"{lake.root} has rows that are not filed by arrival day")
     if affected:
-        lake.rewrite(lookup_join(lake.read(affected), numbers, ["number"], "left_anti"), affected, regroup=False)
-        if not lookup_join(lake.read(affected), numbers, ["number"], "left_semi").isEmpty():
-            raise VerificationError("rows of erased subscribers are still in the lake")
+        lake.rewrite(erased.join(lake.read(affected), "left_anti"), affected, regroup=False)
+        verify_erased(lake.read(), numbers, lake.root)
     lake.clear_staging()
     return account
 
 
+def verify_erased(rows: DataFrame, numbers: DataFrame, place: str) -> None:
+    """Raise ``VerificationError`` if any of ``rows``, which lie in ``place``, belongs to one of the ``numbers``."""
+    if left := lookup_join(rows.select("number"), numbers.where("number IS NOT NULL"), ["number"], "left_semi").count():
+        raise VerificationError(f"{left} rows of erased subscribers are still in {place}")
+
+
+def verify_csv_erased(lake: str, numbers: DataFrame) -> None:
+    """Like :func:`verify_erased`, for every file in a CSV lake's folders, whether or not its log names the file."""
+    spark = numbers.sparkSession
+    lines = spark.read.text(Files(spark).matches(f"{lake}/year=*"), recursiveFileLookup=True)
+    verify_erased(lines.selectExpr("substring_index(value, ',', 1) AS number"), numbers, lake)
+
+
 def erase_withdrawn_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Erase withdrawn subscribers from a copy of the lake; return each day's figures before and after."""
     lake = working_copy(Workspace(spark, "erasure"), load_table(spark, data_dir, "usage_records"))

@@ -40,15 +40,18 @@ def expire_days(
     totals: MergeTable,
     remove_folder: Callable[[str], None],
     keep_days: int = RETENTION_DAYS,
+    latest: date | None = None,
 ) -> list[Partition]:
-    """Store the totals of the days more than ``keep_days`` before the lake's latest, then have them removed.
+    """Store the totals of the days more than ``keep_days`` before the ``latest``, then have them removed.
+
+    By default, the latest day is the last for which the lake has records.
 
     This library deletes nothing that it did not make, so the lake's owner supplies ``remove_folder``. It is
     called for a day only once that day's totals are safe. Totals are never computed twice: after a stop
     during removal, what is left of a day is removed without being counted again.
     """
     days = lake.partitions_of(lake.read())
-    latest = max((date(*day) for day in days), default=date.max)
+    latest = latest or max((date(*day) for day in days), default=date.max)
     expired = sorted(day for day in days if latest - date(*day) > timedelta(days=keep_days))
 
     totals.recover()

@@ -1,8 +1,10 @@
 """The record lake: typed records in Parquet, one partition per arrival day."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallywave.schema import ARRIVAL_DAY, RECORD_SCHEMA
+from tallywave.sources.files import Files
 from tallywave.sources.merge_tables import MergeTable
 from tallywave.sources.partitioned import clustered_if_scattered
 from tallywave.sources.workspace import Workspace
@@ -13,6 +15,20 @@ def record_lake(spark: SparkSession, root: str) -> MergeTable:
     return MergeTable(spark, root, RECORD_SCHEMA, ARRIVAL_DAY)
 
 
+def open_record_lake(spark: SparkSession, root: str) -> MergeTable:
+    """An existing record lake, with whatever columns its files have. Any other layout is refused."""
+    if not Files(spark).exists(root):
+        raise FileNotFoundError(root)
+    days = "/".join(f"{name}=[0-9]+" for name in ARRIVAL_DAY)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root).select("path")
+    below_root = F.substr("path", F.lit(len(Files(spark).qualified(root)) + 1))
+    if stray := files.where(~below_root.rlike(f"^/{days}/[^/]+[.]parquet$")).first():
+        raise ValueError(f"{root} is not a record lake, which has only Parquet files by arrival day: {stray.path}")
+    if files.isEmpty():
+        return record_lake(spark, root)
+    return MergeTable(spark, root, spark.read.parquet(root).schema.toDDL(), ARRIVAL_DAY)
+
+
 def write_record_lake(records: DataFrame, root: str) -> MergeTable:
     """Write ``records`` to a new record lake under ``root``."""
     lake = record_lake(records.sparkSession, root)
