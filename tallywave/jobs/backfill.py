@@ -9,9 +9,9 @@ from tallywave.functions.clock import arrival_date, delay_seconds
 from tallywave.operators.consent import consenting_records
 from tallywave.operators.records import add_arrival_partitions, decode_records, pseudonymize, usable
 from tallywave.operators.windows import usage_per_window
-from tallywave.schema import ARRIVAL_DAY
+from tallywave.schema import ARRIVAL_DAY, RECORD_FIELDS
+from tallywave.sources.appends import append_once
 from tallywave.sources.archive import append_archive, scan_archive
-from tallywave.sources.files import Files
 from tallywave.sources.partitioned import clustered_if_scattered, replace_table
 from tallywave.sources.tables import load_table
 from tallywave.sources.workspace import Workspace, materialize
@@ -24,31 +24,41 @@ def backfill_messages(
     """Append the valid messages, pseudonymized, to an archive lake and account for every message.
 
     Returns, per ``arrival_date`` of this load, its ``messages`` and how many were ``rejected``, and what the
-    archive now holds for that day. Raises ``VerificationError`` unless it grew by exactly the valid ones.
-    Records have no id, so messages that are loaded twice are in the archive twice.
+    archive now holds for that day. No other day is opened. Raises ``VerificationError`` unless the load's files
+    hold exactly the valid messages. A load is known by a digest of its messages, so repeating it adds nothing. But
+    records have no id, so a message that is part of two different loads is in the archive twice.
     """
     spark = messages.sparkSession
-    decoded = decode_records(clustered_if_scattered(add_arrival_partitions(messages, tz=tz), ARRIVAL_DAY), tz=tz)
-    held_before = scan_archive(spark, archive).count() if Files(spark).exists(archive) else 0
-    append_archive(pseudonymize(decoded.where("reject_reason IS NULL")), archive)
+    decoded = pseudonymize(decode_records(add_arrival_partitions(messages, tz=tz), tz=tz))
+    digest = F.xxhash64("payload", "arrival_ts").alias("digest")
+    decoded = materialize(decoded.select(*RECORD_FIELDS, "arrival_ts", *ARRIVAL_DAY, "reject_reason", digest))
+    received = materialize(
+        decoded.groupBy(ARRIVAL_DAY).agg(
+            F.count("*").alias("messages"),
+            F.count("reject_reason").alias("rejected"),
+            F.sum(F.col("digest").cast("decimal(38, 0)")).alias("digest"),
+        )
+    )
+    days = received.collect()
+    load = f"load-{sum(int(day.digest) for day in days) % 2**64:016x}"
+    valid = decoded.where("reject_reason IS NULL")
+    append_once(spark, archive, load, lambda folder: append_archive(clustered_if_scattered(valid, ARRIVAL_DAY), folder))
 
-    day = arrival_date().alias("arrival_date")
-    received = decoded.groupBy(day).agg(F.count("*").alias("messages"), F.count("reject_reason").alias("rejected"))
     stored = (
-        scan_archive(spark, archive)
-        .groupBy(day)
+        scan_archive(spark, archive, [day[:3] for day in days], file_names=True)
+        .groupBy(ARRIVAL_DAY)
         .agg(
+            F.count_if(F.col("file_name").startswith(load)).alias("own"),
             F.count("*").alias("loaded"),
             F.count_distinct("number").alias("subscribers"),
             F.sum("usage").alias("total_usage"),
             F.count_if(delay_seconds() > late_after).alias("late_records"),
         )
     )
-    account = materialize(received.join(stored, "arrival_date", "full").fillna(0))
-    (held_besides,) = account.selectExpr("coalesce(sum(loaded - messages + rejected), 0)").first()
-    if held_besides != held_before:
-        raise VerificationError(f"the archive is off by {held_besides - held_before} rows after the load")
-    return account.where("messages > 0")
+    account = materialize(received.drop("digest").join(stored, ARRIVAL_DAY, "left").fillna(0))
+    if faults := account.where("own <> messages - rejected").collect():
+        raise VerificationError(f"these days do not hold the load's valid messages: {faults}")
+    return account.select(arrival_date().alias("arrival_date"), "*").drop(*ARRIVAL_DAY, "own")
 
 
 def backfill_windows(

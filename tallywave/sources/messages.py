@@ -7,16 +7,39 @@ from pyspark.sql import functions as F
 
 from tallywave.sources.tables import TABLE_SCHEMAS
 
+# The columns of a record in Spark's Kafka source.
+BROKER_SCHEMA = (
+    "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
+)
+# The name of the source that reads a broker's records from the Parquet files that they were dumped to.
+TOPIC_DUMP = "topic-dump"
+
 
 def read_message_stream(spark: SparkSession, format: str, options: Mapping[str, str]) -> DataFrame:
     """Consume messages continuously as ``payload`` bytes with their ``arrival_ts``.
 
     ``format`` is ``parquet`` for files that have these columns, ``text`` for files with one message per
-    line, which arrive when their file is written, or a broker source with the columns of Spark's ``kafka``.
+    line, which arrive when their file is written, or any source that :func:`read_broker_stream` takes.
     """
-    reader = spark.readStream.format(format).options(**options)
     if format == "parquet":
-        return reader.schema(TABLE_SCHEMAS["usage_messages"]).load()
-    arrival = "_metadata.file_modification_time" if format == "text" else "timestamp"
-    payload = F.col("value").cast("binary")
-    return reader.load().select(payload.alias("payload"), F.col(arrival).alias("arrival_ts"))
+        return spark.readStream.schema(TABLE_SCHEMAS["usage_messages"]).load(format=format, **options)
+    if format == "text":
+        lines = spark.readStream.load(format=format, **options)
+        return lines.selectExpr("binary(value) AS payload", "_metadata.file_modification_time AS arrival_ts")
+    return read_broker_stream(spark, format, options)
+
+
+def read_broker_stream(spark: SparkSession, format: str, options: Mapping[str, str]) -> DataFrame:
+    """A broker's deliveries as ``message_id``, ``payload``, and the broker's time as ``arrival_ts``.
+
+    ``format`` is ``kafka``, another connector with its columns, or ``TOPIC_DUMP``. A record's key is the id of its
+    message. A record without one is known by its place in the topic.
+    """
+    reader = spark.readStream.options(**options)
+    records = (reader.schema(BROKER_SCHEMA).format("parquet") if format == TOPIC_DUMP else reader.format(format)).load()
+    message_id = F.coalesce(F.hex("key"), F.concat_ws("/", "topic", "partition", "offset"))
+    return records.select(
+        message_id.alias("message_id"),
+        F.col("value").cast("binary").alias("payload"),
+        F.col("timestamp").alias("arrival_ts"),
+    )

@@ -9,21 +9,51 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.datasource import DataSource, SimpleDataSourceStreamReader
 
 from tallywave.defaults import DAY
+from tallywave.operators.backtests import watermark_delay_backtest
 from tallywave.operators.consent import ConsentGate
 from tallywave.operators.windows import event_time_watermark, usage_per_window
-from tallywave.sources.lake import scan_lake_csv
-from tallywave.sources.messages import read_message_stream
+from tallywave.schema import RECORD_SCHEMA
+from tallywave.sizing import ROWS_PER_SLICE
+from tallywave.sources.lake import scan_lake_csv, stream_lake_csv, write_lake
+from tallywave.sources.messages import BROKER_SCHEMA, TOPIC_DUMP, read_message_stream
 from tallywave.sources.tables import TABLE_SCHEMAS
-from tallywave.streaming import activity, campaigns, crossings, ingest, live_consent, monitor, redeliveries, upserts
-from tallywave.streaming.end_to_end import run_historical_path
+from tallywave.streaming import (
+    activity,
+    broker_ingest,
+    campaigns,
+    crossings,
+    ingest,
+    live_consent,
+    monitor,
+    redeliveries,
+    upserts,
+)
+from tallywave.streaming.end_to_end import live_path, run_historical_path
 from tallywave.streaming.job import StreamJob, play
 from tallywave.streaming.profile_increments import profile_merge_job, running_profile
 from tallywave.streaming.sinks import broker_topic, publish
-from tallywave.streaming.watermark_drops import account_for_drops, live_watermark_drops
+from tallywave.streaming.trailing import trailing_alert_job
+from tallywave.streaming.watermark_drops import (
+    account_for_drops,
+    live_watermark_drops,
+    open_window_table,
+    paced_monitor,
+)
 from tests.awkward_tables import record, write_table
-from tests.support import as_pandas, assert_rows, data_files, failing_once, md5, rome, rows_of, select_records
+from tests.support import (
+    as_pandas,
+    assert_rows,
+    configured,
+    data_files,
+    failing_once,
+    md5,
+    rome,
+    rows_of,
+    select_records,
+)
 
 pytestmark = pytest.mark.usefixtures("few_tasks")
 
@@ -150,6 +180,20 @@ def test_the_watermark_drops_records_of_closed_windows_and_they_are_counted(spar
     assert_rows(account_for_drops(everything, stored), [(ONE, "web", at(0), at(30), 2, 9002.0, True, 2, 12.0)])
 
 
+@pytest.mark.parametrize("batch_size", [6, 1])
+def test_a_paced_watermark_drops_the_same_records_wherever_batches_are_cut(
+    spark, feed, gate, tmp_path, checkpoint, batch_size
+):
+    # Flushes begin at 0, 120, 240 and 360. The event at 130 closes the first window, but only for the later flushes.
+    records = [used(9000, 0), used(1, 130), used(2, 5, 239), used(4, 6, 240), used(8, 30, 241), used(16, 400)]
+    alerts, figures, drops = Received(), Received(), Received()
+    open_windows = open_window_table(spark, f"{tmp_path}/open")
+    job = paced_monitor(feed.stream, gate, open_windows, alerts, figures, drops, checkpoint)
+    play(feed.deliver(*(records[first : first + batch_size] for first in range(0, 6, batch_size))), job)
+    assert drops == [(ONE, "web", at(0), at(30), 4.0, 1)] and len(alerts) == 1
+    assert [row[3:] for row in sorted(figures)] == [(at(30), 9002.0, 2), (at(60), 8.0, 1), (at(150), 1.0, 1)]
+
+
 def test_counted_and_dropped_records_add_up_to_each_window(spark, awkward_dir):
     windows = live_watermark_drops(spark, awkward_dir)
     complete = select_records(
@@ -164,6 +208,126 @@ def test_counted_and_dropped_records_add_up_to_each_window(spark, awkward_dir):
     assert (found.total_usage + found.dropped_usage == found.all_usage).all()
 
 
+def test_live_drops_ignore_the_slicing_and_agree_with_the_backtest(spark, sample_dir):
+    windows = live_watermark_drops(spark, sample_dir)
+    with configured(spark, {ROWS_PER_SLICE: "12000"}):
+        assert_rows(live_watermark_drops(spark, sample_dir), rows_of(windows))
+    backtest = watermark_delay_backtest(spark, sample_dir).where("delay_seconds = 100 AND NOT guarded")
+    assert windows.selectExpr("sum(dropped_records)").first()[0] == backtest.first().lost_records > 0
+
+
+def test_a_flush_of_eight_files_loses_no_alert_at_two_files_per_batch(spark, gate, tmp_path, checkpoint):
+    lake, alerts = tmp_path / "lake", Received()
+    # Punctual records of one flush, with the newest in the files that are read first.
+    flush = [used(9000, 119 - 5.5 * n, arrived=max(119 - 5.5 * n, 0)) for n in range(40)]
+    for first in range(0, 40, 5):
+        write_lake(spark.createDataFrame(flush[first : first + 5], RECORD_SCHEMA).coalesce(1), str(lake))
+    write_lake(spark.createDataFrame([used(1, 3600)], RECORD_SCHEMA), str(lake))
+    job = monitor.usage_monitor(stream_lake_csv(spark, str(lake)), gate, alerts, Received(), checkpoint)
+    job.catch_up()
+    assert len(alerts) == 40 and not job.counts["sums_dropped_by_watermark"]
+
+
+def test_a_clock_that_was_reset_to_1970_alerts_on_the_live_path(spark, gate, tmp_path, checkpoint):
+    messages, alerts = Feed(spark, tmp_path, "usage_messages"), Received()
+    jobs = live_path(messages.stream, gate, f"{tmp_path}/lake", alerts, Received(), checkpoint)
+    payloads = [b"1,web,9000,01/01/1970-00:00:10", b"1,web,1,10/11/2025-10:00:00"]
+    play(messages.deliver([(0, payload, at(0)) for payload in payloads]), *jobs)
+    assert alerts == [(f"1970-01-01 00:00:00,1970-01-01 00:00:30,{ONE[-4:]},web,9000.0",)]
+
+
+@pytest.mark.parametrize("console_rows, shown", [(None, 30), (3, 3)])
+def test_the_console_shows_every_alert_unless_told_otherwise(feed, gate, checkpoint, capsys, console_rows, shown):
+    settings = monitor.MonitorSettings(observed_at="arrival_ts", console_rows=console_rows)
+    job = monitor.usage_monitor(feed.stream, gate, Received(), Received(), checkpoint, settings, console=True)
+    reset_clock = record(ONE, "web", 9000.0, rome("1970-01-01T00:00:10"), at(0))
+    play(feed.deliver([reset_clock, *(used(9000, second) for second in range(29)), used(1, 999)]), job)
+    assert capsys.readouterr().out.count("9000.0") == shown
+
+
+@pytest.mark.parametrize("bystanders", [[], [used(1, 7200, arrived=1, number=TWO)]], ids=["alone", "fast clock"])
+def test_someone_elses_fast_clock_changes_no_alert_or_trigger(spark, feed, gate, tmp_path, checkpoint, bystanders):
+    alerts, triggers, pauses = Received(), Received(), campaigns.pause_table(spark, f"{tmp_path}/pauses")
+    play(
+        feed.deliver([used(5000, 0), *bystanders], [used(4000, 20)]),
+        trailing_alert_job(feed.stream, gate, alerts, f"{checkpoint}/trailing"),
+        campaigns.campaign_trigger_job(feed.stream, gate, pauses, triggers, f"{checkpoint}/campaign"),
+    )
+    assert alerts == [(ONE, "web", at(20), 9000.0, 2)] and triggers == [(ONE, 1, at(0), "web", 9000.0)]
+
+
+def test_a_batch_of_one_subscriber_writes_only_that_subscriber(spark, feed, snapshot, gate, tmp_path, checkpoint):
+    state, updates = tmp_path / "state", Feed(spark, tmp_path, "consent_updates")
+    allowances = snapshot.selectExpr("number", "9L AS allowance")
+    baselines = crossings.baseline_tables(spark, f"{tmp_path}/usual")
+    baselines.create(spark.createDataFrame([(2025, 10, n, "web", 10, 1.0, 9) for n in (ONE, TWO)], baselines.schema))
+    monthly = crossings.monthly_totals(spark, f"{state}/months")
+    hourly = crossings.hourly_totals(spark, f"{state}/hours")
+    merged, live = (live_consent.ConsentTable(spark, f"{state}/{name}") for name in ("merged", "live"))
+    jobs = [
+        crossings.allowance_job(feed.stream, gate, allowances, monthly, Received(), f"{checkpoint}/1"),
+        crossings.deviation_job(feed.stream, gate, baselines, hourly, Received(), f"{checkpoint}/2"),
+        live_consent.consent_merge_job(updates.stream, snapshot, merged, f"{checkpoint}/3"),
+        live_consent.live_consent_job(feed.stream, updates.stream, snapshot, live, Received(), f"{checkpoint}/4"),
+    ]
+    play(feed.deliver([used(1, 0), used(1, 0, number=TWO)]), *jobs)
+    before = data_files(state)
+
+    list(updates.deliver([(1, "1", "yes", at(5), at(5))]))
+    play(feed.deliver([used(2, 9)]), *jobs)
+    assert before <= data_files(state)
+    written = spark.read.schema("number string, usage double").parquet(*map(str, data_files(state) - before))
+    assert_rows(written, [(ONE, 3.0)] * 2 + [(ONE, None)] * 2)
+
+
+def test_broker_deliveries_reach_the_lake_once_despite_a_stop(spark, tmp_path, checkpoint, monkeypatch):
+    def deliver(*records: tuple) -> None:
+        rows = [(key, value, "usage", 0, offset, at(0), 1) for key, value, offset in records]
+        spark.createDataFrame(rows, BROKER_SCHEMA).write.mode("append").parquet(topic)
+
+    topic, lake, valid = f"{tmp_path}/topic", tmp_path / "lake", b"5550123,web,7,10/11/2025-10:00:00"
+    deliver((b"1", valid, 0), (b"1", valid, 1), (b"2", None, 2))
+    job = broker_ingest.broker_ingest_job(spark, TOPIC_DUMP, {"path": topic}, str(lake), checkpoint)
+    monkeypatch.setattr(broker_ingest, "append_once", failing_once(broker_ingest.append_once))
+    with pytest.raises(StreamingQueryException, match="Interrupted"):
+        job.catch_up()
+    deliver((b"1", valid, 3), (b"2", None, 4), (None, valid, 5), (None, valid, 6))
+    job.catch_up()
+
+    account = broker_ingest.delivery_account(spark, str(lake), checkpoint)
+    assert_rows(account.drop("arrival_date"), [(7, 3, 1, 3, 1, 21.0)])
+    for file in data_files(lake):
+        assert file.parent == lake / "year=2025/month=11/day=10"
+        assert file.read_text().startswith(f"number,signature,usage,timestamp\n{md5('5550123')},web,7,")
+
+
+class OneRecordBroker(DataSource):
+    """A connector with the columns of a broker, whose topic holds one made-up message."""
+
+    class Reader(SimpleDataSourceStreamReader):
+        def initialOffset(self):
+            return {"offset": 0}
+
+        def read(self, start):
+            return self.readBetweenOffsets(start, None), {"offset": 1}
+
+        def readBetweenOffsets(self, start, _end):
+            taken = datetime.fromisoformat("2025-11-09T23:30+00:00")
+            return iter([(None, b"1,web,7,10/11/2025-00:29:59", "usage", 0, 0, taken, 1)][start["offset"] :])
+
+    def schema(self):
+        return BROKER_SCHEMA
+
+    def simpleStreamReader(self, schema):
+        return self.Reader()
+
+
+def test_ingest_consumes_a_broker_connector(spark, tmp_path, checkpoint):
+    spark.dataSource.register(OneRecordBroker)
+    ingest.ingest_job(read_message_stream(spark, "OneRecordBroker", {}), f"{tmp_path}/lake", checkpoint).catch_up()
+    assert_rows(scan_lake_csv(spark, f"{tmp_path}/lake").select("number", "usage", "arrival_day"), [(ONE, 7.0, 10)])
+
+
 def test_sliding_windows_from_panes_close_like_plain_ones(spark, feed, checkpoint):
     closed = Received()
     sums = usage_per_window(event_time_watermark(feed.stream), length=300, slide=30)
@@ -184,10 +348,14 @@ def test_late_counts_ignore_fast_clocks_and_report_what_is_too_old(spark, feed,
 
 def test_a_late_correction_withdraws_an_alert(spark, feed, gate, tmp_path, checkpoint):
     table, rules = upserts.alert_table(spark, f"{tmp_path}/alerts"), spark.sql("SELECT 'web' signature, 10L threshold")
-    job = upserts.signature_threshold_job(feed.stream, gate, rules, table, checkpoint)
+    sums = upserts.window_sum_table(spark, f"{tmp_path}/sums", fold_every=1)
+    job = upserts.signature_threshold_job(feed.stream, gate, rules, sums, table, checkpoint)
+    play(feed.deliver([used(1, -DAY)]), job)
+    other_day = data_files(tmp_path / "sums/settled")
     for usage, alerts in [(11, [(11.0,)]), (-1, []), (5, [(15.0,)])]:
         play(feed.deliver([used(usage, 0), used(1, 90 * DAY)]), job)
         assert_rows(table.read().select("total_usage"), alerts)
+    assert other_day and other_day < data_files(tmp_path / "sums/settled") and not Path(checkpoint, "state").exists()
 
 
 def test_a_batch_leaves_other_months_of_the_profile_untouched(spark, feed, tmp_path, checkpoint):
