@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallywave.functions.usage import finite_usage, sum_or_zero
 from tallywave.operators.consent import consent_changes, consent_filter, consent_periods, load_consents
-from tallywave.operators.records import usable
 from tallywave.plans.intervals import join_period_in_force
 from tallywave.sources.tables import load_table
 from tallywave.sql_fragments import CHANGES, CONSENTING_RECORDS
@@ -37,14 +37,18 @@ def mask_sharing(records: DataFrame, snapshot: DataFrame, lengths: Sequence[int]
 
 
 def usage_after_withdrawal(records: DataFrame, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-    """Per subscriber, the usage that ``snapshot`` lets through although they had withdrawn consent by then."""
+    """Per subscriber, the records that ``snapshot`` lets through although they had withdrawn consent by then.
+
+    Records without a finite amount count too, because the monitor reports them if they are late.
+    """
     refusals = consent_filter(consent_periods(snapshot, changes).where("NOT granted"), snapshot)
+    dated = records.dropna(subset=["number", "event_ts"])
     return (
-        join_period_in_force(usable(records), refusals.select("number", "valid_from", "valid_to"), "number", "event_ts")
+        join_period_in_force(dated, refusals.select("number", "valid_from", "valid_to"), "number", "event_ts")
         .groupBy("number")
         .agg(
             F.count("*").alias("records"),
-            F.sum("usage").alias("total_usage"),
+            sum_or_zero(finite_usage()).alias("total_usage"),
             F.min("event_ts").alias("first_event_ts"),
             F.max("event_ts").alias("last_event_ts"),
         )
@@ -75,8 +79,8 @@ FROM masks GROUP BY ALL
 STALE_CONSENT_EXPOSURE_SQL = f"""
 WITH {CONSENTING_RECORDS}, {CHANGES},
 deciding AS (SELECT * FROM changes QUALIFY update_id = max(update_id) OVER (PARTITION BY number, changed_at))
-SELECT k.number, count(*) AS records, sum(usage) AS total_usage, min(event_ts) AS first_event_ts,
-       max(event_ts) AS last_event_ts
-FROM kept k ASOF JOIN deciding c ON k.number = c.number AND k.event_ts >= c.changed_at
+SELECT k.number, count(*) AS records, coalesce(sum(usage) FILTER (isfinite(usage)), 0) AS total_usage,
+       min(event_ts) AS first_event_ts, max(event_ts) AS last_event_ts
+FROM consenting k ASOF JOIN deciding c ON k.number = c.number AND k.event_ts >= c.changed_at
 WHERE NOT c.granted GROUP BY ALL
 """

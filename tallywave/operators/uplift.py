@@ -12,34 +12,62 @@ from tallywave.sources.workspace import materialize
 from tallywave.sql_fragments import CONSENTING_RECORDS
 
 _SERIES = ["number", "signature"]
+_DAY_MICROS = DAY * MICROS_PER_SECOND
 
 
-def uplift_by_category(offers: DataFrame, records: DataFrame, seconds: int = 3 * DAY) -> DataFrame:
-    """Compare the ``seconds`` after each answered offer with those before it, by difference in differences.
+def _observed_days(records: DataFrame, days: int) -> Column:
+    """How many whole days, up to ``days``, the records cover on both sides of ``offered_at``.
+
+    They cover the time from the first arrival to the last event, if clocks that run ahead are set aside.
+    """
+    plausible = F.when(F.expr("event_ts <= arrival_ts"), F.unix_micros("event_ts"))
+    first, last = records.agg(F.min(F.unix_micros("arrival_ts")), F.max(plausible)).first()
+    if last is None:
+        return F.lit(0)
+    offered = F.unix_micros("offered_at")
+    covered = F.floor(F.least(offered - first, last - offered) / _DAY_MICROS)
+    return F.greatest(F.least(covered, F.lit(days)), F.lit(0))
+
+
+def uplift_by_category(offers: DataFrame, records: DataFrame, days: int = 3) -> DataFrame:
+    """Compare the ``days`` after each answered offer with as many before it, by difference in differences.
 
     An offer's change is that of ln(1 + usage), so a few huge downloads do not decide. ``uplift`` is the mean change
     of accepted offers less that of declined ones, which cancels what happened to the category as a whole.
     Subscribers choose whether to accept, so it is a hint at an effect and no proof of one.
+
+    Near either end of the records, both sides are cut to the same number of whole days, and the offer counts as
+    ``shortened``. If not one day is left, it counts as ``unobserved`` and in no other figure.
     """
-    span_start = F.timestamp_micros(F.unix_micros("offered_at") - F.col("is_before") * (seconds * MICROS_PER_SECOND))
+    offer = [*_SERIES, "offered_at", "accepted", "days"]
     spans = materialize(
         offers.dropna(subset=[*_SERIES, "accepted"])
-        .groupBy(*_SERIES, "offered_at", "accepted")
+        .withColumn("days", _observed_days(records, days))
+        .groupBy(offer)
         .agg(F.count("*").alias("offers"))
-        .withColumn("is_before", F.explode(F.expr("array(0L, 1L)")))
-        .withColumn("start_ts", span_start)
+        .withColumn("day", F.explode_outer(F.expr("if(days > 0, sequence(-days, days - 1), NULL)")))
+        .withColumn("start_ts", F.timestamp_micros(F.unix_micros("offered_at") + F.col("day") * _DAY_MICROS))
     )
-    usage = usage_after(spans, consumption(records), _SERIES, seconds)
+    usage = usage_after(spans.where("days > 0"), consumption(records), _SERIES, DAY)
+    before, after = (F.expr(f"log1p(zeroifnull(sum(total_usage) FILTER (WHERE day {side} 0)))") for side in ("<", ">="))
     measured = spans.join(usage, [*_SERIES, "start_ts"], "left")
+    changes = measured.groupBy(*offer, "offers").agg((after - before).alias("change"))
+
+    def offer_count(condition: str) -> str:
+        return f"sum(if({condition}, offers, 0))"
 
     def figures(group: str, condition: str) -> list[Column]:
-        offer_count = f"sum(if({condition}, offers * is_before, 0))"
-        change = f"sum(if({condition}, offers * (1 - 2 * is_before) * log1p(zeroifnull(total_usage)), 0))"
-        return [F.expr(f"{offer_count} AS {group}"), F.expr(f"try_divide({change}, {offer_count}) AS {group}_change")]
+        count, change = offer_count(f"days > 0 AND {condition}"), f"sum(if({condition}, offers * change, 0))"
+        return [F.expr(f"{count} AS {group}"), F.expr(f"try_divide({change}, {count}) AS {group}_change")]
 
     return (
-        measured.groupBy("signature")
-        .agg(*figures("accepted", "accepted"), *figures("declined", "NOT accepted"))
+        changes.groupBy("signature")
+        .agg(
+            *figures("accepted", "accepted"),
+            *figures("declined", "NOT accepted"),
+            F.expr(offer_count(f"days > 0 AND days < {days}")).alias("shortened"),
+            F.expr(offer_count("days = 0")).alias("unobserved"),
+        )
         .withColumn("uplift", F.expr("accepted_change - declined_change"))
     )
 
@@ -52,17 +80,24 @@ def campaign_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CAMPAIGN_UPLIFT_SQL = f"""
 WITH {CONSENTING_RECORDS},
-offers AS (SELECT * FROM campaign_offers SEMI JOIN agreed USING (number) WHERE signature NOTNULL AND accepted NOTNULL),
+covered AS (
+    SELECT min(epoch_us(arrival_ts)) AS first, max(epoch_us(event_ts)) FILTER (event_ts <= arrival_ts) AS last
+    FROM records),
+offers AS (
+    SELECT *, least(epoch_us(offered_at) - first, coalesce(last - epoch_us(offered_at), 0)) // 86400000000 AS whole,
+           greatest(least(whole, 3), 0) AS days
+    FROM campaign_offers SEMI JOIN agreed USING (number), covered WHERE signature NOTNULL AND accepted NOTNULL),
 changes AS (
-    SELECT o.signature, accepted AS taken,
+    SELECT o.signature, days, CASE WHEN days > 0 THEN accepted END AS taken,
            ln(1 + sum(if(event_ts >= offered_at, usage, 0)))
                - ln(1 + sum(if(event_ts < offered_at, usage, 0))) AS change
     FROM offers o LEFT JOIN positive p
       ON p.number = o.number AND p.signature = o.signature
-     AND event_ts >= offered_at - INTERVAL 72 HOUR AND event_ts < offered_at + INTERVAL 72 HOUR
-    GROUP BY offer_id, o.signature, accepted)
+     AND event_ts >= offered_at - to_hours(24 * days) AND event_ts < offered_at + to_hours(24 * days)
+    GROUP BY offer_id, o.signature, accepted, days)
 SELECT signature, count(*) FILTER (taken) AS accepted, avg(change) FILTER (taken) AS accepted_change,
        count(*) FILTER (NOT taken) AS declined, avg(change) FILTER (NOT taken) AS declined_change,
+       count(*) FILTER (days IN (1, 2)) AS shortened, count(*) FILTER (days = 0) AS unobserved,
        accepted_change - declined_change AS uplift
 FROM changes GROUP BY signature
 """
