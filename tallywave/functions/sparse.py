@@ -1,13 +1,7 @@
 """NumPy arithmetic on a batch of sparse vectors, held as a series of feature ids and a series of weights."""
 
-import sys
-
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
-
-# Tasks get the code of these functions, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _FEATURES_AT_A_TIME = 4096
 
@@ -39,15 +33,3 @@ def dot_products(left: pd.DataFrame, right: pd.DataFrame) -> np.ndarray:
             matrices[-1][rows[inside], np.searchsorted(columns, ids[inside])] = values[inside]
         products += matrices[0] @ matrices[1].T
     return products
-
-
-def label_components(linked: np.ndarray) -> np.ndarray:
-    """For the rows and then the columns of a boolean matrix, the first row that each is connected to, or -1."""
-    row_labels, column_labels = (np.full(length, -1) for length in linked.shape)
-    for first in np.flatnonzero(linked.any(axis=1)):
-        rows = [first] if row_labels[first] < 0 else []
-        while len(rows):
-            columns = linked[rows].any(axis=0) & (column_labels < 0)
-            row_labels[rows], column_labels[columns] = first, first
-            rows = np.flatnonzero(linked[:, columns].any(axis=1) & (row_labels < 0))
-    return np.concatenate([row_labels, column_labels])

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallywave.defaults import TIME_ZONE
 from tallywave.operators.records import add_hour, consumption
-from tallywave.plans.neighbours import nearest_neighbours
+from tallywave.plans.neighbours import SearchSettings, nearest_neighbours
 from tallywave.sources.tables import load_table
 
 
@@ -28,9 +28,11 @@ def usage_vectors(records: DataFrame, tz: str = TIME_ZONE) -> DataFrame:
     )
 
 
-def lookalikes(records: DataFrame, count: int = 5, recall: float = 0.95, tz: str = TIME_ZONE) -> DataFrame:
-    """Each subscriber's ``count`` most similar others by cosine; about the share ``recall`` is found."""
-    neighbours = nearest_neighbours(usage_vectors(records, tz), count, recall)
+def lookalikes(
+    records: DataFrame, count: int = 5, settings: SearchSettings = SearchSettings(), tz: str = TIME_ZONE
+) -> DataFrame:
+    """Each subscriber's ``count`` most similar others by cosine; about the share ``settings.recall`` is found."""
+    neighbours = nearest_neighbours(usage_vectors(records, tz), count, settings)
     return neighbours.toDF("number", "match_rank", "similar_number", "similarity")
 
 

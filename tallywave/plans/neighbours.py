@@ -1,10 +1,14 @@
-"""Approximate nearest neighbours by cosine, through an inverted file of k-means cells.
+"""Approximate nearest neighbours by cosine, through an inverted file whose cells have a bounded size.
 
-Each vector is filed under its nearest centroid and searches the few cells nearest to it. How many that takes
-is measured on the data. Centroids only choose where to look: every similarity returned is exact.
+A vector's nearest centroid is its region. A region with many vectors is split into cells by their second-nearest
+centroid, so k broadcast centroids can tell k * k cells apart, and cells stay small however many vectors there are.
+A vector searches the few cells nearest to it; how many that takes is measured on the data. Centroids only choose
+where to look: every similarity returned is exact.
 """
 
 import math
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -12,104 +16,168 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywave.functions.sparse import dot_products, folded
+from tallywave.plans.joins import LookupTable
 from tallywave.plans.ranking import top_rows
 from tallywave.plans.tiles import compare_in_blocks
+from tallywave.shipping import ship_package
 from tallywave.sources.workspace import materialize
 
-# These two bound the broadcast centroids at 32 MiB.
-_MAX_CELLS = 4096
-_CENTROID_WIDTH = 2048
-
 _KMEANS_PASSES = 2
-_TRIAL_QUERIES = 400
 _VECTORS_PER_BLOCK = 2000
+_VECTORS_AT_ONCE = 256
 _VECTOR = ["id", "features", "weights"]
+_MATCH_SCHEMA = "id string, neighbour string, cell bigint, similarity double"
 
 
-def _draw(vectors: DataFrame, count: int, purpose: str) -> DataFrame:
-    return vectors.orderBy(F.xxhash64(F.lit(purpose), "id"), "id").limit(count)
-
-
-def _nearest_cells(vectors: DataFrame, centroids: np.ndarray, count: int) -> Column:
-    """The ``count`` cells nearest to each vector, nearest first."""
-    shared = vectors.sparkSession.sparkContext.broadcast(centroids)
-
-    @F.pandas_udf("array<int>")
-    def nearest(features: pd.Series, weights: pd.Series) -> pd.Series:
-        closeness = folded(features, weights, shared.value.shape[1]) @ shared.value.T
-        return pd.Series(list(np.argsort(-closeness, axis=1, kind="stable")[:, :count].astype(np.int32)))
-
-    return nearest("features", "weights")
+@dataclass(frozen=True)
+class SearchSettings:
+    """What decides which neighbours are found.
 
+    ``trial_queries`` vectors are compared with all others, and every vector then searches as many cells as held the
+    share ``recall`` of their true neighbours. A region is split above ``cell_size`` vectors. Centroids see the
+    features folded into ``centroid_width`` columns, and are broadcast, so together they take at most
+    ``centroid_bytes``.
+    """
 
-def _centroids(assigned: DataFrame) -> np.ndarray:
-    """The mean direction of the vectors of each ``cell``, as the rows of a matrix."""
+    recall: float = 0.9
+    trial_queries: int = 400
+    cell_size: int = 64
+    centroid_width: int = 2048
+    centroid_bytes: int = 2**27
+
+
+@dataclass(frozen=True)
+class _Cells:
+    """The ``centroids`` of the regions, and the number of ``parts`` that each region is split into."""
+
+    centroids: np.ndarray
+    parts: np.ndarray
+
+    def nearest(self, features: pd.Series, weights: pd.Series, probes: int) -> list[np.ndarray]:
+        """Up to ``probes`` cells for each vector, its own first."""
+        regions = len(self.centroids)
+        ranks = np.arange(1, min(regions, 2 * probes) + 1)
+        first, second = np.nonzero((np.outer(ranks, ranks) <= 2 * probes) & (np.eye(len(ranks)) == (regions == 1)))
+        found = []
+        for start in range(0, len(features), _VECTORS_AT_ONCE):
+            rows = slice(start, start + _VECTORS_AT_ONCE)
+            closeness = folded(features.iloc[rows], weights.iloc[rows], self.centroids.shape[1]) @ self.centroids.T
+            order = np.argsort(-closeness, axis=1, kind="stable")
+            closeness = np.take_along_axis(closeness, order, axis=1)
+            cells = order[:, first] * regions + order[:, second] % self.parts[order[:, first]]
+            best = np.argsort(-2 * closeness[:, first] - closeness[:, second], axis=1, kind="stable")
+            found += [pd.unique(row)[:probes] for row in np.take_along_axis(cells, best, axis=1)]
+        return found
+
+    def column(self, vectors: DataFrame, probes: int) -> Column:
+        """:meth:`nearest` as a column of ``vectors``."""
+        shared = vectors.sparkSession.sparkContext.broadcast(self)
+
+        @F.pandas_udf("array<bigint>")
+        def nearest(features: pd.Series, weights: pd.Series) -> pd.Series:
+            return pd.Series(shared.value.nearest(features, weights, probes))
+
+        return nearest("features", "weights")
+
+
+def _regions(assigned: DataFrame, width: int) -> _Cells:
+    """Unsplit regions around the mean direction of the vectors of each ``cell``."""
     sums = (
         assigned.select("cell", F.inline(F.arrays_zip("features", "weights")))
-        .groupBy("cell", F.pmod("features", _CENTROID_WIDTH))
-        .sum("weights")
+        .groupBy("cell", F.pmod("features", width).cast("int").alias("feature"))
+        .agg(F.sum("weights").cast("float").alias("weight"))
+        .groupBy("cell")
+        .agg(F.collect_list(F.struct("feature", "weight")).alias("sums"))
     )
-    cells, columns, values = (column.to_numpy() for column in sums.toArrow().columns)
-    labels, rows = np.unique(cells, return_inverse=True)
-    centroids = np.zeros((len(labels), _CENTROID_WIDTH), np.float32)
-    centroids[rows, columns] = values
-    return centroids / np.linalg.norm(centroids, axis=1, keepdims=True)
-
-
-def _train(vectors: DataFrame, cells: int) -> np.ndarray:
-    centroids = _centroids(_draw(vectors, cells, "seeds").withColumn("cell", F.xxhash64("id")))
-    for _ in range(_KMEANS_PASSES):
-        centroids = _centroids(vectors.withColumn("cell", _nearest_cells(vectors, centroids, 1)[0]))
-    return centroids
+    rows = sums.select("cell", "sums.feature", "sums.weight").toArrow().sort_by("cell").to_pandas()
+    centroids = folded(rows["feature"], rows["weight"], width)
+    return _Cells(centroids / np.linalg.norm(centroids, axis=1, keepdims=True), np.ones(len(rows), np.int64))
+
+
+def _best_matches(queries: pd.DataFrame, members: pd.DataFrame, count: int) -> pd.DataFrame:
+    similarity = dot_products(queries, members)
+    # One more than asked for, since a query may meet itself.
+    keep = min(count + 1, len(members))
+    columns = np.argpartition(-similarity, keep - 1, axis=1)[:, :keep].ravel()
+    rows = np.repeat(np.arange(len(queries)), keep)
+    found = members[["id", "cell"]].iloc[columns].rename(columns={"id": "neighbour"})
+    return found.assign(id=queries["id"].to_numpy()[rows], similarity=similarity[rows, columns])
+
+
+def _ranked(matches: DataFrame, count: int) -> DataFrame:
+    others = matches.where("id <> neighbour AND similarity > 0")
+    return top_rows(others, ["id"], [F.desc("similarity"), "neighbour"], count, "rank")
+
+
+class NeighbourIndex:
+    """The ``members`` of each cell, and the ``visits`` that find ``count`` neighbours for each of some vectors."""
+
+    def __init__(self, vectors: DataFrame, count: int, settings: SearchSettings = SearchSettings()):
+        ship_package(vectors.sparkSession)
+        self._vectors, self._count, self._settings = vectors, count, settings
+        # Of any number of equal vectors, a few can stand in as neighbours for all, so copies cannot swell a cell.
+        distinct = materialize(top_rows(vectors, ["features", "weights"], ["id"], count + 1, "copy").drop("copy"))
+        cells = self._train(distinct)
+        self.members = materialize(distinct.withColumn("cell", cells.column(vectors, 1)[0]))
+        probing = materialize(vectors.withColumn("cells", cells.column(vectors, self._sufficient_probes(cells))))
+        self.visits = probing.select(*_VECTOR, F.explode("cells").alias("cell"))
+
+    def search(self) -> DataFrame:
+        """Cut each cell's visits and members into blocks, multiply block by block, and rank the best matches."""
+        sides = self.visits.selectExpr("cell", "true AS visits").union(self.members.selectExpr("cell", "false"))
+        blocks = sides.groupBy("cell").agg(
+            F.expr(f"ceil(count_if(visits) / {_VECTORS_PER_BLOCK}) AS left_blocks"),
+            F.expr(f"ceil(count_if(NOT visits) / {_VECTORS_PER_BLOCK}) AS right_blocks"),
+        )
+        layout, count = LookupTable(blocks.where("left_blocks > 0 AND right_blocks > 0"), ["cell"]), self._count
+        left, right = layout.join(self.visits), layout.join(self.members)
+        matches = compare_in_blocks(left, right, "cell", lambda *tile: _best_matches(*tile, count), _MATCH_SCHEMA)
+        return _ranked(matches, count).select("id", "rank", "neighbour", "similarity")
+
+    def _train(self, vectors: DataFrame) -> _Cells:
+        size, width, cell_size = vectors.count(), self._settings.centroid_width, self._settings.cell_size
+        # Regions start well below the size of a cell. With more vectors they grow, so that finding one stays cheap.
+        regions = min(4 * size // cell_size, 4 * math.isqrt(size), self._settings.centroid_bytes // (4 * width))
+        cells = _regions(_draw(vectors, max(regions, 1), "seeds").withColumn("cell", F.xxhash64("id")), width)
+        for _ in range(_KMEANS_PASSES):
+            cells = _regions(vectors.withColumn("cell", cells.column(vectors, 1)[0]), width)
+
+        parts = cells.parts.copy()
+        homes = vectors.select(cells.column(vectors, 1)[0].alias("cell"))
+        for cell, members in homes.groupBy("cell").count().collect():
+            parts[cell // len(parts)] = math.ceil(members / cell_size)
+        return _Cells(cells.centroids, parts)
+
+    def _sufficient_probes(self, cells: _Cells) -> int:
+        trials, count = _draw(self._vectors, self._settings.trial_queries, "trial").toArrow().to_pandas(), self._count
+        shared = self._vectors.sparkSession.sparkContext.broadcast(trials)
+
+        def exact_matches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for start in range(0, len(batch), _VECTORS_PER_BLOCK):
+                    yield _best_matches(shared.value, batch.iloc[start : start + _VECTORS_PER_BLOCK], count)
+
+        truth = _ranked(self.members.mapInPandas(exact_matches, _MATCH_SCHEMA), count).select("id", "cell").collect()
+        probes = 1
+        while probes < len(cells.centroids) ** 2:
+            probed = dict(zip(trials["id"], cells.nearest(trials["features"], trials["weights"], probes)))
+            if sum(cell in probed[query] for query, cell in truth) >= self._settings.recall * len(truth):
+                break
+            probes = math.ceil(1.1 * probes)
+        return probes
 
 
-def _search(queries: DataFrame, members: DataFrame, centroids: np.ndarray, probes: int, count: int) -> DataFrame:
-    """Each query's best ``count`` members in its nearest cells, and the ``probe`` (from 0) that found each.
-
-    A cell's queries and members are both cut into blocks, and a task multiplies one block with one block.
-    """
-    probing = materialize(queries.withColumn("cells", _nearest_cells(queries, centroids, probes)))
-    visits = probing.select(*_VECTOR, F.posexplode("cells").alias("probe", "cell"))
-    sides = visits.selectExpr("cell", "true AS visits").union(members.selectExpr("cell", "false"))
-    blocks = sides.groupBy("cell").agg(
-        F.expr(f"ceil(count_if(visits) / {_VECTORS_PER_BLOCK}) AS left_blocks"),
-        F.expr(f"ceil(count_if(NOT visits) / {_VECTORS_PER_BLOCK}) AS right_blocks"),
-    )
-    blocks = F.broadcast(blocks.where("left_blocks > 0 AND right_blocks > 0"))
-
-    def best_matches(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        similarity = dot_products(left, right)
-        # One more than asked for, since a query may meet itself.
-        keep = min(count + 1, len(right))
-        columns = np.argpartition(-similarity, keep - 1, axis=1)[:, :keep].ravel()
-        rows = np.repeat(np.arange(len(left)), keep)
-        found = left[["id", "probe"]].iloc[rows]
-        return found.assign(neighbour=right["id"].to_numpy()[columns], similarity=similarity[rows, columns])
-
-    schema = "id string, probe int, neighbour string, similarity double"
-    found = compare_in_blocks(visits.join(blocks, "cell"), members.join(blocks, "cell"), "cell", best_matches, schema)
-    matches = found.where("id <> neighbour AND similarity > 0")
-    return top_rows(matches, ["id"], [F.desc("similarity"), "probe", "neighbour"], count, "rank")
+def _draw(vectors: DataFrame, count: int, purpose: str) -> DataFrame:
+    return vectors.orderBy(F.xxhash64(F.lit(purpose), "id"), "id").limit(count)
 
 
-def nearest_neighbours(vectors: DataFrame, count: int, recall: float = 0.95) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, count: int, settings: SearchSettings = SearchSettings()) -> DataFrame:
     """Up to ``count`` rows of ``neighbour``, positive ``similarity`` and ``rank`` for each ``id``.
 
     ``vectors`` has a text ``id``, and arrays of ``features`` (hashes, in order) and non-negative ``weights``
-    of unit length. A few hundred trial queries search every cell, and all vectors then search as many cells
-    as held the share ``recall`` of those queries' true neighbours.
+    of unit length.
     """
     vectors = materialize(vectors.select(_VECTOR))
-    size = vectors.count()
-    if size == 0:
+    if vectors.isEmpty():
         return vectors.selectExpr("id", "1 AS rank", "id AS neighbour", "0D AS similarity")
-    centroids = _train(vectors, min(math.isqrt(size), _MAX_CELLS))
-
-    # Of any number of equal vectors, a few can stand in as neighbours for all, so copies cannot swell a cell.
-    distinct = top_rows(vectors, ["features", "weights"], ["id"], count + 1, "copy").drop("copy")
-    members = materialize(distinct.withColumn("cell", _nearest_cells(vectors, centroids, 1)[0]))
-
-    trial = _search(_draw(vectors, _TRIAL_QUERIES, "trial"), members, centroids, len(centroids), count)
-    (furthest,) = trial.agg(F.ceil(F.percentile("probe", recall))).first()
-    found = _search(vectors, members, centroids, (furthest or 0) + 1, count)
-    return found.select("id", "rank", "neighbour", "similarity")
+    return NeighbourIndex(vectors, count, settings).search()

@@ -1,25 +1,28 @@
 """Exact links between sets by Jaccard similarity, however many sets are similar to one another.
 
 Only sets that have a key in common are compared (see :mod:`tallywave.plans.overlap_keys`). A key with few holders
-names its few pairs, which a join verifies. Keys with many holders would name far too many, so they only gather
-their sets into clusters. A cluster is compared block by block as matrices, and its pairs never become rows.
+names its few pairs, which a join verifies. Keys with many holders would name far too many, so their sets are
+gathered into blocks instead. Two blocks that share such a key are compared as matrices, once, and their pairs never
+become rows. Blocks that share none are not compared, even if a chain of overlapping groups connects them.
 """
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywave.functions.sparse import dot_products, label_components
-from tallywave.plans.components import connected_components
+from tallywave.functions.sparse import dot_products
+from tallywave.plans.components import connected_components, merge_labels
 from tallywave.plans.joins import lookup_join
 from tallywave.plans.overlap_keys import OverlapRule, shared_keys
-from tallywave.plans.tiles import compare_in_blocks
+from tallywave.plans.ranking import with_position
+from tallywave.shipping import ship_package
 from tallywave.sources.workspace import materialize
 
 _FEW_HOLDERS = 32
 _SETS_PER_BLOCK = 1000
 _ELEMENTS_PER_BLOCK = 200_000
+_TILE = ["cluster", "low", "high"]
 
 
 def _candidates(keys: DataFrame, searches: DataFrame, rule: OverlapRule) -> DataFrame:
@@ -48,36 +51,70 @@ def _links_of_pairs(members: DataFrame, candidates: DataFrame, rule: OverlapRule
     )
 
 
-def _clusters(keys: DataFrame, searches: DataFrame) -> DataFrame:
-    """Put each set that ``searches`` into one ``cluster`` with all the sets that it could find."""
-    hubs = searches.groupBy("key").agg(F.min("id").alias("hub"), F.max("size").alias("largest"))
-    spokes = lookup_join(keys, materialize(hubs), ["key"]).where("size <= largest").select("id", "hub").distinct()
-    return connected_components(spokes).toDF("id", "cluster")
+def _is_crowded() -> Column:
+    # A set too large for a block is left to the join, which spreads its elements over tasks.
+    return (F.col("holders") > _FEW_HOLDERS) & (F.col("size") <= _ELEMENTS_PER_BLOCK)
+
 
+def plan_blocks(keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``cluster`` and ``block`` of each set that a crowded key concerns, and the pairs of blocks to compare.
 
-def _links_in_clusters(members: DataFrame, clusters: DataFrame, rule: OverlapRule) -> DataFrame:
-    sets = materialize(
-        lookup_join(members, clusters, ["id"])
-        .groupBy("cluster", "id", "size", "copies")
+    Within a cluster, sets are lined up by the first id that they share a key with, so that a block holds sets with
+    the same keys. A pair of blocks is a ``cluster``, a ``low`` block and a ``high`` one, which may be the same.
+    """
+    searches = F.col("searches") & _is_crowded()
+    hubs = keys.where(searches).groupBy("key").agg(F.min("id").alias("hub"), F.max("size").alias("largest"))
+    held = materialize(lookup_join(keys.withColumn("searches", searches), hubs, ["key"]).where("size <= largest"))
+    clusters = connected_components(held.select("id", "hub")).toDF("id", "cluster")
+
+    # A large set takes several places in the line, which bounds a block's elements as well as its sets.
+    places = F.explode(F.sequence(F.lit(1), F.ceil(F.col("size") * _SETS_PER_BLOCK / _ELEMENTS_PER_BLOCK)))
+    line = held.groupBy("id", "size").agg(F.min("hub").alias("hub")).join(clusters, "id").withColumn("place", places)
+    block = F.expr(f"(min(position) - 1) div {_SETS_PER_BLOCK} AS block")
+    blocks = materialize(with_position(line, ["cluster"], ["hub", "id", "place"]).groupBy("id", "cluster").agg(block))
+
+    by_key = held.join(blocks, "id").groupBy("key", "cluster", "block").agg(F.bool_or("searches").alias("searches"))
+    by_key = materialize(by_key)
+    meetings = lookup_join(by_key, by_key.where("searches").selectExpr("key", "block AS other"), ["key"])
+    return blocks, materialize(_with_tile(meetings, "block", "other").select(_TILE).distinct())
+
+
+def _with_tile(pairs: DataFrame, one: str, other: str) -> DataFrame:
+    return pairs.withColumns({"low": F.least(one, other), "high": F.greatest(one, other)})
+
+
+def _outside_tiles(candidates: DataFrame, blocks: DataFrame, tiles: DataFrame) -> DataFrame:
+    for side in "ab":
+        candidates = candidates.join(blocks.toDF(side, f"cluster_{side}", f"block_{side}"), side, "left")
+    placed = candidates.withColumn("cluster", F.expr("if(cluster_a = cluster_b, cluster_a, NULL)"))
+    return lookup_join(_with_tile(placed, "block_a", "block_b"), tiles, _TILE, "left_anti").select("a", "b")
+
+
+def _links_in_tiles(members: DataFrame, blocks: DataFrame, tiles: DataFrame, rule: OverlapRule) -> DataFrame:
+    def compare(tile: pd.DataFrame) -> pd.DataFrame:
+        ids, sizes, copies = (tile[name].to_numpy() for name in ("id", "size", "copies"))
+        left, right = (np.flatnonzero(tile["block"] == tile[side]) for side in ("low", "high"))
+        overlap = dot_products(tile.iloc[left], tile.iloc[right])
+        union = np.add.outer(sizes[left], sizes[right]) - overlap
+        linked = (overlap >= rule.at_least) & (100 * overlap >= rule.percent * union)
+        rows, columns = np.nonzero(np.triu(linked, 1) if len(left) == len(tile) else linked)
+        one, other = left[rows], right[columns]
+        links = np.zeros(len(tile), np.int64)
+        np.add.at(links, one, copies[other])
+        np.add.at(links, other, copies[one])
+        labels = merge_labels(np.arange(len(tile)), one, other)
+        return pd.DataFrame({"id": ids, "connected_to": ids[labels], "links": links})[links > 0]
+
+    ship_package(members.sparkSession)
+    sets = (
+        lookup_join(members, blocks, ["id"])
+        .groupBy("cluster", "block", "id", "size", "copies")
         .agg(F.collect_list("element").alias("features"))
+        .withColumn("weights", F.array_repeat(F.lit(1), F.size("features")))
     )
-    blocks = F.ceil(F.greatest(F.count("*") / _SETS_PER_BLOCK, F.sum("size") / _ELEMENTS_PER_BLOCK))
-    layout = sets.groupBy("cluster").agg(blocks.alias("left_blocks"), blocks.alias("right_blocks"))
-    sets = lookup_join(sets, layout, ["cluster"]).withColumn("weights", F.array_repeat(F.lit(1), F.size("features")))
-    at_least, percent = rule.at_least, rule.percent
-
-    def compare(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        left_ids, right_ids = left["id"].to_numpy(), right["id"].to_numpy()
-        overlap = dot_products(left, right)
-        union = np.add.outer(left["size"].to_numpy(), right["size"].to_numpy()) - overlap
-        linked = (overlap >= at_least) & (100 * overlap >= percent * union) & np.not_equal.outer(left_ids, right_ids)
-        labels = label_components(linked)
-        # The sets on the right count these links in the tile that has them on the left.
-        links = np.pad(linked @ right["copies"].to_numpy(), (0, len(right)))
-        rows = {"id": np.concatenate([left_ids, right_ids]), "connected_to": left_ids[labels], "links": links}
-        return pd.DataFrame(rows)[labels >= 0]
-
-    return compare_in_blocks(sets, sets, "cluster", compare, "id string, connected_to string, links bigint")
+    seats = tiles.selectExpr(*_TILE, "explode(array_distinct(array(low, high))) AS block")
+    seated = lookup_join(sets, seats, ["cluster", "block"])
+    return seated.groupBy(_TILE).applyInPandas(compare, "id string, connected_to string, links bigint")
 
 
 def similarity_groups(members: DataFrame, rule: OverlapRule) -> DataFrame:
@@ -88,18 +125,13 @@ def similarity_groups(members: DataFrame, rule: OverlapRule) -> DataFrame:
     Elements that only one set holds may be left out, but count for its size.
     """
     keys = shared_keys(members, rule)
-    # A set too large for a block is left to the join, which spreads its elements over tasks.
-    is_crowded = (F.col("holders") > _FEW_HOLDERS) & (F.col("size") <= _ELEMENTS_PER_BLOCK)
-    rare, crowded = keys.where(F.col("searches") & ~is_crowded), keys.where(F.col("searches") & is_crowded)
-    candidates = _candidates(keys, rare, rule)
-    if crowded.isEmpty():
+    candidates = _candidates(keys, keys.where(F.col("searches") & ~_is_crowded()), rule)
+    if keys.where(F.col("searches") & _is_crowded()).isEmpty():
         links = _links_of_pairs(members, candidates, rule)
     else:
-        clusters = materialize(_clusters(keys, crowded))
-        for side in "ab":
-            candidates = candidates.join(clusters.toDF(side, f"cluster_{side}"), side, "left")
-        apart = candidates.where("(cluster_a = cluster_b) IS NOT TRUE").select("a", "b")
-        links = _links_of_pairs(members, apart, rule).union(_links_in_clusters(members, clusters, rule))
+        blocks, tiles = plan_blocks(keys)
+        listed = _links_of_pairs(members, _outside_tiles(candidates, blocks, tiles), rule)
+        links = listed.union(_links_in_tiles(members, blocks, tiles, rule))
 
     links = materialize(links)
     components = connected_components(links.select("id", "connected_to")).toDF("id", "component")

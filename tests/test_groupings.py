@@ -12,11 +12,13 @@ import pytest
 
 from tallywave.models.effects import smoothed_usage_effects
 from tallywave.models.fleets import lockstep_subscriber_groups
-from tallywave.models.lookalikes import lookalike_subscribers
+from tallywave.models.lookalikes import lookalike_subscribers, usage_vectors
 from tallywave.models.segments import segment_subscribers
 from tallywave.models.unusual_days import unusual_day_scores
 from tallywave.operators.deviations import robust_usage_baselines
 from tallywave.plans import neighbours
+from tallywave.sources.tables import load_table
+from tallywave.sources.workspace import materialize
 from tests.awkward_tables import record, write_tables
 from tests.support import AS_IF_LARGE, as_pandas, assert_rows, configured, rome, select_records
 
@@ -132,6 +134,24 @@ def test_lookalikes_among_many_copies_and_in_cells_of_several_blocks(spark, tmp_
     _assert_close_neighbours(spark, write_tables(tmp_path, usage_records=records))
 
 
+def test_ten_times_the_subscribers_take_about_ten_times_the_comparisons(spark, sample_dir, large_sample_dir):
+    def compared_pairs(data_dir: str) -> int:
+        index = neighbours.NeighbourIndex(materialize(usage_vectors(load_table(spark, data_dir, "usage_records"))), 5)
+        return index.visits.select("cell").join(index.members.select("cell"), "cell").count()
+
+    assert compared_pairs(large_sample_dir) < 20 * compared_pairs(sample_dir)
+    _assert_close_neighbours(spark, large_sample_dir)
+
+
+def test_cells_stay_small_when_few_centroids_fit_the_broadcast(spark, large_sample_dir):
+    vectors = materialize(usage_vectors(load_table(spark, large_sample_dir, "usage_records")))
+    index = neighbours.NeighbourIndex(vectors, 5, neighbours.SearchSettings(cell_size=16, centroid_bytes=20 * 4 * 2048))
+    assert index.members.count() / index.members.select("cell").distinct().count() < 32
+    found = as_pandas(index.search()).similarity.sum()
+    best = as_pandas(neighbours.nearest_neighbours(vectors, 5)).similarity.sum()
+    assert found > 0.99 * best
+
+
 def test_fleets_equal_a_comparison_of_all_pairs(spark, data_dir):
     assert_rows(lockstep_subscriber_groups(spark, data_dir), _fleets(data_dir))
 

@@ -12,7 +12,7 @@ from tallywave.operators.consent import consenting_records
 from tallywave.operators.profiles import monthly_profile
 from tallywave.operators.records import decoded_messages
 from tallywave.operators.subscribers import top_subscribers_by_signature
-from tallywave.plans import similar_sets
+from tallywave.plans import joins, similar_sets
 from tallywave.plans.components import connected_components
 from tallywave.plans.cooccurrence import cooccurrence
 from tallywave.plans.joins import join_groups, lookup_join
@@ -151,6 +151,30 @@ def test_large_clusters_of_near_copies_have_exact_links(spark, monkeypatch):
     assert_rows(similarity_groups(_members(spark, sets), RULE), _similarity_groups(sets))
 
 
+def test_a_chain_of_fleets_costs_in_proportion_to_its_length(spark, monkeypatch):
+    monkeypatch.setattr(similar_sets, "_FEW_HOLDERS", 8)
+    monkeypatch.setattr(similar_sets, "_SETS_PER_BLOCK", 10)
+
+    def fleets(count: int) -> dict[str, set]:
+        return {f"{f:02}-{n}": {*range(8 * f, 8 * f + 24), -10 * f - n - 1} for f in range(count) for n in range(10)}
+
+    _, short = similar_sets.plan_blocks(shared_keys(_members(spark, fleets(8)), RULE))
+    blocks, long = similar_sets.plan_blocks(shared_keys(_members(spark, fleets(32)), RULE))
+    assert blocks.select("cluster").distinct().count() == 1 and long.where("low > high").isEmpty()
+    assert long.count() <= 5 * short.count() and long.count() < 32 * 32 / 8
+    assert_rows(similarity_groups(_members(spark, fleets(8)), RULE), _similarity_groups(fleets(8)))
+
+
+def test_the_largest_groups_are_joined_without_a_shuffle_and_the_rest_with_one(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_HOT_KEYS", 3)
+    rows = spark.range(0, 3000, numPartitions=6).selectExpr("if(id % 3 = 0, -1, id div 10) AS key", "id")
+    groups = rows.groupBy("key").agg(F.count("*").alias("members"))
+    with configured(spark, AS_IF_LARGE | UNCOALESCED):
+        joined = joins.join_largest_apart(rows, groups, ["key"])
+        assert_rows(joined, rows_of(rows.join(groups, "key")))
+        assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 500
+
+
 @pytest.mark.parametrize("common_elements", [0, 20])
 def test_unrelated_sets_are_hardly_ever_compared(spark, common_elements):
     rng = random.Random(5)
