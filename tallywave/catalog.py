@@ -11,12 +11,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywave import jobs, models, operators, streaming
+from tallywave.operators.consent import load_consents
+from tallywave.operators.subscribers import load_allowances
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+# These have the signature of a query, but only prepare an input.
+_LOADERS = (load_allowances, load_consents)
+
 
 def _is_query(member: object) -> bool:
-    if not inspect.isfunction(member) or member.__name__.startswith("_"):
+    if not inspect.isfunction(member) or member.__name__.startswith("_") or member in _LOADERS:
         return False
     signature = inspect.signature(member)
     required = [name for name, parameter in signature.parameters.items() if parameter.default is parameter.empty]

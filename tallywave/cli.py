@@ -18,8 +18,9 @@ from tallywave.defaults import FILES_PER_BATCH, FLUSH_INTERVAL, TIME_ZONE
 from tallywave.jobs.backfill import backfill_messages
 from tallywave.jobs.compaction import CompactedLake
 from tallywave.jobs.consent_tables import write_consent_snapshot
-from tallywave.jobs.erasure import erase_subscribers, withdrawn_numbers
+from tallywave.jobs.erasure import erase_subscribers, verify_csv_erased, withdrawn_numbers
 from tallywave.jobs.month_tables import month_tables, refresh_month
+from tallywave.jobs.named_tables import publish_month
 from tallywave.jobs.profile_export import export_month
 from tallywave.jobs.rekey import rekey_lake
 from tallywave.jobs.retention import RETENTION_DAYS, expire_days, expired_totals
@@ -30,17 +31,17 @@ from tallywave.session import build_session
 from tallywave.sources.archive import stream_archive
 from tallywave.sources.consent_file import read_consent_file
 from tallywave.sources.files import Files
-from tallywave.sources.lake import current_month, scan_lake_csv, stream_lake_csv
+from tallywave.sources.lake import current_month, scan_lake_csv, scan_month, stream_lake_csv
 from tallywave.sources.messages import read_message_stream
-from tallywave.sources.record_lake import record_lake
+from tallywave.sources.record_lake import open_record_lake
+from tallywave.streaming.broker_ingest import broker_ingest_job, delivery_account
 from tallywave.streaming.ingest import ingest_job, quarantine_job
 from tallywave.streaming.job import StreamJob
 from tallywave.streaming.monitor import HALF_MINUTE, LAST_15_MINUTES, MonitorSettings, on_time_monitor, usage_monitor
-from tallywave.streaming.sinks import as_json, broker_topic, file_topic, through
+from tallywave.streaming.sinks import as_json, broker_topic, file_topic, print_rows, through
 
 # A lake file is dated when it is written, a little before readers can see it. A refresh stays this far behind.
 _SETTLING_TIME = timedelta(minutes=5)
-_ROWS_SHOWN = 50
 
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
@@ -48,6 +49,17 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     _run(ingest_job(_messages(spark, args), args.lake, args.checkpoint, args.flush_seconds, args.tz), args)
 
 
+def ingest_broker(spark: SparkSession, args: Namespace) -> None:
+    """Ingest a broker's deliveries, storing each message once however often it is delivered."""
+    options = dict(args.option)
+    _run(broker_ingest_job(spark, args.source, options, args.lake, args.checkpoint, args.flush_seconds, args.tz), args)
+
+
+def deliveries(spark: SparkSession, args: Namespace) -> None:
+    """Account per day for the deliveries that ingest-broker has consumed."""
+    _deliver(delivery_account(spark, args.lake, _existing(spark, args.checkpoint), args.tz), args)
+
+
 def quarantine(spark: SparkSession, args: Namespace) -> None:
     """Keep the messages that ingest rejects, with their reasons."""
     _run(quarantine_job(_messages(spark, args), args.target, args.checkpoint, args.flush_seconds, args.tz), args)
@@ -56,7 +68,7 @@ def quarantine(spark: SparkSession, args: Namespace) -> None:
 def monitor(spark: SparkSession, args: Namespace) -> None:
     """Follow the lake, and publish masked usage alerts and counts of late records."""
     records, gate, settings = _monitored(spark, args, HALF_MINUTE)
-    topics = _topics(spark, args)
+    topics, settings = _topics(spark, args), replace(settings, console_rows=args.rows)
     job = usage_monitor(records, gate, *topics, args.checkpoint, settings, not args.whole_windows, args.console)
     _run(job, args)
 
@@ -83,6 +95,13 @@ def refresh_changed(spark: SparkSession, args: Namespace) -> None:
         print(f"refreshed {year}-{month:02}")
 
 
+def publish(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild one month's profile from the CSV lake as a named table of the catalog."""
+    month = args.month or current_month(args.tz)
+    records = scan_month(spark, args.lake, *month, args.tz).where("NOT malformed")
+    print(f"published {publish_month(records, args.namespace, month, args.tz)}")
+
+
 def report(spark: SparkSession, args: Namespace) -> None:
     """Add up the stored profiles per month, category and hour."""
     _deliver(signature_hour_totals(month_tables(spark, _existing(spark, args.profiles)).read()), args)
@@ -105,27 +124,28 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite the new and changed days of the CSV lake as Parquet."""
+    """Add the CSV lake's new files to two record lakes, TARGET/records and TARGET/quarantine."""
     for day in CompactedLake(spark, args.target).compact(args.lake, tz=args.tz):
         print(f"compacted {day}")
 
 
 def erase(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite a record lake without the subscribers who have withdrawn consent."""
-    lake = record_lake(spark, _existing(spark, args.records))
-    _deliver(erase_subscribers(lake, withdrawn_numbers(spark.read.parquet(args.updates))), args)
+    """Rewrite a record lake without withdrawn subscribers. With --lake, fail if that CSV still holds any."""
+    numbers = withdrawn_numbers(spark.read.parquet(args.updates))
+    _deliver(erase_subscribers(open_record_lake(spark, args.records), numbers), args)
+    if args.lake:
+        verify_csv_erased(_existing(spark, args.lake), numbers)
 
 
 def expire(spark: SparkSession, args: Namespace) -> None:
     """Store the totals of a record lake's old days, and print the folders that can then be deleted."""
-    lake = record_lake(spark, _existing(spark, args.records))
+    lake = open_record_lake(spark, args.records)
     expire_days(lake, expired_totals(spark, args.target), remove_folder=print, keep_days=args.keep_days)
 
 
 def rekey(spark: SparkSession, args: Namespace) -> None:
     """Copy a record lake with keyed pseudonyms in place of its hashes."""
-    lake = record_lake(spark, _existing(spark, args.records))
-    rekey_lake(lake.read(), args.target, Path(args.secret_file).read_bytes())
+    rekey_lake(open_record_lake(spark, args.records).read(), args.target, Path(args.secret_file).read_bytes())
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -157,7 +177,8 @@ def _monitored(
     files_per_batch = args.files_per_batch or None
     if args.archive:
         return stream_archive(spark, args.lake, files_per_batch), gate, replace(settings, observed_at="arrival_ts")
-    return stream_lake_csv(spark, args.lake, files_per_batch, args.tz).where("NOT malformed"), gate, settings
+    records = stream_lake_csv(spark, args.lake, files_per_batch, args.tz, args.flush_seconds)
+    return records.where("NOT malformed"), gate, settings
 
 
 def _topics(spark: SparkSession, args: Namespace) -> list:
@@ -178,7 +199,7 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
-        result.show(_ROWS_SHOWN, truncate=False)
+        print_rows(result, args.rows)
 
 
 def _year_and_month(text: str) -> tuple[int, int]:
@@ -200,7 +221,7 @@ _FLAGS = {
     "console": dict(action="store_true", help="also print both results"),
     "data": dict(help="folder of the input tables"),
     "files-per-batch": dict(type=int, default=FILES_PER_BATCH, help="0 takes all new files (default: %(default)s)"),
-    "flush-seconds": dict(type=int, default=FLUSH_INTERVAL, help="time between writes (default: %(default)s)"),
+    "flush-seconds": dict(type=int, default=FLUSH_INTERVAL, help="time between lake writes (default: %(default)s)"),
     "history": dict(help="Parquet records that show which subscribers are busy, for very large consent files"),
     "keep-days": dict(type=int, default=RETENTION_DAYS, help="retention period (default: %(default)s)"),
     "lake": dict(help="root of the CSV lake"),
@@ -208,16 +229,18 @@ _FLAGS = {
     "late-topic": dict(help="where late records go: a folder, or a topic name with --brokers"),
     "messages": dict(help="Parquet table of payload and arrival_ts"),
     "month": dict(type=_year_and_month, metavar="YYYY-MM", help="default: the current local month"),
+    "namespace": dict(help="namespace of the catalog that holds the month tables"),
     "once": dict(action="store_true", help="process what has arrived, then stop"),
     "option": dict(type=_key_and_value, action="append", metavar="KEY=VALUE", help="an option of the source"),
-    "output": dict(help="new Parquet folder for the result; without it, the first rows are printed"),
+    "output": dict(help="new Parquet folder for the result; without it, the result is printed"),
     "profiles": dict(help="root of the month tables"),
     "records": dict(help="root of a record lake (Parquet by arrival day)"),
+    "rows": dict(type=int, help="the most rows to print (default: all)"),
     "run-log": dict(help="folder in which runs are remembered"),
     "run-time": dict(type=datetime.fromisoformat, help="ISO time up to which the lake is complete"),
     "secret-file": dict(help="file whose bytes are the key"),
     "slide": dict(type=int, help="seconds between the starts of windows"),
-    "source": dict(help="kafka, text or parquet"),
+    "source": dict(help="kafka, topic-dump, or (not for ingest-broker) text or parquet"),
     "target": dict(help="folder to write to"),
     "threshold": dict(type=float, help="usage above which a window alerts"),
     "tz": dict(default=TIME_ZONE, help="zone of local times (default: %(default)s)"),
@@ -240,22 +263,25 @@ def build_parser() -> ArgumentParser:
         return command
 
     monitor_paths = "lake consents alert-topic late-topic checkpoint"
-    monitor_settings = "brokers window slide threshold late-after files-per-batch archive history once tz"
+    monitor_settings = "brokers window slide threshold late-after files-per-batch flush-seconds archive history once tz"
     add(ingest, "source option lake checkpoint", optional="flush-seconds once tz")
+    add(ingest_broker, "source option lake checkpoint", optional="flush-seconds once tz")
+    add(deliveries, "lake checkpoint", optional="output rows tz")
     add(quarantine, "source option target checkpoint", optional="flush-seconds once tz")
-    add(monitor, monitor_paths, optional=f"{monitor_settings} whole-windows console")
+    add(monitor, monitor_paths, optional=f"{monitor_settings} whole-windows console rows")
     add(monitor_on_time, monitor_paths, optional=monitor_settings)
     add(refresh, "lake profiles", optional="month consents tz")
     add(refresh_changed, "lake profiles run-log", optional="run-time consents tz")
-    add(report, "profiles", optional="output")
+    add(publish, "lake namespace", optional="month tz")
+    add(report, "profiles", optional="output rows")
     add(export, "profiles target", optional="month tz")
     add(load_consents, "consents target")
-    add(backfill, "messages target", optional="output tz")
+    add(backfill, "messages target", optional="output rows tz")
     add(compact, "lake target", optional="tz")
-    add(erase, "records updates", optional="output")
+    add(erase, "records updates", optional="lake output rows")
     add(expire, "records target", optional="keep-days")
     add(rekey, "records target secret-file")
-    add(query, "data", optional="output").add_argument("name", choices=all_queries(), metavar="NAME")
+    add(query, "data", optional="output rows").add_argument("name", choices=all_queries(), metavar="NAME")
     commands.add_parser("queries", help="List the queries.")
     return parser
 

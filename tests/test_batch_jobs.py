@@ -16,16 +16,20 @@ from tallywave.jobs.active_subscribers import active_subscribers, sketch_table,
 from tallywave.jobs.compaction import CompactedLake
 from tallywave.jobs.erasure import erase_subscribers
 from tallywave.jobs.event_date_lake import event_date_lake, load_arrival_month
+from tallywave.jobs.lifecycle import RetainedLake
 from tallywave.jobs.month_tables import month_tables, refresh_month
+from tallywave.jobs.named_tables import publish_month
 from tallywave.jobs.profile_export import export_month, read_export
 from tallywave.jobs.retention import expire_days, expired_totals, usage_by_tier
 from tallywave.schema import PROFILE_SCHEMA, RECORD_SCHEMA
 from tallywave.sources.archive import append_archive
+from tallywave.sources.files import Files
 from tallywave.sources.lake import current_month, lake_folder, scan_month
-from tallywave.sources.record_lake import record_lake
+from tallywave.sources.messages import read_message_stream
+from tallywave.sources.record_lake import open_record_lake, record_lake
 from tallywave.sources.tables import load_table
-from tests.awkward_tables import record
-from tests.support import Interrupted, assert_rows, data_files, failing_once, rome
+from tests.awkward_tables import record, write_table
+from tests.support import Interrupted, assert_rows, data_files, failing_once, md5, rome
 
 RECORDS = [
     record("a", "web", 1.0, rome("2025-10-01T10:00")),
@@ -113,7 +117,7 @@ def test_a_day_that_lost_rows_is_not_done(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(compacted.records, "replace_partitions", lambda *_args, **_kwargs: None)
     with pytest.raises(VerificationError):
         compacted.compact(f"{tmp_path}/lake")
-    assert compacted.done_days().isEmpty()
+    assert compacted.done_files().isEmpty()
 
 
 def test_a_backfill_that_loses_rows_fails(spark, awkward_dir, tmp_path, monkeypatch):
@@ -122,6 +126,70 @@ def test_a_backfill_that_loses_rows_fails(spark, awkward_dir, tmp_path, monkeypa
         backfill.backfill_messages(load_table(spark, awkward_dir, "usage_messages"), f"{tmp_path}/archive")
 
 
+def test_a_backfill_opens_only_its_own_days_and_can_be_repeated_after_a_stop(spark, tmp_path, monkeypatch):
+    def load(*days: int):
+        rows = [(b"1,web,5,01/11/2025-10:00:00", rome(f"2025-11-0{day}T10:00")) for day in days]
+        account = backfill.backfill_messages(spark.createDataFrame(rows, ["payload", "arrival_ts"]), str(tmp_path))
+        return account.select("arrival_date", "messages", "loaded")
+
+    # Reading this file would fail.
+    write_lake_file(tmp_path, (2025, 10, 31), name="not-compressed.csv.gz")
+    monkeypatch.setattr(Files, "rename", failing_once(Files.rename, at_call=2))
+    with pytest.raises(Interrupted):
+        load(1, 1, 2)
+    for _ in range(2):
+        assert_rows(load(1, 1, 2), [(date(2025, 11, 1), 2, 2), (date(2025, 11, 2), 1, 1)])
+
+
+def test_a_stopped_pass_over_a_grown_day_doubles_nothing_and_restores_no_erased_row(spark, tmp_path, monkeypatch):
+    lake, compacted = tmp_path / "lake", CompactedLake(spark, f"{tmp_path}/compacted")
+    write_lake_file(lake, (2025, 11, 1), "a,web,1,01/11/2025-10:00:00", "b,web,2,01/11/2025-10:00:00")
+    compacted.compact(str(lake))
+    write_lake_file(lake, (2025, 11, 1), "b,web,4,01/11/2025-10:00:00", name="second file.csv")
+    monkeypatch.setattr(compacted.records, "rewrite", failing_once(compacted.records.rewrite))
+    with pytest.raises(Interrupted):
+        compacted.compact(str(lake))
+    erase_subscribers(open_record_lake(spark, compacted.records.root), spark.sql("SELECT 'a' AS number"))
+
+    compacted.compact(str(lake))
+    assert_rows(compacted.records.read().select("number", "usage"), [("b", 2.0), ("b", 4.0)])
+
+
+def test_the_lake_lifecycle_resumes_after_stops_and_takes_more_messages(spark, tmp_path):
+    def message(number: int, usage: int, day: int) -> tuple:
+        return 0, f"{number},web,{usage},01/11/2025-10:00:00".encode(), rome(f"2025-11-{day:02}T10:00")
+
+    def run(remove_folder):
+        messages = read_message_stream(spark, "parquet", {"path": f"{tmp_path}/messages-*"})
+        updates = spark.sql("SELECT 1L update_id, '2' number, 'no' consent, now() changed_at, now() received_at")
+        return RetainedLake(spark, f"{tmp_path}/lake", remove_folder).run(messages, updates).drop("signature")
+
+    write_table(tmp_path / "messages-1", "usage_messages", [message(1, 1, 1), message(2, 2, 1), message(1, 4, 2)])
+    with pytest.raises(Interrupted):
+        run(failing_once(rmtree))
+    write_table(tmp_path / "messages-2", "usage_messages", [message(1, 8, 2), message(2, 16, 9)])
+    with pytest.raises(VerificationError, match="still in"):
+        run(lambda _folder: None)
+    expected = [(1, "summary", 1, 1, 1.0), (2, "detail", 0, 2, 12.0), (9, "detail", 1, 0, 0.0)]
+    for _ in range(2):
+        assert_rows(run(rmtree), [(date(2025, 11, day), *figures) for day, *figures in expected])
+
+    every_file = [str(path) for path in tmp_path.rglob("*.parquet")]
+    assert_rows(spark.read.schema("number string").parquet(*every_file).dropna(), [(md5("1"),)] * 2)
+    assert not list(tmp_path.rglob("*.csv"))
+
+
+def test_a_named_table_is_replaced_on_its_own_and_read_in_sql(spark, records, tmp_path):
+    spark.sql(f"CREATE NAMESPACE named_months LOCATION '{tmp_path}'")
+    assert publish_month(records, "named_months", (2025, 10)) == "named_months.batch_kpi202510"
+    october = data_files(tmp_path)
+    for given, expected in [(records, [("b", "web", 23, 8.0)]), (records.where("usage < 8"), [])]:
+        publish_month(given, "named_months", (2025, 11))
+        assert_rows(spark.sql("SELECT * FROM named_months.batch_kpi202511"), expected)
+    assert october <= data_files(tmp_path) and spark.table("named_months.batch_kpi202510").count() == 3
+    assert [table.name for table in spark.catalog.listTables("named_months")] == ["batch_kpi202510", "batch_kpi202511"]
+
+
 def test_late_records_join_an_old_event_date_once(spark, records, tmp_path):
     lake = event_date_lake(spark, str(tmp_path))
     for month in (10, 11, 11):

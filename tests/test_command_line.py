@@ -12,6 +12,7 @@ import pytest
 
 from tallywave.catalog import all_queries
 from tallywave.cli import main
+from tallywave.errors import VerificationError
 from tallywave.jobs.month_tables import month_tables
 from tallywave.jobs.profile_export import read_export
 from tallywave.sources.record_lake import record_lake
@@ -79,8 +80,11 @@ def run_monitor(spark, command: str, lake: Path, work: Path) -> list[list[str]]:
     """Catch up on a lake and return the messages of the alert topic and of the late topic."""
     topics = {"alert_topic": work / "alerts", "late_topic": work / "late"}
     consents = lake.parent / "consents.csv"
-    run(f"{command} --once", lake=lake, consents=consents, checkpoint=work / "checkpoint", files_per_batch=0, **topics)
-    return [sorted(row.value for row in file_topic(spark, str(topic)).read().collect()) for topic in topics.values()]
+    run(f"{command} --once", lake=lake, consents=consents, checkpoint=work / "checkpoint", **topics)
+    alerts, late = (file_topic(spark, str(topic)) for topic in topics.values())
+    # Late counts are sent in full with every batch, and late records once.
+    sent = alerts.read(), late.read() if "on-time" in command else late.read_latest()
+    return [sorted(row.value for row in messages.collect()) for messages in sent]
 
 
 def test_ingest_writes_headed_csv_under_unpadded_arrival_dates(site):
@@ -162,6 +166,42 @@ def test_erase_rekey_and_expire(spark, site, tmp_path, capsys):
     assert len(numbers) == 10 and len(set(numbers)) == 3 and {len(number) for number in numbers} == {64}
 
 
+def test_ingested_records_can_be_compacted_erased_and_expired(spark, site, tmp_path, capsys):
+    records, updates = tmp_path / "records", site / "data/consent_updates.parquet"
+    run("compact", lake=site / "lake", target=tmp_path)
+    run("erase", records=records, updates=updates)
+    run("erase", records=tmp_path / "quarantine", updates=updates)
+    run("expire", records=records, target=tmp_path / "totals", keep_days=28)
+    assert capsys.readouterr().out.endswith(f"\n{records}/arrival_year=2020/arrival_month=11/arrival_day=2\n")
+    others = [(md5(number),) for number, *_ in EVENTS if number != "33"]
+    assert_rows(spark.read.parquet(str(records)).select("number"), others)
+
+    with pytest.raises(VerificationError, match="1 rows of erased subscribers"):
+        run("erase", records=records, updates=updates, lake=site / "lake")
+
+
+def test_erase_and_expire_refuse_other_layouts(spark, site, tmp_path):
+    load_table(spark, f"{site}/data", "usage_records").write.partitionBy("arrival_day").parquet(f"{tmp_path}/other")
+    for folder in (tmp_path / "other", site / "lake"):
+        with pytest.raises(ValueError, match="not a record lake"):
+            run("erase", records=folder, updates=site / "data/consent_updates.parquet")
+        with pytest.raises(ValueError, match="not a record lake"):
+            run("expire", records=folder, target=tmp_path / "totals")
+
+
+def test_a_published_month_is_read_by_name(spark, site, tmp_path):
+    spark.sql(f"CREATE NAMESPACE published LOCATION '{tmp_path}'")
+    run("publish", lake=site / "lake", namespace="published", month="2020-11")
+    assert_rows(spark.sql("SELECT * FROM published.batch_kpi202011"), [row[2:] for row in NOVEMBER])
+
+
+def test_a_result_is_printed_whole_unless_rows_are_limited(site, capsys):
+    run("query monthly_profile", data=site / "data")
+    assert len(capsys.readouterr().out.splitlines()) == 1 + len(NOVEMBER + DECEMBER)
+    run("query monthly_profile", data=site / "data", rows=2)
+    assert capsys.readouterr().out.splitlines()[3:] == ["... and more rows"]
+
+
 def test_rekey_refuses_to_replace_a_lake(spark, site, tmp_path):
     lake = record_lake(spark, f"{tmp_path}/lake")
     lake.create(load_table(spark, f"{site}/data", "usage_records"))
@@ -178,7 +218,7 @@ def test_a_mistyped_input_fails_instead_of_reading_as_empty(spark, tmp_path):
 
 def test_the_documented_queries_exist():
     documented = re.findall(r"^\| \[`(\w+)`", (Path(__file__).parents[1] / "docs/queries.md").read_text(), re.MULTILINE)
-    assert all_queries().keys() ^ documented == {"load_allowances", "load_consents"}
+    assert sorted(documented) == list(all_queries())
 
 
 def test_queries_are_listed_and_run_by_name(spark, site, tmp_path, capsys):
