@@ -9,7 +9,6 @@ to the shared folder and read again, so a lost executor costs a few tasks of one
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallywave.llm.decontamination import drop_contaminated
 from tallywave.llm.mixing import mix_sources, source_rates
