@@ -20,20 +20,24 @@ def sample_labels(docs: DataFrame, labels: DataFrame, max_examples: int) -> Data
     labelled both ways counts as 1.
     """
     known = labels.select("doc_id", F.col("label").cast("int")).where("label IN (0, 1)")
-    known = known.groupBy("doc_id").agg(F.max("label").alias("label")).join(docs.select("doc_id"), "doc_id", "left_semi")
+    known = known.groupBy("doc_id").agg(F.max("label").alias("label"))
+    known = known.join(docs.select("doc_id"), "doc_id", "left_semi")
     return F.broadcast(materialize(known.orderBy(F.xxhash64("doc_id")).limit(max_examples)))
 
 
-def platt_scaling(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """The slope and intercept of the sigmoid that turns margins into probabilities (Platt, 1999).
+def platt_scaling(signals: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, float]:
+    """The slopes and intercept of the sigmoid that turns columns of signals into probabilities (Platt, 1999).
 
-    The targets are smoothed, so few or perfectly separated examples give finite values, and none give 0.5.
+    The targets are smoothed, so few or perfectly separated examples give finite values, and none give 0.5. A stronger
+    signal must never lower a probability, so one whose slope comes out negative is left out.
     """
     positives, negatives = labels.sum(), len(labels) - labels.sum()
     targets = np.where(labels, (positives + 1) / (positives + 2), 1 / (negatives + 2))
-    inputs, weights = np.column_stack([margins, np.ones(len(margins))]), np.zeros(2)
+    inputs = np.column_stack([signals, np.ones(len(labels))])
+    weights = np.zeros(inputs.shape[1])
     # Steps under a fixed bound on the curvature cannot overshoot, as Newton's can on separated data.
-    step = np.linalg.inv(inputs.T @ inputs / 4 + 1e-6 * np.eye(2)) @ inputs.T
+    step = np.linalg.inv(inputs.T @ inputs / 4 + 1e-6 * np.eye(len(weights))) @ inputs.T
     for _ in range(2000):
         weights += step @ (targets - sigmoid(inputs @ weights))
-    return float(weights[0]), float(weights[1])
+    slopes = weights[:-1]
+    return platt_scaling(signals * (slopes >= 0), labels) if (slopes < 0).any() else (slopes, float(weights[-1]))

@@ -1,6 +1,6 @@
 """Toxicity scores from the nearest labelled examples by exact TF-IDF cosine.
 
-Terms are words and their first few bytes, which stand in for stems in any language. Over all terms, the nearest
+Terms are words and their beginnings, which stand in for stems in any language. Over all terms, the nearest
 example is the one on the same topic, whatever its tone. So, as is usual for nearest-neighbour text classifiers (Yang
 and Pedersen, 1997), the vocabulary is the terms that the labels tie to toxicity; cross-validation decides how firmly.
 Document frequencies come from the whole corpus. The neighbours vote with weights that fall with distance, and the
@@ -25,7 +25,7 @@ from tallywave.llm.tables import load_corpus_table
 from tallywave.llm.words import ALPHANUMERIC, Words
 from tallywave.sources.workspace import materialize
 
-_STEM_BYTES = (4, 5, 6)
+_SHORTEST_STEM, _LONGEST_STEM = 4, 12
 # The log-likelihood ratios (G statistics) that cross-validation chooses from as the price of entry to the vocabulary.
 _ASSOCIATIONS = (8.0, 12.0, 18.0, 27.0, 40.0)
 # A term's examples must be toxic at odds this many times those of all examples.
@@ -64,20 +64,26 @@ class Electorate:
         sizes, examples, cosines = np.zeros(queries.height, np.int64), [np.empty(0, np.int64)], [np.empty(0)]
         for row, (first, end) in enumerate(pairwise(queries.bounds)):
             if first < end:
-                found, scores, _ = self._index.search(queries.columns[first:end], queries.values[first:end], self.neighbours)
+                terms, weights = queries.columns[first:end], queries.values[first:end]
+                found, scores, _ = self._index.search(terms, weights, self.neighbours)
                 sizes[row] = len(found)
                 examples.append(found)
                 cosines.append(scores)
         return SparseRows(bounds_of(sizes), np.concatenate(examples), np.concatenate(cosines))
 
-    def vote(self, nearest: SparseRows) -> np.ndarray:
-        """The toxic share of the votes. A weight falls from 1 at distance 0 to 0 at a right angle.
+    def vote(self, counts: SparseRows, totals: np.ndarray) -> tuple[np.ndarray, SparseRows]:
+        """Two signals for each text that has these term ``counts`` among ``totals`` terms, and its voters.
 
-        A quarter of a vote abstains, so that a few distant neighbours cannot decide.
+        The first is the toxic share of the votes. A vote's weight falls from 1 at distance 0 to 0 at a right angle,
+        and a quarter of a vote abstains, so that a few distant neighbours cannot decide. A cosine cannot tell one
+        ambiguous word from a tirade, so the second is that share scaled by how densely the text uses the vocabulary.
         """
+        nearest = self.nearest(counts)
         weights = 1 - np.sqrt(np.maximum(1 - nearest.values, 0))
         toxic = row_sums(weights * self.labels[nearest.columns], nearest.bounds)
-        return toxic / (row_sums(weights, nearest.bounds) + 0.25)
+        share = toxic / (row_sums(weights, nearest.bounds) + 0.25)
+        density = row_sums(counts.values * (self.idf[counts.columns] > 0), counts.bounds) / np.maximum(totals, 1)
+        return np.column_stack([share, share * np.sqrt(density)]), nearest
 
 
 @dataclass(frozen=True)
@@ -87,7 +93,7 @@ class ToxicityModel:
     vocabulary: np.ndarray
     example_ids: np.ndarray
     electorate: Electorate
-    slope: float
+    slopes: np.ndarray
     intercept: float
 
 
@@ -97,31 +103,35 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
     Null labels and labels without a document are skipped. Of near copies with one label, one counts, or a much
     copied text would make all its words look toxic. Without examples, the model gives every text 0.5.
     """
-    sample = materialize(docs.select("doc_id", "text").join(sample_labels(docs, labels, settings.max_examples), "doc_id"))
-    sample = _without_copies(sample)
+    drawn = sample_labels(docs, labels, settings.max_examples)
+    sample = _without_copies(docs.select("doc_id", "text").join(drawn, "doc_id"))
     vocabulary = _candidate_terms(sample, settings)
     examples = _term_counts(sample, vocabulary, ["doc_id", "label"]).toArrow().sort_by("doc_id")
     terms, bounds = flat_lists(examples["terms"])
-    counts, toxic = SparseRows(bounds, terms, flat_lists(examples["counts"])[0]), np.asarray(examples["label"])
+    counts = SparseRows(bounds, terms, flat_lists(examples["counts"])[0])
+    toxic, totals = np.asarray(examples["label"]), np.asarray(examples["total"])
     idf = _inverse_document_frequencies(docs, vocabulary)
 
     def electorate(rows: np.ndarray, min_association: float) -> Electorate:
         chosen = _association(counts.take(rows), toxic[rows], len(idf)) >= min_association
         return Electorate(counts.take(rows), toxic[rows], idf * chosen, settings.neighbours)
 
-    def cross_validate(min_association: float) -> tuple[float, float, float, float]:
-        folds = np.array_split(np.random.default_rng(0).permutation(len(toxic)), _FOLDS)
-        votes = []
-        for fold in folds:
-            others = electorate(np.setdiff1d(np.arange(len(toxic)), fold), min_association)
-            votes.append(others.vote(others.nearest(counts.take(fold[:_TRIALS_PER_FOLD]))))
-        votes, truth = np.concatenate(votes), np.concatenate([toxic[fold[:_TRIALS_PER_FOLD]] for fold in folds])
-        slope, intercept = platt_scaling(votes, truth)
-        return ((sigmoid(slope * votes + intercept) - truth) ** 2).sum(), min_association, slope, intercept
+    def cross_validate(min_association: float) -> tuple[float, tuple[np.ndarray, float]]:
+        """The squared error of scores from the other folds' votes, and the calibration that gave them."""
+        signals, truth = [], []
+        for fold in np.array_split(np.random.default_rng(0).permutation(len(toxic)), _FOLDS):
+            others, trials = np.setdiff1d(np.arange(len(toxic)), fold), fold[:_TRIALS_PER_FOLD]
+            signals.append(electorate(others, min_association).vote(counts.take(trials), totals[trials])[0])
+            truth.append(toxic[trials])
+        signals, truth = np.concatenate(signals), np.concatenate(truth)
+        slopes, intercept = platt_scaling(signals, truth)
+        return ((sigmoid(signals @ slopes + intercept) - truth) ** 2).sum(), (slopes, intercept)
 
-    _, min_association, slope, intercept = min(map(cross_validate, _ASSOCIATIONS))
-    everyone = electorate(np.arange(len(toxic)), min_association)
-    return ToxicityModel(vocabulary, np.asarray(examples["doc_id"], np.int64), everyone, slope, intercept)
+    errors, calibrations = zip(*map(cross_validate, _ASSOCIATIONS))
+    # The strictest vocabulary that is within one mistake of the best has the fewest chance terms.
+    choice = np.flatnonzero(np.array(errors) <= min(errors) + 1)[-1]
+    everyone = electorate(np.arange(len(toxic)), _ASSOCIATIONS[choice])
+    return ToxicityModel(vocabulary, np.asarray(examples["doc_id"], np.int64), everyone, *calibrations[choice])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: tuple[str, ...] = ID_ONLY) -> DataFrame:
@@ -134,37 +144,38 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: tuple[str, ...]
 
     def score(texts: pa.Array) -> tuple:
         fitted = shared.value
-        nearest = fitted.electorate.nearest(count_terms(texts, fitted.vocabulary))
+        signals, nearest = fitted.electorate.vote(*count_terms(texts, fitted.vocabulary))
         voters = pa.StructArray.from_arrays(
             [fitted.example_ids[nearest.columns], fitted.electorate.labels[nearest.columns], nearest.values],
             ["doc_id", "label", "similarity"],
         )
-        return sigmoid(fitted.slope * fitted.electorate.vote(nearest) + fitted.intercept), list_array(voters, nearest.bounds)
+        return sigmoid(signals @ fitted.slopes + fitted.intercept), list_array(voters, nearest.bounds)
 
     return map_texts(docs, score, f"score double, evidence {_EVIDENCE}", keep)
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the hash of every occurrence of a word or stem."""
+    """The text and the hash of every occurrence of a word or stem. A stem is another term than an equal word."""
     words = Words(texts, ALPHANUMERIC)
     owners = owners_of(words.bounds)
-    places, hashes = zip(*map(words.stems, _STEM_BYTES))
-    return np.append(owners, owners[np.concatenate(places)]), np.concatenate([words.hashes(), *hashes]).view(np.int64)
+    stemmed, stems = words.stems(_SHORTEST_STEM, _LONGEST_STEM)
+    return np.append(owners, owners[stemmed]), np.append(words.hashes(), ~stems).view(np.int64)
 
 
-def count_terms(texts: pa.Array, vocabulary: np.ndarray) -> SparseRows:
-    """How often each text holds each term of the vocabulary."""
+def count_terms(texts: pa.Array, vocabulary: np.ndarray) -> tuple[SparseRows, np.ndarray]:
+    """How often each text holds each term of the vocabulary, and how often any term at all."""
     owners, hashes = _terms(texts)
     terms = np.asarray(pc.index_in(hashes, pa.array(vocabulary)).fill_null(-1))
-    return SparseRows.counting(owners[terms >= 0], terms[terms >= 0], len(texts))
+    counts = SparseRows.counting(owners[terms >= 0], terms[terms >= 0], len(texts))
+    return counts, np.bincount(owners, minlength=len(texts))
 
 
 def _term_counts(docs: DataFrame, vocabulary: np.ndarray, keep: list[str]) -> DataFrame:
     def count(texts: pa.Array) -> tuple:
-        counts = count_terms(texts, vocabulary)
-        return list_array(counts.columns, counts.bounds), list_array(counts.values, counts.bounds)
+        counts, totals = count_terms(texts, vocabulary)
+        return list_array(counts.columns, counts.bounds), list_array(counts.values, counts.bounds), totals
 
-    return map_texts(docs, count, "terms array<long>, counts array<long>", keep)
+    return map_texts(docs, count, "terms array<long>, counts array<long>, total long", keep)
 
 
 def _without_copies(sample: DataFrame) -> DataFrame:
@@ -194,11 +205,13 @@ def _candidate_terms(sample: DataFrame, settings: ToxicitySettings) -> np.ndarra
         return (list_array(np.asarray(coded.dictionary)[counts.columns], counts.bounds),)
 
     (rate,) = sample.selectExpr("(coalesce(sum(label), 0) + 1) / (count(*) + 2)").first()
-    postings = map_texts(sample, distinct_terms, "terms array<long>", ["label"]).selectExpr("label", "explode(terms) term")
+    termed = map_texts(sample, distinct_terms, "terms array<long>", ["label"])
+    postings = termed.selectExpr("label", "explode(terms) AS term")
     terms = postings.groupBy("term").agg(F.count("*").alias("holders"), F.sum("label").alias("toxic"))
     toxic, holders = F.col("toxic"), F.col("holders")
     leaning = terms.where((toxic > 1) & (toxic * (1 - rate) > _MIN_ODDS_RATIO * rate * (holders - toxic)))
-    best = leaning.orderBy(F.desc((toxic - rate * holders) / F.sqrt(holders)), "term").limit(settings.max_terms).toArrow()
+    strength = (toxic - rate * holders) / F.sqrt(holders)
+    best = leaning.orderBy(strength.desc(), "term").limit(settings.max_terms).toArrow()
     return np.asarray(best["term"])[np.cumsum(best["holders"]) <= settings.max_postings]
 
 

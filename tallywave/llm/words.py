@@ -46,15 +46,13 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word, which covers all its bytes."""
-        octets = (self.lengths + 7) // 8
-        skipped = 8 * ranges(np.zeros_like(octets), octets)
-        parts = self._hash_octets(self.starts.repeat(octets) + skipped, self.lengths.repeat(octets) - skipped)
-        return np.diff(np.append(np.uint64(0), parts.cumsum())[bounds_of(octets)])
+        return self._hash_spans(self.starts, self.lengths)
 
-    def stems(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """The words of more than ``size`` (at most 8) bytes, and the hashes that they would have if cut there."""
-        longer = np.flatnonzero(self.lengths > size)
-        return longer, self._hash_octets(self.starts[longer], np.array([size]))
+    def stems(self, shortest: int, longest: int) -> tuple[np.ndarray, np.ndarray]:
+        """For every proper beginning of so many bytes: its word, and the hash that it would have as a word."""
+        counts = (np.minimum(self.lengths - 1, longest) - shortest + 1).clip(0)
+        words = np.arange(len(counts)).repeat(counts)
+        return words, self._hash_spans(self.starts[words], ranges(np.full_like(counts, shortest), counts))
 
     def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """A hash of every ``width`` consecutive words, and each text's bounds. A shorter text is one shingle."""
@@ -66,6 +64,10 @@ class Words:
             hashes = np.where(step < widths, mix(hashes) + words.take(firsts + step, mode="clip"), hashes)
         return hashes, bounds_of(counts)
 
-    def _hash_octets(self, starts: np.ndarray, remaining: np.ndarray) -> np.ndarray:
-        remaining = remaining.astype(np.uint64)
-        return mix((self._octets[starts] << 8 * (8 - np.minimum(remaining, 8))) ^ mix(remaining))
+    def _hash_spans(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Add up a hash of every eight bytes of each span, mixed with the number of bytes that remain."""
+        octets = (lengths + 7) // 8
+        skipped = 8 * ranges(np.zeros_like(octets), octets)
+        remaining = (lengths.repeat(octets) - skipped).astype(np.uint64)
+        contents = self._octets[starts.repeat(octets) + skipped] << 8 * (8 - np.minimum(remaining, 8))
+        return np.diff(np.append(np.uint64(0), mix(contents ^ mix(remaining)).cumsum())[bounds_of(octets)])
