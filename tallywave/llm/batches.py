@@ -7,26 +7,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallywave.llm.columns import column, valid_text, with_aliases
 from tallywave.shipping import ship_package
 
 SLICE_BYTES = 2**20
 ID_ONLY = ("doc_id",)
 
 
-def column(name: str) -> Column:
-    """The column of exactly this name, even if it holds dots."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
-def valid_text(name: str = "text") -> Column:
-    """A text column in which bytes that are not UTF-8 have become replacement characters."""
-    return F.make_valid_utf8(F.col(name).cast("string")).alias(name)
-
-
 def text_slices(batches: Iterator[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of whole rows that hold at most ``slice_bytes`` of text, besides their last row."""
     for batch in batches:
@@ -70,12 +60,6 @@ def map_texts(
     return inputs.mapInArrow(run, result)
 
 
-def with_aliases(docs: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Give every column but ``text`` a second name that no result column has. Returns the names in column order."""
-    aliases = ["text" if name == "text" else f"input_{place}" for place, name in enumerate(docs.columns)]
-    return docs.withColumns(dict(zip(aliases, map(column, docs.columns)))), aliases
-
-
 def filter_documents(docs: DataFrame, judge: Callable[..., DataFrame], condition: Column) -> DataFrame:
     """The rows, with all their own columns, of which ``condition`` holds in ``judge(docs, keep=...)``."""
     aliased, aliases = with_aliases(docs)

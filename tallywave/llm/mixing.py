@@ -11,37 +11,47 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallywave.llm.columns import with_aliases
 from tallywave.llm.tables import load_corpus_table
 from tallywave.plans.joins import join_groups, lookup_join
+from tallywave.sizing import shuffle_tasks
 from tallywave.sources.workspace import materialize
 
 # Beyond this many standard deviations (and as many counts) from the mean, a 53-bit draw cannot land.
 _TAIL = 12
+_COPIES_PER_RUN = 64
 
 
 def source_rates(
-    docs: DataFrame, weights: Mapping[str | None, float] | None = None, temperature: float = 2.0, epochs: float = 1.0
+    docs: DataFrame,
+    weights: Mapping[str | None, float] | None = None,
+    temperature: float = 2.0,
+    epochs: float = 1.0,
+    size: str = "1",
 ) -> DataFrame:
-    """Each ``source`` with its ``documents``, target ``share`` and repetition ``rate``.
+    """Each ``source`` with its ``size``, target ``share`` and repetition ``rate``.
 
-    Shares follow ``weights``, scaled to add up to 1 over the sources that are present; a source that it omits gets
-    none. Without weights they follow ``documents ** (1 / temperature)``, which lifts the small sources. The expected
-    output is ``epochs`` times as many rows as the input. A null source is a source of its own.
+    The expression ``size`` says what a document counts for, such as its tokens; null counts for nothing. Shares follow
+    ``weights``, scaled to add up to 1 over the sources that have any size; a source that it omits gets none. Without
+    weights they follow ``size ** (1 / temperature)``, which lifts the small sources. The expected output has
+    ``epochs`` times the size of the input. A null source is a source of its own.
     """
     if not all(0 <= value < math.inf for value in [epochs, *(weights or {}).values()]) or temperature <= 0:
         raise ValueError("weights and epochs must be finite and not negative, and the temperature positive")
-    sizes = docs.groupBy(F.col("source").cast("string").alias("source")).agg(F.count("*").alias("documents"))
+    sources = docs.groupBy(F.col("source").cast("string").alias("source"))
+    sizes = sources.agg(F.sum(F.expr(size)).alias("size")).where("size > 0")
     if weights is None:
-        weighted = sizes.withColumn("weight", F.pow("documents", 1 / temperature))
+        weighted = sizes.withColumn("weight", F.pow("size", 1 / temperature))
     else:
         listed = F.array(*(F.struct(F.lit(name), F.lit(float(weight))) for name, weight in weights.items()))
-        given = docs.sparkSession.range(1).select(F.inline(listed.cast("array<struct<source: string, weight: double>>")))
+        listed = listed.cast("array<struct<source: string, weight: double>>")
+        given = docs.sparkSession.range(1).select(F.inline(listed))
         weighted = join_groups(sizes, F.broadcast(given), ["source"], "left").fillna({"weight": 0.0})
     weighted = materialize(weighted)
-    documents, weight = weighted.agg(F.sum("documents"), F.sum("weight")).first()
-    share = F.col("weight") / (weight or 1.0)
-    rate = share * epochs * (documents or 0) / F.col("documents")
-    return weighted.select("source", "documents", share.alias("share"), rate.alias("rate"))
+    total_size, total_weight = weighted.agg(F.sum("size"), F.sum("weight")).first()
+    share = F.col("weight") / (total_weight or 1.0)
+    rate = share * epochs * (total_size or 0) / F.col("size")
+    return weighted.select("source", "size", share.alias("share"), rate.alias("rate"))
 
 
 def poisson_quantile(rate: Column, draw: Column) -> Column:
@@ -65,7 +75,8 @@ def poisson_quantile(rate: Column, draw: Column) -> Column:
 
 def _log_factorial(count: Column) -> Column:
     n = count.cast("double")
-    stirling = (n + 0.5) * F.log(n) - n + 0.5 * math.log(2 * math.pi) + 1 / (12 * n) - 1 / (360 * n**3) + 1 / (1260 * n**5)
+    correction = 1 / (12 * n) - 1 / (360 * n**3) + 1 / (1260 * n**5)
+    stirling = (n + 0.5) * F.log(n) - n + 0.5 * math.log(2 * math.pi) + correction
     return F.when(count <= 20, F.log(F.factorial(count))).otherwise(stirling)
 
 
@@ -76,14 +87,27 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     partitions; input columns with these two names are replaced. Texts are carried unread, so null, empty and long
     ones are all alike. Rows with equal ids, null included, draw equal counts. A source without a rate is left out.
     """
-    # Packing each row into one column keeps its names apart from those used here.
-    rows = docs.drop("copy_no", "shuffle_key").select(F.struct("*").alias("row"), F.col("source").cast("string"))
-    rated = lookup_join(rows, rates.select("source", "rate"), ["source"])
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row.doc_id"), 11) / 2.0**53
-    counted = rated.select("row", poisson_quantile(F.col("rate"), draw).alias("copies"))
-    copies = counted.selectExpr("row", "explode(if(copies > 0, sequence(1, copies), NULL)) AS copy_no")
-    shuffle_key = F.xxhash64(F.lit(seed), "row.doc_id", "copy_no").alias("shuffle_key")
-    return copies.select("row.*", "copy_no", shuffle_key).orderBy("shuffle_key")
+    docs = docs.drop("copy_no", "shuffle_key")
+    aliased, aliases = with_aliases(docs)
+    rows = aliased.select(*aliases, "doc_id", F.col("source").cast("string"))
+    rates = materialize(rates.select("source", "rate"))
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / 2.0**53
+
+    def runs(chosen_rates: DataFrame) -> DataFrame:
+        """The rows of these sources, once for each run of copies, with its ``first`` copy number."""
+        copies = poisson_quantile(F.col("rate"), draw).alias("copies")
+        counted = lookup_join(rows, chosen_rates, ["source"]).select("*", copies)
+        firsts = f"if(copies > 0, sequence(1, copies, {_COPIES_PER_RUN}), NULL)"
+        return counted.selectExpr("*", f"explode({firsts}) AS first")
+
+    # A tiny source with a large share would be copied by the one task that reads it, so its runs are dealt out first.
+    is_high = F.col("rate") > _COPIES_PER_RUN
+    dealt = runs(rates.where(~is_high))
+    if rates.where(is_high).count():
+        dealt = dealt.union(runs(rates.where(is_high)).repartition(shuffle_tasks(docs.sparkSession), draw, "first"))
+    copies = dealt.selectExpr("*", f"explode(sequence(first, least(first + {_COPIES_PER_RUN} - 1, copies))) copy_no")
+    keyed = copies.select(*aliases, "copy_no", F.xxhash64(F.lit(seed), "doc_id", "copy_no"))
+    return keyed.toDF(*docs.columns, "copy_no", "shuffle_key").orderBy("shuffle_key")
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
