@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tallywave.llm.arrays import SparseRows, owners_of, row_sums, sigmoid
-from tallywave.llm.batches import ID_ONLY, column, filter_documents, flat_lists, list_array, map_texts, row_lists
+from tallywave.llm.batches import ID_ONLY, filter_documents, flat_lists, list_array, map_texts, row_lists
 from tallywave.llm.factorisation import FactorisationMachine
 from tallywave.llm.supervision import held_out, sample_labels
 from tallywave.llm.tables import load_corpus_table
@@ -42,9 +42,9 @@ _STATISTIC_PENALTY, _WORD_PENALTY = 1e-4, 1e-3
 
 @dataclass(frozen=True)
 class QualitySettings:
-    """Words, and the values of the ``metadata`` columns, are hashed into ``buckets`` features of ``rank`` factors each.
+    """Words, and the values of the ``metadata`` expressions, are hashed into ``buckets`` features of ``rank`` factors.
 
-    The machine is fitted on one machine, in ``steps`` mini-batches, from at most ``max_examples`` labelled documents
+    The model is fitted in one process, in ``steps`` mini-batches, from at most ``max_examples`` labelled documents
     with at most ``max_entries`` non-zero features between them.
     """
 
@@ -75,7 +75,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, settings: QualitySettings =
 
     def describe(texts: pa.Array, metadata: pa.Array) -> tuple:
         statistics, hashed = _features(texts, metadata, settings.buckets)
-        return row_lists(statistics), list_array(hashed.columns, hashed.bounds), list_array(hashed.values, hashed.bounds)
+        buckets, weights = (list_array(values, hashed.bounds) for values in (hashed.columns, hashed.values))
+        return row_lists(statistics), buckets, weights
 
     inputs = docs.select("doc_id", "text", _metadata_hashes(docs, settings).alias("metadata"))
     sample = inputs.join(sample_labels(docs, labels, settings.max_examples), "doc_id")
@@ -116,12 +117,11 @@ def drop_poor_documents(docs: DataFrame, model: QualityModel, min_score: float =
 def _metadata_hashes(docs: DataFrame, settings: QualitySettings) -> Column:
     """A hash of each metadata value. Numbers count by their order of magnitude."""
 
-    def value(name: str) -> Column:
-        if isinstance(docs.schema[name].dataType, NumericType):
-            return F.rint(F.asinh(column(name)))
-        return column(name)
+    def value(expression: str) -> Column:
+        is_number = isinstance(docs.selectExpr(expression).schema[0].dataType, NumericType)
+        return F.rint(F.asinh(F.expr(expression))) if is_number else F.expr(expression)
 
-    return F.array(*(F.xxhash64(F.lit(name), value(name)) for name in settings.metadata)).cast("array<long>")
+    return F.array(*(F.xxhash64(F.lit(each), value(each)) for each in settings.metadata)).cast("array<long>")
 
 
 def _features(texts: pa.Array, metadata: pa.Array, buckets: int) -> tuple[np.ndarray, SparseRows]:
@@ -190,7 +190,8 @@ def fit_on_labelled_documents(spark: SparkSession, data_dir: str) -> QualityMode
     """The model that four fifths of a data folder's quality labels give, with the stated length as metadata."""
     labels = load_corpus_table(spark, data_dir, "labels").where(~held_out(folds=5, fold=0))
     docs = load_corpus_table(spark, data_dir, "documents")
-    return fit_quality(docs, labels.selectExpr("doc_id", "quality AS label"), QualitySettings(metadata=("n_chars",)))
+    settings = QualitySettings(metadata=("coalesce(n_chars, length(text))",))
+    return fit_quality(docs, labels.selectExpr("doc_id", "quality AS label"), settings)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
