@@ -7,10 +7,12 @@ Document frequencies come from the whole corpus. The neighbours vote with weight
 votes of cross-validation calibrate the score.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -154,20 +156,23 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: tuple[str, ...]
     return map_texts(docs, score, f"score double, evidence {_EVIDENCE}", keep)
 
 
-def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the hash of every occurrence of a word or stem. A stem is another term than an equal word."""
-    words = Words(texts, ALPHANUMERIC)
-    owners = owners_of(words.bounds)
-    stemmed, stems = words.stems(_SHORTEST_STEM, _LONGEST_STEM)
-    return np.append(owners, owners[stemmed]), np.append(words.hashes(), ~stems).view(np.int64)
+def _terms(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """In runs, the text and the hash of every word and stem. A stem is another term than an equal word."""
+    for words in Words(texts, ALPHANUMERIC).runs():
+        owners = owners_of(words.bounds)
+        stemmed, stems = words.stems(_SHORTEST_STEM, _LONGEST_STEM)
+        yield np.append(owners, owners[stemmed]), np.append(words.hashes(), ~stems).view(np.int64)
 
 
 def count_terms(texts: pa.Array, vocabulary: np.ndarray) -> tuple[SparseRows, np.ndarray]:
     """How often each text holds each term of the vocabulary, and how often any term at all."""
-    owners, hashes = _terms(texts)
-    terms = np.asarray(pc.index_in(hashes, pa.array(vocabulary)).fill_null(-1))
-    counts = SparseRows.counting(owners[terms >= 0], terms[terms >= 0], len(texts))
-    return counts, np.bincount(owners, minlength=len(texts))
+    numbering, holders, terms, totals = pd.Index(vocabulary), [], [], 0
+    for owners, hashes in _terms(texts):
+        numbers = numbering.get_indexer(hashes)
+        holders.append(owners[numbers >= 0])
+        terms.append(numbers[numbers >= 0])
+        totals += np.bincount(owners, minlength=len(texts))
+    return SparseRows.counting(np.concatenate(holders), np.concatenate(terms), len(texts)), totals
 
 
 def _term_counts(docs: DataFrame, vocabulary: np.ndarray, keep: list[str]) -> DataFrame:
@@ -199,7 +204,7 @@ def _candidate_terms(sample: DataFrame, settings: ToxicitySettings) -> np.ndarra
     """The terms most tied to toxicity by Pearson's statistic, as many as the bounds of the model allow."""
 
     def distinct_terms(texts: pa.Array) -> tuple:
-        owners, hashes = _terms(texts)
+        owners, hashes = map(np.concatenate, zip(*_terms(texts)))
         coded = pc.dictionary_encode(hashes)
         counts = SparseRows.counting(owners, np.asarray(coded.indices), len(texts))
         return (list_array(np.asarray(coded.dictionary)[counts.columns], counts.bounds),)

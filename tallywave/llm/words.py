@@ -1,12 +1,16 @@
 """Find and hash the words of many texts at once, straight from Arrow's UTF-8 buffer."""
 
+import copy
 import string
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
 from tallywave.llm.arrays import bounds_of, mix, ranges
 
+_WORDS_AT_ONCE = 2**15
+
 
 def byte_set(members: bytes) -> np.ndarray:
     """A table that tells for each byte whether it is one of ``members``."""
@@ -44,9 +48,17 @@ class Words:
         # The eight bytes that begin at each position, as one number.
         self._octets = np.ndarray(len(content) + 1, "<u8", content.tobytes().lower() + bytes(8), strides=(1,))
 
+    def runs(self) -> Iterator["Words"]:
+        """The same texts with a bounded number of their words at a time, for work that takes much memory per word."""
+        for first in range(0, len(self.starts) + 1, _WORDS_AT_ONCE):
+            run, chosen = copy.copy(self), slice(first, first + _WORDS_AT_ONCE)
+            run.starts, run.lengths = self.starts[chosen], self.lengths[chosen]
+            run.bounds = (self.bounds - first).clip(0, len(run.starts))
+            yield run
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word, which covers all its bytes."""
-        return self._hash_spans(self.starts, self.lengths)
+        return np.concatenate([run._hash_spans(run.starts, run.lengths) for run in self.runs()])
 
     def stems(self, shortest: int, longest: int) -> tuple[np.ndarray, np.ndarray]:
         """For every proper beginning of so many bytes: its word, and the hash that it would have as a word."""
