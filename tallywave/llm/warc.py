@@ -5,17 +5,20 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywave.llm.batches import text_slices, valid_text
+from tallywave.llm.batches import text_slices
+from tallywave.llm.columns import valid_text
 from tallywave.llm.tables import load_corpus_table
 from tallywave.llm.warc_chunks import read_warc_chunks
 from tallywave.plans.joins import lookup_join
 from tallywave.shipping import ship_package
+from tallywave.sources.files import Files
 from tallywave.sources.workspace import Workspace
 
 # The standard's name for a revisit whose payload has the digest of an earlier record's.
@@ -50,8 +53,8 @@ def write_warc(
     # SHA-1 is what archives state, but colliding pairs are public, so equality goes by SHA-256.
     rows = rows.withColumn("content_key", F.when(F.length("text") >= min_revisit_bytes, F.unhex(F.sha2("text", 256))))
     groups = rows.where("content_key IS NOT NULL").groupBy("content_key")
-    originals = groups.agg(F.max("page_id").alias("original"), F.min("page_id").alias("first")).where("first < original")
-    rows = lookup_join(rows, originals.drop("first"), ["content_key"], "left")
+    originals = groups.agg(F.nullif(F.max("page_id"), F.min("page_id")).alias("original")).dropna()
+    rows = lookup_join(rows, originals, ["content_key"], "left")
     date = (captured_at or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,13 +65,19 @@ def write_warc(
 
     records = rows.selectExpr("page_id", "url", "text", "if(page_id < original, original, NULL) AS original")
     records.mapInArrow(compress, "member binary").selectExpr("string(member)").write.text(folder, "none", lineSep="\0")
+    files = Files(pages.sparkSession)
+    written = files.matches(f"{folder}/part-*.txt")
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(files.rename, written, [f"{path.removesuffix('.txt')}.warc.gz" for path in written]))
 
 
 def _record_id(page_id: int | None, digest: str) -> str:
     return f"<urn:page:{'' if page_id is None else page_id}:{digest}>"
 
 
-def _record(date: str, page_id: int | None, url: str | None, payload: bytes, original: int | None) -> tuple[bytes, bytes]:
+def _record(
+    date: str, page_id: int | None, url: str | None, payload: bytes, original: int | None
+) -> tuple[bytes, bytes]:
     """The WARC and HTTP headers of a record, and the payload that follows them."""
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
@@ -125,7 +134,7 @@ def page_archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 PAGE_ARCHIVE_ROUND_TRIP_SQL = """
 WITH payloads AS (
     SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
-        CASE WHEN strlen(payload) >= 1000 THEN nullif(max(page_id) OVER (PARTITION BY payload), page_id) END AS refers_to
+        if(strlen(payload) >= 1000, nullif(max(page_id) OVER (PARTITION BY payload), page_id), NULL) AS refers_to
     FROM (SELECT page_id, coalesce(html, '') AS payload FROM pages)
 )
 SELECT page_id, payload_bytes, payload_digest, if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to

@@ -14,7 +14,6 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -54,7 +53,7 @@ def read_warc_chunks(spark: SparkSession, path: str, chunk_bytes: int = 2**20) -
         yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     # Only the path is selected, so Spark lists the files and deals them out by size without reading them.
-    archives = spark.read.format("binaryFile").load(path).select(F.col("path").alias("archive"))
+    archives = spark.read.format("binaryFile").load(path).selectExpr("_metadata.file_path AS archive")
     return archives.mapInArrow(read, schema)
 
 
