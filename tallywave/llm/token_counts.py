@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywave.llm.arrays import ranges, row_sums
-from tallywave.llm.batches import column, map_texts, row_lists
+from tallywave.llm.batches import map_texts, row_lists
+from tallywave.llm.columns import column
 from tallywave.llm.tokenizer import Tokenizer
 from tallywave.llm.words import NOT_SPACE, byte_set, utf8_buffer
 from tallywave.sources.files import Files
@@ -100,8 +101,9 @@ class TokenRollup:
 
     def totals(self) -> DataFrame:
         """``documents`` and ``tokens`` per source, language and tokenizer version. Null is a key like any other."""
-        commits = self._commits()
-        return self._read(commits[-1]) if commits else self._spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{TOTALS_SCHEMA}>>))")
+        markers = self._files.matches(f"{self._folder}/commits/{self._versions():012d}-*")
+        latest = [f"{self._folder}/totals/{marker.rpartition('/')[2]}" for marker in markers]
+        return self._spark.read.schema(TOTALS_SCHEMA).parquet(*latest)
 
     def commit(self, changes: DataFrame, batch_id: int | str) -> bool:
         """Apply a batch of changes, unless its id is committed already. Returns whether it was applied.
@@ -110,10 +112,10 @@ class TokenRollup:
         recorded. A key whose totals come to nothing is removed. Sums do not depend on the order of batches, so a
         delete that precedes its insert leaves a negative total until the insert arrives.
         """
-        commits, batch = self._commits(), hashlib.sha256(str(batch_id).encode()).hexdigest()[:32]
-        if any(name.split("-")[1] == batch for name in commits):
+        batch = hashlib.sha256(str(batch_id).encode()).hexdigest()[:32]
+        if self._files.count_matches(f"{self._folder}/commits/*-{batch}-*"):
             return False
-        name = f"{len(commits):012d}-{batch}-{uuid.uuid4().hex}"
+        name = f"{self._versions() + 1:012d}-{batch}-{uuid.uuid4().hex}"
         previous = self.totals()
         sums = [F.coalesce(F.sum(measure), F.lit(0)).alias(measure) for measure in ("documents", "tokens")]
         updated = previous.union(changes.select(previous.columns)).groupBy(KEYS).agg(*sums)
@@ -121,8 +123,5 @@ class TokenRollup:
         self._files.write_marker(f"{self._folder}/commits/{name}")
         return True
 
-    def _commits(self) -> list[str]:
-        return self._files.names(f"{self._folder}/commits")
-
-    def _read(self, name: str) -> DataFrame:
-        return self._spark.read.schema(TOTALS_SCHEMA).parquet(f"{self._folder}/totals/{name}")
+    def _versions(self) -> int:
+        return self._files.count_matches(f"{self._folder}/commits/*")
