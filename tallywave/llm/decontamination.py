@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywave.llm.batches import ID_ONLY, column, filter_documents, map_texts, valid_text
+from tallywave.llm.batches import ID_ONLY, filter_documents, map_texts
+from tallywave.llm.columns import column, valid_text
 from tallywave.llm.spans import merged
 from tallywave.llm.tables import load_corpus_table
 from tallywave.llm.words import ALPHANUMERIC
@@ -98,7 +99,8 @@ def find_contamination(
     earlier = reduce(DataFrame.union, hits).groupBy("_text_key").agg(F.struct(*gathered).alias("_earlier"))
     wanted = docs.select(F.struct(*map(column, dict.fromkeys(["text", *keep]))).alias("row"), "text")
     wanted = wanted.select("row", F.sha2(valid_text(), 256).alias("_text_key"))
-    return _scan(lookup_join(wanted, earlier, ["_text_key"], "left").select("row.*", "_earlier"), last, window, keep, "_earlier")
+    informed = lookup_join(wanted, earlier, ["_text_key"], "left").select("row.*", "_earlier")
+    return _scan(informed, last, window, keep, earlier="_earlier")
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
@@ -145,14 +147,15 @@ WITH worded AS (
     SELECT is_item, id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
-    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
+    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
+          UNION ALL SELECT true, item_id, text FROM benchmark)
 ), windows AS (
     SELECT DISTINCT id AS item_id, least(len(words), 10) AS width, unnest(
         list_transform(range(1, greatest(len(words) - 8, 2)), lambda i: array_to_string(words[i:i + 9], ' '))) AS phrase
     FROM worded WHERE is_item AND len(words) > 0
 ), phrases AS (
     SELECT id, unnest(range(1, len(words) - width + 2)) AS first, unnest(
-        list_transform(range(1, len(words) - width + 2), lambda i: array_to_string(words[i:i + width - 1], ' '))) AS phrase
+        [array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS phrase
     FROM worded, (SELECT DISTINCT width FROM windows) WHERE NOT is_item
 ), hits AS (
     SELECT id, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
