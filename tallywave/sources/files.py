@@ -39,12 +39,6 @@ class Files:
         entries = store.listStatusIterator(location)
         return entries.next().getPath().toString() if entries.hasNext() else None
 
-    def names(self, folder: str) -> list[str]:
-        """The sorted names of the entries of a small folder, or none if it is missing."""
-        store, location = self.locate(folder)
-        entries = store.listStatus(location) if store.exists(location) else []
-        return sorted(entry.getPath().getName() for entry in entries)
-
     def matches(self, pattern: str) -> list[str]:
         """The paths that match a glob pattern."""
         store, location = self.locate(pattern)
