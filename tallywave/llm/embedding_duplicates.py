@@ -1,12 +1,15 @@
 """Groups of near-duplicate embeddings: product quantisation proposes pairs, and the exact cosine confirms them.
 
-Equal vectors are indexed once. Each distinct vector is a *member* of one inverted list and *visits* the lists near
-it; of two lists only the lower visits the higher, so no pair is met twice. Adjacent lists form a shard, and a vector
-travels once per shard, not once per probe. A shard with many members or visitors is cut into tiles of bounded size.
-A tile returns a count and one link per vector, never its pairs.
+Equal vectors are indexed once. Each distinct vector is a *resident* of one inverted list and *visits* the lists near
+it; of two lists only the lower visits the higher, so no pair is met twice. Adjacent lists form a shard, and a shard
+with many residents or visitors is cut into tiles of bounded size.
 
-A pair is reranked if its table-lookup distance is within the radius plus the member's coding error. By the
-triangle inequality the codes then lose no pair: recall depends on the probes alone.
+A vector makes many visits, so it travels as its codes, and the residents measure it by table lookups. Only the
+vectors that come near another are then sent in full, to be reranked. A tile returns a count and one link per vector,
+never its pairs.
+
+A pair is near if its table-lookup distance is within the radius plus the visitor's coding error. By the triangle
+inequality the codes then lose no pair: recall depends on the probes alone.
 """
 
 import math
@@ -17,11 +20,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from tallywave.llm.arrays import owners_of
-from tallywave.llm.batches import flat_lists, row_lists
+from tallywave.llm.arrays import SparseRows, row_sums, run_bounds
+from tallywave.llm.batches import flat_lists, list_array
 from tallywave.llm.quantiser import Quantiser, index_width
 from tallywave.llm.tables import load_corpus_table
 from tallywave.plans.components import connected_components, merge_labels
@@ -29,7 +32,9 @@ from tallywave.plans.joins import join_largest_apart
 from tallywave.shipping import ship_package
 from tallywave.sources.workspace import materialize
 
-_LISTS_PER_SHARD = 16
+_LISTS_PER_SHARD = 32
+# Codes are this many times smaller than single-precision vectors, so a tile can take as many more.
+_COMPRESSION = 16
 _VECTORS_AT_ONCE = 512
 # Covers the rounding of single-precision table lookups.
 _LOOKUP_SLACK = 1e-4
@@ -43,7 +48,7 @@ class IndexSettings:
 
     It is fitted on at most ``sample_size`` distinct vectors, with about ``list_size`` vectors per list. It takes as
     many probes as find a share ``recall`` of the pairs right at the threshold; closer pairs are found more often.
-    A task compares about ``block_size`` members with as many visitors.
+    A task holds about ``block_size`` residents.
     """
 
     sample_size: int = 20_000
@@ -78,9 +83,13 @@ def near_duplicate_vectors(
     if total := originals.count():
         quantiser, probes = _fit(originals, total, min_cosine, settings)
         shared = vectors.sparkSession.sparkContext.broadcast(quantiser)
-        tiles = _tiles(materialize(_index(originals, shared, probes)), settings.block_size)
-        found = materialize(_search(tiles, shared, min_cosine))
-        placed = join_largest_apart(materialize(usable.select("vec_id", "digest")), _outcomes(originals, found), ["digest"])
+        indexed = materialize(_index(originals, shared, probes))
+        block = settings.block_size
+        shortlist = _shortlist(_tiles(_seats(indexed), block, _COMPRESSION * block), shared, min_cosine)
+        finalists = materialize(shortlist.join(indexed.drop("lists"), "node"))
+        found = materialize(_rerank(_tiles(finalists, block, block), shared, min_cosine))
+        digests = materialize(usable.select("vec_id", "digest"))
+        placed = join_largest_apart(digests, _outcomes(originals, found), ["digest"])
         result = result.union(placed.select(result.columns))
     return result.withColumn("kept", F.expr("vec_id <=> component_id"))
 
@@ -99,7 +108,7 @@ def _points(matrix: np.ndarray, width: int) -> np.ndarray:
 
 
 def _fit(originals: DataFrame, total: int, min_cosine: float, settings: IndexSettings) -> tuple[Quantiser, int]:
-    dimensions, _ = originals.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
+    (dimensions,) = originals.agg(F.mode(F.size("embedding"), deterministic=True)).first()
     drawn = originals.where(F.size("embedding") == dimensions).orderBy("digest").limit(settings.sample_size)
     sample = _points(_matrix(drawn.toArrow()["embedding"]), index_width(dimensions))
     quantiser = Quantiser.fit(sample, total / settings.list_size)
@@ -107,84 +116,114 @@ def _fit(originals: DataFrame, total: int, min_cosine: float, settings: IndexSet
 
 
 def _index(originals: DataFrame, shared: Broadcast, probes: int) -> DataFrame:
-    """Add each vector's nearest ``lists``, of which it joins the first, its ``codes`` and their ``error``."""
+    """Add each vector's ``home`` list, its ``codes`` and their ``error``, and the ``lists`` that it visits by shard."""
+
+    def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
+        points = _points(_matrix(batch["embedding"]), shared.value.width)
+        lists = shared.value.nearest_lists(points, probes)
+        codes, errors = shared.value.encode(points, lists[:, 0])
+        added = {"home": lists[:, 0], "codes": list(map(bytes, codes)), "error": errors, "lists": _by_shard(lists)}
+        return pa.record_batch(dict(zip(batch.column_names, batch.columns)) | added)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        quantiser = shared.value
+    def encode_by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = np.asarray(pc.list_value_length(batch["embedding"]))
-            for size in np.unique(sizes):
-                for run in pa.table(batch.filter(sizes == size)).to_batches(_VECTORS_AT_ONCE):
-                    points = _points(_matrix(run["embedding"]), quantiser.width)
-                    lists = quantiser.nearest_lists(points, probes)
-                    codes, errors = quantiser.encode(points, lists[:, 0])
-                    columns = [*run.columns, row_lists(lists), row_lists(codes), errors]
-                    yield pa.record_batch(columns, names=[*run.column_names, "lists", "codes", "error"])
-
-    rows = originals.select("node", "copies", "embedding")
-    return rows.mapInArrow(encode, f"{rows.schema.toDDL()}, lists array<long>, codes array<byte>, error float")
-
-
-def _tiles(indexed: DataFrame, block_size: int) -> DataFrame:
-    """Seat members, which have ``codes``, and visitors so that each pair of a shard meets in exactly one ``tile``."""
-    common = ["node", "copies", "embedding", "size(embedding) AS dimensions"]
-    members = indexed.selectExpr(*common, f"lists[0] div {_LISTS_PER_SHARD} AS shard", "lists[0] AS home", "codes", "error")
-    shards = f"array_distinct(transform(filter(lists, l -> l >= lists[0]), l -> l div {_LISTS_PER_SHARD}))"
-    visits = f"filter(lists, l -> l >= lists[0] AND l div {_LISTS_PER_SHARD} = shard)"
-    visitors = indexed.withColumn("shard", F.explode(F.expr(shards)))
-    visitors = visitors.selectExpr(*common, "shard", "lists[0] AS home", f"{visits} AS visits")
-    seats = members.unionByName(visitors, allowMissingColumns=True)
+            for size in np.unique(batch["dimensions"]):
+                alike = pa.table(batch).filter(pc.field("dimensions") == size)
+                yield from map(encode, alike.to_batches(_VECTORS_AT_ONCE))
+
+    rows = originals.selectExpr("node", "copies", "embedding", "size(embedding) AS dimensions")
+    added = "home long, codes binary, error float, lists array<struct<shard: long, visits: long>>"
+    return rows.mapInArrow(encode_by_length, f"{rows.schema.toDDL()}, {added}")
+
+
+def _by_shard(lists: np.ndarray) -> pa.Array:
+    """The lists of each row from its first one up, as a bit mask of ``visits`` for each ``shard``."""
+    rows, places = np.nonzero(lists >= lists[:, :1])
+    visited = SparseRows.counting(rows, lists[rows, places], len(lists))
+    shards, bits = np.divmod(visited.columns, _LISTS_PER_SHARD)
+    runs = run_bounds(rows << 32 | shards)
+    entries = pa.StructArray.from_arrays([shards[runs[:-1]], row_sums(1 << bits, runs, np.int64)], ["shard", "visits"])
+    return list_array(entries, np.searchsorted(runs, visited.bounds))
+
+
+def _seats(indexed: DataFrame) -> DataFrame:
+    """Each vector in full as a resident of its own shard, with no ``visits``, and as codes in those that it visits."""
+    common = ["node", "dimensions", "home"]
+    residents = indexed.selectExpr(*common, "embedding", f"home div {_LISTS_PER_SHARD} AS shard", "0L AS visits")
+    visitors = indexed.selectExpr(*common, "codes", "error", "inline(lists)")
+    return residents.unionByName(visitors, allowMissingColumns=True)
+
 
+def _tiles(seats: DataFrame, max_residents: int, max_visitors: int) -> GroupedData:
+    """Group seats so that each resident and each visitor of a shard meet in exactly one tile."""
     sizes = seats.groupBy("dimensions", "shard").agg(
         F.count("*").alias("members"),
-        F.ceil(F.count("error") / block_size).alias("member_blocks"),
-        F.ceil(F.count_if(F.isnull("error")) / block_size).alias("visitor_blocks"),
+        F.expr(f"ceil(count_if(visits = 0) / {max_residents}) AS resident_blocks"),
+        F.expr(f"ceil(count_if(visits > 0) / {max_visitors}) AS visitor_blocks"),
     )
-    tiles = """if(error IS NULL,
-        transform(sequence(0, member_blocks - 1), b -> b * visitor_blocks + pmod(xxhash64(node), visitor_blocks)),
-        transform(sequence(0, visitor_blocks - 1), b -> pmod(xxhash64(node), member_blocks) * visitor_blocks + b))"""
-    sized = join_largest_apart(seats, materialize(sizes.where("member_blocks > 0")), ["dimensions", "shard"])
-    return sized.selectExpr(*seats.columns, f"explode({tiles}) AS tile")
+    sizes = materialize(sizes.where("resident_blocks > 0 AND visitor_blocks > 0"))
+    placed = join_largest_apart(seats, sizes, ["dimensions", "shard"]).selectExpr(
+        *seats.columns,
+        "pmod(xxhash64(node), if(visits = 0, resident_blocks, visitor_blocks)) AS own",
+        "explode(sequence(0, if(visits = 0, visitor_blocks, resident_blocks) - 1)) AS other",
+    )
+    blocks = ["if(visits = 0, own, other) AS resident_block", "if(visits = 0, other, own) AS visitor_block"]
+    return placed.selectExpr(*seats.columns, *blocks).groupBy("dimensions", "shard", "resident_block", "visitor_block")
+
+
+def _near_pairs(
+    tile: pa.Table, quantiser: Quantiser, min_cosine: float
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Row numbers of visitors and residents that are near some other, and which are near which, a few at a time."""
+    nodes, homes, visits, errors = (np.asarray(tile[name]) for name in ("node", "home", "visits", "error"))
+    everyone, travellers = np.flatnonzero(visits == 0), np.flatnonzero(visits)
+    packed = b"".join(tile["codes"].take(travellers).to_pylist())
+    codes = np.frombuffer(packed, np.uint8).reshape(-1, len(quantiser.codebooks))
+    reach = (math.sqrt(2 - 2 * min_cosine) + errors) ** 2 + _LOOKUP_SLACK
+
+    for home in np.unique(homes[everyone]):
+        residents = everyone[homes[everyone] == home]
+        queries = _points(_matrix(tile["embedding"].take(residents)), quantiser.width)
+        queue = np.flatnonzero(visits[travellers] >> home % _LISTS_PER_SHARD & 1)
+        for first in range(0, len(queue), _VECTORS_AT_ONCE):
+            chosen = queue[first : first + _VECTORS_AT_ONCE]
+            visitors = travellers[chosen]
+            near = quantiser.squared_distances(homes[visitors], codes[chosen], queries) <= reach[visitors, None]
+            near &= (homes[visitors, None] != home) | (nodes[visitors, None] < nodes[residents])
+            rows, columns = near.any(axis=1), near.any(axis=0)
+            yield visitors[rows], residents[columns], near[rows][:, columns]
+
+
+def _shortlist(tiles: GroupedData, shared: Broadcast, min_cosine: float) -> DataFrame:
+    """The seats whose vector is near another in that shard."""
 
+    def screen(tile: pa.Table) -> pa.Table:
+        wanted = np.zeros(len(tile), bool)
+        for visitors, residents, _ in _near_pairs(tile.combine_chunks(), shared.value, min_cosine):
+            wanted[visitors] = wanted[residents] = True
+        return tile.select(["node", "shard", "visits"]).filter(wanted)
 
-def _search(tiles: DataFrame, shared: Broadcast, min_cosine: float) -> DataFrame:
+    return tiles.applyInArrow(screen, "node long, shard long, visits long").distinct()
+
+
+def _rerank(tiles: GroupedData, shared: Broadcast, min_cosine: float) -> DataFrame:
     """Per tile and linked ``node``: the rows that it is linked with there, and the smallest node that it reaches."""
 
-    def summarise(tile: pa.Table) -> pa.Table:
+    def confirm(tile: pa.Table) -> pa.Table:
         nodes, places = np.unique(np.asarray(tile["node"]), return_inverse=True)
-        copies = np.asarray(tile["copies"])
+        copies, exact = np.asarray(tile["copies"]), _matrix(tile["embedding"])
+        lengths = np.linalg.norm(exact, axis=1)
         links, labels = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
-        for members, visitors in _linked_rows(tile, shared.value, min_cosine):
-            np.add.at(links, places[members], copies[visitors])
-            np.add.at(links, places[visitors], copies[members])
-            labels = merge_labels(labels, places[members], places[visitors])
+        for visitors, residents, near in _near_pairs(tile.combine_chunks(), shared.value, min_cosine):
+            cosines = exact[visitors] @ exact[residents].T / np.outer(lengths[visitors], lengths[residents])
+            linked = near & (cosines >= min_cosine)
+            np.add.at(links, places[visitors], linked @ copies[residents])
+            np.add.at(links, places[residents], copies[visitors] @ linked)
+            rows, columns = np.nonzero(linked)
+            labels = merge_labels(labels, places[visitors][rows], places[residents][columns])
         return pa.table({"node": nodes, "links": links, "reached": nodes[labels]}).filter(links > 0)
 
-    return tiles.groupBy("dimensions", "shard", "tile").applyInArrow(summarise, "node long, links long, reached long")
-
-
-def _linked_rows(tile: pa.Table, quantiser: Quantiser, min_cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The row numbers of linked members and visitors, a bounded number at a time."""
-    nodes, homes, errors = (np.asarray(tile[name]) for name in ("node", "home", "error"))
-    exact = _matrix(tile["embedding"])
-    lengths, points = np.linalg.norm(exact, axis=1), _points(exact, quantiser.width)
-    is_member = ~np.isnan(errors)
-    visited, bounds = flat_lists(tile["visits"].filter(~is_member))
-    visiting = np.flatnonzero(~is_member)[owners_of(bounds)]
-    radius = math.sqrt(2 - 2 * min_cosine)
-
-    for home in np.intersect1d(homes[is_member], visited):
-        members, queue = np.flatnonzero(is_member & (homes == home)), visiting[visited == home]
-        codes = flat_lists(tile["codes"].take(members))[0].reshape(len(members), -1)
-        reach = (radius + errors[members, None]) ** 2 + _LOOKUP_SLACK
-        for visitors in np.split(queue, range(_VECTORS_AT_ONCE, len(queue), _VECTORS_AT_ONCE)):
-            near = quantiser.squared_distances(home, codes, points[visitors]) <= reach
-            near &= (homes[visitors] != home) | (nodes[visitors] < nodes[members, None])
-            rows, columns = near.any(axis=1), near.any(axis=0)
-            left, right = members[rows], visitors[columns]
-            cosines = exact[left] @ exact[right].T / np.outer(lengths[left], lengths[right])
-            one, other = np.nonzero(near[rows][:, columns] & (cosines >= min_cosine))
-            yield left[one], right[other]
+    return tiles.applyInArrow(confirm, "node long, links long, reached long")
 
 
 def _outcomes(originals: DataFrame, found: DataFrame) -> DataFrame:

@@ -56,7 +56,8 @@ class Quantiser:
         # The cell of the i-th and j-th nearest halves has i * j cells at least as near.
         ranks = np.arange(1, min(side, probes) + 1)
         cells, distances = 0, 0
-        for half, centres, wanted in zip(np.hsplit(points, 2), self.halves, np.nonzero(np.outer(ranks, ranks) <= probes)):
+        rank_pairs = np.nonzero(np.outer(ranks, ranks) <= probes)
+        for half, centres, wanted in zip(np.hsplit(points, 2), self.halves, rank_pairs):
             scores = _distance_scores(half, centres)
             chosen = np.argsort(scores, axis=1, kind="stable")[:, wanted]
             cells, distances = cells * side + chosen, distances + np.take_along_axis(scores, chosen, axis=1)
@@ -87,14 +88,14 @@ class Quantiser:
     def decode(self, lists: np.ndarray, codes: np.ndarray) -> np.ndarray:
         return self.centres(lists) + self.codebooks[np.arange(len(self.codebooks)), codes].reshape(len(codes), -1)
 
-    def squared_distances(self, home: int, codes: np.ndarray, queries: np.ndarray) -> np.ndarray:
-        """From the coded members of list ``home`` (rows) to uncoded queries (columns), by one lookup per subspace."""
+    def squared_distances(self, lists: np.ndarray, codes: np.ndarray, queries: np.ndarray) -> np.ndarray:
+        """From coded vectors (rows) to uncoded queries (columns), by one lookup for the list and one per subspace."""
+        distinct, list_of = np.unique(lists, return_inverse=True)
+        distances = (self.centres(distinct) @ (-2 * queries.T) + (queries**2).sum(axis=1))[list_of]
         tables = self.codebooks @ (-2 * queries.T).reshape(len(self.codebooks), _SUBSPACE_WIDTH, len(queries))
-        of_members = (self.decode(home, codes) ** 2).sum(axis=1)
-        distances = of_members[:, None] + ((queries - 2 * self.centres(home)) * queries).sum(axis=1)
         for table, chosen in zip(tables, codes.T):
             distances += table[chosen]
-        return distances
+        return distances + (self.decode(lists, codes) ** 2).sum(axis=1, keepdims=True)
 
 
 def _parts(points: np.ndarray) -> list[np.ndarray]:
