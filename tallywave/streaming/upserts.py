@@ -67,7 +67,15 @@ def late_count_job(
     counted = late.observe("lateness", F.count(F.when(too_old, 1)).alias("too_old")).where(~too_old)
     window = settings.late_count_window
     counts = late_counts(event_time_watermark(counted, max_delay + window), window)
-    branch = publish(_with_day(counts), table.upsert, checkpoint, mode="update", interval=window)
+
+    def store(changed: DataFrame, batch_id: int) -> None:
+        if table.has_applied(batch_id):
+            # Spark stores a batch's state as it computes the rows, so they are computed even when not needed.
+            changed.write.format("noop").mode("append").save()
+        else:
+            table.upsert(changed, batch_id)
+
+    branch = publish(_with_day(counts), store, checkpoint, mode="update", interval=window)
     return StreamJob("late counts", [branch], count_log=CountLog(records.sparkSession, checkpoint))
 
 
