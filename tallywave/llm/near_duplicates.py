@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywave.llm.arrays import bounds_of, ranges, run_bounds
-from tallywave.llm.batches import list_array, map_texts, row_lists, text_slices, valid_text
+from tallywave.llm.batches import list_array, map_texts, row_lists, text_slices
+from tallywave.llm.columns import valid_text
 from tallywave.llm.minhash import band_keys, shingle_sets
 from tallywave.llm.tables import load_corpus_table
 from tallywave.plans.components import connected_components, merge_labels
@@ -31,6 +32,8 @@ from tallywave.sources.workspace import Workspace, materialize
 _BAND_SIZE = 5
 # A document weighs this much in a block besides its shingles, which bounds the block's matrix of overlaps.
 _DOCUMENT_WEIGHT = 500
+# Blocks that meet only the pivot cost nothing more for being small, and small ones spread evenly over tasks.
+_FIRST_PASS_SHARE = 1 / 8
 # A shingle with more holders in a block is counted by a matrix product instead of pair by pair.
 _FEW_HOLDERS = 8
 _COLUMNS_AT_ONCE = 2048
@@ -61,7 +64,7 @@ def near_duplicate_groups(
     ``component_id`` is the smallest id that links lead to, and ``kept`` marks that document. Words are split at
     ASCII white space, with A-Z lower-cased, over the whole text however long. A text with too few words is one
     shingle. One without words, or null, has none and links with nothing. Rows with the same id count as one node;
-    a null id links with nothing and is kept. ``block_weight`` is about the number of shingles in a block, and
+    a null id links with nothing and is kept. ``block_weight`` is about the most shingles in a block, and
     changes no link between candidates.
     """
     sketches = materialize(_sketches(docs, similarity))
@@ -80,7 +83,8 @@ def near_duplicate_groups(
     members = _neighbourhoods(sets)
     candidates = broadcast_if_small(materialize(members.select("doc_id").distinct()))
     texts = docs.select(F.col("doc_id").cast("long"), valid_text()).join(candidates, "doc_id", "left_semi")
-    verifier = _Verifier(Workspace(docs.sparkSession, "near-duplicates").store("texts", texts), similarity, block_weight)
+    texts = Workspace(docs.sparkSession, "near-duplicates").store("texts", texts)
+    verifier = _Verifier(texts, similarity, block_weight)
     links = verifier.links_within_blocks(members)
     links = links.union(verifier.links_across_blocks(members, links))
 
@@ -130,19 +134,20 @@ class _Verifier:
     block_weight: int
 
     def links_within_blocks(self, members: DataFrame) -> DataFrame:
-        placed = self._with_block_counts(members, blocks=F.lit(True))
+        placed = self._with_block_counts(members, blocks=F.lit(1 / _FIRST_PASS_SHARE))
         blocks = "if(doc_id = pivot, sequence(0, blocks - 1), array(pmod(xxhash64(doc_id), blocks)))"
         return materialize(self._compare(placed.withColumn("tile", F.explode(F.expr(blocks)))))
 
     def links_across_blocks(self, members: DataFrame, links: DataFrame) -> DataFrame:
-        split = self._with_block_counts(members, "blocks > 1", blocks=F.lit(True)).select(members.columns)
+        split = self._with_block_counts(members, "blocks > 1", blocks=F.lit(1 / _FIRST_PASS_SHARE))
         reached = links.distinct().selectExpr("doc_id", "reached AS pivot", "true AS reached")
         marked = split.join(reached, ["doc_id", "pivot"], "left")
         marked = materialize(marked.selectExpr(*members.columns, "reached IS NULL AND doc_id <> pivot AS open"))
         if marked.where("open").count() == 0:
             return links.limit(0)
 
-        hopeful = materialize(self._without_loners(marked))
+        unsettled = self._with_block_counts(marked, "open_blocks > 0", open_blocks=F.col("open")).select(marked.columns)
+        hopeful = materialize(self._without_loners(materialize(unsettled)))
         placed = self._with_block_counts(
             hopeful, "open_blocks > 0", open_blocks=F.col("open"), settled_blocks=~F.col("open")
         )
@@ -153,9 +158,13 @@ class _Verifier:
         return self._compare(seats.withColumn("tile", F.sort_array(F.array("block", "partner"))))
 
     def _with_block_counts(self, members: DataFrame, having: str = "true", **parts: Column) -> DataFrame:
-        """Add how many blocks each named part of a neighbourhood fills, for the neighbourhoods that qualify."""
+        """Add how many blocks each named part of a neighbourhood fills, for the neighbourhoods that qualify.
+
+        A part says how many times each document's weight counts. Blocks never outnumber the pivot's companions.
+        """
         weight = (F.col("n_shingles") + _DOCUMENT_WEIGHT) / self.block_weight
-        counts = [F.ceil(F.sum(F.when(part, weight).otherwise(0))).alias(name) for name, part in parts.items()]
+        most = F.greatest(F.count("*") - 1, F.lit(1))
+        counts = [F.least(F.ceil(F.sum(part.cast("int") * weight)), most).alias(name) for name, part in parts.items()]
         sizes = members.groupBy("pivot").agg(F.count("*").alias("members"), *counts).where(having)
         return join_largest_apart(members, materialize(sizes), ["pivot"])
 
@@ -229,12 +238,13 @@ WITH RECURSIVE worded AS (
     FROM documents
 ), shingles AS (
     SELECT DISTINCT doc_id, unnest(
-        list_transform(range(1, greatest(len(words) - 3, 2)), lambda i: array_to_string(words[i:i + 4], ' '))) AS shingle
+        [array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
     FROM worded WHERE len(words) > 0
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
 ), shared AS (
-    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n
+    FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
 ), links AS (
     SELECT one, other FROM shared JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
     WHERE 100 * n >= 85 * (a.n_shingles + b.n_shingles - n)
