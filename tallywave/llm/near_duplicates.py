@@ -17,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallywave.llm.arrays import bounds_of, ranges, run_bounds
@@ -30,6 +30,8 @@ from tallywave.plans.joins import broadcast_if_small, join_largest_apart
 from tallywave.sources.workspace import Workspace, materialize
 
 _BAND_SIZE = 5
+_BUCKET_SAMPLE = 1 / 25
+_LARGE_BUCKETS = 100_000
 # A document weighs this much in a block besides its shingles, which bounds the block's matrix of overlaps.
 _DOCUMENT_WEIGHT = 500
 # Blocks that meet only the pivot cost nothing more for being small, and small ones spread evenly over tasks.
@@ -118,11 +120,29 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _neighbourhoods(sets: DataFrame) -> DataFrame:
-    """Each ``pivot`` with every ``doc_id`` of its buckets, itself included."""
-    banded = sets.selectExpr("original AS doc_id", "n_shingles", "explode(buckets) AS bucket")
-    buckets = banded.groupBy("bucket").agg(F.count("*").alias("members"), F.min("doc_id").alias("pivot"))
-    placed = join_largest_apart(banded, materialize(buckets.where("members > 1")), ["bucket"])
-    return materialize(placed.select("pivot", "doc_id", "n_shingles").distinct())
+    """Each ``pivot`` with every ``doc_id`` of its buckets, itself included.
+
+    The rows of all bands are the largest table here, so they are shuffled once, into a window. Buckets too large for
+    that are aggregated and joined by broadcast instead. A sample tells which those are, and decides nothing else.
+    """
+
+    def banded(rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("original AS doc_id", "n_shingles", "explode(buckets) AS bucket")
+
+    sampled = banded(sets.sample(_BUCKET_SAMPLE, seed=0)).groupBy("bucket").count().where("count > 1")
+    large = F.broadcast(materialize(sampled.orderBy(F.desc("count"), "bucket").limit(_LARGE_BUCKETS)))
+    in_large = materialize(banded(sets).join(large, "bucket", "left_semi"))
+    pivots = F.broadcast(in_large.groupBy("bucket").agg(F.min("doc_id").alias("pivot")))
+
+    bucket = Window.partitionBy("bucket")
+    in_small = (
+        banded(sets)
+        .join(large, "bucket", "left_anti")
+        .withColumns({"pivot": F.min("doc_id").over(bucket), "members": F.count("*").over(bucket)})
+        .where("members > 1")
+    )
+    columns = ["pivot", "doc_id", "n_shingles"]
+    return materialize(in_large.join(pivots, "bucket").select(columns).union(in_small.select(columns)).distinct())
 
 
 @dataclass(frozen=True)
