@@ -6,7 +6,7 @@ with many residents or visitors is cut into tiles of bounded size.
 
 A vector makes many visits, so it travels as its codes, and the residents measure it by table lookups. Only the
 vectors that come near another are then sent in full, to be reranked. A tile returns a count and one link per vector,
-never its pairs.
+never its pairs. Pairs inside one tight crowd are counted without meeting (see :mod:`tallywave.llm.crowds`).
 
 A pair is near if its table-lookup distance is within the radius plus the visitor's coding error. By the triangle
 inequality the codes then lose no pair: recall depends on the probes alone.
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tallywave.llm.arrays import SparseRows, row_sums, run_bounds
 from tallywave.llm.batches import flat_lists, list_array
+from tallywave.llm.crowds import NO_CROWD, Crowds
 from tallywave.llm.quantiser import Quantiser, index_width
 from tallywave.llm.tables import load_corpus_table
 from tallywave.plans.components import connected_components, merge_labels
@@ -67,63 +68,88 @@ def near_duplicate_vectors(
     """One row per row of ``vec_id`` and ``embedding``: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
     ``n_links`` counts the other rows found with a cosine of ``min_cosine`` or more, in double precision.
-    ``component_id`` is the smallest id that links lead to, and ``kept`` marks that row. Repeated rows link with each
-    other. A row links with nothing if its id is null, or its vector is null, empty, zero, or holds a null or
-    non-finite value. Vectors of different lengths are never linked. Other columns are ignored.
+    ``component_id`` is the smallest id that links lead to, and ``kept`` marks that row. Rows that share an id are
+    separate rows of one component. A row links with nothing if its id is null, or its vector is null, empty, zero, or
+    holds a null or non-finite value. Vectors of different lengths are never linked. Other columns are ignored.
     """
     ship_package(vectors.sparkSession)
     rows = vectors.selectExpr("bigint(vec_id) AS vec_id", "embedding", f"vec_id IS NOT NULL AND {_USABLE} AS usable")
     usable = rows.where("usable").withColumn("digest", F.expr("array(xxhash64(embedding), xxhash64(1, embedding))"))
-    originals = materialize(
-        usable.groupBy("digest").agg(
-            F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("embedding").alias("embedding")
-        )
+    distinct = usable.groupBy("digest").agg(
+        F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("embedding").alias("embedding")
     )
+    originals = materialize(distinct.withColumn("key", F.monotonically_increasing_id()))
     result = rows.where("NOT usable").selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
     if total := originals.count():
-        quantiser, probes = _fit(originals, total, min_cosine, settings)
-        shared = vectors.sparkSession.sparkContext.broadcast(quantiser)
-        indexed = materialize(_index(originals, shared, probes))
-        block = settings.block_size
-        shortlist = _shortlist(_tiles(_seats(indexed), block, _COMPRESSION * block), shared, min_cosine)
-        finalists = materialize(shortlist.join(indexed.drop("lists"), "node"))
-        found = materialize(_rerank(_tiles(finalists, block, block), shared, min_cosine))
-        digests = materialize(usable.select("vec_id", "digest"))
-        placed = join_largest_apart(digests, _outcomes(originals, found), ["digest"])
+        outcomes = _outcomes(originals, _links(originals, _fit(originals, total, min_cosine, settings), settings))
+        placed = join_largest_apart(materialize(usable.select("vec_id", "digest")), outcomes, ["digest"])
         result = result.union(placed.select(result.columns))
     return result.withColumn("kept", F.expr("vec_id <=> component_id"))
 
 
+@dataclass(frozen=True)
+class _Index:
+    """What every task needs to know."""
+
+    quantiser: Quantiser
+    probes: int
+    crowds: Crowds
+    min_cosine: float
+
+
 def _matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Vectors of one length in double precision, each scaled by a power of two so that no square overflows."""
     values = flat_lists(embeddings)[0].astype(np.float64).reshape(len(embeddings), -1)
     return np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
 
 
-def _points(matrix: np.ndarray, width: int) -> np.ndarray:
-    """Unit vectors as the index sees them. Padding or projecting them to its width moves no two further apart."""
-    points = np.zeros((len(matrix), width), np.float32)
-    points[:, : matrix.shape[1]] = (matrix / np.linalg.norm(matrix, axis=1, keepdims=True))[:, :width]
+def _units(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    matrix = _matrix(embeddings)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def _points(units: np.ndarray, width: int) -> np.ndarray:
+    """Unit vectors as the quantiser sees them. Padding or projecting them to its width moves no two further apart."""
+    points = np.zeros((len(units), width), np.float32)
+    points[:, : units.shape[1]] = units[:, :width]
     return points
 
 
-def _fit(originals: DataFrame, total: int, min_cosine: float, settings: IndexSettings) -> tuple[Quantiser, int]:
+def _fit(originals: DataFrame, total: int, min_cosine: float, settings: IndexSettings) -> _Index:
     (dimensions,) = originals.agg(F.mode(F.size("embedding"), deterministic=True)).first()
     drawn = originals.where(F.size("embedding") == dimensions).orderBy("digest").limit(settings.sample_size)
-    sample = _points(_matrix(drawn.toArrow()["embedding"]), index_width(dimensions))
+    units = _units(drawn.toArrow()["embedding"])
+    sample = _points(units, index_width(dimensions))
     quantiser = Quantiser.fit(sample, total / settings.list_size)
-    return quantiser, quantiser.sufficient_probes(sample, min_cosine, settings.recall)
+    probes = quantiser.sufficient_probes(sample, min_cosine, settings.recall)
+    return _Index(quantiser, probes, Crowds.find(units, quantiser.nearest_list(sample), min_cosine), min_cosine)
+
 
+def _links(originals: DataFrame, index: _Index, settings: IndexSettings) -> DataFrame:
+    """Rows of a vector's ``key`` and ``node``, some of its ``links``, and a node that it has ``reached``."""
+    shared, block = originals.sparkSession.sparkContext.broadcast(index), settings.block_size
+    indexed = materialize(_encoded(originals, shared))
+    shortlist = _shortlist(_tiles(_seats(indexed), block, _COMPRESSION * block), shared)
+    finalists = materialize(shortlist.join(indexed.drop("lists"), "key"))
 
-def _index(originals: DataFrame, shared: Broadcast, probes: int) -> DataFrame:
-    """Add each vector's ``home`` list, its ``codes`` and their ``error``, and the ``lists`` that it visits by shard."""
+    crowded = indexed.where(F.col("crowd") != NO_CROWD)
+    # There are fewer crowds than sampled vectors.
+    crowds = F.broadcast(crowded.groupBy("crowd").agg(F.sum("copies").alias("size"), F.min("node").alias("reached")))
+    within_crowds = crowded.join(crowds, "crowd").selectExpr("key", "node", "size - copies AS links", "reached")
+    return materialize(_rerank(_tiles(finalists, block, block), shared).union(within_crowds))
+
+
+def _encoded(originals: DataFrame, shared: Broadcast) -> DataFrame:
+    """Add each vector's ``home`` list, ``codes`` and their ``error``, ``crowd``, and the ``lists`` that it visits."""
 
     def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
-        points = _points(_matrix(batch["embedding"]), shared.value.width)
-        lists = shared.value.nearest_lists(points, probes)
-        codes, errors = shared.value.encode(points, lists[:, 0])
-        added = {"home": lists[:, 0], "codes": list(map(bytes, codes)), "error": errors, "lists": _by_shard(lists)}
-        return pa.record_batch(dict(zip(batch.column_names, batch.columns)) | added)
+        index, units = shared.value, _units(batch["embedding"])
+        points = _points(units, index.quantiser.width)
+        lists = index.quantiser.nearest_lists(points, index.probes)
+        codes, errors = index.quantiser.encode(points, lists[:, 0])
+        added = [lists[:, 0], list(map(bytes, codes)), errors, index.crowds.of(units), _by_shard(lists)]
+        names = [*batch.column_names, "home", "codes", "error", "crowd", "lists"]
+        return pa.record_batch([*batch.columns, *added], names)
 
     def encode_by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -131,8 +157,8 @@ def _index(originals: DataFrame, shared: Broadcast, probes: int) -> DataFrame:
                 alike = pa.table(batch).filter(pc.field("dimensions") == size)
                 yield from map(encode, alike.to_batches(_VECTORS_AT_ONCE))
 
-    rows = originals.selectExpr("node", "copies", "embedding", "size(embedding) AS dimensions")
-    added = "home long, codes binary, error float, lists array<struct<shard: long, visits: long>>"
+    rows = originals.selectExpr("key", "node", "copies", "embedding", "size(embedding) AS dimensions")
+    added = "home long, codes binary, error float, crowd long, lists array<struct<shard: long, visits: long>>"
     return rows.mapInArrow(encode_by_length, f"{rows.schema.toDDL()}, {added}")
 
 
@@ -148,89 +174,112 @@ def _by_shard(lists: np.ndarray) -> pa.Array:
 
 def _seats(indexed: DataFrame) -> DataFrame:
     """Each vector in full as a resident of its own shard, with no ``visits``, and as codes in those that it visits."""
-    common = ["node", "dimensions", "home"]
+    common = ["key", "dimensions", "home", "crowd"]
     residents = indexed.selectExpr(*common, "embedding", f"home div {_LISTS_PER_SHARD} AS shard", "0L AS visits")
     visitors = indexed.selectExpr(*common, "codes", "error", "inline(lists)")
     return residents.unionByName(visitors, allowMissingColumns=True)
 
 
 def _tiles(seats: DataFrame, max_residents: int, max_visitors: int) -> GroupedData:
-    """Group seats so that each resident and each visitor of a shard meet in exactly one tile."""
-    sizes = seats.groupBy("dimensions", "shard").agg(
-        F.count("*").alias("members"),
-        F.expr(f"ceil(count_if(visits = 0) / {max_residents}) AS resident_blocks"),
-        F.expr(f"ceil(count_if(visits > 0) / {max_visitors}) AS visitor_blocks"),
+    """Group seats so that each resident and visitor of a shard meet in one tile, unless both are of its main crowd.
+
+    Each side has ``loose`` blocks, and after them those of that crowd, which meet only the other side's loose ones.
+    """
+
+    def block_counts(side: str, block_size: int) -> str:
+        loose, crowded = f"ceil(({side} - main.{side}) / {block_size})", f"ceil(main.{side} / {block_size})"
+        return f"named_struct('loose', {loose}, 'crowded', {crowded}) AS {side}"
+
+    shard, crowded = ["dimensions", "shard"], f"if(crowd = {NO_CROWD}, 0, 1)"
+    layouts = (
+        seats.groupBy(*shard, "crowd")
+        .agg(F.expr("count_if(visits = 0) AS residents"), F.expr("count_if(visits > 0) AS visitors"))
+        .groupBy(shard)
+        .agg(
+            *(F.sum(side).alias(side) for side in ("residents", "visitors")),
+            F.expr(f"max(struct(residents * {crowded} AS residents, visitors * {crowded} AS visitors, crowd)) AS main"),
+        )
+        .selectExpr(
+            *shard,
+            "residents + visitors AS members",
+            f"nullif(main.crowd, {NO_CROWD}) AS main_crowd",
+            block_counts("residents", max_residents),
+            block_counts("visitors", max_visitors),
+        )
     )
-    sizes = materialize(sizes.where("resident_blocks > 0 AND visitor_blocks > 0"))
-    placed = join_largest_apart(seats, sizes, ["dimensions", "shard"]).selectExpr(
+    sides = ["if(visits = 0, residents, visitors) AS own", "if(visits = 0, visitors, residents) AS other"]
+    sided = join_largest_apart(seats, materialize(layouts), shard).selectExpr("*", *sides)
+    placed = sided.selectExpr(
         *seats.columns,
-        "pmod(xxhash64(node), if(visits = 0, resident_blocks, visitor_blocks)) AS own",
-        "explode(sequence(0, if(visits = 0, visitor_blocks, resident_blocks) - 1)) AS other",
+        "if(crowd = main_crowd, own.loose + pmod(hash(key), own.crowded), pmod(hash(key), own.loose)) AS block",
+        "other.loose + if(crowd = main_crowd, 0, other.crowded) AS partners",
     )
-    blocks = ["if(visits = 0, own, other) AS resident_block", "if(visits = 0, other, own) AS visitor_block"]
-    return placed.selectExpr(*seats.columns, *blocks).groupBy("dimensions", "shard", "resident_block", "visitor_block")
+    paired = placed.withColumn("partner", F.explode(F.expr("if(partners > 0, sequence(0, partners - 1), NULL)")))
+    blocks = ["if(visits = 0, block, partner) AS resident_block", "if(visits = 0, partner, block) AS visitor_block"]
+    return paired.selectExpr(*seats.columns, *blocks).groupBy(*shard, "resident_block", "visitor_block")
 
 
-def _near_pairs(
-    tile: pa.Table, quantiser: Quantiser, min_cosine: float
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _near_pairs(tile: pa.Table, index: _Index) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Row numbers of visitors and residents that are near some other, and which are near which, a few at a time."""
-    nodes, homes, visits, errors = (np.asarray(tile[name]) for name in ("node", "home", "visits", "error"))
+    tile, quantiser = tile.combine_chunks(), index.quantiser
+    keys, homes, crowds, visits, errors = map(np.asarray, tile.select(["key", "home", "crowd", "visits", "error"]))
     everyone, travellers = np.flatnonzero(visits == 0), np.flatnonzero(visits)
     packed = b"".join(tile["codes"].take(travellers).to_pylist())
     codes = np.frombuffer(packed, np.uint8).reshape(-1, len(quantiser.codebooks))
-    reach = (math.sqrt(2 - 2 * min_cosine) + errors) ** 2 + _LOOKUP_SLACK
+    reach = (math.sqrt(2 - 2 * index.min_cosine) + errors) ** 2 + _LOOKUP_SLACK
 
     for home in np.unique(homes[everyone]):
         residents = everyone[homes[everyone] == home]
-        queries = _points(_matrix(tile["embedding"].take(residents)), quantiser.width)
+        queries = _points(_units(tile["embedding"].take(residents)), quantiser.width)
         queue = np.flatnonzero(visits[travellers] >> home % _LISTS_PER_SHARD & 1)
         for first in range(0, len(queue), _VECTORS_AT_ONCE):
             chosen = queue[first : first + _VECTORS_AT_ONCE]
             visitors = travellers[chosen]
             near = quantiser.squared_distances(homes[visitors], codes[chosen], queries) <= reach[visitors, None]
-            near &= (homes[visitors, None] != home) | (nodes[visitors, None] < nodes[residents])
+            near &= (homes[visitors, None] != home) | (keys[visitors, None] < keys[residents])
+            near &= (crowds[visitors, None] != crowds[residents]) | (crowds[residents] == NO_CROWD)
             rows, columns = near.any(axis=1), near.any(axis=0)
             yield visitors[rows], residents[columns], near[rows][:, columns]
 
 
-def _shortlist(tiles: GroupedData, shared: Broadcast, min_cosine: float) -> DataFrame:
+def _shortlist(tiles: GroupedData, shared: Broadcast) -> DataFrame:
     """The seats whose vector is near another in that shard."""
 
     def screen(tile: pa.Table) -> pa.Table:
         wanted = np.zeros(len(tile), bool)
-        for visitors, residents, _ in _near_pairs(tile.combine_chunks(), shared.value, min_cosine):
+        for visitors, residents, _ in _near_pairs(tile, shared.value):
             wanted[visitors] = wanted[residents] = True
-        return tile.select(["node", "shard", "visits"]).filter(wanted)
+        return tile.select(["key", "shard", "visits"]).filter(wanted)
 
-    return tiles.applyInArrow(screen, "node long, shard long, visits long").distinct()
+    return tiles.applyInArrow(screen, "key long, shard long, visits long").distinct()
 
 
-def _rerank(tiles: GroupedData, shared: Broadcast, min_cosine: float) -> DataFrame:
-    """Per tile and linked ``node``: the rows that it is linked with there, and the smallest node that it reaches."""
+def _rerank(tiles: GroupedData, shared: Broadcast) -> DataFrame:
+    """Per tile and linked vector: how many rows it is linked with there, and a node of its component."""
 
     def confirm(tile: pa.Table) -> pa.Table:
-        nodes, places = np.unique(np.asarray(tile["node"]), return_inverse=True)
-        copies, exact = np.asarray(tile["copies"]), _matrix(tile["embedding"])
-        lengths = np.linalg.norm(exact, axis=1)
-        links, labels = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
-        for visitors, residents, near in _near_pairs(tile.combine_chunks(), shared.value, min_cosine):
+        nodes, copies, exact = np.asarray(tile["node"]), np.asarray(tile["copies"]), _matrix(tile["embedding"])
+        lengths, links = np.linalg.norm(exact, axis=1), np.zeros(len(tile), np.int64)
+        distinct_nodes, places = np.unique(nodes, return_inverse=True)
+        labels = np.arange(len(distinct_nodes))
+        for visitors, residents, near in _near_pairs(tile, shared.value):
             cosines = exact[visitors] @ exact[residents].T / np.outer(lengths[visitors], lengths[residents])
-            linked = near & (cosines >= min_cosine)
-            np.add.at(links, places[visitors], linked @ copies[residents])
-            np.add.at(links, places[residents], copies[visitors] @ linked)
+            linked = near & (cosines >= shared.value.min_cosine)
+            links[visitors] += linked @ copies[residents]
+            links[residents] += copies[visitors] @ linked
             rows, columns = np.nonzero(linked)
             labels = merge_labels(labels, places[visitors][rows], places[residents][columns])
-        return pa.table({"node": nodes, "links": links, "reached": nodes[labels]}).filter(links > 0)
+        found = {"key": tile["key"], "node": nodes, "links": links, "reached": distinct_nodes[labels[places]]}
+        return pa.table(found).filter(links > 0)
 
-    return tiles.applyInArrow(confirm, "node long, links long, reached long")
+    return tiles.applyInArrow(confirm, "key long, node long, links long, reached long")
 
 
 def _outcomes(originals: DataFrame, found: DataFrame) -> DataFrame:
     """What holds for every copy of a vector, by its ``digest``."""
-    links = found.groupBy("node").agg(F.sum("links").alias("links"))
+    links = found.groupBy("key").agg(F.sum("links").alias("links"))
     components = connected_components(found.select("node", "reached"))
-    joined = originals.select("node", "digest", "copies").join(links, "node", "left").join(components, "node", "left")
+    joined = originals.drop("embedding").join(links, "key", "left").join(components, "node", "left")
     return materialize(
         joined.selectExpr(
             "digest",

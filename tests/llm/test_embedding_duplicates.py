@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from tallywave.llm import embedding_duplicates
 from tallywave.llm.embedding_duplicates import IndexSettings, near_duplicate_vectors
 from tallywave.llm.quantiser import Quantiser
 from tests.llm.corpus import by_id, smallest_reachable, with_clashing_columns
@@ -58,7 +59,8 @@ def test_recall_on_pairs_barely_above_the_threshold(spark, random):
 
 def test_links_are_counted_once_in_a_group_that_spans_many_tiles(spark, random):
     points = units(random.normal(size=(300, 20)))
-    crowd = turned(random, points[[0] * 200], 0.98)
+    # A tight core, and a fringe of which only some pairs are linked.
+    crowd = np.vstack([turned(random, points[[0] * 100], cosine) for cosine in (0.995, 0.98, 0.95)])
     angles = 0.3 * np.arange(8)[:, None]
     chain = np.cos(angles) * np.eye(20)[0] + np.sin(angles) * np.eye(20)[1]
     vectors = random.permutation(np.vstack([points, crowd, crowd[[0] * 60], 7 * points[5:9], chain]))
@@ -67,15 +69,33 @@ def test_links_are_counted_once_in_a_group_that_spans_many_tiles(spark, random):
     assert_rows(near_duplicate_vectors(rows, settings=settings), expected_groups(vectors))
 
 
+def test_a_crowd_that_holds_most_rows_is_counted_without_pairing_its_blocks(spark, random, monkeypatch):
+    points, seats, tiles = units(random.normal(size=(500, 64))), [], embedding_duplicates._tiles
+
+    def measured(*arguments):
+        grouped = tiles(*arguments)
+        seats.extend(row["count"] for row in grouped.count().collect())
+        return grouped
+
+    monkeypatch.setattr(embedding_duplicates, "_tiles", measured)
+    vectors = np.vstack([turned(random, points[[0] * 4000], 0.995), points])
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), SCHEMA)
+    groups = near_duplicate_vectors(rows, settings=IndexSettings(block_size=100))
+    assert groups.where("n_links = 4000 AND component_id = 0").count() == groups.where("n_links > 0").count() == 4001
+    # Pairing the crowd's 40 blocks would seat each of its vectors at least 80 times.
+    assert sum(seats) < 20 * 4500
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("-inf")]] * 2
     usable = [(20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (22, [1.0, 1.0, 0.0]), (23, [-1.0, 0.0]), (23, [-1.0, 0.0])]
+    usable.append((23, [-1.0, 0.1]))
     longer = [(30, [1.0] * 40), (31, [2.0] * 39 + [1.0])]
     rows = spark.createDataFrame([*enumerate(unusable), *usable, *longer, (None, [1.0, 1.0])], SCHEMA)
     assert_rows(
         near_duplicate_vectors(with_clashing_columns(rows, "n_links", "kept", "usable", "digest", "node")),
         [(vec_id, 0, vec_id, True) for vec_id in (*range(12), 22, None)]
-        + [(20, 1, 20, True), (21, 1, 20, False), (23, 1, 23, True), (23, 1, 23, True)]
+        + [(20, 1, 20, True), (21, 1, 20, False), *[(23, 2, 23, True)] * 3]
         + [(30, 1, 30, True), (31, 1, 30, False)],
     )
 
