@@ -6,16 +6,26 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallywave.llm.columns import column, valid_text, with_aliases
 from tallywave.shipping import ship_package
 
+BATCH_BYTES = 2**23
 SLICE_BYTES = 2**20
 ID_ONLY = ("doc_id",)
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the package to the Python workers, and keep their batches small unless the session sets its own limit."""
+    ship_package(spark)
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, BATCH_BYTES)
+
 
 def text_slices(batches: Iterator[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of whole rows that hold at most ``slice_bytes`` of text, besides their last row."""
@@ -38,7 +48,7 @@ def map_texts(
 
     ``compute`` gets an Arrow array of texts and one for each of ``arguments``. It returns the new columns.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     added = StructType.fromDDL(schema)
     types = to_arrow_schema(added).types
     carried = [name for name in keep if name.lower() not in added.names]

@@ -33,9 +33,9 @@ _BAND_SIZE = 5
 _BUCKET_SAMPLE = 1 / 25
 _LARGE_BUCKETS = 100_000
 # A document weighs this much in a block besides its shingles, which bounds the block's matrix of overlaps.
-_DOCUMENT_WEIGHT = 500
+_DOCUMENT_WEIGHT = 4000
 # Blocks that meet only the pivot cost nothing more for being small, and small ones spread evenly over tasks.
-_FIRST_PASS_SHARE = 1 / 8
+_FIRST_PASS_SHARE = 1 / 2
 # A shingle with more holders in a block is counted by a matrix product instead of pair by pair.
 _FEW_HOLDERS = 8
 _COLUMNS_AT_ONCE = 2048
@@ -99,8 +99,8 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The document with the smallest id of each group, with all its columns. Of rows that share an id, one stays."""
     groups = near_duplicate_groups(docs, similarity).where("doc_id IS NOT NULL")
-    verdicts = groups.groupBy("doc_id", "kept").count()
-    exceptions = materialize(verdicts.where("NOT kept OR count > 1"))
+    decisions = groups.groupBy("doc_id", "kept").count()
+    exceptions = materialize(decisions.where("NOT kept OR count > 1"))
     survivors = docs.join(broadcast_if_small(exceptions.select("doc_id")), "doc_id", "left_anti")
     repeated = exceptions.where("kept").select("doc_id")
     if repeated.count():
@@ -175,7 +175,7 @@ class _Verifier:
         block = "if(open, pmod(xxhash64(doc_id), open_blocks), open_blocks + pmod(xxhash64(doc_id), settled_blocks))"
         partners = "sequence(0, open_blocks + if(open, settled_blocks, 0) - 1)"
         seats = placed.selectExpr("pivot", "doc_id", f"{block} AS block", f"explode({partners}) AS partner")
-        return self._compare(seats.withColumn("tile", F.sort_array(F.array("block", "partner"))))
+        return materialize(self._compare(seats.withColumn("tile", F.sort_array(F.array("block", "partner")))))
 
     def _with_block_counts(self, members: DataFrame, having: str = "true", **parts: Column) -> DataFrame:
         """Add how many blocks each named part of a neighbourhood fills, for the neighbourhoods that qualify.

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywave.llm.arrays import ranges, row_sums
-from tallywave.llm.batches import map_texts, row_lists
+from tallywave.llm.batches import BATCH_BYTES, map_texts, row_lists
 from tallywave.llm.columns import column
 from tallywave.llm.tokenizer import Tokenizer
 from tallywave.llm.words import NOT_SPACE, byte_set, utf8_buffer
@@ -27,7 +27,7 @@ LONGEST_PIECE = 2**15
 
 _LAST_BYTES_OF_SPACES = byte_set(bytes(chr(point).encode()[-1] for point in range(0x3001) if chr(point).isspace()))
 # Repeated words are tokenized once per slice, so larger slices save work.
-_SLICE_BYTES = 2**23
+_SLICE_BYTES = BATCH_BYTES
 
 
 def count_tokens(

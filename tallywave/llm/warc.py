@@ -12,12 +12,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywave.llm.batches import text_slices
+from tallywave.llm.batches import prepare_workers, text_slices
 from tallywave.llm.columns import valid_text
 from tallywave.llm.tables import load_corpus_table
 from tallywave.llm.warc_chunks import read_warc_chunks
 from tallywave.plans.joins import lookup_join
-from tallywave.shipping import ship_package
 from tallywave.sources.files import Files
 from tallywave.sources.workspace import Workspace
 
@@ -47,7 +46,7 @@ def write_warc(
     Each record is its own gzip member, or several if it is very long. The members go through Spark's text writer, with
     their final zero byte as the line separator, so that its commit protocol discards the files of failed tasks.
     """
-    ship_package(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     rows = pages.select(F.col("page_id").cast("long"), valid_text("url"), payload.alias("text"))
     # SHA-1 is what archives state, but colliding pairs are public, so equality goes by SHA-256.

@@ -98,7 +98,7 @@ def test_no_link_is_lost_between_the_blocks_of_a_large_bucket(spark, rng):
     expected = expected_groups(texts, 85)
     assert 40 <= sum(kept for *_, kept in expected) <= 50
     with configured(spark, AS_IF_LARGE):
-        assert_rows(near_duplicate_groups(documents(spark, texts), Similarity(85), block_weight=4000), expected)
+        assert_rows(near_duplicate_groups(documents(spark, texts), Similarity(85), block_weight=24_000), expected)
 
 
 @pytest.mark.parametrize("own_words, groups", [(1, 1), (25, 300)], ids=["close copies", "shared boilerplate"])
@@ -111,7 +111,7 @@ def test_a_large_group_is_compared_in_small_tiles_and_not_pair_by_pair(spark, rn
 
     monkeypatch.setattr(near_duplicates._Verifier, "_compare", measured)
     docs = documents(spark, [f"{common} {n} {prose(rng, own_words)}" for n in range(300)])
-    assert near_duplicate_groups(docs, block_weight=48_000).where("kept").count() == groups
+    assert near_duplicate_groups(docs, block_weight=82_000).where("kept").count() == groups
     assert max(tile_sizes) <= 25 and sum(tile_sizes) <= 12 * 300
 
 
