@@ -2,7 +2,8 @@
 
 They take documents with the columns ``doc_id`` and ``text``. Those that judge each document alone also take ``keep``,
 the input columns to carry into the result, so that a filter needs no join. Other columns are ignored, and a carried
-column that is named like a result column is replaced by it.
+column that is named like a result column is replaced by it. An empty table gives an empty result. Texts are read
+whole, however long, and bytes that are not UTF-8 are read as replacement characters.
 
 Nothing else in the library depends on this package.
 """

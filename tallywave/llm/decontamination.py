@@ -81,7 +81,8 @@ def find_contamination(
     Questions and answers may be separate rows with one id. ``n_hit`` counts the words inside any window's occurrence,
     ``item_ids`` lists those windows' items as sorted strings, and ``spans`` and ``word_spans`` give the stretches that
     are hit, half-open, in code points of the original text and in words. Null and empty texts have no words. An item
-    with a null id causes hits but is not listed. Repeated items change nothing.
+    with a null id causes hits but is not listed. Repeated items change nothing, repeated documents get equal results,
+    and columns outside ``keep`` are ignored. Without items nothing is hit, and without documents there are no rows.
 
     The automaton needs some 500 bytes per byte of item text, so the items are measured first. Beyond
     ``automaton_bytes`` they are dealt to several automata, which cost a scan each and give the same result.

@@ -85,7 +85,8 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
 
     The result has the input's columns, a ``copy_no`` from 1, and the ``shuffle_key`` by which it is sorted across all
     partitions; input columns with these two names are replaced. Texts are carried unread, so null, empty and long
-    ones are all alike. Rows with equal ids, null included, draw equal counts. A source without a rate is left out.
+    ones are all alike. Rows with equal ids, null included, draw equal counts. A source without a rate is left out,
+    and an empty table gives no rows.
     """
     docs = docs.drop("copy_no", "shuffle_key")
     aliased, aliases = with_aliases(docs)

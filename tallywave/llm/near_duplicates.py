@@ -67,7 +67,7 @@ def near_duplicate_groups(
     ASCII white space, with A-Z lower-cased, over the whole text however long. A text with too few words is one
     shingle. One without words, or null, has none and links with nothing. Rows with the same id count as one node;
     a null id links with nothing and is kept. ``block_weight`` is about the most shingles in a block, and
-    changes no link between candidates.
+    changes no link between candidates. Other columns are ignored, and an empty table gives no rows.
     """
     sketches = materialize(_sketches(docs, similarity))
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")

@@ -36,7 +36,8 @@ def count_tokens(
     """One row per input row and tokenizer: ``keep``, the ``tokenizer`` version, and the ``tokens`` of the whole text.
 
     Null and empty texts have none. Strings of special tokens are ordinary text. Counts are exact, except that an
-    unbroken stretch can gain a few tokens per ``LONGEST_PIECE`` bytes.
+    unbroken stretch can gain a few tokens per ``LONGEST_PIECE`` bytes. Repeated rows are each counted, columns
+    outside ``keep`` are ignored, and an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(list(tokenizers))
 

@@ -140,7 +140,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: tuple[str, ...]
     """One row per input row: ``keep``, the probability ``score`` that its whole text is toxic, and ``evidence``.
 
     The evidence lists the voting examples, nearest first, with ties to the smaller id. A text that is null, empty or
-    has no term of the vocabulary has none, and gets the score that such texts earned in calibration.
+    has no term of the vocabulary has none, and gets the score that such texts earned in calibration. Repeated rows
+    score equally, columns outside ``keep`` are ignored, and an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

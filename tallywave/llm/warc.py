@@ -41,7 +41,7 @@ def write_warc(
     The payload is the html in UTF-8, and empty if that is null. Of equal payloads of ``min_revisit_bytes`` or more, the
     page with the largest id gets a response and the others revisit it. Rows that tie for that id, and rows with a null
     id, are responses. A null url becomes ``about:blank``; spaces and control characters in a url are percent-encoded.
-    Other columns are ignored.
+    Other columns are ignored, and an empty table gives an archive without records.
 
     Each record is its own gzip member, or several if it is very long. The members go through Spark's text writer, with
     their final zero byte as the line separator, so that its commit protocol discards the files of failed tasks.
