@@ -3,6 +3,9 @@
 Each stage takes the session, the documents that the stage before kept, and the data folder. Its result is written
 to the shared folder and read again, so a lost executor costs a few tasks of one stage.
 
+Every stage reads whole texts, carries extra columns through whatever their names, and gives an empty result for an
+empty table. Repeated rows are judged alike; only the near-duplicate stage reduces them to one.
+
     spark-submit --conf spark.checkpoint.dir=hdfs:///scratch corpus_pipeline.py hdfs:///corpus hdfs:///training-mix
 """
 
