@@ -82,8 +82,13 @@ def fit_quality(docs: DataFrame, labels: DataFrame, settings: QualitySettings =
     sample = inputs.join(sample_labels(docs, labels, settings.max_examples), "doc_id")
     schema = "statistics array<double>, buckets array<int>, weights array<double>"
     described = map_texts(sample, describe, schema, ["doc_id", "label"], [F.col("metadata")])
-    examples = _collect_within(described.dropDuplicates(["doc_id"]), settings.max_entries)
+    model = _fit_examples(_collect_within(described.dropDuplicates(["doc_id"]), settings.max_entries), settings)
+    # Arrow would otherwise hold on to the examples' memory for as long as the job runs.
+    pa.default_memory_pool().release_unused()
+    return model
 
+
+def _fit_examples(examples: pa.Table, settings: QualitySettings) -> QualityModel:
     statistics = flat_lists(examples["statistics"])[0].reshape(-1, _STATISTICS)
     centre, spread = (statistics.mean(axis=0), statistics.std(axis=0) + 0.01) if len(examples) else (0.0, 1.0)
     buckets, bounds = flat_lists(examples["buckets"])
