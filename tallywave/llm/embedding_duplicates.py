@@ -70,7 +70,8 @@ def near_duplicate_vectors(
     ``n_links`` counts the other rows found with a cosine of ``min_cosine`` or more, in double precision.
     ``component_id`` is the smallest id that links lead to, and ``kept`` marks that row. Rows that share an id are
     separate rows of one component. A row links with nothing if its id is null, or its vector is null, empty, zero, or
-    holds a null or non-finite value. Vectors of different lengths are never linked. Other columns are ignored.
+    holds a null or non-finite value. Vectors of different lengths are never linked. Other columns are ignored, and
+    an empty table gives no rows.
     """
     ship_package(vectors.sparkSession)
     rows = vectors.selectExpr("bigint(vec_id) AS vec_id", "embedding", f"vec_id IS NOT NULL AND {_USABLE} AS usable")
@@ -190,7 +191,8 @@ def _tiles(seats: DataFrame, max_residents: int, max_visitors: int) -> GroupedDa
         loose, crowded = f"ceil(({side} - main.{side}) / {block_size})", f"ceil(main.{side} / {block_size})"
         return f"named_struct('loose', {loose}, 'crowded', {crowded}) AS {side}"
 
-    shard, crowded = ["dimensions", "shard"], f"if(crowd = {NO_CROWD}, 0, 1)"
+    # A crowd that fits one block gains nothing by standing apart.
+    shard, crowded = ["dimensions", "shard"], f"int(crowd <> {NO_CROWD} AND residents > {max_residents})"
     layouts = (
         seats.groupBy(*shard, "crowd")
         .agg(F.expr("count_if(visits = 0) AS residents"), F.expr("count_if(visits > 0) AS visitors"))
@@ -202,7 +204,7 @@ def _tiles(seats: DataFrame, max_residents: int, max_visitors: int) -> GroupedDa
         .selectExpr(
             *shard,
             "residents + visitors AS members",
-            f"nullif(main.crowd, {NO_CROWD}) AS main_crowd",
+            "if(main.residents > 0, main.crowd, NULL) AS main_crowd",
             block_counts("residents", max_residents),
             block_counts("visitors", max_visitors),
         )
