@@ -84,15 +84,17 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     """Each document a Poisson number of times, by the ``rate`` of its ``source``, in a seeded random order.
 
     The result has the input's columns, a ``copy_no`` from 1, and the ``shuffle_key`` by which it is sorted across all
-    partitions; input columns with these two names are replaced. Texts are carried unread, so null, empty and long
-    ones are all alike. Rows with equal ids, null included, draw equal counts. A source without a rate is left out,
-    and an empty table gives no rows.
+    partitions; input columns with these two names are replaced. Null, empty and long texts are all carried alike. Rows
+    with equal ids draw equal counts, and a row without an id draws by its ``text``, if there is such a column. A source
+    without a rate is left out, and an empty table gives no rows.
     """
     docs = docs.drop("copy_no", "shuffle_key")
     aliased, aliases = with_aliases(docs)
-    rows = aliased.select(*aliases, "doc_id", F.col("source").cast("string"))
+    stand_in = F.when(F.isnull("doc_id"), F.col("text")) if "text" in docs.columns else F.lit(None)
+    identity = F.xxhash64(F.lit(seed), "doc_id", stand_in).alias("identity")
+    rows = aliased.select(*aliases, identity, F.col("source").cast("string"))
     rates = materialize(rates.select("source", "rate"))
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / 2.0**53
+    draw = F.shiftrightunsigned("identity", 11) / 2.0**53
 
     def runs(chosen_rates: DataFrame) -> DataFrame:
         """The rows of these sources, once for each run of copies, with its ``first`` copy number."""
@@ -107,8 +109,9 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     if rates.where(is_high).count():
         dealt = dealt.union(runs(rates.where(is_high)).repartition(shuffle_tasks(docs.sparkSession), draw, "first"))
     copies = dealt.selectExpr("*", f"explode(sequence(first, least(first + {_COPIES_PER_RUN} - 1, copies))) copy_no")
-    keyed = copies.select(*aliases, "copy_no", F.xxhash64(F.lit(seed), "doc_id", "copy_no"))
-    return keyed.toDF(*docs.columns, "copy_no", "shuffle_key").orderBy("shuffle_key")
+    keyed = copies.select(*aliases, "copy_no", F.xxhash64("identity", "copy_no"))
+    # The rows of a much repeated id share their keys. Ordering ties by origin lets the sort split them over tasks.
+    return keyed.toDF(*docs.columns, "copy_no", "shuffle_key").orderBy("shuffle_key", F.spark_partition_id())
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,6 +75,21 @@ def test_odd_rows_are_carried_unchanged(spark):
     assert_rows(firsts, [(*row, "extra") for row in [*enumerate(ODD_TEXTS), (None, "no id")]] * 2)
 
 
+def test_rows_without_an_id_draw_independently(spark):
+    docs = spark.range(5000).selectExpr("bigint(NULL) AS doc_id", "string(id) AS text", "'web' AS source")
+    mix = as_pandas(mix_sources(docs, source_rates(docs)))
+    assert (len(mix), mix.text.nunique()) == pytest.approx((5000, 5000 * (1 - math.exp(-1))), rel=0.05)
+    assert mix.shuffle_key.is_unique
+
+
+def test_a_much_repeated_row_is_sorted_by_several_tasks(spark):
+    docs = spark.range(8000, numPartitions=8).selectExpr("1L AS doc_id", "'web' AS source")
+    settings = {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with configured(spark, settings):
+        mix = as_pandas(mix_sources(docs, source_rates(docs, epochs=6)).withColumn("task", F.spark_partition_id()))
+    assert mix.task.value_counts().max() <= 4000 and mix.shuffle_key.is_monotonic_increasing
+
+
 def test_no_python_runs_on_the_executors(spark, sample_dir):
     plan = physical_plan(mixed_documents(spark, sample_dir))
     assert not any(word in plan for word in ("Python", "Pandas", "Arrow", "Cartesian", "NestedLoop"))
