@@ -1,5 +1,7 @@
 """Lakes, tables and scratch space keep what they are given, also when a writer is stopped half-way."""
 
+from functools import partial
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -133,3 +135,14 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_only_the_fallback_folder_is_removed_when_the_process_ends(monkeypatch, tmp_path):
+    folders, exit_steps = [], []
+    monkeypatch.setattr("atexit.register", lambda *call, **options: exit_steps.append(partial(*call, **options)))
+    local = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=folders.append)
+    for settings in ({}, {"spark.checkpoint.dir": str(tmp_path)}):
+        shared_folder(SimpleNamespace(conf=settings, sparkContext=local))
+    for step in exit_steps:
+        step()
+    assert [Path(folder).exists() for folder in folders] == [False, True]
