@@ -91,6 +91,34 @@ def test_languages_are_told_apart_and_foreign_text_is_rejected(spark, rng, entri
     assert found.score[:120].min() > 0.9 and found.rejected[:120].mean() <= 0.05 and found.rejected.iloc[-1]
 
 
+def test_every_distinct_text_calibrates(spark, rng):
+    texts = {(prose(rng, 8, LANGUAGES[lang]), lang) for lang in LANGUAGES for _ in range(13)}
+    texts |= {(prose(rng, 2, LANGUAGES["hard"]), "soft")}
+    training = labelled(spark, [*texts, *texts])
+    rows = training.selectExpr("text", "lang", "xxhash64(text, lang) % 2 = 0 AS half").collect()
+    trials, languages = sorted(set(rows)), sorted(LANGUAGES)
+
+    def entropy(trial, lang: str) -> float:
+        unseen = [row.text for row in rows if row.lang == lang and row.half != trial.half]
+        counts = Counter(gram for text in unseen for gram in four_grams(text))
+        return np.mean([-math.log2(probability(gram, counts)) for gram in four_grams(trial.text)])
+
+    entropies = np.array([[entropy(trial, lang) for lang in languages] for trial in trials])
+    is_own = np.array([[trial.lang == lang for lang in languages] for trial in trials])
+    lengths = np.array([len(four_grams(trial.text)) for trial in trials])
+    typical = np.nanmedian(np.where(is_own, entropies, np.nan), axis=0)
+    excess = (entropies - typical)[is_own] / np.sqrt(1 / lengths + 1 / 500)
+
+    def squared_error(sharpness: float) -> float:
+        odds = 2 ** (-sharpness * np.sqrt(lengths) * (entropies.T - entropies.min(axis=1)))
+        return ((odds / odds.sum(axis=0) - (is_own.T * len(trials) + 1) / (len(trials) + 3)) ** 2).sum()
+
+    found = fit_languages(training, LanguageSettings(false_rejections=0.2)).calibration
+    assert found.typical == pytest.approx(typical, rel=1e-5)
+    assert found.max_excess == pytest.approx(np.quantile(excess, 0.8, method="higher"), rel=1e-4)
+    assert found.sharpness == pytest.approx(min(np.geomspace(0.05, 20, 40), key=squared_error))
+
+
 def test_odd_texts_and_ties(spark):
     model = fit_languages(labelled(spark, [("same text", "b"), ("same text", "a")]))
     docs = with_clashing_columns(documents(spark, ODD_TEXTS), "score", "lang_pred")
