@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywave.defaults import TIME_ZONE
-from tallywave.operators.consent import load_consents
+from tallywave.operators.consent import consenting_summaries, load_consents
 from tallywave.operators.profiles import daily_hourly_sums, hourly_usage_profile, signature_hour_totals
 from tallywave.schema import ARRIVAL_MONTH, PROFILE_SCHEMA
 from tallywave.sources.lake import current_month, lake_months, restore_lake, scan_month
@@ -40,8 +40,7 @@ def write_month_tables(
     """
     profile = hourly_usage_profile(records, tz)
     if snapshot is not None:
-        # The profile is far smaller than the records and has no hot subscriber, so it is the cheaper side to join.
-        profile = profile.join(snapshot.where("granted"), "number", "left_semi")
+        profile = consenting_summaries(profile, snapshot)
     month_tables(records.sparkSession, target, format).replace_partitions(profile, including=months)
 
 

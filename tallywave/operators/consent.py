@@ -66,6 +66,16 @@ def consent_filter(records: DataFrame, snapshot: DataFrame) -> DataFrame:
     return lookup_join(records.where("number IS NOT NULL"), granted, ["number"], "left_semi")
 
 
+def consenting_summaries(summaries: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """:func:`consent_filter` for an aggregate of the records, which is far smaller and has no hot subscriber.
+
+    It is an inner join because Spark moves a semi join below the aggregate when the consent file looks small. If the
+    answers then prove too large to broadcast, all the records are shuffled, and one task sorts the busiest line's.
+    """
+    granted = snapshot.where("granted").select("number").distinct()
+    return summaries.join(granted, "number").select(summaries.columns)
+
+
 class ConsentGate:
     """The consent check of a streaming job. It reads the ``snapshot`` once and keeps to those answers.
 
