@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywave.functions.usage import finite_usage, sum_or_zero
-from tallywave.operators.consent import consent_changes, consent_filter, consent_periods, load_consents
+from tallywave.operators.consent import (
+    consent_changes,
+    consent_filter,
+    consent_periods,
+    consenting_summaries,
+    load_consents,
+)
 from tallywave.plans.intervals import join_period_in_force
 from tallywave.sources.tables import load_table
 from tallywave.sql_fragments import CHANGES, CONSENTING_RECORDS
@@ -20,9 +26,7 @@ def mask_sharing(records: DataFrame, snapshot: DataFrame, lengths: Sequence[int]
     ``identified`` subscribers have a mask to themselves; ``largest_group`` is the most that share one.
     """
     return (
-        records.select("number")
-        .distinct()
-        .join(snapshot.where("granted"), "number", "left_semi")
+        consenting_summaries(records.select("number").distinct(), snapshot)
         .withColumn("mask_length", F.explode(F.lit(list(lengths))))
         .groupBy("mask_length", F.right("number", "mask_length"))
         .agg(F.count("*").alias("sharers"))

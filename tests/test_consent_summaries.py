@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tallywave.jobs.month_tables import consented_monthly_profile
 from tallywave.operators import consent
+from tallywave.operators.privacy import mask_collisions
 from tallywave.sources.partitioned import PartitionedTable
 from tests.support import assert_rows, physical_plan
 
@@ -28,3 +29,7 @@ def test_the_profile_is_summed_before_it_meets_the_consents(spark, awkward_dir,
     monkeypatch.setattr(PartitionedTable, "replace_partitions", lambda _table, rows, including: written.append(rows))
     consented_monthly_profile(spark, awkward_dir)
     assert "HashAggregate" in _steps_before_consent(*written)
+
+
+def test_masked_numbers_are_distinct_before_they_meet_the_consents(spark, awkward_dir):
+    assert "HashAggregate" in _steps_before_consent(mask_collisions(spark, awkward_dir))
