@@ -3,9 +3,9 @@
 Each takes a batch or a stream, so a backfill computes exactly what the live job does.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
@@ -30,6 +30,8 @@ from tallywave.sql_fragments import CONSENTING_RECORDS, window_start_sql
 
 # A record is copied into every window that covers it. Past this many, summing panes first is cheaper.
 _MAX_DIRECT_OVERLAP = 4
+# A history of panes is scanned in blocks of this many window lengths, so no task gets a busy line's whole timeline.
+_LENGTHS_PER_BLOCK = 64
 # This takes every four-digit year past the epoch.
 _WATERMARK_LEAD = 2000 * 365 * DAY
 
@@ -113,12 +115,51 @@ def usage_per_window(
     totals = [F.sum(value).alias(name) for name, value in sums.items()]
     if slide and length % slide == 0 and length > _MAX_DIRECT_OVERLAP * slide:
         panes = records.groupBy(_window("event_ts", slide), "number", "signature").agg(*totals)
+        if not records.isStreaming:
+            return _slide_over_panes(panes, list(sums), length, slide)
         windows = panes.groupBy(_window("window", length, slide), "number", "signature")
         return _flatten_window(windows.agg(*[F.sum(name).alias(name) for name in sums]))
     windows = records.groupBy(_window("event_ts", length, slide), "number", "signature")
     return _flatten_window(windows.agg(*totals))
 
 
+def _slide_over_panes(panes: DataFrame, sums: Sequence[str], length: int, slide: int) -> DataFrame:
+    """Add up the ``sums`` of a batch of panes per window, without shuffling a copy of a pane for each window.
+
+    The totals change only at the start where a pane enters or leaves. They are added up there, and hold for all
+    windows until the next change. Spark applies a filter on the totals before those windows are listed.
+    """
+    block_length, pane, first = _LENGTHS_PER_BLOCK * length, F.col("_pane"), F.col("_first")
+    enters, block_start = pane - (length - slide), F.col("_block") * block_length
+    block_end = block_start + block_length
+    blocks = F.sequence(F.floor(enters / block_length), F.floor(pane / block_length))
+    timeline = Window.partitionBy("number", "signature", "_block").orderBy("_first")
+    covered = timeline.rangeBetween(slide - length, Window.currentRow)
+    stretch = {
+        "_from": F.greatest(first, block_start),
+        "_until": F.least(F.lead("_first").over(timeline), block_end),
+        "_has_panes": F.bool_or("_enters").over(covered),
+        **{name: F.sum(F.when(F.col("_enters"), F.col(name))).over(covered) for name in sums},
+    }
+    return (
+        panes.select("number", "signature", F.unix_seconds("window.start").alias("_pane"), *sums)
+        .withColumn("_block", F.explode(blocks))
+        .repartition("number", "signature", "_block")
+        .withColumn("_enters", F.explode(F.lit([True, False])))
+        .withColumn("_first", F.when(F.col("_enters"), enters).otherwise(pane + slide))
+        .withColumns(stretch)
+        .where("_has_panes AND _from < _until")
+        .withColumn("_start", F.explode(F.sequence("_from", F.col("_until") - slide, F.lit(slide))))
+        .select(
+            F.timestamp_seconds("_start").alias("window_start"),
+            F.timestamp_seconds(F.col("_start") + length).alias("window_end"),
+            "number",
+            "signature",
+            *sums,
+        )
+    )
+
+
 def usage_per_instant(records: DataFrame, length: int = ALERT_WINDOW, slide: int | None = None) -> DataFrame:
     """The finite ``total_usage`` per subscriber, category and ``event_ts``, to catch single bursts.
 
