@@ -11,12 +11,16 @@ from tallywave.schema import ARRIVAL_DAY
 from tallywave.sizing import rows_per_slice
 from tallywave.sources.archive import append_archive, stream_archive
 from tallywave.sources.files import Files
-from tallywave.sources.partitioned import FILES_PER_TASK, clustered_if_scattered
+from tallywave.sources.partitioned import clustered_if_scattered
 from tallywave.sources.workspace import Workspace
 
 # A table and the time that orders it. Rows without that time come first.
 Feed = tuple[DataFrame, Column | str]
 
+# A partitioned write makes every task hold and sort all its rows. Up to this many slices get a pass each instead,
+# in which the rows only flow through.
+_MAX_PASSES = 8
+
 
 def _slice_bounds(feeds: Sequence[Feed], at_least: int) -> list[int]:
     """Times, in microseconds, that cut the feeds into slices of similar and bounded size."""
@@ -71,16 +75,18 @@ class Replay:
         self._work.remove(self._work.path("replay"))
 
     def _stage(self, feed: Feed, bounds: Sequence[int], folder: str) -> list[str]:
-        """Write a feed in one pass and return the folders of its slices."""
+        """Write a feed and return the folders of its slices."""
         rows, time = feed
         sliced = rows.withColumn("_time", F.unix_micros(time)).withColumn("slice", F.expr(_slice_number(bounds)))
         self._write(sliced.drop("_time"), len(bounds) + 1, folder)
         return [f"{folder}/slice={index}" for index in range(len(bounds) + 1)]
 
     def _write(self, sliced: DataFrame, slices: int, folder: str) -> None:
-        if slices > FILES_PER_TASK:
-            sliced = clustered_if_scattered(sliced, ["slice"])
-        sliced.write.partitionBy("slice").parquet(folder)
+        if slices > _MAX_PASSES:
+            clustered_if_scattered(sliced, ["slice"]).write.partitionBy("slice").parquet(folder)
+            return
+        for (index,) in sliced.select("slice").distinct().collect():
+            sliced.where(F.col("slice") == index).drop("slice").write.parquet(f"{folder}/slice={index}")
 
     def _follow(self, inbox: str, rows: DataFrame) -> DataFrame:
         self._files.make_folder(inbox)
