@@ -13,6 +13,7 @@ from tests.support import assert_rows, rows_of
 REPLAYING_QUERIES = [
     "live_watermark_drops",
     "stream_live_consent_filter",
+    "stream_trailing_crossings",
 ]
 
 
