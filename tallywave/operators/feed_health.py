@@ -10,7 +10,7 @@ from tallywave.functions.clock import delay_seconds, slot, window_start
 from tallywave.functions.pseudonyms import is_hashed
 from tallywave.functions.usage import finite_usage
 from tallywave.operators.records import usable
-from tallywave.plans.joins import lookup_join
+from tallywave.plans.joins import aggregate_small_groups, lookup_join
 from tallywave.plans.running import max_before, sum_so_far, with_running
 from tallywave.schema import ARRIVAL_DAY, RECORD_FIELDS
 from tallywave.sources.tables import load_table
@@ -43,17 +43,14 @@ def quality_by_day(records: DataFrame, rules: DataFrame, max_unusable_percent: f
 
 def repeated_records(records: DataFrame) -> DataFrame:
     """The records that occur more than once, and the usage they overstate if the copies are resends."""
-    return (
-        usable(records)
-        .groupBy(RECORD_FIELDS)
-        .agg(
-            F.count("*").alias("copies"),
-            F.min("arrival_ts").alias("first_arrival_ts"),
-            F.max("arrival_ts").alias("last_arrival_ts"),
-        )
-        .where("copies > 1")
-        .withColumn("excess_usage", F.expr("usage * (copies - 1)"))
+    counted = aggregate_small_groups(
+        usable(records).select(*RECORD_FIELDS, "arrival_ts"),
+        RECORD_FIELDS,
+        F.count("*").alias("copies"),
+        F.min("arrival_ts").alias("first_arrival_ts"),
+        F.max("arrival_ts").alias("last_arrival_ts"),
     )
+    return counted.where("copies > 1").withColumn("excess_usage", F.expr("usage * (copies - 1)"))
 
 
 def arrival_gaps(records: DataFrame, min_gap: int) -> DataFrame:

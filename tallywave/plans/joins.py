@@ -4,11 +4,11 @@ import copy
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from tallywave.sizing import broadcast_bytes, rows_per_task, shuffle_tasks, stream_salts
+from tallywave.sizing import broadcast_bytes, groups_per_task, rows_per_task, shuffle_tasks, stream_salts
 from tallywave.sources.workspace import materialize
 
 # Only the heaviest keys are split. Each of the others holds less than 1/_HOT_KEYS of the rows, and is joined whole.
@@ -100,6 +100,24 @@ def lookup_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: st
     return LookupTable(table, keys).join(facts, how)
 
 
+def aggregate_small_groups(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Group ``rows`` by ``keys`` that are mostly unique. The rows are read more than once.
+
+    Combining such rows before the shuffle saves nothing, and makes every task hold all that it reads. So they are
+    shuffled first, to as many tasks as their number calls for. Only the rows of hot keys are combined where they lie.
+    """
+    spark, hot = rows.sparkSession, F.broadcast(_hot_keys(rows, keys))
+    tasks = max(shuffle_tasks(spark), math.ceil(rows.count() / groups_per_task(spark)))
+
+    def grouped(part: DataFrame) -> DataFrame:
+        return part.groupBy(*keys).agg(*aggregates)
+
+    if hot.isEmpty():
+        return grouped(rows.repartition(tasks, *keys))
+    others = join_groups(rows, hot, keys, "left_anti").repartition(tasks, *keys)
+    return grouped(others).union(grouped(join_groups(rows, hot, keys, "left_semi")))
+
+
 def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys with more rows than one task should take, and the number of tasks that each needs.
 

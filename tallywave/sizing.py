@@ -6,6 +6,7 @@ None of them changes a result.
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.tallywave.broadcastBytes"
+GROUPS_PER_TASK = "spark.tallywave.groupsPerTask"
 ROWS_PER_TASK = "spark.tallywave.rowsPerTask"
 ROWS_PER_SLICE = "spark.tallywave.rowsPerSlice"
 STREAM_SALTS = "spark.tallywave.streamSalts"
@@ -32,6 +33,11 @@ def rows_per_task(spark: SparkSession) -> int:
     return _setting(spark, ROWS_PER_TASK, 5_000_000)
 
 
+def groups_per_task(spark: SparkSession) -> int:
+    """How many groups a task should hold in memory when nearly every row is a group of its own."""
+    return _setting(spark, GROUPS_PER_TASK, 500_000)
+
+
 def stream_salts(spark: SparkSession) -> int:
     """Over how many tasks every key of a stream is spread when its hot keys are not known."""
     return _setting(spark, STREAM_SALTS, 8)
