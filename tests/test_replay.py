@@ -15,6 +15,7 @@ REPLAYING_QUERIES = [
     "stream_live_consent_filter",
     "stream_trailing_crossings",
     "merge_profile_increments",
+    "stream_profile_deviation_alerts",
 ]
 
 
