@@ -11,6 +11,7 @@ from tallywave.defaults import ALERT_THRESHOLD, ALERT_WINDOW, DAY, LONG_ALERT_WI
 from tallywave.functions.clock import slot, slot_start
 from tallywave.operators.consent import consenting_records
 from tallywave.operators.records import usable
+from tallywave.plans.joins import aggregate_small_groups, dealt_out
 from tallywave.sql_fragments import CONSENTING_RECORDS
 
 _SERIES = ["number", "signature"]
@@ -27,11 +28,13 @@ def trailing_alerts(
     Time is cut into blocks of that length, so that every window is the tail of one block and the head of the
     next. Both are running sums. A sliding frame would add up each window anew, which is quadratic for a busy
     line, and a difference of running sums would let rounding decide at the threshold.
+
+    The records are read more than once: their count decides over how many tasks the blocks are spread.
     """
+    records = usable(records)
+    count, sums = records.count(), [F.sum("usage").alias("usage"), F.count("*").alias("records")]
     instants = (
-        usable(records)
-        .groupBy(*_SERIES, "event_ts")
-        .agg(F.sum("usage").alias("usage"), F.count("*").alias("records"))
+        aggregate_small_groups(records, [*_SERIES, "event_ts"], *sums, count=count)
         .withColumn("is_copy", F.explode(F.lit([False, True])))
         .withColumn("block", slot("event_ts", length) + F.col("is_copy").cast("int"))
         .withColumn("offset", F.pmod(F.unix_micros("event_ts"), length * MICROS_PER_SECOND))
@@ -44,7 +47,8 @@ def trailing_alerts(
         return F.zeroifnull(tail) + F.zeroifnull(head)
 
     return (
-        instants.withColumns({"earlier_usage": earlier("usage"), "earlier_records": earlier("records")})
+        dealt_out(instants, ["block", *_SERIES], 2 * count)
+        .withColumns({"earlier_usage": earlier("usage"), "earlier_records": earlier("records")})
         .where("NOT is_copy")
         .select(
             *_SERIES,

@@ -100,21 +100,36 @@ def lookup_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: st
     return LookupTable(table, keys).join(facts, how)
 
 
-def aggregate_small_groups(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+def dealt_out(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    """Shuffle about ``count`` rows by ``keys``, to as many tasks as it takes to sort or group them in memory.
+
+    Rows that one task can hold are left to the shuffle that Spark plans.
+    """
+    tasks = math.ceil(count / groups_per_task(rows.sparkSession))
+    return rows.repartition(max(shuffle_tasks(rows.sparkSession), tasks), *keys) if tasks > 1 else rows
+
+
+def aggregate_small_groups(
+    rows: DataFrame, keys: Sequence[str], *aggregates: Column, apart_by: Sequence[str] = (), count: int | None = None
+) -> DataFrame:
     """Group ``rows`` by ``keys`` that are mostly unique. The rows are read more than once.
 
     Combining such rows before the shuffle saves nothing, and makes every task hold all that it reads. So they are
     shuffled first, to as many tasks as their number calls for. Only the rows of hot keys are combined where they lie.
+
+    ``apart_by`` splits a key's rows into further groups in the same task. Give the rows' ``count`` if it is known.
     """
-    spark, hot = rows.sparkSession, F.broadcast(_hot_keys(rows, keys))
-    tasks = max(shuffle_tasks(spark), math.ceil(rows.count() / groups_per_task(spark)))
+    count = rows.count() if count is None else count
 
     def grouped(part: DataFrame) -> DataFrame:
-        return part.groupBy(*keys).agg(*aggregates)
+        return part.groupBy(*keys, *apart_by).agg(*aggregates)
 
+    if count <= min(groups_per_task(rows.sparkSession), rows_per_task(rows.sparkSession)):
+        return grouped(rows)
+    hot = F.broadcast(_hot_keys(rows, keys))
     if hot.isEmpty():
-        return grouped(rows.repartition(tasks, *keys))
-    others = join_groups(rows, hot, keys, "left_anti").repartition(tasks, *keys)
+        return grouped(dealt_out(rows, keys, count))
+    others = dealt_out(join_groups(rows, hot, keys, "left_anti"), keys, count)
     return grouped(others).union(grouped(join_groups(rows, hot, keys, "left_semi")))
 
 
