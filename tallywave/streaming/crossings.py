@@ -19,13 +19,13 @@ from tallywave.operators.deviations import HIGH_RATIO, MIN_BASELINE_DAYS
 from tallywave.operators.profiles import profile_totals, with_averages
 from tallywave.operators.records import add_hour, consumption
 from tallywave.operators.subscribers import load_allowances
-from tallywave.plans.joins import LookupTable, lookup_join
+from tallywave.plans.joins import LookupTable, aggregate_small_groups, dealt_out, lookup_join
 from tallywave.schema import ARRIVAL_DAY, ARRIVAL_MONTH, PROFILE_ENTRY, PROFILE_SCHEMA
 from tallywave.sources.merge_tables import UpsertTable
 from tallywave.sources.partitioned import Partition, PartitionedTable
 from tallywave.sources.replay import Replay
 from tallywave.sources.tables import load_table
-from tallywave.sources.workspace import Workspace, materialize
+from tallywave.sources.workspace import Workspace, cached, materialize
 from tallywave.sql_fragments import CONSENTING_RECORDS, profile_sql
 from tallywave.streaming.hold_back import ordered_job
 from tallywave.streaming.job import StreamJob, play
@@ -81,15 +81,19 @@ class _LimitWatch:
         if self.totals.has_applied(step):
             return
         keys, rows = self.totals.keys, rows.withColumn("minute", slot("arrival_ts", MINUTE))
-        touched = materialize(rows.select(keys).distinct())
-        if partitions := self.totals.settled.partitions_of(touched):
-            minutes = materialize(self._totals_by_minute(rows, touched, partitions))
-            passes = self.is_over(F.col("closing")) & ~self.is_over(F.col("opening"))
-            crossings = minutes.withColumn("level", F.explode(F.lit(list(self.levels)))).where(passes)
-            self.topic(self._instants_of(crossings, rows), step)
-            self.totals.upsert(minutes.groupBy(keys).agg(F.max("closing").alias("usage")), step)
-
-    def _totals_by_minute(self, rows: DataFrame, touched: DataFrame, partitions: set[Partition]) -> DataFrame:
+        usage = F.sum("usage").alias("usage")
+        with cached(aggregate_small_groups(rows, keys, usage, apart_by=["minute"])) as sums:
+            touched = materialize(sums.select(keys).distinct())
+            partitions = self.totals.settled.partitions_of(touched)
+            if not partitions:
+                return
+            minutes = materialize(self._totals_by_minute(sums, touched, partitions))
+        passes = self.is_over(F.col("closing")) & ~self.is_over(F.col("opening"))
+        crossings = minutes.withColumn("level", F.explode(F.lit(list(self.levels)))).where(passes)
+        self.topic(self._instants_of(crossings, rows), step)
+        self.totals.upsert(minutes.groupBy(keys).agg(F.max("closing").alias("usage")), step)
+
+    def _totals_by_minute(self, sums: DataFrame, touched: DataFrame, partitions: set[Partition]) -> DataFrame:
         """Each key's limit, and its ``opening`` and ``closing`` total, per minute of arrival.
 
         The limit and the stored total have no minute, so they sort first, and one scan carries both to all minutes.
@@ -98,11 +102,10 @@ class _LimitWatch:
         (limit,) = set(limits.columns) - set(keys)
         wanted = LookupTable(touched, keys)
         earlier = Window.partitionBy(keys).orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+        stored, limits = self.totals.lookup(wanted, partitions), wanted.by(limits.drop(limit).columns).join(limits)
+        timelines = sums.unionByName(stored, allowMissingColumns=True).unionByName(limits, allowMissingColumns=True)
         return (
-            rows.groupBy(*keys, "minute")
-            .agg(F.sum("usage").alias("usage"))
-            .unionByName(self.totals.lookup(wanted, partitions), allowMissingColumns=True)
-            .unionByName(wanted.by(limits.drop(limit).columns).join(limits), allowMissingColumns=True)
+            dealt_out(timelines, keys, sums.count() + 2 * touched.count())
             .withColumns({limit: F.max(limit).over(earlier), "opening": F.zeroifnull(F.sum("usage").over(earlier))})
             .where(F.isnotnull("minute") & F.isnotnull(limit))
             .withColumn("closing", F.expr("opening + usage"))
