@@ -34,7 +34,7 @@ def rows_per_task(spark: SparkSession) -> int:
 
 
 def groups_per_task(spark: SparkSession) -> int:
-    """How many groups a task should hold in memory when nearly every row is a group of its own."""
+    """How many rows a task should hold in memory to sort them, or when nearly each is a group of its own."""
     return _setting(spark, GROUPS_PER_TASK, 500_000)
 
 

@@ -1,11 +1,13 @@
 """Result tables kept as partitioned files, and changed one partition at a time."""
 
+import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallywave.sizing import groups_per_task
 from tallywave.sources.files import Files
 
 ROWS_PER_FILE = 5_000_000
@@ -34,6 +36,19 @@ def clustered_if_scattered(rows: DataFrame, columns: Sequence[str]) -> DataFrame
     return clustered(rows, columns) if files > FILES_PER_TASK * (tasks + partitions) else rows
 
 
+def clustered_in_small_tasks(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Like :func:`clustered_if_scattered`, but also bounds the rows that a task sorts for a partitioned write.
+
+    If any task has too many, the rows are dealt out in ranges, so that each task still writes to few partitions.
+    """
+    placed, most = rows.withColumn("_task", F.spark_partition_id()), groups_per_task(rows.sparkSession)
+    count, largest = placed.groupBy("_task").count().agg(F.sum("count"), F.max("count")).first()
+    if not count or largest <= most:
+        return clustered_if_scattered(rows, columns)
+    order = [*columns, "_task", F.xxhash64(*rows.columns)]
+    return placed.repartitionByRange(math.ceil(count / most), *order).drop("_task")
+
+
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace an unpartitioned Parquet table and return it as read back."""
     rows.write.mode("overwrite").option("maxRecordsPerFile", ROWS_PER_FILE).parquet(path)

@@ -11,14 +11,14 @@ from tallywave.schema import ARRIVAL_DAY
 from tallywave.sizing import rows_per_slice
 from tallywave.sources.archive import append_archive, stream_archive
 from tallywave.sources.files import Files
-from tallywave.sources.partitioned import clustered_if_scattered
+from tallywave.sources.partitioned import clustered_in_small_tasks
 from tallywave.sources.workspace import Workspace
 
 # A table and the time that orders it. Rows without that time come first.
 Feed = tuple[DataFrame, Column | str]
 
 # A partitioned write makes every task hold and sort all its rows. Up to this many slices get a pass each instead,
-# in which the rows only flow through.
+# in which the rows only flow through. With more, the rows are dealt out to small tasks first.
 _MAX_PASSES = 8
 
 
@@ -83,7 +83,7 @@ class Replay:
 
     def _write(self, sliced: DataFrame, slices: int, folder: str) -> None:
         if slices > _MAX_PASSES:
-            clustered_if_scattered(sliced, ["slice"]).write.partitionBy("slice").parquet(folder)
+            clustered_in_small_tasks(sliced, ["slice"]).write.partitionBy("slice").parquet(folder)
             return
         for (index,) in sliced.select("slice").distinct().collect():
             sliced.where(F.col("slice") == index).drop("slice").write.parquet(f"{folder}/slice={index}")
@@ -97,7 +97,7 @@ class LakeReplay(Replay):
     """A replay of records that arrive as the headed CSV files and dated folders of an archive lake."""
 
     def _write(self, sliced: DataFrame, slices: int, folder: str) -> None:
-        append_archive(clustered_if_scattered(sliced, ["slice", *ARRIVAL_DAY]), folder, apart_by=["slice"])
+        append_archive(clustered_in_small_tasks(sliced, ["slice", *ARRIVAL_DAY]), folder, apart_by=["slice"])
 
     def _follow(self, inbox: str, rows: DataFrame) -> DataFrame:
         return stream_archive(self._work.spark, inbox, files_per_batch=None)

@@ -1,14 +1,19 @@
 """A replay lays out its slices without the partitioned write that makes each task sort all its rows."""
 
 import inspect
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tallywave.catalog import all_queries
-from tallywave.sources.replay import Replay
+from tallywave.operators.records import add_arrival_partitions
+from tallywave.sizing import GROUPS_PER_TASK
+from tallywave.sources.archive import scan_archive
+from tallywave.sources.replay import LakeReplay, Replay
 from tallywave.sources.workspace import Workspace
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, configured, rows_of
 
 REPLAYING_QUERIES = [
     "live_watermark_drops",
@@ -43,3 +48,23 @@ def test_every_row_is_delivered_once_and_in_order(spark, slices):
     assert_rows(rows, [row for part in delivered for row in part])
     times = [[at.timestamp() if at else 0 for _, at in part] for part in delivered]
     assert len(times) == slices and all(max(earlier) < min(later) for earlier, later in zip(times, times[1:]))
+
+
+@pytest.mark.parametrize(("kind", "slices"), [(Replay, 12), (LakeReplay, 1)], ids=["long", "through a lake"])
+def test_a_large_input_split_is_not_sorted_by_one_task(spark, kind, slices):
+    fields = ["string(id % 7) AS number", "'web' AS signature", "double(id) AS usage"]
+    times = [f"timestamp_seconds(id * 60) AS {name}" for name in ("event_ts", "arrival_ts")]
+    records = add_arrival_partitions(spark.range(0, 2400, numPartitions=1).selectExpr(*fields, *times))
+    work = Workspace(spark, "replay")
+    inbox, delivered, tasks = work.path("replay/0/delivered"), [], Counter()
+    with configured(spark, {GROUPS_PER_TASK: "200"}):
+        replay = kind(work, (records, "arrival_ts"), at_least=slices)
+    for index in replay:
+        folder = f"{inbox}/{index}"
+        part = scan_archive(spark, folder) if kind is LakeReplay else spark.read.parquet(folder)
+        written_by = F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)
+        for task, *row in rows_of(part.select(written_by, *records.columns)):
+            tasks[task] += 1
+            delivered.append(tuple(row))
+    assert_rows(records, delivered)
+    assert max(tasks.values()) < 2 * 200
